@@ -33,24 +33,18 @@ def key_prefix() -> Column:
     return F.concat_ws(KEY_SEPARATOR, key_account(), "reason", F.lit(""))
 
 
-def with_row_key(alerts: DataFrame) -> DataFrame:
-    """Add ``row_key``: account, reason, time and batch id, so an account's alerts sort together.
+def row_key() -> Column:
+    """Account, reason, time and batch id, so that an account's alerts sort together.
 
     The key holds no transaction id: two high-value alerts of one second and batch share it.
     """
     rest = F.concat_ws(KEY_SEPARATOR, key_time(), F.col("batch_id").cast("string"))
-    return alerts.withColumn("row_key", F.concat(key_prefix(), rest))
+    return F.concat(key_prefix(), rest)
 
 
-def with_detection_time(alerts: DataFrame, clock: datetime | None = None) -> DataFrame:
-    """Add ``detected_at``: the given moment, or the present one."""
-    return alerts.withColumn("detected_at", instant(clock) if clock else F.current_timestamp())
-
-
-def stamp(alerts: DataFrame, batch_id: int, clock: datetime | None = None) -> DataFrame:
-    """Add ``batch_id``, ``row_key`` and ``detected_at`` to the alerts of one batch."""
-    numbered = alerts.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    return with_detection_time(with_row_key(numbered), clock)
+def detection_time(clock: datetime | None = None) -> Column:
+    """The given moment, or the present one."""
+    return instant(clock) if clock else F.current_timestamp()
 
 
 def latest_versions(history: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerwatch.functions.evaluation import once
 from tellerwatch.operators.transactions import with_event_time
 from tellerwatch.schemas import DEFAULT_PIN_STATUS, WIRE_FIELDS
 
@@ -39,18 +40,16 @@ def payload_text() -> Column:
     return F.try_validate_utf8(F.col("msg_value").cast("string"))
 
 
-def json_object(text: Column, schema: str) -> Column:
-    """Generate the text read as exactly one JSON object; null for anything else.
+def with_payload(messages: DataFrame, text: Column, schema: str) -> DataFrame:
+    """Add ``payload``, the text read as exactly one JSON object; null for anything else.
 
     ``from_json`` stops at the first closing brace and ignores what follows. Read as the head of
-    a two-item array, the text parses only if nothing trails it. Being a generator, the parse
-    runs once per row, however many of its fields are filtered on later.
+    a two-item array, the text parses only if nothing trails it.
     """
     wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
     items = F.from_json(wrapped, f"array<{schema}>", {"allowSingleQuotes": "false"})
-    return F.explode(
-        F.transform(F.array(items), lambda found: F.when(F.size(found) == 2, found[0]))
-    )
+    parsed = messages.withColumn("payload", once(items))
+    return parsed.withColumn("payload", F.expr("if(size(payload) = 2, payload[0], NULL)"))
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -81,12 +80,14 @@ def classify(messages: DataFrame) -> DataFrame:
 
 
 def _with_fields(messages: DataFrame) -> DataFrame:
-    payload = F.col("payload")
-    fields = {column: payload[name] for column, name in WIRE_FIELDS.items()}
-    written = F.to_json(payload.amount)
-    fields["amount"] = F.coalesce(
+    written = F.to_json("amount")
+    amount = F.coalesce(
         written.try_cast("double"),
-        F.when(written.isin(*_NAMED_NUMBERS), payload.amount.try_cast("double")),
+        F.when(written.isin(*_NAMED_NUMBERS), F.expr("try_cast(amount AS double)")),
+    )
+    fields = (f"payload.`{name}` AS {column}" for column, name in WIRE_FIELDS.items())
+    return (
+        with_payload(messages, payload_text(), _WIRE_SCHEMA)
+        .selectExpr("*", *fields)
+        .withColumn("amount", once(amount))
     )
-    parsed = messages.withColumn("payload", json_object(payload_text(), _WIRE_SCHEMA))
-    return parsed.withColumns(fields)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tellerwatch.functions.numbers import is_finite, total
 from tellerwatch.functions.times import parse_instant, seconds_between, utc_date
-from tellerwatch.operators.messages import json_object, payload_text
+from tellerwatch.operators.messages import payload_text, with_payload
 from tellerwatch.operators.skew import with_earlier
 from tellerwatch.schemas import TRANSACTION_COLUMNS, WIRE_FIELDS
 
@@ -93,7 +93,7 @@ def field_drift(messages: DataFrame) -> DataFrame:
     string first gets a mark. Of a name given twice, the last value counts.
     """
     marked = F.regexp_replace(payload_text(), _JSON_STRING, f'"{_STRING_MARK}$1"')
-    names, values = F.reverse(F.map_keys("fields")), F.reverse(F.map_values("fields"))
+    names, values = F.reverse(F.map_keys("payload")), F.reverse(F.map_values("payload"))
     initial = F.col("initial")
     json_type = (
         F.when(initial.isNull(), "null")
@@ -110,10 +110,10 @@ def field_drift(messages: DataFrame) -> DataFrame:
             F.element_at(values, F.array_position(names, name).cast("int")).alias("value"),
         ),
     )
-    repeats_a_name = F.size(F.array_distinct(F.map_keys("fields"))) < F.size("fields")
-    entries = F.when(repeats_a_name, last_values).otherwise(F.map_entries("fields"))
+    repeats_a_name = F.size(F.array_distinct(F.map_keys("payload"))) < F.size("payload")
+    entries = F.when(repeats_a_name, last_values).otherwise(F.map_entries("payload"))
     return (
-        messages.select("broker_time", json_object(marked, "map<string, string>").alias("fields"))
+        with_payload(messages, marked, "map<string, string>")
         .select("broker_time", F.inline(entries))
         .withColumn("initial", F.substring("value", 1, 1))
         .groupBy(F.substr("key", F.lit(2)).alias("field_name"), json_type.alias("json_type"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerwatch.functions.evaluation import once
 from tellerwatch.functions.text import is_word
 from tellerwatch.functions.times import parse_instant
 from tellerwatch.schemas import TRANSACTION_COLUMNS
@@ -27,12 +28,8 @@ def pin_accepted() -> Column:
 
 
 def with_event_time(transactions: DataFrame) -> DataFrame:
-    """Add ``event_time``, the terminal's clock as an instant; null where it is unreadable.
-
-    Exploding a one-item array stops Spark from copying the parse into every later filter.
-    """
-    parsed = parse_instant(F.col("txn_time"))
-    return transactions.withColumn("event_time", F.explode(F.array(parsed)))
+    """Add ``event_time``, the terminal's clock as an instant; null where it is unreadable."""
+    return transactions.withColumn("event_time", once(parse_instant(F.col("txn_time"))))
 
 
 def valid(transactions: DataFrame) -> DataFrame:

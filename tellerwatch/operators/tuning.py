@@ -1,17 +1,18 @@
 """Judge the rules on past withdrawals: other limits, lateness, false alarms and verdicts."""
 
+import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tellerwatch.config import DEFAULTS, RuleSettings
 from tellerwatch.functions.numbers import exceeds, is_positive_finite, total
 from tellerwatch.functions.text import clean_name
-from tellerwatch.functions.times import add_seconds, time_slot
+from tellerwatch.functions.times import DAY, add_seconds, floor_time
 from tellerwatch.operators.rules import (
     ACCOUNT_WINDOW,
     HIGH_VALUE,
@@ -64,14 +65,14 @@ def _window_trials(withdrawals: DataFrame, settings: Sequence[Row]) -> DataFrame
     """Aggregate once per distinct window length, however many settings share it."""
     length = F.col("length")
     lengths = sorted({setting.window_seconds for setting in settings})
+    one_can_fire = any(setting[rule.limit] < 1 for setting in settings for rule in WINDOW_RULES)
     windows = (
-        withdrawals.select("account_id", "city", "event_time", pin_failed().alias("failed"))
-        .withColumn("length", F.explode(F.lit(lengths)))
-        .groupBy("account_id", length, time_slot("event_time", length))
+        _spread_over_lengths(withdrawals, lengths, keep_lone=one_can_fire)
+        .groupBy("account_id", length, "window")
         .agg(
-            F.count("*").alias("withdrawal_count"),
+            F.sum("rows").alias("withdrawal_count"),
             F.count_distinct("city").alias("city_count"),
-            F.count_if("failed").alias("failed_pin_attempts"),
+            F.sum("failures").alias("failed_pin_attempts"),
         )
     )
     trials = [
@@ -86,6 +87,33 @@ def _window_trials(withdrawals: DataFrame, settings: Sequence[Row]) -> DataFrame
     return _passed_trials(windows, trials)
 
 
+def _spread_over_lengths(withdrawals: DataFrame, lengths: list[int], keep_lone: bool) -> DataFrame:
+    """Copy counted withdrawals into their ``window`` of each ``length``.
+
+    Most withdrawals are alone in most windows, which their two neighbours in time show. Unless
+    one alone can fire a rule, those copies are never made. At the edge of a day's slice the
+    unseen neighbour is assumed to be as close as it could be.
+    """
+    step_start = F.unix_seconds(floor_time("event_time", math.gcd(DAY, *lengths)))
+    second = F.col("second")
+    day_start = second - F.pmod(second, F.lit(DAY))
+    in_order = Window.partitionBy("account_id", day_start).orderBy(second)
+    spread = (
+        withdrawals.groupBy("account_id", "city", step_start.alias("second"))
+        .agg(F.count("*").alias("rows"), F.count_if(pin_failed()).alias("failures"))
+        .withColumns(
+            {
+                "previous": F.coalesce(F.lag(second).over(in_order), day_start - 1),
+                "next": F.coalesce(F.lead(second).over(in_order), day_start + DAY),
+            }
+        )
+        .withColumn("length", F.explode(F.lit(lengths)))
+        .withColumn("window", F.expr("floor(second / length)"))
+    )
+    accompanied = "rows > 1 OR window IN (floor(previous / length), floor(next / length))"
+    return spread if keep_lone else spread.where(accompanied)
+
+
 def _passed_trials(rows: DataFrame, trials: Sequence[tuple[int, str, Column]]) -> DataFrame:
     outcomes = (
         F.struct(F.when(fires, setting_id).alias("setting_id"), F.lit(reason).alias("reason"))

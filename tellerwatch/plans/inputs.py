@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerwatch.operators.alerts import with_row_key
+from tellerwatch.operators.alerts import row_key
 from tellerwatch.operators.transactions import valid, valid_withdrawals
 from tellerwatch.sources.folders import Folder
 from tellerwatch.sources.tables import read_table, table_folder
@@ -22,7 +22,7 @@ def archived_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
 def waiting_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule outputs that wait for the alert writer, with their row keys."""
     waiting = read_table(spark, data_dir, "pending_alerts")
-    return with_row_key(waiting.withColumnRenamed("window_start", "alert_time"))
+    return waiting.withColumnRenamed("window_start", "alert_time").withColumn("row_key", row_key())
 
 
 def topic_backlog(spark: SparkSession, data_dir: str) -> Backlog:

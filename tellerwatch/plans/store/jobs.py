@@ -123,4 +123,4 @@ def audit_alert_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def _last_puts(spark: SparkSession, data_dir: str, clock: datetime | None) -> DataFrame:
     """Of the waiting alerts that share a row key, the one that was handed over last."""
     winners = last_per_key(waiting_alerts(spark, data_dir), ["row_key"], ["put_no"])
-    return alerts.with_detection_time(winners, clock)
+    return winners.withColumn("detected_at", alerts.detection_time(clock))

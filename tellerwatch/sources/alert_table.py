@@ -1,13 +1,15 @@
 """The typed alert table that the detector writes."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tellerwatch import schemas
-from tellerwatch.operators.alerts import latest_versions, stamp
+from tellerwatch.operators.alerts import detection_time, latest_versions, row_key
 from tellerwatch.operators.rules import Rule
 from tellerwatch.sources.folders import Folder
 from tellerwatch.sources.tables import BatchTable
@@ -31,12 +33,19 @@ class AlertTable:
     def of_rule(self, rule: Rule) -> BatchTable:
         return BatchTable(self.folder / f"reason={rule.reason}", _SCHEMA)
 
-    def append(self, rule: Rule, alerts: DataFrame, batch_id: int) -> int:
-        """Stamp and store one batch of a rule, once, and report how many alerts that added."""
-        stamped = stamp(alerts, batch_id, self.clock).drop("reason", "batch_id")
-        added = self.of_rule(rule).append(stamped.sortWithinPartitions("row_key"), batch_id)
-        log.info("%s batch %d: %d alerts stored", rule.reason, batch_id, added)
-        return added
+    def writer(self, rule: Rule) -> Callable[[DataFrame, int], int]:
+        """A function that stamps and stores a batch of the rule, once, and reports its size."""
+        table = self.of_rule(rule)
+        stamps = {"row_key": row_key(), "detected_at": detection_time(self.clock)}
+
+        def write(alerts: DataFrame, batch_id: int) -> int:
+            stamped = alerts.withColumn("batch_id", F.lit(batch_id)).withColumns(stamps)
+            rows = stamped.drop("reason", "batch_id").sortWithinPartitions("row_key")
+            added = table.append(rows, batch_id)
+            log.info("%s batch %d: %d alerts stored", rule.reason, batch_id, added)
+            return added
+
+        return write
 
     def history(self) -> DataFrame:
         """All stored alerts. A window alert has a row for each batch that touched it."""

@@ -23,7 +23,7 @@ class Folder:
 
     @cached_property
     def _location(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
@@ -35,6 +35,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._location)
 
+    def is_mounted(self) -> bool:
+        """Whether the path is an ordinary one of the operating system, not HDFS or a bucket."""
+        return self._file_system.getUri().getScheme() == "file"
+
     def size(self) -> int:
         """Bytes of all files at or below the path."""
         return self._file_system.getContentSummary(self._location).getLength()

@@ -18,10 +18,15 @@ from tellerwatch.sources.tables import BatchTable
 from tellerwatch.sources.topic import stream_messages
 
 _BYTES_PER_STATE_PARTITION = 2 << 20
-_LARGEST_INPUT_FOR_HEAP_STATE = 64 << 20
+_BYTES_PER_CORE_FOR_HEAP_STATE = 32 << 20
+_BYTES_PER_REPLAYED_ROW_GROUP = 4 << 20
 _POLL_SECONDS = 0.5
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
+_PLAIN_RENAMES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
 
 
 @dataclass(frozen=True)
@@ -138,7 +143,8 @@ class DailyReplay(Source):
         staging = self._inbox.new_child("_staging")
         try:
             waiting = dated.where(~F.col("broker_date").isin(delivered))
-            waiting.write.parquet(staging.path, partitionBy="broker_date")
+            writer = waiting.write.option("parquet.block.size", _BYTES_PER_REPLAYED_ROW_GROUP)
+            writer.parquet(staging.path, partitionBy="broker_date")
             yield
             for day in staging.names(prefix):
                 (staging / day).move_to(self._inbox / day)
@@ -160,7 +166,8 @@ def _state_settings(spark: SparkSession, size: int | None) -> dict[str, str]:
         settings["spark.sql.shuffle.partitions"] = str(min(needed, allowed))
         # Batches without data would shift batch ids and close windows a batch early.
         settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
-    large = size is None or size > _LARGEST_INPUT_FOR_HEAP_STATE
+    cores = spark.sparkContext.defaultParallelism
+    large = size is None or size > _BYTES_PER_CORE_FOR_HEAP_STATE * cores
     if large and not spark.conf.get(f"{_STATE_STORE}.providerClass", None):
         settings[f"{_STATE_STORE}.providerClass"] = _ROCKSDB
         settings[f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled"] = "true"
@@ -176,6 +183,9 @@ def _started(
     A query copies the session's settings when it starts, so ours are needed only that long.
     """
     conf = sinks[0].rows.sparkSession.conf
+    if all(sink.table.folder.is_mounted() for sink in sinks) and not conf.get(_FILE_MANAGER, None):
+        # On a mounted file system the default manager starts several processes for each rename.
+        settings = {**settings, _FILE_MANAGER: _PLAIN_RENAMES}
     with ExitStack() as stop_all:
         queries = []
         with ExitStack() as restore:
