@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -72,7 +71,7 @@ class Detector:
                 rule_alerts(rule, withdrawals, self.settings),
                 self.alerts.of_rule(rule),
                 "append" if rule is HIGH_VALUE else "update",
-                partial(self.alerts.append, rule),
+                self.alerts.writer(rule),
             )
             for rule in rules
         ]
