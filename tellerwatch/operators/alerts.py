@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerwatch.functions.text import comma_list
 from tellerwatch.functions.times import instant, key_time_text
-from tellerwatch.operators.rules import HIGH_VALUE
+from tellerwatch.operators.rules import HIGH_VALUE, alert_measure
 from tellerwatch.operators.skew import last_per_key
 
 UNKNOWN = "UNKNOWN"
@@ -47,6 +48,12 @@ def detection_time(clock: datetime | None = None) -> Column:
     return instant(clock) if clock else F.current_timestamp()
 
 
+def alert_summary() -> list[Column | str]:
+    """The columns that say what an alert of any rule is about."""
+    measure, cities = alert_measure().alias("measure"), comma_list("cities").alias("cities")
+    return [*ALERT_IDENTITY, measure, "transaction_id", "total_amount", cities]
+
+
 def latest_versions(history: DataFrame) -> DataFrame:
     """Every high-value alert, and each window alert as its last batch left it."""
     is_high_value = F.col("reason") == HIGH_VALUE.reason

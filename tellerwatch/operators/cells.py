@@ -10,7 +10,8 @@ from tellerwatch.functions.numbers import double_text, parse_double, parse_whole
 from tellerwatch.functions.text import comma_list
 from tellerwatch.functions.times import iso_text, parse_instant
 from tellerwatch.operators.alerts import key_account, key_time
-from tellerwatch.operators.rules import RULES
+from tellerwatch.operators.rules import HIGH_VALUE, RULES
+from tellerwatch.operators.skew import last_per_key
 
 CELL_KEY = ("row_key", "cell_family", "cell_qualifier")
 CELL_COLUMNS = (*CELL_KEY, "cell_value")
@@ -93,6 +94,11 @@ def to_cells(alerts: DataFrame) -> DataFrame:
     return alerts.select("row_key", F.inline(F.array(*cells))).where("cell_value IS NOT NULL")
 
 
+def keyed_cells(alerts: DataFrame) -> DataFrame:
+    """The cells of one alert per row key, where the greatest transaction id wins a shared key."""
+    return to_cells(last_per_key(alerts, ["row_key"], HIGH_VALUE.evidence))
+
+
 def cell_texts(cells: DataFrame, columns: Sequence[str] = tuple(LAYOUT)) -> DataFrame:
     """One row per row key: its ``cell_count`` and the text stored for each of the columns."""
     texts = (F.max(F.when(holds(name), F.col("cell_value"))).alias(name) for name in columns)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerwatch.config import DEFAULTS, RuleSettings
-from tellerwatch.functions.numbers import total
+from tellerwatch.functions.numbers import is_positive_finite, total
 from tellerwatch.functions.text import sorted_set
 from tellerwatch.functions.times import (
     DAY,
@@ -25,6 +25,7 @@ from tellerwatch.operators.rules import (
     ACCOUNT_WINDOW,
     HIGH_VALUE,
     MULTIPLE_WITHDRAWALS,
+    REPEATED_FAILED_PIN,
     RULES,
     WINDOW_RULES,
     alert_measure,
@@ -34,7 +35,7 @@ from tellerwatch.operators.rules import (
     window_start,
 )
 from tellerwatch.operators.skew import attach, with_earlier
-from tellerwatch.operators.transactions import is_withdrawal, pin_failed
+from tellerwatch.operators.transactions import is_withdrawal, pin_accepted, pin_failed
 
 _REASONS = sorted(rule.reason for rule in RULES)
 
@@ -66,6 +67,30 @@ def evidence_rows(withdrawals: DataFrame, settings: RuleSettings = DEFAULTS) ->
     )
 
 
+def paid_after_alert(withdrawals: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
+    """When each counting alert passes its limit, and what its window pays out strictly later.
+
+    Spark cuts every partition to the first few rows of each window before it brings them
+    together, so a window with a flood of withdrawals is never sorted in one task.
+    """
+    placed = withdrawals.select("*", window_start(settings))
+    place = F.row_number().over(Window.partitionBy(*ACCOUNT_WINDOW).orderBy("event_time"))
+    bursts, failures = (
+        placed.where(rule.sees())
+        .select(*ACCOUNT_WINDOW, "event_time", place.alias("place"))
+        .where(F.col("place") == getattr(settings, rule.limit) + 1)
+        .selectExpr(*ACCOUNT_WINDOW, f"'{rule.reason}' AS reason", "event_time AS fired_at")
+        for rule in (MULTIPLE_WITHDRAWALS, REPEATED_FAILED_PIN)
+    )
+    amount = F.col("amount")
+    paid = pin_accepted() & is_positive_finite(amount) & (F.col("event_time") > F.col("fired_at"))
+    return (
+        attach(placed, bursts.unionByName(failures), ACCOUNT_WINDOW)
+        .groupBy("account_id", "reason", "window_start", "fired_at")
+        .agg(F.count_if(paid).alias("paid_count"), total(F.when(paid, amount)).alias("paid_amount"))
+    )
+
+
 def city_hotspots(
     withdrawals: DataFrame, sites: DataFrame, settings: RuleSettings = DEFAULTS
 ) -> DataFrame:

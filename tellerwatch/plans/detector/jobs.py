@@ -5,7 +5,7 @@ Given the ``output`` of an earlier run, each job resumes from the progress saved
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerwatch import schemas
@@ -13,16 +13,17 @@ from tellerwatch.config import DEFAULTS, RuleSettings
 from tellerwatch.functions.text import comma_list
 from tellerwatch.functions.times import instant
 from tellerwatch.operators import rules
-from tellerwatch.operators.alerts import ALERT_IDENTITY
+from tellerwatch.operators.alerts import ALERT_IDENTITY, alert_summary
+from tellerwatch.operators.cells import CELL_KEY, from_cells
 from tellerwatch.operators.messages import decode
 from tellerwatch.operators.transactions import valid, with_event_time
 from tellerwatch.plans.inputs import topic_backlog, topic_by_day
 from tellerwatch.sources.folders import output_folder
-from tellerwatch.sources.tables import BatchTable, read_table
-from tellerwatch.sources.topic import DEFAULT_TOPIC, stream_kafka
+from tellerwatch.sources.inbox import Inbox
+from tellerwatch.sources.tables import SnapshotTable, read_table
 from tellerwatch.streaming import consumers
 from tellerwatch.streaming.detector import Detector
-from tellerwatch.streaming.runs import Backlog, Live
+from tellerwatch.streaming.runs import Backlog
 
 
 def detect_stream_to_alert_table(
@@ -35,7 +36,7 @@ def detect_stream_to_alert_table(
     """Run the feed and all four rules over the topic's backlog, and return the current alerts."""
     detector = Detector(output_folder(spark, output), settings)
     detector.run(topic_backlog(spark, data_dir))
-    return detector.alerts.current().select(_summary())
+    return detector.alerts.current().select(alert_summary())
 
 
 def detect_stream_restart(
@@ -51,20 +52,17 @@ def detect_stream_restart(
     The first run gets the messages with an event time before ``stop_at``, and the second the
     rest. ``first_run`` tells which run first stored an alert; all else is as without the stop.
     """
-    folder = output_folder(spark, output)
-    messages = read_table(spark, data_dir, "topic_messages")
-    timed = with_event_time(decode(messages))
-    early = F.coalesce(F.col("event_time") < instant(stop_at), F.lit(False))
-    inbox = BatchTable(folder / "inbox", schemas.MESSAGE, keep_empty=True)
-    for delivery, belongs in enumerate((early, ~early)):
-        inbox.append(timed.where(belongs).select(messages.columns), delivery)
-        Detector(folder, settings).run(Backlog.of_messages(inbox.folder))
-
-    # Each run takes its backlog as one batch, and batch ids go on after a restart.
-    versions = Detector(folder).alerts.history().select(
-        *ALERT_IDENTITY,
-        rules.alert_measure().alias("measure"),
-        (F.col("batch_id") + 1).cast("int").alias("first_run"),
+    detector = Detector(output_folder(spark, output), settings)
+    inbox = Inbox(detector.folder / "inbox")
+    timed = with_event_time(decode(read_table(spark, data_dir, "topic_messages")))
+    run = F.when(F.col("event_time") < instant(stop_at), 1).otherwise(2)
+    for _ in inbox.deliver(timed, run):
+        detector.run(Backlog.of_messages(inbox.folder))
+
+    # Each run that has messages takes them as one batch, and batch ids go on after a restart.
+    run_of_batch = F.lit(inbox.delivered()).cast("array<int>")[F.col("batch_id")]
+    versions = detector.alerts.history().select(
+        *ALERT_IDENTITY, rules.alert_measure().alias("measure"), run_of_batch.alias("first_run")
     )
     is_high_value = F.col("reason") == rules.HIGH_VALUE.reason
     windows = (
@@ -75,26 +73,43 @@ def detect_stream_restart(
     return versions.where(is_high_value).union(windows)
 
 
+def detect_stream_to_cell_store(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    settings: RuleSettings = DEFAULTS,
+) -> DataFrame:
+    """Run the detector over the backlog, and write its alerts as cells in row key order.
+
+    This is the form in which a keyed store takes a bulk load. Returns one row per row key, read
+    back from the written cells.
+    """
+    detector = Detector(output_folder(spark, output), settings, shown_rows=0)
+    detector.run(topic_backlog(spark, data_dir))
+    store = SnapshotTable(detector.folder / "cells", schemas.CELL)
+    stored = from_cells(store.replace(detector.alerts.cells().orderBy(*CELL_KEY)))
+    measure = rules.alert_measure().alias("measure")
+    return stored.select(
+        "row_key", "account_id", "reason", "transaction_id", measure, "total_amount", "cities"
+    )
+
+
 def live_detector_alert_history(
     spark: SparkSession,
     data_dir: str,
     *,
     output: str | None = None,
-    servers: str | None = None,
-    topic: str = DEFAULT_TOPIC,
     settings: RuleSettings = DEFAULTS,
 ) -> DataFrame:
     """Keep the whole detector running as messages arrive, and return every alert version.
 
-    With ``servers`` it follows a Kafka topic from the newest offsets until a query is stopped.
-    Without, the stored topic arrives day by day and the run ends after the last.
+    The stored topic stands in for a broker: it arrives day by day, and the run ends after the
+    last. `live.detect_kafka_topic` runs the same detector on a broker, without end.
     """
     detector = Detector(output_folder(spark, output), settings)
-    if servers:
-        detector.run(Live(stream_kafka(spark, servers, topic)))
-    else:
-        detector.run(topic_by_day(spark, data_dir, detector.folder))
-    return detector.alerts.history().select("row_key", "batch_id", *_summary())
+    detector.run(topic_by_day(spark, data_dir, detector.folder))
+    return detector.alerts.history().select("row_key", "batch_id", *alert_summary())
 
 
 def stream_transaction_feed(
@@ -103,7 +118,7 @@ def stream_transaction_feed(
     """Turn raw messages into a feed of valid transactions, printing the first of each batch."""
     detector = Detector(output_folder(spark, output), shown_rows=shown_rows)
     messages = topic_backlog(spark, data_dir)
-    messages.run([detector.feed_sink(messages.rows)])
+    messages.run([detector.feed_sink(valid(decode(messages.rows)))])
     return detector.feed.read().select(*schemas.TRANSACTION_COLUMNS)
 
 
@@ -153,6 +168,26 @@ def stream_repeated_failed_pin(
     return _window_versions(spark, data_dir, rules.REPEATED_FAILED_PIN, output, settings)
 
 
+def stream_clock_guarded_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    max_lead_seconds: int = 60,
+    settings: RuleSettings = DEFAULTS,
+) -> DataFrame:
+    """Run the window rules day by day without letting a fast terminal clock close their windows.
+
+    Withdrawals more than ``max_lead_seconds`` ahead of the broker's clock are passed over.
+    Returns the last version of each alert.
+    """
+    detector = Detector(output_folder(spark, output), settings, max_lead_seconds=max_lead_seconds)
+    messages = topic_by_day(spark, data_dir, detector.folder)
+    messages.run(detector.rule_sinks(valid(decode(messages.rows)), rules.WINDOW_RULES))
+    alert_count = rules.alert_measure(rules.WINDOW_RULES).alias("alert_count")
+    return detector.alerts.current().select(*ALERT_IDENTITY, alert_count)
+
+
 def stream_late_row_counts(
     spark: SparkSession,
     data_dir: str,
@@ -183,11 +218,6 @@ def stream_from_latest_offsets(
     return consumed.select("partition_no", "msg_offset", "transaction_id", "account_id", "event_time")
 
 
-def _summary() -> list[Column | str]:
-    measure, cities = rules.alert_measure().alias("measure"), comma_list("cities").alias("cities")
-    return [*ALERT_IDENTITY, measure, "transaction_id", "total_amount", cities]
-
-
 def _replay_rule(
     spark: SparkSession, data_dir: str, rule: rules.Rule, output: str | None, settings: RuleSettings
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from tellerwatch.operators.transactions import with_event_time
 from tellerwatch.schemas import TRANSACTION_COLUMNS
 from tellerwatch.sources.folders import output_folder
 from tellerwatch.sources.tables import SnapshotTable, read_table
-from tellerwatch.sources.topic import DEFAULT_PARTITIONS, write_messages
+from tellerwatch.sources.topic import DEFAULT_PARTITIONS, DEFAULT_TOPIC, send_kafka, write_messages
 
 
 def publish_keyed_messages(
@@ -34,6 +34,20 @@ def publish_keyed_messages(
     )
 
 
+def publish_to_kafka(
+    spark: SparkSession,
+    data_dir: str,
+    servers: str,
+    *,
+    topic: str = DEFAULT_TOPIC,
+    partitions: int = DEFAULT_PARTITIONS,
+) -> DataFrame:
+    """Send the archive to a Kafka topic as keyed JSON messages, and count them per partition."""
+    encoded = messages.encode(read_table(spark, data_dir, "bank_transactions"), partitions)
+    send_kafka(encoded, servers, topic)
+    return encoded.groupBy("partition_no").agg(F.count("*").alias("messages"))
+
+
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every message into typed fields and an event time. Broken ones stay, as nulls."""
     decoded = with_event_time(messages.decode(read_table(spark, data_dir, "topic_messages")))

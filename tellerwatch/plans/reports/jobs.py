@@ -26,6 +26,13 @@ def alert_evidence_rows(
     )
 
 
+def cash_paid_after_alert(
+    spark: SparkSession, data_dir: str, *, settings: RuleSettings = DEFAULTS
+) -> DataFrame:
+    """Show how much cash a block from an alert to the end of its window would have held back."""
+    return reports.paid_after_alert(archived_withdrawals(spark, data_dir), settings)
+
+
 def rule_overlap(
     spark: SparkSession, data_dir: str, *, settings: RuleSettings = DEFAULTS
 ) -> DataFrame:

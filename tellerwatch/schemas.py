@@ -30,6 +30,7 @@ MESSAGE = (
     "msg_key binary, msg_value binary, partition_no bigint, msg_offset bigint, "
     "broker_time timestamp"
 )
+MESSAGE_COLUMNS = ("msg_key", "msg_value", "partition_no", "msg_offset", "broker_time")
 
 CELL = "row_key string, cell_family string, cell_qualifier string, cell_value string"
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tellerwatch import schemas
 from tellerwatch.operators.alerts import detection_time, latest_versions, row_key
+from tellerwatch.operators.cells import keyed_cells
 from tellerwatch.operators.rules import Rule
 from tellerwatch.sources.folders import Folder
 from tellerwatch.sources.tables import BatchTable
@@ -54,3 +55,7 @@ class AlertTable:
     def current(self) -> DataFrame:
         """Every high-value alert and the last version of each window alert."""
         return latest_versions(self.history())
+
+    def cells(self) -> DataFrame:
+        """All stored alerts as a store keyed by row key holds them."""
+        return keyed_cells(self.history())

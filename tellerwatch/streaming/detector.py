@@ -3,18 +3,25 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tellerwatch import schemas
 from tellerwatch.config import DEFAULTS, RuleSettings
+from tellerwatch.functions.times import add_seconds
+from tellerwatch.operators.cells import keyed_cells
 from tellerwatch.operators.messages import decode
 from tellerwatch.operators.rules import HIGH_VALUE, RULES, Rule, rule_alerts
 from tellerwatch.operators.transactions import is_withdrawal, valid
 from tellerwatch.sources.alert_table import AlertTable
 from tellerwatch.sources.folders import Folder
+from tellerwatch.sources.hbase import HBaseStore
 from tellerwatch.sources.tables import BatchTable
-from tellerwatch.streaming.runs import Sink, Source
+from tellerwatch.streaming.runs import Live, Sink, Source
+
+_FEED = f"{schemas.VALID_TRANSACTION}, broker_time timestamp"
 
 
 @dataclass(frozen=True)
@@ -24,16 +31,21 @@ class Detector:
     Attributes:
         shown_rows: How many transactions of each batch the feed prints; 0 for none.
         clock: A fixed detection time for the alerts, instead of the time of the write.
+        store: Also gets the cells of each batch, once the batch is in the alert table.
+        max_lead_seconds: If set, the window rules pass over a withdrawal whose time is further
+            ahead of the broker's. One terminal with a wrong year would close all their windows.
     """
 
     folder: Folder
     settings: RuleSettings = DEFAULTS
     shown_rows: int = 20
     clock: datetime | None = None
+    store: HBaseStore | None = None
+    max_lead_seconds: int | None = None
 
     @property
     def feed(self) -> BatchTable:
-        return BatchTable(self.folder / "feed", schemas.VALID_TRANSACTION, keep_empty=True)
+        return BatchTable(self.folder / "feed", _FEED, keep_empty=True)
 
     @property
     def alerts(self) -> AlertTable:
@@ -42,21 +54,18 @@ class Detector:
     def run(self, messages: Source) -> None:
         """Run the feed and the four rules until the source ends or any of the five stops.
 
-        The rules read the feed, not the topic. Each message is thus fetched and parsed once,
-        and a rule scans only the columns that it needs.
+        Over stored messages the rules read the feed, so each message is parsed once. Live, they
+        read the messages themselves: they then neither wait for the feed nor list its ever
+        growing folder for every batch.
         """
-        messages.run([self.feed_sink(messages.rows)], self.rule_sinks(self.feed.read_stream()))
+        transactions = valid(decode(messages.rows))
+        for_rules = transactions if isinstance(messages, Live) else self.feed.read_stream()
+        messages.run([self.feed_sink(transactions)], self.rule_sinks(for_rules))
 
-    def feed_sink(self, messages: DataFrame) -> Sink:
+    def feed_sink(self, transactions: DataFrame) -> Sink:
         """Append each valid transaction to the feed, and print the first few of every batch."""
-        feed = self.feed
-
-        def write(batch: DataFrame, batch_id: int) -> None:
-            if feed.append(batch, batch_id) and self.shown_rows:
-                feed.read_batch(batch_id).drop("event_time").show(self.shown_rows, truncate=False)
-
-        transactions = valid(decode(messages)).select(*schemas.TRANSACTION_COLUMNS, "event_time")
-        return Sink("feed", transactions, feed, write=write)
+        rows = transactions.select(*schemas.TRANSACTION_COLUMNS, "event_time", "broker_time")
+        return Sink("feed", rows, self.feed, forward=self._show if self.shown_rows else None)
 
     def rule_sinks(self, transactions: DataFrame, rules: Sequence[Rule] = RULES) -> list[Sink]:
         """One query per rule over a stream of valid transactions.
@@ -65,13 +74,25 @@ class Detector:
         the window. The rules cannot share a query, since they would then share a watermark.
         """
         withdrawals = transactions.where(is_withdrawal())
-        return [
-            Sink(
-                rule.reason.lower(),
-                rule_alerts(rule, withdrawals, self.settings),
-                self.alerts.of_rule(rule),
-                "append" if rule is HIGH_VALUE else "update",
-                self.alerts.writer(rule),
-            )
-            for rule in rules
-        ]
+        return [self._rule_sink(rule, withdrawals) for rule in rules]
+
+    def _rule_sink(self, rule: Rule, withdrawals: DataFrame) -> Sink:
+        if rule is not HIGH_VALUE and self.max_lead_seconds is not None:
+            latest = add_seconds("broker_time", self.max_lead_seconds)
+            withdrawals = withdrawals.where(F.col("event_time") <= latest)
+        return Sink(
+            rule.reason.lower(),
+            rule_alerts(rule, withdrawals, self.settings),
+            self.alerts.of_rule(rule),
+            output_mode="append" if rule is HIGH_VALUE else "update",
+            write=self.alerts.writer(rule),
+            forward=partial(self._put_cells, rule) if self.store else None,
+        )
+
+    def _show(self, stored: DataFrame, batch_id: int) -> None:
+        print(f"Batch {batch_id}")
+        stored.select(*schemas.TRANSACTION_COLUMNS).show(self.shown_rows, truncate=False)
+
+    def _put_cells(self, rule: Rule, stored: DataFrame, batch_id: int) -> None:
+        alerts = stored.withColumns({"reason": F.lit(rule.reason), "batch_id": F.lit(batch_id)})
+        self.store.put(keyed_cells(alerts))

@@ -4,7 +4,7 @@ import math
 import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass
 from itertools import chain
 
@@ -14,12 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tellerwatch.functions.times import utc_date
 from tellerwatch.sources.folders import Folder
+from tellerwatch.sources.inbox import Inbox
 from tellerwatch.sources.tables import BatchTable
 from tellerwatch.sources.topic import stream_messages
 
 _BYTES_PER_STATE_PARTITION = 2 << 20
 _BYTES_PER_CORE_FOR_HEAP_STATE = 32 << 20
-_BYTES_PER_REPLAYED_ROW_GROUP = 4 << 20
 _POLL_SECONDS = 0.5
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,6 +38,8 @@ class Sink:
 
     Attributes:
         write: Stores one batch, by default just as it is. It must commit to ``table`` last.
+        forward: Passes a stored batch on to another system. After a failure it may get the same
+            batch again.
     """
 
     name: str
@@ -45,6 +47,7 @@ class Sink:
     table: BatchTable
     output_mode: str = "append"
     write: Callable[[DataFrame, int], object] | None = None
+    forward: Callable[[DataFrame, int], object] | None = None
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has(batch_id):
@@ -52,6 +55,8 @@ class Sink:
             batch.write.format("noop").mode("append").save()
         else:
             (self.write or self.table.append)(batch, batch_id)
+        if self.forward and self.table.has(batch_id):
+            self.forward(self.table.read_batch(batch_id), batch_id)
 
     def start(self, **trigger: object) -> StreamingQuery:
         checkpoint = (self.table.folder / "_checkpoint").path
@@ -113,45 +118,26 @@ class Backlog(Source):
 
 
 class DailyReplay(Source):
-    """Stored messages played back as one batch per UTC date of ``broker_time``.
-
-    A file stream can cut batches only by file count or size. So each day's files are moved into
-    the ``inbox`` together, once the day before is done, and many tasks can share a day. Days
-    that an earlier run has delivered are not delivered again.
-    """
+    """Stored messages of ``size`` bytes, played back as one batch per UTC date of arrival."""
 
     def __init__(self, messages: DataFrame, size: int, inbox: Folder) -> None:
         self._messages = messages
         self._size = size
-        self._inbox = inbox.create()
+        self._inbox = Inbox(inbox.create())
         self.rows = stream_messages(inbox)
 
     def run(self, *stages: Sequence[Sink]) -> None:
         settings = _state_settings(self.rows.sparkSession, self._size)
-        with _started(list(chain(*stages)), settings, processingTime="0 seconds") as queries:
-            for _ in self._deliveries():
+        with (
+            _started(list(chain(*stages)), settings, processingTime="0 seconds") as queries,
+            closing(self._inbox.deliver(self._messages, utc_date("broker_time"))) as days,
+        ):
+            for _ in days:
                 for query in queries:
                     query.processAllAvailable()
                 if not all(query.isActive for query in queries):
                     return
 
-    def _deliveries(self) -> Iterator[None]:
-        """Pause first, so that an interrupted day is finished alone, and then after each day."""
-        prefix = "broker_date="
-        delivered = [name.removeprefix(prefix) for name in self._inbox.names(prefix)]
-        dated = self._messages.withColumn("broker_date", utc_date("broker_time").cast("string"))
-        staging = self._inbox.new_child("_staging")
-        try:
-            waiting = dated.where(~F.col("broker_date").isin(delivered))
-            writer = waiting.write.option("parquet.block.size", _BYTES_PER_REPLAYED_ROW_GROUP)
-            writer.parquet(staging.path, partitionBy="broker_date")
-            yield
-            for day in staging.names(prefix):
-                (staging / day).move_to(self._inbox / day)
-                yield
-        finally:
-            staging.remove()
-
 
 def _state_settings(spark: SparkSession, size: int | None) -> dict[str, str]:
     """Fit the state store to an input of ``size`` bytes, or to an endless one.
