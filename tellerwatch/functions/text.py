@@ -19,6 +19,16 @@ def comma_list(items: Column | str) -> Column:
     return F.array_join(items, ",")
 
 
+def distinct_sketch(values: Column | str, bits: int) -> Column:
+    """Aggregate to a HyperLogLog sketch with up to ``2 ** bits`` registers.
+
+    It starts as a list of hashes, so small counts are all but exact. ``approx_count_distinct``
+    would take two names that share a register for one, in every group in which they meet.
+    Values are hashed first because the sketch would ignore empty text.
+    """
+    return F.hll_sketch_agg(F.xxhash64(values), bits)
+
+
 def sorted_set(values: Column | str) -> Column:
     """Aggregate to the distinct values in code point order."""
     return F.sort_array(F.collect_set(values))

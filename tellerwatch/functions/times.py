@@ -11,8 +11,7 @@ DAY = 86_400
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _DATE = r"\d{4}-\d\d-\d\d"
-_CLOCK = r"[T ]\d\d:\d\d:\d\d"
-_FRACTION = r"\.\d+"
+_CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 
 
@@ -20,17 +19,18 @@ def parse_instant(text: Column) -> Column:
     """Read an ISO date or date and time; null for anything else. Without a zone it is UTC.
 
     Spark's cast alone is too lenient: it reads a bare time of day as that time *today*. The
-    usual form, whole seconds without a zone, comes first and needs no time zone lookup.
+    usual form, whole seconds without a zone, is told by its length and colons, which costs far
+    less than a pattern, and it needs no time zone lookup.
     """
-    wall_clock_seconds = F.unix_timestamp(text.try_cast("timestamp_ntz"))
-    return (
-        F.when(text.rlike(rf"^{_DATE}(?:{_CLOCK})?\z"), F.timestamp_seconds(wall_clock_seconds))
-        .when(text.rlike(rf"^{_DATE}{_CLOCK}(?:{_FRACTION})?{_ZONE}\z"), text.try_cast("timestamp"))
-        .when(
-            text.rlike(rf"^{_DATE}{_CLOCK}{_FRACTION}\z"),
-            F.concat(text, F.lit("Z")).try_cast("timestamp"),
-        )
+    colons = (text.substr(14, 1) == ":") & (text.substr(17, 1) == ":")
+    wall_clock = F.timestamp_seconds(F.unix_timestamp(text.try_cast("timestamp_ntz")))
+    zoned = (
+        F.when(text.rlike(rf"^{_DATE}{_CLOCK}{_ZONE}\z"), text)
+        .when(text.rlike(rf"^{_DATE}{_CLOCK}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(rf"^{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
     )
+    is_usual = (F.octet_length(text) == len("yyyy-MM-ddTHH:mm:ss")) & colons
+    return F.when(is_usual, wall_clock).otherwise(zoned.try_cast("timestamp"))
 
 
 def instant(moment: datetime) -> Column:

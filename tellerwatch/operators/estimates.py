@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerwatch.functions.numbers import is_positive_finite, total
+from tellerwatch.functions.text import distinct_sketch
 from tellerwatch.functions.times import utc_date
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -31,13 +32,10 @@ def amount_quantiles(withdrawals: DataFrame, limit: float) -> DataFrame:
 
 
 def account_sketches(withdrawals: DataFrame) -> DataFrame:
-    """A count and a HyperLogLog ``sketch`` of the accounts per ``area`` and date.
-
-    Ids are hashed first because the sketch would ignore an empty one.
-    """
+    """A count and a HyperLogLog ``sketch`` of the accounts per ``area`` and date."""
     return withdrawals.groupBy("area", utc_date("event_time").alias("txn_date")).agg(
         F.count("*").alias("withdrawals"),
-        F.hll_sketch_agg(F.xxhash64("account_id"), _SKETCH_BITS).alias("sketch"),
+        distinct_sketch("account_id", _SKETCH_BITS).alias("sketch"),
     )
 
 

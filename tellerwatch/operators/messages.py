@@ -43,13 +43,13 @@ def payload_text() -> Column:
 def with_payload(messages: DataFrame, text: Column, schema: str) -> DataFrame:
     """Add ``payload``, the text read as exactly one JSON object; null for anything else.
 
-    ``from_json`` stops at the first closing brace and ignores what follows. Read as the head of
-    a two-item array, the text parses only if nothing trails it.
+    ``from_json`` stops at the first closing brace and ignores what follows. So the text is read
+    as the head of an array whose second item must turn out to be our own end mark.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"location":"<end>"}]'))
     items = F.from_json(wrapped, f"array<{schema}>", {"allowSingleQuotes": "false"})
-    parsed = messages.withColumn("payload", once(items))
-    return parsed.withColumn("payload", F.expr("if(size(payload) = 2, payload[0], NULL)"))
+    only_item = F.expr("if(get(payload, 1).location = '<end>', payload[0], NULL)")
+    return messages.withColumn("payload", once(items)).withColumn("payload", only_item)
 
 
 def decode(messages: DataFrame) -> DataFrame:

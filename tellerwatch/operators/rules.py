@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tellerwatch.config import DEFAULTS, RuleSettings
 from tellerwatch.functions.numbers import exceeds
-from tellerwatch.functions.text import sorted_set
+from tellerwatch.functions.text import distinct_sketch, sorted_set
 from tellerwatch.functions.times import floor_time
 from tellerwatch.operators.transactions import pin_failed
 
@@ -74,6 +74,9 @@ RULES = (HIGH_VALUE, *WINDOW_RULES)
 
 ACCOUNT_WINDOW = ("account_id", "window_start")
 
+# A standard error of 1.6%.
+_CITY_SKETCH_BITS = 12
+
 
 def window_start(settings: RuleSettings, time: str = "event_time") -> Column:
     """Start of the clock-aligned window that holds the time. Its end is not part of it."""
@@ -110,7 +113,7 @@ def account_windows(
 ) -> DataFrame:
     """One row per account and window with the named measures and evidence of the window rules."""
     if settings.estimate_cities:
-        city_count = F.approx_count_distinct("city")
+        city_count = F.hll_sketch_estimate(distinct_sketch("city", _CITY_SKETCH_BITS))
     elif "cities" in measures or withdrawals.isStreaming:
         city_count = F.size(F.collect_set("city")).cast("bigint")
     else:

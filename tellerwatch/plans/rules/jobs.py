@@ -45,7 +45,7 @@ def multiple_cities(
 def multiple_cities_estimate(
     spark: SparkSession, data_dir: str, *, settings: RuleSettings = DEFAULTS
 ) -> DataFrame:
-    """Run the city rule on an estimated count, which misses about 1% of four-city windows."""
+    """Run the city rule on an estimated count, with the exact list of cities beside it."""
     found = multiple_cities(spark, data_dir, settings=replace(settings, estimate_cities=True))
     return found.withColumnRenamed("city_count", "city_estimate")
 
