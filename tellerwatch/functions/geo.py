@@ -7,10 +7,9 @@ EARTH_RADIUS_KM = 6371.0
 
 
 def great_circle_km(origin: Column, destination: Column) -> Column:
-    """Haversine distance between two structs with ``latitude`` and ``longitude`` in degrees."""
+    """Haversine distance between two known points: structs of ``latitude`` and ``longitude``."""
     north = F.sin(F.radians(destination.latitude - origin.latitude) / 2)
     east = F.sin(F.radians(destination.longitude - origin.longitude) / 2)
     narrowing = F.cos(F.radians(origin.latitude)) * F.cos(F.radians(destination.latitude))
     haversine = north * north + narrowing * east * east
-    clamped = F.greatest(F.lit(0.0), F.least(F.lit(1.0), haversine))
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(haversine.isNotNull(), clamped)))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(F.lit(1.0), F.abs(haversine))))

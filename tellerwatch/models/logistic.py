@@ -1,4 +1,4 @@
-"""A fraud model that needs nothing but the withdrawal itself, so a stream scores it without state."""
+"""A fraud model that needs only the withdrawal itself, so a stream scores it without state."""
 
 from collections.abc import Sequence
 

@@ -16,6 +16,7 @@ from tellerwatch.functions.times import HOUR, MICROS
 from tellerwatch.models.logistic import at_night, probability
 from tellerwatch.operators.skew import attach, first_per_key, with_earlier, with_lookback_slice
 from tellerwatch.operators.transactions import pin_failed
+from tellerwatch.sources.folders import Scratch
 
 # Signal -> the values above which its next band starts.
 BANDS = {
@@ -32,11 +33,12 @@ _USUAL_SECONDS = 6 * HOUR
 _PENALTY = 0.001
 
 
-def cases(withdrawals: DataFrame) -> DataFrame:
+def cases(withdrawals: DataFrame, busy: Column | None = None) -> DataFrame:
     """Each transaction id at its earliest event time, with the signals known at that moment.
 
     The account's withdrawals are counted in the last five minutes, in the rest of the last hour
     and in the five hours before. The last count tells a burst from an account that is always busy.
+    Only the histories of ``busy`` accounts, by default all, are cut into slices.
     """
     instant_key = ["account_id", "event_time"]
     in_order = Window.partitionBy("account_id", "slice").orderBy(F.unix_micros("event_time"))
@@ -52,7 +54,7 @@ def cases(withdrawals: DataFrame) -> DataFrame:
         F.count("*").alias("count"), F.count_if(pin_failed()).alias("failures")
     )
     activity = (
-        with_lookback_slice(instants, _USUAL_SECONDS)
+        with_lookback_slice(instants, _USUAL_SECONDS, busy)
         .select(
             *instant_key,
             "borrowed",
@@ -89,21 +91,24 @@ def fit(decided: DataFrame) -> LogisticRegressionModel:
 
     One imagined case of each class keeps the model defined when verdicts are few or one-sided.
     """
-    bands = _bands_reached()
+    floors = [_band_floor(signal).alias(signal) for signal in BANDS]
+    counts = decided.groupBy(*floors, F.col("is_fraud").cast("double").alias("label")).count()
     imagined = decided.sparkSession.range(2, numPartitions=1).select(
-        F.array_repeat(F.lit(0.0), len(bands)), F.col("id").cast("double"), F.lit(1)
+        *(F.lit(0) for _ in BANDS), F.col("id").cast("double"), F.lit(1)
     )
-    counts = (
-        decided.groupBy(
-            F.array(*bands).alias("bands"), F.col("is_fraud").cast("double").alias("label")
-        )
-        .count()
-        .union(imagined)
+    solver = LogisticRegression(
+        weightCol="count", regParam=_PENALTY, standardization=False, tol=1e-5
     )
-    # The bands allow fewer than 20,000 rows. A fixed order makes the solver's sums repeatable.
-    ordered = counts.repartition(1).sortWithinPartitions("bands", "label", "count")
-    solver = LogisticRegression(weightCol="count", regParam=_PENALTY, standardization=False, tol=1e-5)
-    return solver.fit(ordered.withColumn("features", array_to_vector(F.col("bands"))))
+    with Scratch(decided.sparkSession) as scratch:
+        # The bands allow fewer than 20,000 rows. A fixed order makes the solver's sums repeatable.
+        table = counts.union(imagined).repartition(1).sortWithinPartitions(counts.columns)
+        features = array_to_vector(F.array(*_bands_reached()))
+        return solver.fit(scratch.store(table).withColumn("features", features))
+
+
+def _band_floor(signal: str) -> Column:
+    """The least whole number in the signal's band."""
+    return F.greatest(F.lit(0), *(F.when(F.col(signal) > each, each + 1) for each in BANDS[signal]))
 
 
 def score(model: LogisticRegressionModel, new_cases: DataFrame) -> DataFrame:

@@ -70,14 +70,11 @@ class Segmentation:
     def assign(self, accounts: DataFrame) -> DataFrame:
         """Add ``segment``, the number of the nearest centre."""
         point = _scaled(self.weights)
-        distances = (
-            F.struct(
-                sum((value - middle) ** 2 for value, middle in zip(point, centre)).alias("distance"),
-                F.lit(number).alias("segment"),
-            )
-            for number, centre in enumerate(self.centres)
+        distances = F.array(
+            *(sum((at - mid) ** 2 for at, mid in zip(point, centre)) for centre in self.centres)
         )
-        return accounts.withColumn("segment", F.array_min(F.array(*distances)).segment)
+        nearest = F.array_position(distances, F.array_min(distances)) - 1
+        return accounts.withColumn("segment", nearest.cast("int"))
 
 
 def _scaled(weights: list[float]) -> list[Column]:

@@ -16,21 +16,38 @@ _WIRE_SCHEMA = "struct<{}>".format(
 _NAMED_NUMBERS = ('"NaN"', '"Infinity"', '"+Infinity"', '"-Infinity"')
 
 
-def encode(transactions: DataFrame, partitions: int) -> DataFrame:
-    """Add ``msg_key``, ``msg_value`` and ``partition_no`` to each row that has an account.
-
-    The account is the key, so all its messages share a partition.
-    """
+def assign_partitions(transactions: DataFrame, partitions: int) -> DataFrame:
+    """Keep the rows that have an account, and add the ``partition_no`` of that account."""
     if partitions < 1:
         raise ValueError("a topic needs at least one partition")
+    partition = F.pmod(F.xxhash64("account_id"), F.lit(partitions))
+    return transactions.where("account_id IS NOT NULL").withColumn("partition_no", partition)
+
+
+def in_arrival_order(assigned: DataFrame) -> DataFrame:
+    """Order each partition by arrival, and add ``broker_time`` and ``msg_offset``.
+
+    A range sort lets many tasks share a partition while files and offsets still follow the
+    order. Ties keep their place in the input, so even a flood of copies is split. Offsets jump
+    between files, as they may in any topic.
+    """
+    return (
+        assigned.withColumnRenamed("arrived_at", "broker_time")
+        .withColumn("msg_offset", F.monotonically_increasing_id())
+        .orderBy("partition_no", "broker_time", "msg_offset")
+        .withColumn("msg_offset", F.monotonically_increasing_id())
+    )
+
+
+def encode(transactions: DataFrame) -> DataFrame:
+    """Add ``msg_key``, which is the account, and ``msg_value``, the eight fields as JSON."""
     fields = {column: F.col(column) for column in WIRE_FIELDS}
     fields["pin_status"] = F.coalesce("pin_status", F.lit(DEFAULT_PIN_STATUS))
     record = F.struct(*(fields[column].alias(name) for column, name in WIRE_FIELDS.items()))
-    return transactions.where("account_id IS NOT NULL").withColumns(
+    return transactions.withColumns(
         {
             "msg_key": F.col("account_id").cast("binary"),
             "msg_value": F.to_json(record, {"ignoreNullFields": "false"}).cast("binary"),
-            "partition_no": F.pmod(F.xxhash64("account_id"), F.lit(partitions)),
         }
     )
 

@@ -109,7 +109,8 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
                 "true AS improved",
             )
         )
-        for shortcuts in chain(repeat(None, _PLAIN_PASSES), _shortcuts(steps, scratch), repeat(None)):
+        passes = chain(repeat(None, _PLAIN_PASSES), _shortcuts(steps, scratch), repeat(None))
+        for shortcuts in passes:
             if shortcuts is not None:
                 steps = steps.unionByName(shortcuts)
             offers = attach(steps, reached.where("improved"), ["node"]).selectExpr(

@@ -1,15 +1,17 @@
 """Suspicious behaviour that the four fixed rules miss.
 
-An account's history is never sorted in one piece. Rows are first added up per instant, and the
-instants are then cut into time slices, so a pooled account spreads over many tasks.
+A long history is never sorted in one piece. Rows are first added up per instant, and the instants
+are then cut into time slices, so a pooled account spreads over many tasks. Where an operator takes
+``busy``, only the accounts that pass this test are cut. That saves work and changes no result.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerwatch.config import DEFAULTS, RuleSettings
+from tellerwatch.functions.evaluation import once
 from tellerwatch.functions.geo import great_circle_km
 from tellerwatch.functions.numbers import is_finite, is_positive_finite
 from tellerwatch.functions.text import clean_name
@@ -23,7 +25,13 @@ from tellerwatch.functions.times import (
     utc_date,
 )
 from tellerwatch.operators.rules import MULTIPLE_WITHDRAWALS, by_window, window_start
-from tellerwatch.operators.skew import attach, with_earlier, with_lookback_slice
+from tellerwatch.operators.skew import (
+    attach,
+    time_slices,
+    where_previous,
+    with_earlier,
+    with_lookback_slice,
+)
 from tellerwatch.operators.transactions import is_deposit, is_withdrawal, pin_accepted, pin_failed
 
 _INSTANT = ("account_id", "event_time")
@@ -72,7 +80,9 @@ def customer_bursts(withdrawals: DataFrame, settings: RuleSettings = DEFAULTS) -
     )
 
 
-def impossible_travel(withdrawals: DataFrame, sites: DataFrame, max_kmh: float) -> DataFrame:
+def impossible_travel(
+    withdrawals: DataFrame, sites: DataFrame, max_kmh: float, busy: Column | None = None
+) -> DataFrame:
     """Consecutive stops of an account that lie too far apart for the time between them.
 
     Withdrawals in cities without known coordinates are passed over.
@@ -83,23 +93,19 @@ def impossible_travel(withdrawals: DataFrame, sites: DataFrame, max_kmh: float)
         .distinct()
         .join(located.select("city", "latitude", "longitude"), "city")
     )
-    here, previous = F.struct("event_time", "city", "latitude", "longitude"), F.col("previous")
-    legs = with_earlier(
-        stops,
-        ["account_id"],
-        ["event_time", "city"],
-        time_slot("event_time", HOUR),
-        maxima={"previous": here},
-    ).select(
+    previous = F.col("previous")
+    distance_km = great_circle_km(previous, F.struct("latitude", "longitude"))
+    reach_km = max_kmh * seconds_between(previous.event_time, "event_time") / HOUR
+    too_far = (previous.city != F.col("city")) & (distance_km > reach_km)
+    order, slices = ["event_time", "city"], time_slices(busy=busy)
+    return where_previous(stops, ["account_id"], order, slices, too_far).select(
         "account_id",
         F.col("event_time").alias("to_time"),
         F.col("city").alias("to_city"),
         previous.event_time.alias("from_time"),
         previous.city.alias("from_city"),
-        great_circle_km(previous, here).alias("distance_km"),
+        distance_km.alias("distance_km"),
     )
-    reach_km = max_kmh * seconds_between("from_time", "to_time") / HOUR
-    return legs.where((F.col("from_city") != F.col("to_city")) & (F.col("distance_km") > reach_km))
 
 
 def split_withdrawals(withdrawals: DataFrame, limit: float) -> DataFrame:
@@ -142,15 +148,15 @@ def split_withdrawals(withdrawals: DataFrame, limit: float) -> DataFrame:
     )
 
 
-def unusual_amounts(withdrawals: DataFrame, min_history: int, max_z: float) -> DataFrame:
+def unusual_amounts(
+    withdrawals: DataFrame, min_history: int, max_z: float, busy: Column | None = None
+) -> DataFrame:
     """Withdrawals more than ``max_z`` standard deviations above the account's earlier ones."""
-    amounts = withdrawals.where(is_positive_finite(F.col("amount"))).select(
-        "transaction_id", *_INSTANT, "amount", time_slot("event_time", HOUR).alias("slice")
-    )
-    before_slice = _earlier_moments(_moments(amounts, ["slice"]), ["account_id"], "slice")
-    instants = _moments(amounts, ["slice", "event_time"]).unionByName(
-        before_slice.where("size > 0"), allowMissingColumns=True
-    )
+    amounts = withdrawals.where(is_positive_finite(F.col("amount")))
+    sliced = _instant_moments(amounts).withColumn("slice", once(time_slices(busy=busy)))
+    slices = _pooled_moments(sliced.where("slice IS NOT NULL"), ["account_id", "slice"])
+    before_slice = _earlier_moments(slices, ["account_id"], "slice").where("size > 0")
+    instants = sliced.unionByName(before_slice, allowMissingColumns=True)
     deviation = F.sqrt(F.try_divide("squares", F.col("size") - 1))
     history = (
         _earlier_moments(instants, ["account_id", "slice"], "event_time")
@@ -174,10 +180,10 @@ def unusual_amounts(withdrawals: DataFrame, min_history: int, max_z: float) -> D
     )
 
 
-def _moments(amounts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _instant_moments(amounts: DataFrame) -> DataFrame:
     """Size, mean and summed squared deviations, which are exact when all amounts are equal."""
     varies = F.min("amount") < F.max("amount")
-    return amounts.groupBy("account_id", *keys).agg(
+    return amounts.groupBy(*_INSTANT).agg(
         F.count("*").alias("size"),
         F.when(varies, F.avg("amount")).otherwise(F.max("amount")).alias("mean"),
         F.when(varies, F.var_pop("amount") * F.count("*")).otherwise(0.0).alias("squares"),
@@ -185,6 +191,23 @@ def _moments(amounts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _pooled_moments(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The moments of all groups with the same keys, summed around the least of their means."""
+    offset = F.col("mean") - F.col("origin")
+    size, offsets = F.sum("size"), F.sum(F.col("size") * offset)
+    squares = F.sum(F.col("squares") + F.col("size") * offset * offset)
+    return (
+        groups.withColumn("origin", F.min("mean").over(Window.partitionBy(*keys)))
+        .groupBy(*keys)
+        .agg(
+            size.alias("size"),
+            (F.min("origin") + offsets / size).alias("mean"),
+            (squares - offsets * offsets / size).alias("squares"),
+            F.max("largest").alias("largest"),
+        )
+    )
+
+
 def _earlier_moments(groups: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Replace each group's moments by those of all groups before it; a null order comes first.
 
@@ -211,7 +234,9 @@ def _earlier_moments(groups: DataFrame, keys: Sequence[str], order: str) -> Data
     )
 
 
-def first_city_visits(withdrawals: DataFrame, min_history: int) -> DataFrame:
+def first_city_visits(
+    withdrawals: DataFrame, min_history: int, busy: Column | None = None
+) -> DataFrame:
     """An account's first withdrawal in each city that follows at least ``min_history`` others.
 
     Case and outer spaces do not make a new city.
@@ -223,7 +248,7 @@ def first_city_visits(withdrawals: DataFrame, min_history: int) -> DataFrame:
         visits.unionByName(withdrawals.groupBy(*_INSTANT).count(), allowMissingColumns=True),
         ["account_id"],
         [F.unix_micros("event_time")],
-        time_slot("event_time", HOUR),
+        time_slices(busy=busy),
         sums={
             "earlier_withdrawals": "count",
             "earlier_cities": F.col("city").isNotNull().cast("bigint"),

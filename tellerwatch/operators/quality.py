@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tellerwatch.functions.numbers import is_finite, total
 from tellerwatch.functions.times import parse_instant, seconds_between, utc_date
 from tellerwatch.operators.messages import payload_text, with_payload
-from tellerwatch.operators.skew import with_earlier
+from tellerwatch.operators.skew import where_previous, with_earlier
 from tellerwatch.schemas import TRANSACTION_COLUMNS, WIRE_FIELDS
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
@@ -20,14 +20,14 @@ def _offset_block() -> Column:
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """Each run of offsets that is missing between two neighbouring messages of a partition."""
-    neighbours = with_earlier(
+    after_gaps = where_previous(
         messages.select("partition_no", "msg_offset", "broker_time"),
         ["partition_no"],
         ["msg_offset"],
         _offset_block(),
-        maxima={"previous": F.struct("msg_offset", "broker_time")},
+        F.expr("previous.msg_offset + 1 < msg_offset"),
     )
-    return neighbours.where("previous.msg_offset + 1 < msg_offset").selectExpr(
+    return after_gaps.selectExpr(
         "partition_no",
         "previous.msg_offset + 1 AS first_missing",
         "msg_offset - 1 AS last_missing",
@@ -76,7 +76,8 @@ def disorder(messages: DataFrame, lateness_seconds: int) -> DataFrame:
         _offset_block(),
         maxima={"reached": F.when(~ahead, F.col("event_time"))},
     )
-    lead, lag = seconds_between("broker_time", "event_time"), seconds_between("event_time", "reached")
+    lead = seconds_between("broker_time", "event_time")
+    lag = seconds_between("event_time", "reached")
     return timed.where(ahead | (lag > lateness_seconds)).select(
         "partition_no",
         "msg_offset",

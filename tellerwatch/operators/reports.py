@@ -1,7 +1,7 @@
 """Reports for investigators and for the team that runs the detector.
 
-Where a report takes ``alerts``, any table with ``account_id``, ``reason`` and ``alert_time`` will
-do: a backfill, the detector's current alerts, or the rules applied on the spot.
+Where a report takes ``tallies``, these are the number of ``alerts`` per ``account_id``, ``reason``
+and ``alert_time``: from `rules.alert_tallies`, or counted in any stored alert table.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -117,21 +117,22 @@ def city_hotspots(
     )
 
 
-def _alerts_per_window(alerts: DataFrame, settings: RuleSettings) -> DataFrame:
+def _alerts_per_window(tallies: DataFrame, settings: RuleSettings) -> DataFrame:
     """Per alerted account window: its ``alerts``, and under each reason whether that fired."""
     fired = (F.bool_or(F.col("reason") == reason).alias(reason) for reason in _REASONS)
-    windows = alerts.groupBy("account_id", window_start(settings, "alert_time"))
-    return windows.agg(F.count("*").alias("alerts"), *fired)
+    windows = tallies.groupBy("account_id", window_start(settings, "alert_time"))
+    return windows.agg(F.sum("alerts").alias("alerts"), *fired)
 
 
 def _reason_list() -> Column:
-    return F.concat_ws(",", *(F.when(F.col(reason), reason) for reason in _REASONS)).alias("reasons")
+    fired = (F.when(F.col(reason), reason) for reason in _REASONS)
+    return F.concat_ws(",", *fired).alias("reasons")
 
 
-def rule_overlap(alerts: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
+def rule_overlap(tallies: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
     """How often each combination of rules fires on the same account and window."""
     combinations = (
-        _alerts_per_window(alerts, settings)
+        _alerts_per_window(tallies, settings)
         .groupBy(_reason_list())
         .agg(
             F.count("*").alias("account_windows"),
@@ -149,14 +150,14 @@ def rule_overlap(alerts: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFr
     )
 
 
-def incidents(alerts: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
+def incidents(tallies: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
     """Fold each run of an account's directly adjacent alerted windows into one row.
 
     Alerts are counted per window first, so what is sorted per account is bounded by the calendar.
     """
     place = F.row_number().over(Window.partitionBy("account_id").orderBy("window_start"))
     return (
-        _alerts_per_window(alerts, settings)
+        _alerts_per_window(tallies, settings)
         .withColumn("run", time_slot("window_start", settings.window_seconds) - place)
         .groupBy("account_id", "run")
         .agg(
@@ -171,7 +172,7 @@ def incidents(alerts: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame
     )
 
 
-def review_queue(alerts: DataFrame, size: int) -> DataFrame:
+def work_queue(tallies: DataFrame, size: int) -> DataFrame:
     """Each day's most alerted accounts: most reasons first, then most alerts.
 
     Spark cuts every partition to its own top rows before a day's rows are brought together.
@@ -181,15 +182,15 @@ def review_queue(alerts: DataFrame, size: int) -> DataFrame:
     )
     reasons = (F.max((F.col("reason") == reason).cast("bigint")) for reason in _REASONS)
     return (
-        alerts.groupBy(utc_date("alert_time").alias("alert_date"), "account_id")
-        .agg(sum(reasons).alias("reason_count"), F.count("*").alias("alerts"))
+        tallies.groupBy(utc_date("alert_time").alias("alert_date"), "account_id")
+        .agg(sum(reasons).alias("reason_count"), F.sum("alerts").alias("alerts"))
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= size)
         .select("alert_date", "place", "account_id", "reason_count", "alerts")
     )
 
 
-def with_history(alerts: DataFrame, cells: DataFrame) -> DataFrame:
+def with_history(tallies: DataFrame, cells: DataFrame) -> DataFrame:
     """Each alerted account's new alerts beside those in the store, where versions count once."""
     past = (
         cell_texts(only_cells(cells, ALERT_IDENTITY), ALERT_IDENTITY)
@@ -198,10 +199,10 @@ def with_history(alerts: DataFrame, cells: DataFrame) -> DataFrame:
         .distinct()
     )
     return (
-        alerts.select("account_id", "reason", F.lit(True).alias("is_new"))
-        .unionByName(past.select("account_id", "reason", F.lit(False).alias("is_new")))
+        tallies.selectExpr("account_id", "reason", "alerts AS new", "0L AS past")
+        .unionByName(past.selectExpr("account_id", "reason", "0L AS new", "1L AS past"))
         .groupBy("account_id", "reason")
-        .agg(F.count_if("is_new").alias("new"), F.count_if(~F.col("is_new")).alias("past"))
+        .agg(F.sum("new").alias("new"), F.sum("past").alias("past"))
         .groupBy("account_id")
         .agg(
             F.sum("new").alias("new_alerts"),
@@ -212,9 +213,9 @@ def with_history(alerts: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
-def rollup(alerts: DataFrame) -> DataFrame:
+def rollup(tallies: DataFrame) -> DataFrame:
     """Alerts and distinct accounts per hour, per day and in total, by reason and for ``ALL``."""
-    timed = alerts.withColumns(
+    timed = tallies.withColumns(
         {"hour": floor_time("alert_time", HOUR), "day": floor_time("alert_time", DAY)}
     )
     sets = [[*period, *reason] for period in (["hour"], ["day"], []) for reason in (["reason"], [])]
@@ -225,7 +226,7 @@ def rollup(alerts: DataFrame) -> DataFrame:
     )
     return (
         timed.groupingSets(sets, "hour", "day", "reason")
-        .agg(F.count("*").alias("alerts"), F.count_distinct("account_id").alias("accounts"))
+        .agg(F.sum("alerts").alias("alerts"), F.count_distinct("account_id").alias("accounts"))
         .select(
             grain.alias("grain"),
             F.coalesce("hour", "day").alias("period_start"),

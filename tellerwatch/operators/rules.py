@@ -73,6 +73,7 @@ WINDOW_RULES = (MULTIPLE_WITHDRAWALS, MULTIPLE_CITIES, REPEATED_FAILED_PIN)
 RULES = (HIGH_VALUE, *WINDOW_RULES)
 
 ACCOUNT_WINDOW = ("account_id", "window_start")
+_WINDOW_MEASURES = tuple(rule.measure for rule in WINDOW_RULES)
 
 # A standard error of 1.6%.
 _CITY_SKETCH_BITS = 12
@@ -109,7 +110,10 @@ def by_window(rows: DataFrame, settings: RuleSettings, *keys: str) -> GroupedDat
 
 
 def account_windows(
-    withdrawals: DataFrame, measures: Sequence[str], settings: RuleSettings = DEFAULTS
+    withdrawals: DataFrame,
+    measures: Sequence[str],
+    settings: RuleSettings = DEFAULTS,
+    also_by: Sequence[str] = (),
 ) -> DataFrame:
     """One row per account and window with the named measures and evidence of the window rules."""
     if settings.estimate_cities:
@@ -125,9 +129,9 @@ def account_windows(
         "cities": sorted_set("city"),
         "failed_pin_attempts": F.count_if(pin_failed()),
     }
-    groups = by_window(withdrawals, settings, "account_id")
+    groups = by_window(withdrawals, settings, "account_id", *also_by)
     totals = groups.agg(*(known[name].alias(name) for name in measures))
-    return totals.select(*ACCOUNT_WINDOW, *measures)
+    return totals.select(*ACCOUNT_WINDOW, *also_by, *measures)
 
 
 def apply_rule(rule: Rule, withdrawals: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
@@ -155,7 +159,7 @@ def any_window_rule_fires(settings: RuleSettings) -> Column:
 
 def alerted_windows(withdrawals: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
     """The account windows on which at least one window rule fires, with the three measures."""
-    totals = account_windows(withdrawals, [rule.measure for rule in WINDOW_RULES], settings)
+    totals = account_windows(withdrawals, _WINDOW_MEASURES, settings)
     return totals.where(any_window_rule_fires(settings))
 
 
@@ -166,9 +170,13 @@ def flags(rule: Rule, settings: RuleSettings) -> Column:
 
 def fired_windows(totals: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
     """Repeat each account window once per window rule that fires on it, with its ``reason``."""
-    reasons = F.array(*(F.when(rule.fires(settings), rule.reason) for rule in WINDOW_RULES))
     alerted = totals.where(any_window_rule_fires(settings))
-    return alerted.withColumn("reason", F.explode(reasons)).where("reason IS NOT NULL")
+    reason = F.explode(_window_reasons(settings))
+    return alerted.withColumn("reason", reason).where("reason IS NOT NULL")
+
+
+def _window_reasons(settings: RuleSettings) -> Column:
+    return F.array(*(F.when(rule.fires(settings), rule.reason) for rule in WINDOW_RULES))
 
 
 def alert_measure(rules: Sequence[Rule] = RULES) -> Column:
@@ -177,18 +185,32 @@ def alert_measure(rules: Sequence[Rule] = RULES) -> Column:
     return F.coalesce(*(F.when(reason == rule.reason, F.col(rule.measure)) for rule in rules))
 
 
-def all_alerts(
-    withdrawals: DataFrame, settings: RuleSettings = DEFAULTS, evidence: bool = True
-) -> DataFrame:
-    """The alerts of all four rules over a table. The three window rules share one aggregation.
+def alert_tallies(withdrawals: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
+    """The number of ``alerts`` per ``account_id``, ``reason`` and ``alert_time``, from one scan.
 
-    Without ``evidence`` a window alert keeps only its count, so no list of cities is built.
+    A high-value withdrawal enters the aggregation twice: in its window, and under its own time.
     """
-    owners = {
-        name: rule.reason
-        for rule in WINDOW_RULES
-        for name in (rule.evidence if evidence else [rule.measure])
-    }
+    in_window = F.lit(None).cast("timestamp")
+    groups = F.when(HIGH_VALUE.fires(settings), F.array(in_window, "event_time"))
+    entries = withdrawals.withColumn("high_at", F.explode_outer(groups))
+    totals = account_windows(entries, _WINDOW_MEASURES, settings, also_by=["high_at"])
+    is_high_value = F.col("high_at").isNotNull()
+    reasons = F.when(is_high_value, F.lit([HIGH_VALUE.reason])).otherwise(_window_reasons(settings))
+    return (
+        totals.where(is_high_value | any_window_rule_fires(settings))
+        .select(
+            "account_id",
+            F.explode(reasons).alias("reason"),
+            F.coalesce("high_at", "window_start").alias("alert_time"),
+            F.when(is_high_value, F.col("withdrawal_count")).otherwise(1).alias("alerts"),
+        )
+        .where("reason IS NOT NULL")
+    )
+
+
+def all_alerts(withdrawals: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
+    """The alerts of all four rules over a table. The three window rules share one aggregation."""
+    owners = {name: rule.reason for rule in WINDOW_RULES for name in rule.evidence}
     fired = fired_windows(account_windows(withdrawals, list(owners), settings), settings)
     window_alerts = fired.withColumnRenamed("window_start", "alert_time").withColumns(
         {name: F.when(F.col("reason") == owner, F.col(name)) for name, owner in owners.items()}

@@ -5,16 +5,17 @@ are then merged (``merge_...``). A merged row can be merged again with later one
 stream carries it from batch to batch.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerwatch.functions.times import MICROS, add_seconds, time_slot
+from tellerwatch.functions.times import MICROS, add_seconds, seconds_between, time_slot
 from tellerwatch.operators.skew import attach, with_lookback_slice
 from tellerwatch.operators.transactions import pin_failed
+from tellerwatch.sources.folders import Scratch
 
+_INSTANT = ("account_id", "event_time")
 _MESSAGE_ORDER = ("event_time", "partition_no", "msg_offset")
 
 
@@ -116,8 +117,7 @@ def success_after_failures(attempts: DataFrame, within_seconds: int, at_least: i
     Adds ``failed_before`` and ``last_failed_at``. A failure at the very same instant is not
     before. Failures are counted per instant, so no success is ever paired with each of them.
     """
-    instant_key = ["account_id", "event_time"]
-    instants = attempts.groupBy(instant_key).agg(
+    instants = attempts.groupBy(*_INSTANT).agg(
         F.count_if("failed").alias("failures"), F.bool_or(~F.col("failed")).alias("succeeded")
     )
     in_order = Window.partitionBy("account_id", "slice").orderBy("micros")
@@ -130,10 +130,10 @@ def success_after_failures(attempts: DataFrame, within_seconds: int, at_least: i
         .withColumn("micros", F.unix_micros("event_time"))
         .withColumns({"failed_before": failed_before, "last_failed_at": last_failed_at})
         .where(F.col("succeeded") & ~F.col("borrowed") & (F.col("failed_before") >= at_least))
-        .select(*instant_key, "failed_before", "last_failed_at")
+        .select(*_INSTANT, "failed_before", "last_failed_at")
     )
     successes = attempts.where("NOT failed").drop("failed")
-    return attach(successes, suspect, instant_key).select(
+    return attach(successes, suspect, _INSTANT).select(
         *successes.columns, "failed_before", "last_failed_at"
     )
 
@@ -145,31 +145,63 @@ def as_pauses(withdrawals: DataFrame) -> DataFrame:
     )
 
 
-def merge_pauses(pauses: DataFrame, pause_seconds: int) -> DataFrame:
+def merge_pauses(pauses: DataFrame, pause_seconds: int, scratch: Scratch) -> DataFrame:
     """Fold into each raised alert all that follow within its pause. They do not prolong it.
 
-    Whether an alert is raised depends on the last raised one, which no window function can
-    express. So a small loop streams through each account's distinct instants, whose number is
-    bounded by the clock however many withdrawals there are.
+    A pause-long slot of time meets at most two of an account's pauses, so each instant is
+    compared with two alerts at most.
     """
-    pause = pause_seconds * MICROS
-
-    def mark_raised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        paused_account, raised = None, 0
-        for batch in batches:
-            marks = []
-            for account, micros in zip(batch[0].to_pylist(), batch[1].to_pylist()):
-                if account != paused_account or micros >= raised + pause:
-                    paused_account, raised = account, micros
-                marks.append(raised)
-            yield batch.set_column(1, "micros", pa.array(marks, pa.int64()))
-
     totals = [F.sum("covered").alias("covered"), F.max("max_amount").alias("max_amount")]
-    instants = pauses.groupBy("account_id", F.unix_micros("event_time").alias("micros")).agg(*totals)
+    instants = scratch.store(pauses.groupBy(*_INSTANT).agg(*totals))
+    slot = time_slot("event_time", pause_seconds)
+    raised = _raised(instants.select(*_INSTANT), pause_seconds, scratch).select(
+        "account_id",
+        F.col("event_time").alias("raised_at"),
+        F.explode(F.array(slot, slot + 1)).alias("slot"),
+    )
+    waited = seconds_between("raised_at", "event_time")
     return (
-        instants.repartition("account_id")
-        .sortWithinPartitions("account_id", "micros")
-        .mapInArrow(mark_raised, instants.schema.toNullable())
-        .groupBy("account_id", F.timestamp_micros("micros").alias("event_time"))
+        attach(instants.withColumn("slot", slot), raised, ["account_id", "slot"])
+        .where((waited >= 0) & (waited < pause_seconds))
+        .groupBy("account_id", F.col("raised_at").alias("event_time"))
         .agg(*totals)
     )
+
+
+def _raised(instants: DataFrame, pause_seconds: int, scratch: Scratch) -> DataFrame:
+    """The instants that raise an alert.
+
+    Each depends on the one before, but no task walks through a busy account. An instant after a
+    quiet pause is raised for sure, and every instant knows which would be ``next`` if it were
+    raised. Each pass follows these pointers and doubles their reach, so a week of alerts back to
+    back takes nine passes. An instant that nothing points to drops out.
+    """
+    in_slice = Window.partitionBy("account_id", "slice").orderBy(-F.unix_micros("event_time"))
+    after_pause = in_slice.rangeBetween(Window.unboundedPreceding, -pause_seconds * MICROS)
+    quiet = seconds_between(F.lead("event_time").over(in_slice), "event_time") >= pause_seconds
+    # An instant more than two pauses on follows a quiet one, so it needs no pointer.
+    in_reach = seconds_between("event_time", "next") < 2 * pause_seconds
+    steps = (
+        with_lookback_slice(instants, 2 * pause_seconds)
+        .withColumns(
+            {
+                "next": F.min("event_time").over(after_pause),
+                "raised": ~F.col("borrowed") & F.coalesce(quiet, F.lit(True)),
+            }
+        )
+        .groupBy(*_INSTANT)
+        .agg(F.min(F.when(in_reach, F.col("next"))).alias("next"), F.expr("any(raised) AS raised"))
+    )
+    leads_on = F.expr("any(raised AND next IS NOT NULL)")
+    while True:
+        steps, unfinished = scratch.store_measured(steps, leads_on)
+        if not unfinished:
+            return steps.where("raised")
+        targets = steps.groupBy("account_id", F.col("next").alias("event_time")).agg(
+            F.expr("any(raised) AS reached")
+        )
+        kept = steps.join(targets, list(_INSTANT), "left").where("raised OR reached IS NOT NULL")
+        onward = steps.selectExpr("account_id", "event_time AS next", "next AS after_next")
+        steps = attach(kept, onward, ["account_id", "next"], "left").selectExpr(
+            *_INSTANT, "after_next AS next", "raised OR reached AS raised"
+        )

@@ -11,9 +11,24 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tellerwatch.functions.evaluation import once
 from tellerwatch.functions.times import HOUR, add_seconds, time_slot
 from tellerwatch.sources.folders import materialize
 
+_SHARE_OF_A_TASK = 0.5
+_LEAST_SHARE = 1e-4
+
+
+def is_frequent(rows: DataFrame, key: str) -> Column:
+    """A test that every key passes which has enough of the rows to slow a shuffle's task down.
+
+    A frequent-items summary names at most 10,000 keys. That a few rare ones are among them costs
+    nothing but their slicing.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (keys,) = rows.stat.freqItems([key], max(_SHARE_OF_A_TASK / tasks, _LEAST_SHARE)).first()
+    return F.col(key).isin(keys)
+
 
 def with_earlier(
     rows: DataFrame,
@@ -32,7 +47,8 @@ def with_earlier(
     Args:
         keys: The columns that separate the sequences.
         order: The ascending order within a key, without nulls.
-        slices: A value that never falls along that order, such as the hour of a time.
+        slices: A value that never falls along that order, such as the hour of a time. It is null
+            for all rows of a key that is small enough to stay whole.
         sums: New column name -> what to add up. It is 0 without earlier rows.
         maxima: New column name -> what to take the greatest of. It is null without earlier rows.
             The greatest of a struct that starts with the order is the previous row.
@@ -45,11 +61,13 @@ def with_earlier(
     def fold_over(frame: WindowSpec) -> dict[str, Column]:
         return {name: fold(name).over(frame) for name, fold in folds.items()}
 
-    inputs = {name: F.col(of) if isinstance(of, str) else of for name, of in (sums | maxima).items()}
-    sliced = rows.withColumns({"slice": slices, **inputs})
+    sliced = rows.withColumn("slice", once(slices)).withColumns(
+        {name: F.col(of) if isinstance(of, str) else of for name, of in (sums | maxima).items()}
+    )
     by_slice = Window.partitionBy(*keys).orderBy("slice")
     carried = (
-        sliced.groupBy(*keys, "slice")
+        sliced.where("slice IS NOT NULL")
+        .groupBy(*keys, "slice")
         .agg(*(fold(name).alias(name) for name, fold in folds.items()))
         .withColumns(fold_over(by_slice.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("carried", F.lit(True))
@@ -65,6 +83,29 @@ def with_earlier(
     )
 
 
+def where_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column, condition: Column
+) -> DataFrame:
+    """Add ``previous``, the key's row before in an order without ties, and apply the condition.
+
+    Neighbours inside a slice meet in a first pass. Only the first and last row of each slice
+    then meet in a second. ``slices`` is as for `with_earlier`.
+    """
+    row = F.struct(*(name for name in rows.columns if name not in keys))
+    in_slice = Window.partitionBy(*keys, "slice").orderBy(*order)
+    is_last = F.lead(order[0]).over(in_slice).isNull()
+    at_edge = F.col("slice").isNotNull() & (F.col("previous").isNull() | F.col("is_last"))
+    return (
+        rows.withColumn("slice", slices)
+        .withColumns({"previous": F.lag(row).over(in_slice), "is_last": is_last})
+        .where(at_edge | condition)
+        .withColumn("slice", F.when(~at_edge, F.col("slice")))
+        .withColumn("previous", F.coalesce("previous", F.lag(row).over(in_slice)))
+        .where(condition)
+        .drop("slice", "is_last")
+    )
+
+
 def with_range_slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``slice``, which cuts the rows into even runs along an order with no natural steps.
 
@@ -74,17 +115,25 @@ def with_range_slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(ranged.withColumn("slice", F.spark_partition_id()))
 
 
-def with_lookback_slice(rows: DataFrame, lookback_seconds: int) -> DataFrame:
+def time_slices(seconds: int = HOUR, busy: Column | None = None) -> Column:
+    """Slices of ``event_time`` for the ``busy`` keys, by default all, and null for the others."""
+    slot = time_slot("event_time", seconds)
+    return slot if busy is None else F.when(busy, slot)
+
+
+def with_lookback_slice(
+    rows: DataFrame, lookback_seconds: int, busy: Column | None = None
+) -> DataFrame:
     """Add a time ``slice`` in which each row finds all rows up to the look-back before it.
 
     A slice is a whole number of look-backs and about an hour long. Rows near its end are copied
-    into the next one, where ``borrowed`` marks them.
+    into the next one, where ``borrowed`` marks them. Keys that are not ``busy`` stay whole.
     """
     length = lookback_seconds * math.ceil(HOUR / lookback_seconds)
-    own = time_slot("event_time", length)
+    own = time_slices(length, busy)
     last_reader = time_slot(add_seconds("event_time", lookback_seconds), length)
-    sliced = rows.withColumn("slice", F.explode(F.sequence(own, last_reader)))
-    return sliced.withColumn("borrowed", F.col("slice") != own)
+    sliced = rows.withColumn("slice", F.explode_outer(F.sequence(own, last_reader)))
+    return sliced.withColumn("borrowed", ~F.col("slice").eqNullSafe(own))
 
 
 def attach(

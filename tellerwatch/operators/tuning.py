@@ -4,7 +4,7 @@ import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
-from itertools import islice
+from itertools import islice, product
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -49,7 +49,9 @@ def backtest(withdrawals: DataFrame, settings: DataFrame) -> DataFrame:
     return (
         reduce(DataFrame.unionByName, raised)
         .groupBy("setting_id", "reason")
-        .agg(F.count("account_id").alias("alerts"), F.count_distinct("account_id").alias("accounts"))
+        .agg(
+            F.count("account_id").alias("alerts"), F.count_distinct("account_id").alias("accounts")
+        )
     )
 
 
@@ -75,15 +77,10 @@ def _window_trials(withdrawals: DataFrame, settings: Sequence[Row]) -> DataFrame
             F.sum("failures").alias("failed_pin_attempts"),
         )
     )
-    trials = [
-        (
-            setting.setting_id,
-            rule.reason,
-            (length == setting.window_seconds) & (F.col(rule.measure) > max(setting[rule.limit], 0)),
-        )
-        for setting in settings
-        for rule in WINDOW_RULES
-    ]
+    trials = []
+    for setting, rule in product(settings, WINDOW_RULES):
+        above = F.col(rule.measure) > max(setting[rule.limit], 0)
+        trials.append((setting.setting_id, rule.reason, (length == setting.window_seconds) & above))
     return _passed_trials(windows, trials)
 
 

@@ -89,7 +89,7 @@ def audit(cells: DataFrame) -> DataFrame:
     checks.append((F.when(~known_reason, "UNKNOWN_REASON"), ""))
     checks.append((F.when(own_key != F.col("row_key"), "KEY_MISMATCH"), ""))
     findings = F.array(
-        *(F.struct(found.alias("finding"), F.lit(name).alias("cell_name")) for found, name in checks)
+        *(F.struct(flaw.alias("finding"), F.lit(name).alias("cell_name")) for flaw, name in checks)
     )
 
     in_layout = cell_name().isin([cell.name for cell in LAYOUT.values()])

@@ -8,7 +8,7 @@ from tellerwatch.operators import archive
 from tellerwatch.operators.messages import decode
 from tellerwatch.operators.skew import last_per_key
 from tellerwatch.operators.transactions import valid
-from tellerwatch.plans.inputs import archived_transactions, topic_backlog
+from tellerwatch.plans.inputs import archived_transactions, stored_messages, topic_backlog
 from tellerwatch.schemas import ARCHIVED_TRANSACTION, TRANSACTION_COLUMNS
 from tellerwatch.sources.exports import parse_export_lines
 from tellerwatch.sources.folders import Scratch, output_folder
@@ -53,5 +53,5 @@ def merge_csv_corrections(
 
 def reconcile_topic_with_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each transaction id whether the topic and the archive hold the same records."""
-    topic = valid(decode(read_table(spark, data_dir, "topic_messages")))
+    topic = valid(decode(stored_messages(spark, data_dir)))
     return archive.reconcile(topic, archived_transactions(spark, data_dir))

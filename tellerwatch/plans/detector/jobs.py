@@ -17,7 +17,7 @@ from tellerwatch.operators.alerts import ALERT_IDENTITY, alert_summary
 from tellerwatch.operators.cells import CELL_KEY, from_cells
 from tellerwatch.operators.messages import decode
 from tellerwatch.operators.transactions import valid, with_event_time
-from tellerwatch.plans.inputs import topic_backlog, topic_by_day
+from tellerwatch.plans.inputs import stored_messages, topic_backlog, topic_by_day
 from tellerwatch.sources.folders import output_folder
 from tellerwatch.sources.inbox import Inbox
 from tellerwatch.sources.tables import SnapshotTable, read_table
@@ -54,7 +54,7 @@ def detect_stream_restart(
     """
     detector = Detector(output_folder(spark, output), settings)
     inbox = Inbox(detector.folder / "inbox")
-    timed = with_event_time(decode(read_table(spark, data_dir, "topic_messages")))
+    timed = with_event_time(decode(stored_messages(spark, data_dir)))
     run = F.when(F.col("event_time") < instant(stop_at), 1).otherwise(2)
     for _ in inbox.deliver(timed, run):
         detector.run(Backlog.of_messages(inbox.folder))
@@ -215,7 +215,9 @@ def stream_from_latest_offsets(
         start_at,
         output_folder(spark, output),
     )
-    return consumed.select("partition_no", "msg_offset", "transaction_id", "account_id", "event_time")
+    return consumed.select(
+        "partition_no", "msg_offset", "transaction_id", "account_id", "event_time"
+    )
 
 
 def _replay_rule(

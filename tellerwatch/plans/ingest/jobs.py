@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tellerwatch.operators import messages
 from tellerwatch.operators.transactions import with_event_time
-from tellerwatch.schemas import TRANSACTION_COLUMNS
+from tellerwatch.plans.inputs import stored_messages
+from tellerwatch.schemas import MESSAGE, MESSAGE_COLUMNS, TRANSACTION_COLUMNS
 from tellerwatch.sources.folders import output_folder
 from tellerwatch.sources.tables import SnapshotTable, read_table
-from tellerwatch.sources.topic import DEFAULT_PARTITIONS, DEFAULT_TOPIC, send_kafka, write_messages
+from tellerwatch.sources.topic import DEFAULT_PARTITIONS, DEFAULT_TOPIC, send_kafka
 
 
 def publish_keyed_messages(
@@ -22,11 +23,10 @@ def publish_keyed_messages(
 
     Only a record without an account is left out; validation is the detector's job.
     """
-    encoded = messages.encode(read_table(spark, data_dir, "bank_transactions"), partitions)
-    outgoing = encoded.selectExpr(
-        "transaction_id", "msg_key", "msg_value", "partition_no", "arrived_at AS broker_time"
-    )
-    return write_messages(outgoing, output_folder(spark, output)).select(
+    outgoing = messages.encode(messages.in_arrival_order(_records(spark, data_dir, partitions)))
+    topic = SnapshotTable(output_folder(spark, output), MESSAGE)
+    written = topic.replace(outgoing.select("transaction_id", *MESSAGE_COLUMNS), ["partition_no"])
+    return written.select(
         "transaction_id",
         F.col("msg_key").cast("string"),
         F.col("msg_value").cast("string"),
@@ -43,14 +43,14 @@ def publish_to_kafka(
     partitions: int = DEFAULT_PARTITIONS,
 ) -> DataFrame:
     """Send the archive to a Kafka topic as keyed JSON messages, and count them per partition."""
-    encoded = messages.encode(read_table(spark, data_dir, "bank_transactions"), partitions)
-    send_kafka(encoded, servers, topic)
-    return encoded.groupBy("partition_no").agg(F.count("*").alias("messages"))
+    records = _records(spark, data_dir, partitions)
+    send_kafka(messages.encode(records), servers, topic)
+    return records.groupBy("partition_no").agg(F.count("*").alias("messages"))
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every message into typed fields and an event time. Broken ones stay, as nulls."""
-    decoded = with_event_time(messages.decode(read_table(spark, data_dir, "topic_messages")))
+    decoded = with_event_time(messages.decode(stored_messages(spark, data_dir)))
     return decoded.select("partition_no", "msg_offset", *TRANSACTION_COLUMNS, "event_time")
 
 
@@ -62,7 +62,7 @@ def quarantine_messages(
     One pass writes both: ``status=valid`` and ``status=quarantined``, which keeps the raw bytes.
     """
     refused = F.col("fault").isNotNull()
-    split = messages.classify(read_table(spark, data_dir, "topic_messages")).withColumns(
+    split = messages.classify(stored_messages(spark, data_dir)).withColumns(
         {
             "msg_key": F.when(refused, F.col("msg_key")),
             "msg_value": F.when(refused, F.col("msg_value")),
@@ -72,3 +72,7 @@ def quarantine_messages(
     written = SnapshotTable(output_folder(spark, output), split.schema).replace(split, ["status"])
     quarantine = written.where("status = 'quarantined'")
     return quarantine.select("partition_no", "msg_offset", "fault", "field_name")
+
+
+def _records(spark: SparkSession, data_dir: str, partitions: int) -> DataFrame:
+    return messages.assign_partitions(read_table(spark, data_dir, "bank_transactions"), partitions)

@@ -1,11 +1,13 @@
 """The inputs that many jobs start from."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tellerwatch.operators.alerts import row_key
+from tellerwatch.operators.skew import is_frequent
 from tellerwatch.operators.transactions import valid, valid_withdrawals
 from tellerwatch.sources.folders import Folder
 from tellerwatch.sources.tables import read_table, table_folder
+from tellerwatch.sources.topic import for_decoding
 from tellerwatch.streaming.runs import Backlog, DailyReplay
 
 
@@ -19,12 +21,23 @@ def archived_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_withdrawals(read_table(spark, data_dir, "bank_transactions"))
 
 
+def busy_accounts(spark: SparkSession, data_dir: str) -> Column:
+    """Whether an account may hold a large share of the archive. Only that one column is read."""
+    return is_frequent(read_table(spark, data_dir, "bank_transactions"), "account_id")
+
+
 def waiting_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule outputs that wait for the alert writer, with their row keys."""
     waiting = read_table(spark, data_dir, "pending_alerts")
     return waiting.withColumnRenamed("window_start", "alert_time").withColumn("row_key", row_key())
 
 
+def stored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored topic as a table, laid out for decoding."""
+    size = table_folder(spark, data_dir, "topic_messages").size()
+    return for_decoding(read_table(spark, data_dir, "topic_messages"), size)
+
+
 def topic_backlog(spark: SparkSession, data_dir: str) -> Backlog:
     """The stored topic as a stream of one batch, in which nothing is late."""
     return Backlog.of_messages(table_folder(spark, data_dir, "topic_messages"))
@@ -33,4 +46,4 @@ def topic_backlog(spark: SparkSession, data_dir: str) -> Backlog:
 def topic_by_day(spark: SparkSession, data_dir: str, work: Folder) -> DailyReplay:
     """The stored topic as a stream of one batch per day, delivered inside the work folder."""
     size = table_folder(spark, data_dir, "topic_messages").size()
-    return DailyReplay(read_table(spark, data_dir, "topic_messages"), size, work / "inbox")
+    return DailyReplay(stored_messages(spark, data_dir), size, work / "inbox")

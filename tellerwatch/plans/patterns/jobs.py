@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tellerwatch.config import DEFAULTS, RuleSettings
 from tellerwatch.operators import patterns
-from tellerwatch.plans.inputs import archived_transactions, archived_withdrawals
+from tellerwatch.plans.inputs import archived_transactions, archived_withdrawals, busy_accounts
 from tellerwatch.sources.tables import read_table
 
 
@@ -25,7 +25,8 @@ def customer_withdrawal_bursts(
 def impossible_travel(spark: SparkSession, data_dir: str, *, max_kmh: float = 900.0) -> DataFrame:
     """Find consecutive withdrawals that no flight could connect, a sign of a copied card."""
     sites = read_table(spark, data_dir, "city_sites")
-    return patterns.impossible_travel(archived_withdrawals(spark, data_dir), sites, max_kmh)
+    withdrawals, busy = archived_withdrawals(spark, data_dir), busy_accounts(spark, data_dir)
+    return patterns.impossible_travel(withdrawals, sites, max_kmh, busy)
 
 
 def split_withdrawals(
@@ -39,12 +40,14 @@ def unusual_amounts(
     spark: SparkSession, data_dir: str, *, min_history: int = 5, max_z: float = 3.0
 ) -> DataFrame:
     """Flag withdrawals far above the account's own earlier ones, which a fixed limit misses."""
-    return patterns.unusual_amounts(archived_withdrawals(spark, data_dir), min_history, max_z)
+    withdrawals, busy = archived_withdrawals(spark, data_dir), busy_accounts(spark, data_dir)
+    return patterns.unusual_amounts(withdrawals, min_history, max_z, busy)
 
 
 def new_city_withdrawals(spark: SparkSession, data_dir: str, *, min_history: int = 5) -> DataFrame:
     """Flag an established account's first withdrawal in a city that it has not used before."""
-    return patterns.first_city_visits(archived_withdrawals(spark, data_dir), min_history)
+    withdrawals, busy = archived_withdrawals(spark, data_dir), busy_accounts(spark, data_dir)
+    return patterns.first_city_visits(withdrawals, min_history, busy)
 
 
 def deposit_then_cash_out(

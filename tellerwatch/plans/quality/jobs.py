@@ -6,6 +6,7 @@ from tellerwatch.config import DEFAULTS, RuleSettings
 from tellerwatch.operators import quality
 from tellerwatch.operators.messages import decode
 from tellerwatch.operators.transactions import valid
+from tellerwatch.plans.inputs import stored_messages
 from tellerwatch.sources.folders import materialize
 from tellerwatch.sources.tables import read_table
 
@@ -24,14 +25,14 @@ def out_of_order_messages(
     spark: SparkSession, data_dir: str, *, settings: RuleSettings = DEFAULTS
 ) -> DataFrame:
     """List messages from fast clocks, which close windows early, and those that come too late."""
-    transactions = valid(decode(read_table(spark, data_dir, "topic_messages")))
+    transactions = valid(decode(stored_messages(spark, data_dir)))
     times = transactions.select("partition_no", "msg_offset", "broker_time", "event_time")
     return quality.disorder(materialize(times), settings.lateness_seconds)
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover which fields and JSON types senders really use, beside the declared ones."""
-    return quality.field_drift(read_table(spark, data_dir, "topic_messages"))
+    return quality.field_drift(stored_messages(spark, data_dir))
 
 
 def field_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

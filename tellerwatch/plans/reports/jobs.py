@@ -37,21 +37,21 @@ def rule_overlap(
     spark: SparkSession, data_dir: str, *, settings: RuleSettings = DEFAULTS
 ) -> DataFrame:
     """Show which rules fire together, and which add findings of their own."""
-    return reports.rule_overlap(_alerts(spark, data_dir, settings), settings)
+    return reports.rule_overlap(_tallies(spark, data_dir, settings), settings)
 
 
 def alert_incidents(
     spark: SparkSession, data_dir: str, *, settings: RuleSettings = DEFAULTS
 ) -> DataFrame:
     """Fold an account's alerts in consecutive windows into one incident to investigate."""
-    return reports.incidents(_alerts(spark, data_dir, settings), settings)
+    return reports.incidents(_tallies(spark, data_dir, settings), settings)
 
 
 def top_alerted_accounts(
     spark: SparkSession, data_dir: str, *, size: int = 20, settings: RuleSettings = DEFAULTS
 ) -> DataFrame:
     """Give each day's most alerted accounts as a work queue."""
-    return reports.review_queue(_alerts(spark, data_dir, settings), size)
+    return reports.work_queue(_tallies(spark, data_dir, settings), size)
 
 
 def repeat_offenders(
@@ -59,14 +59,14 @@ def repeat_offenders(
 ) -> DataFrame:
     """Set each newly alerted account beside its history in the alert store."""
     stored = read_table(spark, data_dir, "alert_cells")
-    return reports.with_history(_alerts(spark, data_dir, settings), stored)
+    return reports.with_history(_tallies(spark, data_dir, settings), stored)
 
 
 def alert_rollup(
     spark: SparkSession, data_dir: str, *, settings: RuleSettings = DEFAULTS
 ) -> DataFrame:
     """Count alerts and alerted accounts by hour, day and reason, with subtotals."""
-    return reports.rollup(_alerts(spark, data_dir, settings))
+    return reports.rollup(_tallies(spark, data_dir, settings))
 
 
 def city_hotspots(
@@ -93,5 +93,5 @@ def alert_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.delay_percentiles(materialize(delays))
 
 
-def _alerts(spark: SparkSession, data_dir: str, settings: RuleSettings) -> DataFrame:
-    return rules.all_alerts(archived_withdrawals(spark, data_dir), settings, evidence=False)
+def _tallies(spark: SparkSession, data_dir: str, settings: RuleSettings) -> DataFrame:
+    return rules.alert_tallies(archived_withdrawals(spark, data_dir), settings)

@@ -11,8 +11,8 @@ from tellerwatch.functions.times import instant
 from tellerwatch.models import anomalies, logistic, saving, scorecard, segments
 from tellerwatch.operators.messages import decode
 from tellerwatch.operators.transactions import valid_withdrawals, with_verdict
-from tellerwatch.plans.inputs import archived_withdrawals, topic_backlog
-from tellerwatch.sources.folders import materialize, output_folder
+from tellerwatch.plans.inputs import archived_withdrawals, busy_accounts, topic_backlog
+from tellerwatch.sources.folders import Scratch, materialize, output_folder
 from tellerwatch.sources.tables import BatchTable, read_table, write_table
 from tellerwatch.streaming.runs import Sink
 
@@ -32,16 +32,18 @@ def fraud_score_model(
     """
     folder = output_folder(spark, output)
     verdicts = read_table(spark, data_dir, "fraud_verdicts")
-    cases = materialize(scorecard.cases(archived_withdrawals(spark, data_dir)))
+    withdrawals, busy = archived_withdrawals(spark, data_dir), busy_accounts(spark, data_dir)
     is_past = F.col("event_time") < instant(train_until)
+    with Scratch(spark) as scratch:
+        cases = scratch.store(scorecard.cases(withdrawals, busy))
+        model = scorecard.fit(with_verdict(cases.where(is_past), verdicts))
+        saving.save_regression(model, folder / "model")
+        scored = scorecard.score(saving.load_regression(folder / "model"), cases.where(~is_past))
+        scores = write_table(scored.drop(*scorecard.BANDS), (folder / "scores").path)
 
-    model = scorecard.fit(with_verdict(cases.where(is_past), verdicts))
-    saving.save_regression(model, folder / "model")
-    scored = scorecard.score(saving.load_regression(folder / "model"), cases.where(~is_past))
-
-    quality = scorecard.quality(with_verdict(scored, verdicts))
+    quality = scorecard.quality(with_verdict(scores, verdicts))
     log.info("quality on later cases: %s", write_table(quality, (folder / "quality").path).first())
-    return scored.select("transaction_id", "event_time", "score")
+    return scores
 
 
 def stream_model_scores(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tellerwatch.functions.numbers import PLAIN_DECIMAL
 from tellerwatch.operators.transactions import valid
 from tellerwatch.schemas import DEFAULT_PIN_STATUS, EXPORT_COLUMNS
+from tellerwatch.sources.folders import ANY_FILE_AGE
 
 # The amount is read as text because Spark would also accept forms such as "NaN" or "1e5".
 # "misshapen" receives a line that has too few or too many fields.
@@ -27,7 +28,7 @@ def read_exports(spark: SparkSession, path: str, file_name: Column | None = None
 def stream_exports(spark: SparkSession, path: str) -> DataFrame:
     """The valid transactions of each file as it lands below the path, however old the file is."""
     reader = spark.readStream.schema(_SCHEMA).options(
-        header=True, recursiveFileLookup=True, maxFileAge="36500d", **_DIALECT
+        header=True, recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE, **_DIALECT
     )
     return _valid_records(reader.csv(path))
 

@@ -10,6 +10,9 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+# By default a file stream skips a file that lands with a time stamp over a week old.
+ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Folder:

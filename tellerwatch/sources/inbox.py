@@ -10,7 +10,9 @@ from tellerwatch.schemas import MESSAGE_COLUMNS
 from tellerwatch.sources.folders import Folder
 
 _PREFIX = "delivery="
-_BYTES_PER_ROW_GROUP = 4 << 20
+
+# Small row groups let many tasks decode one file, and payloads hardly ever repeat.
+_FILE_LAYOUT = {"parquet.block.size": 2 << 20, "parquet.enable.dictionary": False}
 
 
 @dataclass(frozen=True)
@@ -40,8 +42,7 @@ class Inbox:
             yield
         staging = self.folder.new_child("_staging")
         try:
-            writer = labelled.write.option("parquet.block.size", _BYTES_PER_ROW_GROUP)
-            writer.parquet(staging.path, partitionBy="delivery")
+            labelled.write.options(**_FILE_LAYOUT).parquet(staging.path, partitionBy="delivery")
             for name in staging.names(_PREFIX):
                 (staging / name).move_to(self.folder / name)
                 yield

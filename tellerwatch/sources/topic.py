@@ -4,15 +4,17 @@ Both give the columns of `schemas.MESSAGE`. Kafka needs Spark's ``spark-sql-kafk
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tellerwatch import schemas
-from tellerwatch.sources.folders import Folder
-from tellerwatch.sources.tables import SnapshotTable
+from tellerwatch.sources.folders import ANY_FILE_AGE, Folder
 
 DEFAULT_TOPIC = "bank-transactions"
 DEFAULT_PARTITIONS = 3
 
+# Compressed messages that are worth a task, and that a scan gives a task of their own anyway.
+_LEAST_TASK_BYTES = 256 << 10
+_SCAN_TASK_BYTES = 3 << 20
+
 
 def kafka_options(servers: str, topic: str, tasks: int) -> dict[str, str]:
     """Start a new consumer at the newest offsets and carry on when old messages have expired.
@@ -66,16 +68,17 @@ def stream_messages(folder: Folder) -> DataFrame:
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
     by_partition = not folder.is_file() and bool(folder.names("partition_no="))
-    reader = folder.spark.readStream.schema(schemas.MESSAGE)
+    reader = folder.spark.readStream.schema(schemas.MESSAGE).option("maxFileAge", ANY_FILE_AGE)
     return reader.option("recursiveFileLookup", not by_partition).parquet(path)
 
 
-def write_messages(messages: DataFrame, folder: Folder) -> DataFrame:
-    """Store encoded messages, one subfolder per partition, in order of ``broker_time``.
+def for_decoding(messages: DataFrame, size: int) -> DataFrame:
+    """Share stored messages of ``size`` bytes among the cores that their scan would leave idle.
 
-    A range sort lets many tasks share a partition while file names and offsets still follow the
-    order. Offsets jump between files, as they may in any topic.
+    Parsing costs far more than this shuffle. An input that fills all cores is left as it is.
     """
-    ordered = messages.orderBy("partition_no", "broker_time")
-    numbered = ordered.withColumn("msg_offset", F.monotonically_increasing_id())
-    return SnapshotTable(folder, schemas.MESSAGE).replace(numbered, ["partition_no"])
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    if tasks < 2 or size >= cores * _SCAN_TASK_BYTES:
+        return messages
+    return messages.repartition(tasks, "partition_no", "msg_offset")

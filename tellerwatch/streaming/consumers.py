@@ -49,7 +49,8 @@ def consume_from(source: Source, backlog: DataFrame, moment: datetime, folder: F
             "position IS NULL OR msg_offset > position"
         )
         consumed.append(valid(decode(unread)).select(columns), batch_id)
-        positions.append(newest(batch.select("partition_no", "msg_offset").union(reached)), batch_id)
+        offsets = batch.select("partition_no", "msg_offset").union(reached)
+        positions.append(newest(offsets), batch_id)
 
     positions.append(newest(backlog.where(F.col("broker_time") < instant(moment))), OPENING_BATCH)
     source.run([Sink("consumer", source.rows, positions, write=write)])

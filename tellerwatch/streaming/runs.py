@@ -9,14 +9,13 @@ from dataclasses import dataclass
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tellerwatch.functions.times import utc_date
 from tellerwatch.sources.folders import Folder
 from tellerwatch.sources.inbox import Inbox
 from tellerwatch.sources.tables import BatchTable
-from tellerwatch.sources.topic import stream_messages
+from tellerwatch.sources.topic import for_decoding, stream_messages
 
 _BYTES_PER_STATE_PARTITION = 2 << 20
 _BYTES_PER_CORE_FOR_HEAP_STATE = 32 << 20
@@ -107,7 +106,8 @@ class Backlog(Source):
 
     @classmethod
     def of_messages(cls, folder: Folder) -> "Backlog":
-        return cls(stream_messages(folder), folder.size())
+        size = folder.size()
+        return cls(for_decoding(stream_messages(folder), size), size)
 
     def run(self, *stages: Sequence[Sink]) -> None:
         settings = _state_settings(self.rows.sparkSession, self.size)

@@ -9,6 +9,7 @@ before it carried over.
 import logging
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ log = logging.getLogger(__name__)
 class Tracker(ABC):
     """A pattern that can be split into what is settled and what must be carried on."""
 
+    result_schema: ClassVar[str]
+
     @abstractmethod
     def prepare(self, withdrawals: DataFrame) -> DataFrame:
         """Turn withdrawals, row by row, into the tracker's own rows, with an ``event_time``."""
@@ -60,8 +63,7 @@ def run_tracker(
     """
     rows = tracker.prepare(withdrawals)
     carried = BatchTable(folder / "carried", rows.schema.toNullable().toDDL(), keep_empty=True)
-    result_schema = tracker.finish(carried.read_batch(-1)).schema
-    settled = BatchTable(folder / "settled", result_schema.toNullable().toDDL())
+    settled = BatchTable(folder / "settled", tracker.result_schema)
     trailing = F.max(F.unix_micros("event_time")) - lateness_seconds * MICROS
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -92,6 +94,11 @@ class WithdrawalSessions(Tracker):
     gap_seconds: int = 300
     max_withdrawals: int = DEFAULTS.max_withdrawals
 
+    result_schema = (
+        "account_id string, first_time timestamp, last_time timestamp, withdrawal_count bigint, "
+        "total_amount double, city_count bigint"
+    )
+
     def prepare(self, withdrawals: DataFrame) -> DataFrame:
         return sequences.as_sessions(withdrawals)
 
@@ -126,6 +133,11 @@ class FailedPinStreaks(Tracker):
 
     max_failed_pins: int = DEFAULTS.max_failed_pins
 
+    result_schema = (
+        "account_id string, first_time timestamp, last_time timestamp, attempts bigint, "
+        "ended_at timestamp"
+    )
+
     def prepare(self, withdrawals: DataFrame) -> DataFrame:
         return sequences.as_streaks(withdrawals)
 
@@ -153,6 +165,11 @@ class CashAfterFailedPin(Tracker):
     within_seconds: int = 300
     min_failures: int = 2
 
+    result_schema = (
+        "partition_no bigint, msg_offset bigint, transaction_id string, account_id string, "
+        "event_time timestamp, amount double, failed_before bigint, last_failed_at timestamp"
+    )
+
     def prepare(self, withdrawals: DataFrame) -> DataFrame:
         return withdrawals.where(pin_failed() | pin_accepted()).select(
             "partition_no",
@@ -182,6 +199,8 @@ class AlertCooldown(Tracker):
     pause_seconds: int = 1_800
     max_amount: float = DEFAULTS.max_amount
 
+    result_schema = "account_id string, raised_at timestamp, covered bigint, max_amount double"
+
     def prepare(self, withdrawals: DataFrame) -> DataFrame:
         return sequences.as_pauses(withdrawals.where(exceeds(F.col("amount"), self.max_amount)))
 
@@ -189,11 +208,12 @@ class AlertCooldown(Tracker):
         self, rows: DataFrame, horizon: Column, scratch: Scratch
     ) -> tuple[DataFrame, DataFrame]:
         recent = F.col("event_time") >= horizon
-        pauses = scratch.store(sequences.merge_pauses(rows.where(~recent), self.pause_seconds))
+        merged = sequences.merge_pauses(rows.where(~recent), self.pause_seconds, scratch)
+        pauses = scratch.store(merged)
         is_over = add_seconds("event_time", self.pause_seconds) <= horizon
         carried = pauses.where(~is_over).unionByName(rows.where(recent))
         return pauses.where(is_over).withColumnRenamed("event_time", "raised_at"), carried
 
     def finish(self, rows: DataFrame) -> DataFrame:
-        pauses = sequences.merge_pauses(rows, self.pause_seconds)
+        pauses = sequences.merge_pauses(rows, self.pause_seconds, Scratch(rows.sparkSession))
         return pauses.withColumnRenamed("event_time", "raised_at")

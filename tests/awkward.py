@@ -10,6 +10,7 @@ import math
 from datetime import datetime, timedelta
 from random import Random
 
+from tellerwatch.operators.rules import RULES
 from tellerwatch.schemas import EXPORT_COLUMNS, TRANSACTION_COLUMNS
 from tests.making import message, payload
 
@@ -41,7 +42,8 @@ _SPELLS = [
     datetime(2025, 3, 7, 23, 50),
     datetime(2025, 3, 9, 5, 20),
 ]
-_REASONS = ["HIGH_VALUE_WITHDRAWAL", "MULTIPLE_WITHDRAWALS", "MULTIPLE_CITIES", "REPEATED_FAILED_PIN"]
+_REASONS = [rule.reason for rule in RULES]
+_TYPES = [*["WITHDRAWAL"] * 9, "withdrawal", "Deposit", "WITHDRAWAL "]
 
 
 def awkward_tables() -> dict[str, list[dict]]:
@@ -50,7 +52,12 @@ def awkward_tables() -> dict[str, list[dict]]:
     archive = transactions(dice, 2_400, "T")
     judged = sorted({row["transaction_id"] or "" for row in dice.sample(archive, 900)})
     limits = ("max_amount", "max_withdrawals", "max_cities", "max_failed_pins", "window_seconds")
-    trials = [(50_000.0, 3, 3, 3, 300), (0.0, 0, 0, -1, 7), (math.inf, 9, 2, 1, 90_000), (1.0, 1, 1, 1, 0)]
+    trials = [
+        (50_000.0, 3, 3, 3, 300),
+        (0.0, 0, 0, -1, 7),
+        (math.inf, 9, 2, 1, 90_000),
+        (1.0, 1, 1, 1, 0),
+    ]
     return {
         "bank_transactions": archive,
         "topic_messages": _messages(dice, transactions(dice, 1_400, "M") + archive[::7]),
@@ -91,7 +98,7 @@ def _transaction(dice: Random, transaction_id: str) -> dict:
         "transaction_id": transaction_id,
         "account_id": POOLED if pooled else _ACCOUNTS[number],
         "customer_id": f"A{-number if pooled else number + dice.randrange(2) + number // 12}",
-        "transaction_type": dice.choice([*["WITHDRAWAL"] * 9, "withdrawal", "Deposit", "WITHDRAWAL "]),
+        "transaction_type": dice.choice(_TYPES),
         "amount": dice.choice(_AMOUNTS if dice.random() < 0.97 else _ODD_AMOUNTS),
         "txn_time": dice.choice([*[time.isoformat()] * 20, *forms, dice.choice(_ODD_TIMES)]),
         "city": dice.choice(_CITIES),
@@ -135,7 +142,8 @@ def _export_lines(dice: Random, records: list[dict]) -> list[dict]:
         text = io.StringIO()
         quoting = dice.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         changed = record | ({"amount": 9.5} if dice.random() < 0.1 else {})
-        csv.writer(text, quoting=quoting, lineterminator="").writerow(map(changed.get, EXPORT_COLUMNS))
+        writer = csv.writer(text, quoting=quoting, lineterminator="")
+        writer.writerow(map(changed.get, EXPORT_COLUMNS))
         line = text.getvalue()
         broken = ["", header, f"{line},extra", f"{line},", line.partition(",")[2]]
         files[dice.choice(list(files)[:-1])].append(dice.choice([*[line] * 50, *broken]))

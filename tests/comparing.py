@@ -1,7 +1,9 @@
 """Compare Spark results with DuckDB statements and with each other."""
 
+import io
 import math
 from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -36,6 +38,13 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _in_order(tuple(map(_plain, row)) for row in frame.collect())
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The frame's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The same rows in any order. Doubles may differ by the order in which they were summed."""
     actual, expected = _in_order(actual), _in_order(expected)
@@ -64,7 +73,7 @@ def _plain(value: object) -> object:
 
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> tuple:
-        exact = [(1, value) if value is not None else (0,) for value in row if not _is_double(value)]
+        exact = [(0,) if value is None else (1, value) for value in row if not _is_double(value)]
         doubles = [(1, 0) if math.isnan(each) else (0, each) for each in filter(_is_double, row)]
         return [_is_double(value) for value in row], exact, doubles
 

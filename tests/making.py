@@ -22,9 +22,12 @@ START = datetime(2025, 3, 3, 10)
 
 
 def start_session() -> SparkSession:
-    """A local session. Its time zone is not UTC, since no result may depend on that setting."""
+    """A local session that retries a failed task once.
+
+    Its time zone is not UTC, since no result may depend on that setting.
+    """
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "4g")
@@ -58,7 +61,8 @@ def transaction(seconds: float = 0, **changes: object) -> dict:
 
 def payload(record: Mapping) -> bytes:
     """The transaction as a sender writes it."""
-    return json.dumps({name: record[column] for column, name in schemas.WIRE_FIELDS.items()}).encode()
+    fields = {name: record[column] for column, name in schemas.WIRE_FIELDS.items()}
+    return json.dumps(fields).encode()
 
 
 def message(content: Mapping | bytes | None, offset: int, partition: int = 0) -> dict:
@@ -103,7 +107,8 @@ class GrowingTopic:
             (folder / f"{name}.parquet").symlink_to(Path(base_dir, f"{name}.parquet"))
 
     def send(self, records: Sequence[Mapping]) -> None:
-        rows = [message(each, offset, offset % 3) for offset, each in enumerate(records, self._sent)]
+        numbered = enumerate(records, self._sent)
+        rows = [message(record, offset, offset % 3) for offset, record in numbered]
         hidden = self.path / "_incoming"
         pq.write_table(arrow_table(rows, schemas.MESSAGE), hidden)
         hidden.rename(self.path / f"{self._sent}.parquet")

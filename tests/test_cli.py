@@ -20,7 +20,8 @@ def test_help_lists_and_describes_every_job(capsys):
 
 def test_options_take_the_types_of_the_parameters():
     parse = build_parser().parse_args
-    assert parse(["expire_alert_store", "in", "--cutoff", "2025-01-02"]).cutoff == datetime(2025, 1, 2)
+    expiry = parse(["expire_alert_store", "in", "--cutoff", "2025-01-02"])
+    assert expiry.cutoff == datetime(2025, 1, 2)
     assert parse(["lateness_allowance_sweep", "in", "--allowances", "1", "2"]).allowances == [1, 2]
     assert parse(["multiple_cities", "in", "--estimate-cities"]).estimate_cities is True
 

@@ -57,7 +57,8 @@ def test_a_window_fires_when_it_passes_its_limit_and_on_every_update(spark, topi
         ("F_MULTIPLE_WITHDRAWALS_2025-03-03 10:00:00.0_2", 4, 0, None),
         ("F_REPEATED_FAILED_PIN_2025-03-03 10:00:00.0_2", 4, None, None),
     ]
-    assert sorted(row.batch_id for row in live.current_alerts(spark, output).collect()) == [1, 2, 2, 3, 3]
+    current = live.current_alerts(spark, output).collect()
+    assert sorted(alert.batch_id for alert in current) == [1, 2, 2, 3, 3]
     hits = live.look_up_alerts(spark, output, ["A_MULTIPLE_WITHDRAWALS_"]).collect()
     assert [(hit.account_id, hit.batch_id) for hit in hits] == [("A", 1), ("A", 3), ("B", 1)]
 
@@ -73,7 +74,8 @@ def test_late_rows_update_open_windows_and_closed_ones_are_forgotten(spark, topi
         [transaction(50)],
     )
     versions = jobs.stream_multiple_withdrawals(spark, topic.data_dir, output=output)
-    assert rows_of(versions.select("batch_id", "withdrawal_count")) == [(0, 4), (2, 5), (3, 6), (4, 7)]
+    counts = rows_of(versions.select("batch_id", "withdrawal_count"))
+    assert counts == [(0, 4), (2, 5), (3, 6), (4, 7)]
     checkpoint = f"{output}/alerts/reason=MULTIPLE_WITHDRAWALS/_checkpoint"
     assert spark.read.format("statestore").load(checkpoint).count() == 1
 

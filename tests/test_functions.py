@@ -41,8 +41,8 @@ def test_calendar_and_text_forms_are_utc(spark):
     moment = times.instant(datetime(1969, 12, 31, 23, 59, 59, 500_000))
     start = times.floor_time(moment, 300)
     forms = [times.key_time_text(start), times.iso_text(start), times.iso_text(moment)]
-    row = spark.range(1).select(*forms, times.utc_date(moment).cast("string"), times.utc_hour(moment))
-    assert tuple(row.first()) == (
+    forms += [times.utc_date(moment).cast("string"), times.utc_hour(moment)]
+    assert tuple(spark.range(1).select(forms).first()) == (
         "1969-12-31 23:55:00.0",
         "1969-12-31T23:55:00Z",
         "1969-12-31T23:59:59.5Z",
@@ -63,6 +63,6 @@ def test_doubles_read_back_exactly_from_the_fewest_digits(spark):
     digits = (dice.randrange(1, 10 ** dice.randint(1, 15)) for _ in range(2_000))
     values = [(float(f"{each}e{dice.randint(-30, 30)}"),) for each in digits]
     text = numbers.double_text(F.col("value"))
-    rows = spark.createDataFrame(values, "value double").select("*", text, numbers.parse_double(text))
-    for value, written, read in rows.collect():
+    rows = spark.createDataFrame(values, "value double")
+    for value, written, read in rows.select("value", text, numbers.parse_double(text)).collect():
         assert (read, Decimal(written)) == (value, Decimal(repr(value)))

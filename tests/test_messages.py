@@ -112,14 +112,16 @@ def test_the_detector_finds_in_published_messages_what_a_backfill_does(spark, aw
 def test_the_quarantine_keeps_raw_bytes_and_the_rest_is_valid(spark, awkward_dir, output):
     jobs.quarantine_messages(spark, awkward_dir, output=output)
     refused = spark.read.parquet(f"{output}/version=1/status=quarantined").select("msg_value")
-    expected = "SELECT msg_value FROM topic_messages ANTI JOIN valid_messages"
-    assert_same_rows(rows_of(refused), select(awkward_dir, f"{expected} USING (partition_no, msg_offset)"))
+    statement = """SELECT msg_value FROM topic_messages
+        ANTI JOIN valid_messages USING (partition_no, msg_offset)"""
+    assert_same_rows(rows_of(refused), select(awkward_dir, statement))
     accepted = spark.read.parquet(f"{output}/version=1/status=valid")
     assert [(accepted.count(),)] == select(awkward_dir, "SELECT count(*) FROM valid_messages")
 
 
 def test_messages_survive_the_trip_through_kafka_columns(spark):
-    sent = messages.encode(frame(spark, [transaction()], schemas.TRANSACTION), partitions=3)
+    record = frame(spark, [transaction()], schemas.TRANSACTION)
+    sent = messages.encode(messages.assign_partitions(record, 3))
     records = topic.to_kafka_records(sent)
     assert records.dtypes == [("key", "binary"), ("value", "binary"), ("partition", "int")]
     received = topic.from_kafka_records(records.selectExpr("*", "0L offset", "now() timestamp"))

@@ -50,7 +50,8 @@ def test_a_score_uses_neither_later_rows_nor_verdicts_of_scored_cases(spark, awk
 @pytest.mark.parametrize("data_dir", ["sample", "awkward"], indirect=True)
 def test_stream_scores_are_those_of_the_exact_optimum(spark, data_dir):
     training = f"""SELECT {STREAM_FEATURES}, is_fraud::INT FROM withdrawals
-        JOIN fraud_verdicts USING (transaction_id) WHERE isfinite(amount) AND is_fraud IS NOT NULL"""
+        JOIN fraud_verdicts USING (transaction_id)
+        WHERE isfinite(amount) AND is_fraud IS NOT NULL"""
     examples = np.array(select(data_dir, training))
     features, labels = examples[:, :-1], examples[:, -1]
     weights, penalty = np.zeros(4), np.diag([0.001, 0.001, 0.001, 0])
@@ -102,8 +103,8 @@ def test_segments_are_tight_and_repeatable(spark, data_dir):
 
 @pytest.mark.parametrize("data_dir", ["sample", "awkward"], indirect=True)
 def test_anomaly_scores_are_mahalanobis_distances(spark, data_dir):
-    statement = """SELECT account_id, window_start, count(*), count(DISTINCT city), count_if(failed),
-        coalesce(sum(amount) FILTER (amount > 0 AND isfinite(amount)), 0)
+    statement = """SELECT account_id, window_start, count(*), count(DISTINCT city),
+        count_if(failed), coalesce(sum(amount) FILTER (amount > 0 AND isfinite(amount)), 0)
         FROM withdrawals GROUP BY ALL"""
     windows = select(data_dir, statement)
     features = np.log1p([row[2:] for row in windows])
@@ -114,7 +115,8 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, data_dir):
 
 
 def test_accounts_that_are_all_alike_share_a_segment_and_have_no_anomaly_score(spark, tmp_path):
-    data = write_tables(tmp_path, bank_transactions=[transaction(account_id=each) for each in "ABC"])
+    alike = [transaction(account_id=each) for each in "ABC"]
+    data = write_tables(tmp_path, bank_transactions=alike)
     assert rows_of(jobs.account_segments(spark, data).select("segment")) == [(0,)] * 3
     assert rows_of(jobs.window_anomaly_scores(spark, data).select("score")) == [(None,)] * 3
 

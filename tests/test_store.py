@@ -35,7 +35,8 @@ def test_merging_again_changes_no_value(spark, awkward_dir, output, job, outcome
 
 
 def test_compaction_keeps_whole_alerts_and_then_finds_nothing(spark, awkward_dir, output):
-    first, second = (jobs.compact_alert_versions(spark, awkward_dir, output=output) for _ in range(2))
+    first = jobs.compact_alert_versions(spark, awkward_dir, output=output)
+    second = jobs.compact_alert_versions(spark, awkward_dir, output=output)
     kept = {row.row_key for row in first.collect()}
     assert set(rows_of(second.select("row_key", "versions"))) == {(key, 1) for key in kept}
     original = [cell for cell in select(awkward_dir, "FROM alert_cells") if cell[0] in kept]
