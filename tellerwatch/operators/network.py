@@ -17,6 +17,9 @@ from tellerwatch.sources.folders import Scratch, materialize
 _PLAIN_PASSES = 12
 _MAX_DOUBLINGS = 40
 
+# Planning slows down as a query grows, so risks are stored after this many passes.
+_PASSES_PER_COPY = 3
+
 
 def linking_rows(transactions: DataFrame) -> DataFrame:
     """The valid transactions that tie an account to a customer."""
@@ -29,14 +32,15 @@ def account_links(transactions: DataFrame) -> DataFrame:
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    ends = "inline(array(named_struct('node', node, 'next', next), "
-    ends += "named_struct('node', next, 'next', node)))"
-    return edges.selectExpr(ends, *(name for name in edges.columns if name not in ("node", "next")))
+    forth = F.struct("node", "next")
+    back = F.struct(F.col("next").alias("node"), F.col("node").alias("next"))
+    return edges.select(F.inline(F.array(forth, back)), *edges.drop("node", "next").columns)
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
     """Each account's group of connected accounts, named by its smallest one, with its size."""
     with Scratch(links.sparkSession) as scratch:
+        links = scratch.store(links)
         # A customer's accounts are each tied to the smallest of them, never to each other.
         anchors = links.groupBy("customer_id").agg(F.min("account_id").alias("next"))
         ties = scratch.store(
@@ -181,47 +185,47 @@ def spread_risk(links: DataFrame, passes: int, damping: float) -> DataFrame:
     """Personalised PageRank from the accounts with a ``confirmed`` link, through customers.
 
     An account that shares no customer gets all its own risk back, so it stays out of the loop.
+    So does every account until some risk reaches it.
     """
-    links = materialize(links)
-    accounts = links.groupBy("account_id").agg(
-        F.bool_or("confirmed").alias("confirmed"), F.count("*").alias("customers")
-    )
-    customers = links.groupBy("customer_id").agg(F.count("*").alias("accounts"))
-    shared = attach(links.drop("confirmed"), customers.where("accounts > 1"), ["customer_id"])
-    sharing = accounts.join(shared.groupBy("account_id").count(), "account_id")
-    # An account's own customers act as one, under a name that no other account can have.
-    routes = materialize(
-        attach(shared, sharing, ["account_id"])
-        .selectExpr(
-            "account_id",
-            "confirmed",
-            "concat('c', customer_id) AS pool",
-            "1 / customers AS share_out",
-            "1 / accounts AS share_in",
+    base = F.col("confirmed").cast("double")
+    pooled = F.expr("sum(risk * share_out) AS pooled")
+    new_risk = (1 - damping) * F.max(base) + damping * F.expr("sum(pooled * share_in)")
+    with Scratch(links.sparkSession) as scratch:
+        links = scratch.store(links)
+        accounts = links.groupBy("account_id").agg(
+            F.bool_or("confirmed").alias("confirmed"), F.count("*").alias("customers")
         )
-        .union(
-            sharing.where("count < customers").selectExpr(
-                "account_id", "confirmed", "concat('a', account_id)", "1 - count / customers", "1D"
+        routes = scratch.store(_routes(links, accounts))
+        risks = routes.where("confirmed").select("account_id", base.alias("risk")).distinct()
+        for done in range(1, passes + 1):
+            pools = attach(routes, risks, ["account_id"]).groupBy("pool").agg(pooled)
+            receivers = attach(routes, pools, ["pool"]).groupBy("account_id")
+            risks = receivers.agg(new_risk.alias("risk"))
+            if done % _PASSES_PER_COPY == 0:
+                risks = scratch.store(risks)
+        return materialize(
+            accounts.join(risks, "account_id", "left").select(
+                "account_id", "confirmed", F.coalesce("risk", base).alias("risk")
             )
         )
-    )
 
-    base = F.col("confirmed").cast("double")
-    risks = routes.select("account_id", base.alias("risk")).distinct()
-    for done in range(1, passes + 1):
-        pools = (
-            attach(routes, risks, ["account_id"])
-            .groupBy("pool")
-            .agg(F.expr("sum(risk * share_out) AS pooled"))
-        )
-        received = F.expr("sum(pooled * share_in)")
-        risks = (
-            attach(routes, pools, ["pool"])
-            .groupBy("account_id")
-            .agg(((1 - damping) * F.max(base) + damping * received).alias("risk"))
-        )
-        if done % 4 == 0 or done == passes:
-            risks = materialize(risks)
-    return accounts.join(risks, "account_id", "left").select(
-        "account_id", "confirmed", F.coalesce("risk", base).alias("risk")
+
+def _routes(links: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The share of its risk that an account pays into each ``pool``, and of the pool that it gets.
+
+    Each shared customer is a pool. The customers that an account has to itself act as one.
+    """
+    customers = links.groupBy("customer_id").agg(F.count("*").alias("accounts"))
+    shared = attach(links.drop("confirmed"), customers.where("accounts > 1"), ["customer_id"])
+    sharing = accounts.join(shared.groupBy("account_id").count(), "account_id")
+    through_others = attach(shared, sharing, ["account_id"]).selectExpr(
+        "account_id",
+        "confirmed",
+        "concat('c', customer_id) AS pool",
+        "1 / customers AS share_out",
+        "1 / accounts AS share_in",
+    )
+    straight_back = sharing.where("count < customers").selectExpr(
+        "account_id", "confirmed", "concat('a', account_id)", "1 - count / customers", "1D"
     )
+    return through_others.union(straight_back)

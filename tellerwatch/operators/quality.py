@@ -14,8 +14,8 @@ _STRING_MARK = "s"
 
 
 def _offset_block() -> Column:
-    """Runs of 65,536 offsets, so that no task ever sorts a whole partition."""
-    return F.shiftright("msg_offset", 16)
+    """Runs of 16,384 offsets, so that no task ever sorts a whole partition."""
+    return F.shiftright("msg_offset", 14)
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:

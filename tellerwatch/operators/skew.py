@@ -6,7 +6,7 @@ what a later slice needs to know.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -150,22 +150,16 @@ def attach(
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's first row in an order without ties. Losers are dropped before the shuffle."""
-    return _pick(rows, keys, order, F.min_by)
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Each key's first row in the order.
 
-
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's last row in an order without ties. Losers are dropped before the shuffle."""
-    return _pick(rows, keys, order, F.max_by)
+    Spark plans this shape as a group limit: every task drops its own losers before the shuffle,
+    so a hot key sends one row per task.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place_in_key", place).where("place_in_key = 1").drop("place_in_key")
 
 
-def _pick(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    choose: Callable[[Column, Column], Column],
-) -> DataFrame:
-    rest = F.struct(*(name for name in rows.columns if name not in keys))
-    picked = rows.groupBy(*keys).agg(choose(rest, F.struct(*order)).alias("picked"))
-    return picked.select(*keys, "picked.*").select(*rows.columns)
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's last row in the order."""
+    return first_per_key(rows, keys, [F.desc(name) for name in order])

@@ -19,11 +19,13 @@ from tellerwatch.operators.messages import decode
 from tellerwatch.operators.transactions import valid, with_event_time
 from tellerwatch.plans.inputs import stored_messages, topic_backlog, topic_by_day
 from tellerwatch.sources.folders import output_folder
+from tellerwatch.sources.hbase import HBaseStore
 from tellerwatch.sources.inbox import Inbox
 from tellerwatch.sources.tables import SnapshotTable, read_table
+from tellerwatch.sources.topic import stream_kafka
 from tellerwatch.streaming import consumers
 from tellerwatch.streaming.detector import Detector
-from tellerwatch.streaming.runs import Backlog
+from tellerwatch.streaming.runs import Backlog, Live
 
 
 def detect_stream_to_alert_table(
@@ -100,15 +102,22 @@ def live_detector_alert_history(
     data_dir: str,
     *,
     output: str | None = None,
+    servers: str | None = None,
+    hbase_host: str | None = None,
     settings: RuleSettings = DEFAULTS,
 ) -> DataFrame:
     """Keep the whole detector running as messages arrive, and return every alert version.
 
-    The stored topic stands in for a broker: it arrives day by day, and the run ends after the
-    last. `live.detect_kafka_topic` runs the same detector on a broker, without end.
+    With ``servers`` it follows the Kafka topic from its newest offsets until a query is stopped.
+    Without, the stored topic arrives day by day and the run ends after the last. Each version
+    is stored under its row key as it fires, with ``hbase_host`` also in HBase.
     """
-    detector = Detector(output_folder(spark, output), settings)
-    detector.run(topic_by_day(spark, data_dir, detector.folder))
+    store = HBaseStore(hbase_host) if hbase_host else None
+    detector = Detector(output_folder(spark, output), settings, store=store)
+    if servers:
+        detector.run(Live(stream_kafka(spark, servers)))
+    else:
+        detector.run(topic_by_day(spark, data_dir, detector.folder))
     return detector.alerts.history().select("row_key", "batch_id", *alert_summary())
 
 

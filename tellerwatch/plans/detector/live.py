@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tellerwatch.config import DEFAULTS, RuleSettings
 from tellerwatch.operators.lookups import range_lookup
 from tellerwatch.sources import hbase
+from tellerwatch.sources.alert_table import AlertTable
 from tellerwatch.sources.folders import Folder
 from tellerwatch.sources.topic import DEFAULT_TOPIC, stream_kafka, stream_messages
 from tellerwatch.streaming.detector import Detector
@@ -58,12 +59,19 @@ def detect_message_folder(
 
 def current_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """List a detector's high-value alerts and the last version of each of its window alerts."""
-    return Detector(Folder(spark, folder)).alerts.current()
+    return _stored_alerts(spark, folder).current()
 
 
 def look_up_alerts(
     spark: SparkSession, folder: str, start_keys: Sequence[str], *, limit: int = 3
 ) -> DataFrame:
     """Fetch a detector's first few alerts at or after each start key, such as ``ACCOUNT_``."""
-    hits = range_lookup(Detector(Folder(spark, folder)).alerts.history(), start_keys, limit)
+    hits = range_lookup(_stored_alerts(spark, folder).history(), start_keys, limit)
     return hits.orderBy("start_key", "hit_no")
+
+
+def _stored_alerts(spark: SparkSession, folder: str) -> AlertTable:
+    alerts = Detector(Folder(spark, folder)).alerts
+    if not alerts.folder.exists():
+        raise FileNotFoundError(f"no detector has run in {folder}")
+    return alerts

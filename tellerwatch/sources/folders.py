@@ -44,6 +44,8 @@ class Folder:
 
     def size(self) -> int:
         """Bytes of all files at or below the path."""
+        if not self.exists():
+            raise FileNotFoundError(self.path)
         return self._file_system.getContentSummary(self._location).getLength()
 
     def names(self, prefix: str = "") -> list[str]:

@@ -78,8 +78,7 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """The rows of all batches, with their ``batch_id``."""
-        reader = self.folder.spark.read.schema(f"{self.schema}, batch_id bigint")
-        return reader.parquet(self.folder.create().path)
+        return _read_if_present(self.folder, f"{self.schema}, batch_id bigint")
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch, without listing the others; none if it was not stored."""

@@ -17,7 +17,8 @@ from tellerwatch.sources.inbox import Inbox
 from tellerwatch.sources.tables import BatchTable
 from tellerwatch.sources.topic import for_decoding, stream_messages
 
-_BYTES_PER_STATE_PARTITION = 2 << 20
+_LEAST_BYTES_PER_STATE_PARTITION = 2 << 20
+_MOST_BYTES_PER_STATE_PARTITION = 16 << 20
 _BYTES_PER_CORE_FOR_HEAP_STATE = 32 << 20
 _POLL_SECONDS = 0.5
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -145,18 +146,20 @@ def _state_settings(spark: SparkSession, size: int | None) -> dict[str, str]:
     Adaptive execution cannot merge state partitions, and each costs files in every batch, so a
     small input gets few. Large state goes to RocksDB unless the session names a store itself.
     """
+    cores = spark.sparkContext.defaultParallelism
     settings = {}
     if size is not None:
-        needed = max(1, math.ceil(size / _BYTES_PER_STATE_PARTITION))
+        to_use_cores = min(cores, math.ceil(size / _LEAST_BYTES_PER_STATE_PARTITION))
+        needed = max(1, to_use_cores, size // _MOST_BYTES_PER_STATE_PARTITION)
         allowed = int(spark.conf.get("spark.sql.shuffle.partitions"))
         settings["spark.sql.shuffle.partitions"] = str(min(needed, allowed))
         # Batches without data would shift batch ids and close windows a batch early.
         settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
-    cores = spark.sparkContext.defaultParallelism
     large = size is None or size > _BYTES_PER_CORE_FOR_HEAP_STATE * cores
     if large and not spark.conf.get(f"{_STATE_STORE}.providerClass", None):
         settings[f"{_STATE_STORE}.providerClass"] = _ROCKSDB
         settings[f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled"] = "true"
+        settings[f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows"] = "false"
     return settings
 
 

@@ -18,7 +18,17 @@ from tests.fake_hbase import FileConnection, distinct_puts
 from tests.making import GrowingTopic, at, crash_after_storing, transaction
 
 DAY = 86_400
-FAILED = {"pin_status": "FAILED", "amount": 0.0}
+
+# Ten withdrawals, made up for the test, that between them fire all four rules.
+SCENARIO = [
+    ("ACC101", 5_000.0, "Hyderabad", "SUCCESS"),
+    ("ACC101", 10_000.0, "Hyderabad", "SUCCESS"),
+    ("ACC101", 15_000.0, "Mumbai", "SUCCESS"),
+    ("ACC101", 20_000.0, "Delhi", "SUCCESS"),
+    ("ACC102", 75_000.0, "Hyderabad", "SUCCESS"),
+    *[("ACC103", 0.0, "Hyderabad", "FAILED")] * 4,
+    ("ACC101", 12_000.0, "Chennai", "SUCCESS"),
+]
 
 
 @pytest.fixture
@@ -41,26 +51,28 @@ def wait_until(condition, seconds=90):
 
 
 def test_a_window_fires_when_it_passes_its_limit_and_on_every_update(spark, topic, output):
-    send_daily(
-        topic,
-        [transaction(0), transaction(2), transaction(4, city="Birch")],
-        [transaction(6, city="Cedar"), transaction(8, account_id="B", amount=75_000.0)],
-        [transaction(second, account_id="F", **FAILED) for second in (10, 12, 14, 16)],
-        [transaction(18, city="Dogwood")],
-    )
+    fields = ("account_id", "amount", "city", "pin_status")
+    records = [transaction(2 * n, **dict(zip(fields, row))) for n, row in enumerate(SCENARIO)]
+    send_daily(topic, *([record] for record in records))
     history = jobs.live_detector_alert_history(spark, topic.data_dir, output=output)
+    window = "2025-03-03 10:00:00.0"
     assert sorted(rows_of(history.select("row_key", "measure", "total_amount", "cities"))) == [
-        ("A_MULTIPLE_CITIES_2025-03-03 10:00:00.0_3", 4, None, "Alder,Birch,Cedar,Dogwood"),
-        ("A_MULTIPLE_WITHDRAWALS_2025-03-03 10:00:00.0_1", 4, 400, None),
-        ("A_MULTIPLE_WITHDRAWALS_2025-03-03 10:00:00.0_3", 5, 500, None),
-        ("B_HIGH_VALUE_WITHDRAWAL_2025-03-03T10:00:08_1", 75_000, None, None),
-        ("F_MULTIPLE_WITHDRAWALS_2025-03-03 10:00:00.0_2", 4, 0, None),
-        ("F_REPEATED_FAILED_PIN_2025-03-03 10:00:00.0_2", 4, None, None),
+        (f"ACC101_MULTIPLE_CITIES_{window}_9", 4, None, "Chennai,Delhi,Hyderabad,Mumbai"),
+        (f"ACC101_MULTIPLE_WITHDRAWALS_{window}_3", 4, 50_000, None),
+        (f"ACC101_MULTIPLE_WITHDRAWALS_{window}_9", 5, 62_000, None),
+        ("ACC102_HIGH_VALUE_WITHDRAWAL_2025-03-03T10:00:08_4", 75_000, None, None),
+        (f"ACC103_MULTIPLE_WITHDRAWALS_{window}_8", 4, 0, None),
+        (f"ACC103_REPEATED_FAILED_PIN_{window}_8", 4, None, None),
     ]
     current = live.current_alerts(spark, output).collect()
-    assert sorted(alert.batch_id for alert in current) == [1, 2, 2, 3, 3]
-    hits = live.look_up_alerts(spark, output, ["A_MULTIPLE_WITHDRAWALS_"]).collect()
-    assert [(hit.account_id, hit.batch_id) for hit in hits] == [("A", 1), ("A", 3), ("B", 1)]
+    assert sorted(alert.batch_id for alert in current) == [4, 8, 8, 9, 9]
+    hits = live.look_up_alerts(spark, output, ["ACC101_MULTIPLE_WITHDRAWALS_"]).collect()
+    assert [hit.batch_id for hit in hits] == [3, 9, 4]
+
+
+def test_a_lookup_in_the_wrong_folder_is_an_error(spark, output):
+    with pytest.raises(FileNotFoundError, match="no detector"):
+        live.current_alerts(spark, output)
 
 
 def test_late_rows_update_open_windows_and_closed_ones_are_forgotten(spark, topic, output):

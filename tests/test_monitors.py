@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from tellerwatch.plans.archive.jobs import archive_new_messages
+from tellerwatch.plans.detector.jobs import detect_stream_to_alert_table
 from tellerwatch.plans.monitors import jobs
 from tests.awkward import transactions
 from tests.comparing import assert_matches_sql, rows_of
@@ -22,6 +23,7 @@ OTHERS = [
     jobs.stream_hopping_bursts,
     jobs.stream_area_totals,
     archive_new_messages,
+    detect_stream_to_alert_table,
 ]
 
 

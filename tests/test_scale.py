@@ -50,6 +50,11 @@ def test_a_hot_key_counts_as_frequent_among_many_rare_ones(spark):
     assert (-1,) in frequent and len(frequent) < 100
 
 
+def test_losers_of_a_key_are_dropped_before_the_shuffle(events):
+    plan = plan_of(skew.last_per_key(events, ["key"], ["place"]))
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit .* Partial", plan)
+
+
 def test_a_join_to_a_summary_splits_the_hot_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
