@@ -4,9 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_word(text: Column | str, word: str) -> Column:
-    """Equal to the upper-case word in any case. Stray spaces make it another word."""
-    return F.upper(text) == word
+def is_word(column: str, word: str) -> Column:
+    """Equal to the upper-case word in any case. Stray spaces make it another word.
+
+    Nearly all rows hold the word itself or text of another length, and are not upper-cased.
+    """
+    may_fit = f"length({column}) <= {len(word)} AND octet_length({column}) >= {len(word)}"
+    return F.expr(f"{column} = '{word}' OR ({may_fit} AND upper({column}) = '{word}')")
 
 
 def clean_name(name: Column | str) -> Column:

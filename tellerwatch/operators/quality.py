@@ -9,9 +9,12 @@ from tellerwatch.operators.messages import payload_text, with_payload
 from tellerwatch.operators.skew import where_previous, with_earlier
 from tellerwatch.schemas import TRANSACTION_COLUMNS, WIRE_FIELDS
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _STRING_MARK = "s"
 
+# A plain string value, any other string, or a run of digits. The groups hold what a shape keeps.
+_VALUE = rf'(")[^"\\\x00-\x1f]*+(")(?!\s*+:)|("{_STRING_BODY}"?)|([1-9])\d*+'
+
 
 def _offset_block() -> Column:
     """Runs of 16,384 offsets, so that no task ever sorts a whole partition."""
@@ -90,11 +93,36 @@ def disorder(messages: DataFrame, lateness_seconds: int) -> DataFrame:
 def field_drift(messages: DataFrame) -> DataFrame:
     """How often and when each top-level field occurs with each JSON type.
 
+    Plain strings are emptied and numbers shortened first, which leaves a payload as sound or as
+    broken as it was. Payloads of the same shape are then counted together and parsed once.
+    """
+    shape = F.regexp_replace(payload_text(), _VALUE, "$1$2$3$4")
+    shapes = messages.groupBy(shape.alias("shape")).agg(
+        F.count("*").alias("messages"),
+        F.min("broker_time").alias("first_seen"),
+        F.max("broker_time").alias("last_seen"),
+    )
+    return (
+        _with_typed_fields(shapes, "shape")
+        .groupBy("field_name", "json_type")
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+        .withColumn("declared", F.col("field_name").isin(*WIRE_FIELDS.values()))
+    )
+
+
+def _with_typed_fields(rows: DataFrame, text: str) -> DataFrame:
+    """Repeat each row per field of its JSON object, with ``field_name`` and ``json_type``.
+
     Reading an object as a map of text loses the quotes that tell ``"5"`` from ``5``, so every
     string first gets a mark. Of a name given twice, the last value counts.
     """
-    marked = F.regexp_replace(payload_text(), _JSON_STRING, f'"{_STRING_MARK}$1"')
+    marked = F.regexp_replace(text, f'"({_STRING_BODY})"', f'"{_STRING_MARK}$1"')
     names, values = F.reverse(F.map_keys("payload")), F.reverse(F.map_values("payload"))
+    last_value = F.element_at(values, F.array_position(names, F.col("name")).cast("int"))
     initial = F.col("initial")
     json_type = (
         F.when(initial.isNull(), "null")
@@ -104,26 +132,11 @@ def field_drift(messages: DataFrame) -> DataFrame:
         .when(initial.isin("t", "f"), "boolean")
         .otherwise("number")
     )
-    last_values = F.transform(
-        F.array_distinct(names),
-        lambda name: F.struct(
-            name.alias("key"),
-            F.element_at(values, F.array_position(names, name).cast("int")).alias("value"),
-        ),
-    )
-    repeats_a_name = F.size(F.array_distinct(F.map_keys("payload"))) < F.size("payload")
-    entries = F.when(repeats_a_name, last_values).otherwise(F.map_entries("payload"))
     return (
-        with_payload(messages, marked, "map<string, string>")
-        .select("broker_time", F.inline(entries))
-        .withColumn("initial", F.substring("value", 1, 1))
-        .groupBy(F.substr("key", F.lit(2)).alias("field_name"), json_type.alias("json_type"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.min("broker_time").alias("first_seen"),
-            F.max("broker_time").alias("last_seen"),
-        )
-        .withColumn("declared", F.col("field_name").isin(*WIRE_FIELDS.values()))
+        with_payload(rows, marked, "map<string, string>")
+        .withColumn("name", F.explode(F.array_distinct(names)))
+        .withColumn("initial", last_value.substr(1, 1))
+        .withColumns({"field_name": F.substr("name", F.lit(2)), "json_type": json_type})
     )
 
 

@@ -1,6 +1,6 @@
 """Jobs over a folder of branch export files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tellerwatch.config import DEFAULTS, RuleSettings
 from tellerwatch.operators.alerts import ALERT_IDENTITY
@@ -12,14 +12,12 @@ from tellerwatch.streaming.detector import Detector
 from tellerwatch.streaming.runs import Backlog, Live
 
 
-def load_export_folder(
-    spark: SparkSession, path: str, *, output: str | None = None, file_name: Column | None = None
-) -> DataFrame:
+def load_export_folder(spark: SparkSession, path: str, *, output: str | None = None) -> DataFrame:
     """Load the valid lines of all export files into a typed transaction table.
 
     Loading again replaces the table, so nothing is doubled.
     """
-    return write_table(read_exports(spark, path, file_name), output)
+    return write_table(read_exports(spark, path), output)
 
 
 def watch_export_folder(

@@ -16,4 +16,4 @@ SELECT account_id, event_time AS to_time, city AS to_city, origin.event_time AS
     ))) AS distance_km
 FROM legs
 WHERE from_city <> to_city
-    AND distance_km > 900 * (epoch_us(to_time) - epoch_us(from_time)) / 3.6e9
+    AND distance_km > (epoch_us(to_time) - epoch_us(from_time)) / 3.6e9 * 900

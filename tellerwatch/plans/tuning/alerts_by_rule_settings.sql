@@ -11,7 +11,8 @@ tried AS (
     GROUP BY setting_id, max_withdrawals, max_cities, max_failed_pins, account_id,
         floor(epoch(event_time) / window_seconds)
     UNION ALL
-    SELECT setting_id, account_id, 'HIGH_VALUE_WITHDRAWAL', amount > max_amount OR isnan(amount)
+    SELECT setting_id, account_id, 'HIGH_VALUE_WITHDRAWAL',
+        amount > max_amount OR (isnan(amount) AND NOT isnan(max_amount))
     FROM usable, withdrawals
 )
 SELECT setting_id, reason, count(account_id) AS alerts, count(DISTINCT account_id) AS accounts

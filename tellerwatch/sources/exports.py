@@ -1,6 +1,6 @@
 """Branch export files: CSV with a header and seven columns, all but the PIN status."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerwatch.functions.numbers import PLAIN_DECIMAL
@@ -11,18 +11,19 @@ from tellerwatch.sources.folders import ANY_FILE_AGE
 # The amount is read as text because Spark would also accept forms such as "NaN" or "1e5".
 # "misshapen" receives a line that has too few or too many fields.
 _SCHEMA = ", ".join(f"{name} string" for name in (*EXPORT_COLUMNS, "misshapen"))
-_DIALECT = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "misshapen"}
+_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "misshapen",
+}
 
 
-def read_exports(spark: SparkSession, path: str, file_name: Column | None = None) -> DataFrame:
-    """The valid transactions of all files below the path, each with its ``file_name``.
-
-    Where an export arrives in several pieces, ``file_name`` can derive its name from
-    ``_metadata.file_path`` instead.
-    """
-    name = F.col("_metadata.file_name") if file_name is None else file_name
+def read_exports(spark: SparkSession, path: str) -> DataFrame:
+    """The valid transactions of all files below the path, with ``file_path`` and ``file_name``."""
     reader = spark.read.schema(_SCHEMA).options(header=True, recursiveFileLookup=True, **_DIALECT)
-    return _valid_records(reader.csv(path).select(name.alias("file_name"), "*"))
+    records = reader.csv(path).select("_metadata.file_path", "_metadata.file_name", "*")
+    return _valid_records(records)
 
 
 def stream_exports(spark: SparkSession, path: str) -> DataFrame:

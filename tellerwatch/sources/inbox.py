@@ -12,7 +12,8 @@ from tellerwatch.sources.folders import Folder
 _PREFIX = "delivery="
 
 # Small row groups let many tasks decode one file, and payloads hardly ever repeat.
-_FILE_LAYOUT = {"parquet.block.size": 2 << 20, "parquet.enable.dictionary": False}
+ROW_GROUP_BYTES = 1 << 20
+_FILE_LAYOUT = {"parquet.block.size": ROW_GROUP_BYTES, "parquet.enable.dictionary": False}
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tellerwatch.functions.times import utc_date
 from tellerwatch.sources.folders import Folder
-from tellerwatch.sources.inbox import Inbox
+from tellerwatch.sources.inbox import ROW_GROUP_BYTES, Inbox
 from tellerwatch.sources.tables import BatchTable
 from tellerwatch.sources.topic import for_decoding, stream_messages
 
@@ -129,6 +129,7 @@ class DailyReplay(Source):
 
     def run(self, *stages: Sequence[Sink]) -> None:
         settings = _state_settings(self.rows.sparkSession, self._size)
+        settings["spark.sql.files.openCostInBytes"] = str(ROW_GROUP_BYTES)
         with (
             _started(list(chain(*stages)), settings, processingTime="0 seconds") as queries,
             closing(self._inbox.deliver(self._messages, utc_date("broker_time"))) as days,

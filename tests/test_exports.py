@@ -21,6 +21,7 @@ def write_export(folder, name, lines):
 
 def test_only_sound_lines_are_loaded_and_never_twice(spark, tmp_path, output):
     sound = [line("T1", "-1.5"), line("T2", '"7"', city='"Oak, ""Upper"""'), line("T3", city=" x ")]
+    sound.append(line("T4", city='"""a\0b\\"""'))
     broken = ["", HEADER, line() + ",extra", line() + ",", line(city=""), line(city='""'), "T,A"]
     broken += [line(time="never"), *(line(amount=each) for each in ("NaN", "1e5", '"1,000"', " 1"))]
     folder = write_export(tmp_path / "exports", "day.csv", sound + broken)
@@ -30,6 +31,7 @@ def test_only_sound_lines_are_loaded_and_never_twice(spark, tmp_path, output):
             ("T1", "day.csv", "Alder", -1.5),
             ("T2", "day.csv", 'Oak, "Upper"', 7.0),
             ("T3", "day.csv", " x ", 100.0),
+            ("T4", "day.csv", '"a\0b\\"', 100.0),
         ]
     assert set(rows_of(loaded.select("pin_status", "event_time"))) == {("SUCCESS", at(0))}
 

@@ -2,13 +2,16 @@
 
 import json
 from collections import Counter, defaultdict
+from contextlib import suppress
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 
 from tellerwatch import schemas
 from tellerwatch.operators import messages
 from tellerwatch.operators.alerts import alert_summary
+from tellerwatch.operators.quality import field_drift
 from tellerwatch.operators.rules import all_alerts
 from tellerwatch.operators.transactions import valid_withdrawals
 from tellerwatch.plans.ingest import jobs
@@ -67,6 +70,23 @@ def test_other_values_in_a_text_field_stand_for_their_json_text(spark):
     assert [row.city for row in decoded.collect()] == texts
 
 
+def test_field_drift_agrees_with_pythons_parser_on_damaged_payloads(spark):
+    dice, payloads = Random(4), []
+    scraps = [*'"\\,{}[]: 0-e.', "", "", "null", "NaN", "true", "é", "\\n", '"amount": [1], ']
+    for _ in range(5_000):
+        cut = dice.randrange(len(SOUND))
+        rest = SOUND[cut + dice.choice([0, 1, 5]) :]
+        payloads.append(SOUND[:cut] + dice.choice(scraps).encode() + rest)
+    kinds = {str: "string", bool: "boolean", type(None): "null", list: "array", dict: "object"}
+    expected = Counter()
+    for each in payloads:
+        with suppress(ValueError):
+            fields = json.loads(each).items()
+            expected.update((name, kinds.get(type(value), "number")) for name, value in fields)
+    found = field_drift(as_messages(spark, payloads)).collect()
+    assert {row[:2]: row.messages for row in found} == expected
+
+
 def test_published_messages_hold_the_records_exactly(spark, data_dir):
     published = jobs.publish_keyed_messages(spark, data_dir).collect()
     records = [json.loads(row.msg_value) for row in published]
