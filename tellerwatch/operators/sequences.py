@@ -49,14 +49,14 @@ def _add_sessions(sessions: DataFrame, group: Column) -> DataFrame:
     per_city = sessions.withColumn("group", group).select(
         "*", F.posexplode("cities").alias("position", "city")
     )
-    once = F.col("position") == 0
+    is_first = F.col("position") == 0
     return (
         per_city.groupBy("account_id", "group")
         .agg(
             F.min("first_time").alias("first_time"),
             F.max("event_time").alias("event_time"),
-            F.sum(F.when(once, F.col("withdrawal_count"))).alias("withdrawal_count"),
-            F.sum(F.when(once, F.col("total_amount"))).alias("total_amount"),
+            F.sum(F.when(is_first, F.col("withdrawal_count"))).alias("withdrawal_count"),
+            F.sum(F.when(is_first, F.col("total_amount"))).alias("total_amount"),
             F.collect_set("city").alias("cities"),
         )
         .drop("group")

@@ -29,7 +29,9 @@ _SITES = [
 _CITIES = [
     *["Alder"] * 12,
     *(site[0] for site in _SITES[:-1]),
-    *("alder", " Alder ", "ALDER", "ÉLM", "Élm", "", 'Oak, "Upper"', "x" * 3_000, "😀", "￭"),
+    *("alder", " Alder ", "ALDER", "ÉLM", "E\N{COMBINING ACUTE ACCENT}lm", "", 'Oak, "Upper"'),
+    # The last two sort in one order by code point and in the other as UTF-16.
+    *("x" * 3_000, "\N{GRINNING FACE}", "\N{HALFWIDTH BLACK SQUARE}"),
 ]
 _AMOUNTS = [100.0, 100.0, 120.0, 75.0, 130.5, 0.0, 12_500.0, 25_000.0, 50_000.0, 50_000.01]
 _ODD_AMOUNTS = [-40.0, 1.25e7, 1e13, 0.0005, math.nan, math.inf]

@@ -1,12 +1,12 @@
 """The detector from batch to batch: updates, late rows, restarts, failures and live runs."""
 
 import logging
-import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
 
+from tellerwatch import RuleSettings
 from tellerwatch.operators import cells, rules
 from tellerwatch.plans.detector import jobs, live
 from tellerwatch.plans.inputs import topic_backlog
@@ -15,7 +15,7 @@ from tellerwatch.sources.hbase import HBaseStore
 from tellerwatch.streaming.detector import Detector
 from tests.comparing import assert_matches_sql, rows_of
 from tests.fake_hbase import FileConnection, distinct_puts
-from tests.making import GrowingTopic, at, crash_after_storing, transaction
+from tests.making import GrowingTopic, at, crash_after_storing, transaction, wait_until
 
 DAY = 86_400
 
@@ -43,13 +43,6 @@ def send_daily(topic, *batches):
     )
 
 
-def wait_until(condition, seconds=90):
-    deadline = time.monotonic() + seconds
-    while not condition():
-        assert time.monotonic() < deadline, "timed out"
-        time.sleep(0.2)
-
-
 def test_a_window_fires_when_it_passes_its_limit_and_on_every_update(spark, topic, output):
     fields = ("account_id", "amount", "city", "pin_status")
     records = [transaction(2 * n, **dict(zip(fields, row))) for n, row in enumerate(SCENARIO)]
@@ -92,6 +85,13 @@ def test_late_rows_update_open_windows_and_closed_ones_are_forgotten(spark, topi
     assert spark.read.format("statestore").load(checkpoint).count() == 1
 
 
+def test_a_city_estimate_is_carried_from_batch_to_batch(spark, topic):
+    send_daily(topic, *([transaction(city=city) for city in cities] for cities in ("abc", "cd")))
+    settings = RuleSettings(estimate_cities=True)
+    versions = jobs.stream_multiple_cities(spark, topic.data_dir, settings=settings)
+    assert rows_of(versions.select("batch_id", "city_count", "cities")) == [(1, 4, "a,b,c,d")]
+
+
 def test_each_rule_keeps_its_own_time(spark, topic):
     late = transaction(0, pin_status="FAILED", amount=60_000.0)
     send_daily(topic, [transaction(9_000)], [transaction(9_001)], [late] * 4)

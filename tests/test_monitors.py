@@ -1,16 +1,23 @@
 """Streaming monitors give the same result however the stream is cut, stopped and resumed."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 from random import Random
 
 import pytest
 
+from tellerwatch.operators.messages import decode
+from tellerwatch.operators.transactions import valid_withdrawals
 from tellerwatch.plans.archive.jobs import archive_new_messages
 from tellerwatch.plans.detector.jobs import detect_stream_to_alert_table
 from tellerwatch.plans.monitors import jobs
+from tellerwatch.sources.folders import Folder
+from tellerwatch.sources.topic import stream_messages
+from tellerwatch.streaming.runs import Live
+from tellerwatch.streaming.trackers import FailedPinStreaks, run_tracker
 from tests.awkward import transactions
 from tests.comparing import assert_matches_sql, rows_of
-from tests.making import GrowingTopic, at, crash_after_storing, transaction
+from tests.making import GrowingTopic, at, crash_after_storing, transaction, wait_until
 
 TRACKERS = [
     jobs.stream_withdrawal_sessions,
@@ -70,3 +77,21 @@ def test_a_pause_is_not_prolonged_and_ends_to_the_microsecond(spark, empty_dir,
     raised = jobs.stream_alert_cooldown(spark, topic.data_dir)
     assert rows_of(raised.select("raised_at", "covered"))[:2] == [(at(0.5), 2), (at(1_800.5), 4)]
     assert_matches_sql(raised, jobs.stream_alert_cooldown, topic.data_dir)
+
+
+def test_a_live_tracker_takes_stragglers_but_not_rows_behind_its_horizon(
+    spark, empty_dir, tmp_path, output
+):
+    topic, folder = GrowingTopic(tmp_path / "data", empty_dir), Folder(spark, output)
+    source = Live(stream_messages(Folder(spark, str(topic.path))), trigger_seconds=1)
+    withdrawals = valid_withdrawals(decode(source.rows))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(run_tracker, source, withdrawals, FailedPinStreaks(), folder)
+        try:
+            for batch_id, seconds in enumerate([(0, 500, 1_000), (879, 880)]):
+                topic.send([transaction(second, pin_status="FAILED") for second in seconds])
+                wait_until((folder / f"carried/_checkpoint/commits/{batch_id}").exists)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        assert rows_of(running.result(60)) == [("A", at(0), at(1_000), 4, None)]

@@ -6,7 +6,9 @@ import pytest
 
 from tellerwatch import RuleSettings, schemas
 from tellerwatch.operators import rules
+from tellerwatch.operators.alerts import ALERT_IDENTITY
 from tellerwatch.operators.transactions import valid_withdrawals
+from tellerwatch.plans.inputs import archived_withdrawals
 from tellerwatch.plans.rules import jobs
 from tests.comparing import assert_same_rows, rows_of
 from tests.making import at, frame, transaction, write_tables
@@ -64,6 +66,13 @@ def test_limits_and_window_length_are_settings(spark):
     assert found == [(HIGH, at(3_599), 101.0), (MANY, at(0), 2.0)]
 
 
+def test_tallies_count_the_alerts_under_any_settings(spark, awkward_dir):
+    settings = RuleSettings(20_000, 2, 1, 0, window_seconds=420)
+    archived = archived_withdrawals(spark, awkward_dir)
+    counted = rules.all_alerts(archived, settings).groupBy(*ALERT_IDENTITY).count()
+    assert rows_of(rules.alert_tallies(archived, settings)) == rows_of(counted)
+
+
 @pytest.mark.parametrize("bad", [{"window_seconds": 0}, {"max_cities": -1}])
 def test_senseless_settings_are_refused(bad):
     with pytest.raises(ValueError):
