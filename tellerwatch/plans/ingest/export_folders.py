@@ -1,6 +1,7 @@
 """Jobs over a folder of branch export files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tellerwatch.config import DEFAULTS, RuleSettings
 from tellerwatch.operators.alerts import ALERT_IDENTITY
@@ -33,8 +34,8 @@ def watch_export_folder(
     With ``follow`` the job keeps waiting for new files. Exports have no PIN status, so the rule
     for failed PINs is not run.
     """
-    transactions = stream_exports(spark, path)
+    transactions = stream_exports(spark, path).withColumn("broker_time", F.current_timestamp())
     files = Live(transactions) if follow else Backlog(transactions, Folder(spark, path).size())
-    detector = Detector(output_folder(spark, output), settings)
-    files.run(detector.rule_sinks(transactions, [rule for rule in RULES if not rule.failed_only]))
+    detector = Detector(output_folder(spark, output), settings, shown_rows=0)
+    detector.run_on(files, transactions, [rule for rule in RULES if not rule.failed_only])
     return detector.alerts.current().select(*ALERT_IDENTITY, alert_measure().alias("measure"))

@@ -52,15 +52,18 @@ class Detector:
         return AlertTable(self.folder / "alerts", self.clock)
 
     def run(self, messages: Source) -> None:
-        """Run the feed and the four rules until the source ends or any of the five stops.
+        """Run the feed and the four rules until the source ends or any of the five stops."""
+        self.run_on(messages, valid(decode(messages.rows)), RULES)
 
-        Over stored messages the rules read the feed, so each message is parsed once. Live, they
-        read the messages themselves: they then neither wait for the feed nor list its ever
+    def run_on(self, source: Source, transactions: DataFrame, rules: Sequence[Rule]) -> None:
+        """Run the feed and the given rules on the valid transactions of any source.
+
+        Over stored input the rules read the feed, so each record is parsed once. Live, they
+        read the source themselves: they then neither wait for the feed nor list its ever
         growing folder for every batch.
         """
-        transactions = valid(decode(messages.rows))
-        for_rules = transactions if isinstance(messages, Live) else self.feed.read_stream()
-        messages.run([self.feed_sink(transactions)], self.rule_sinks(for_rules))
+        for_rules = transactions if isinstance(source, Live) else self.feed.read_stream()
+        source.run([self.feed_sink(transactions)], self.rule_sinks(for_rules, rules))
 
     def feed_sink(self, transactions: DataFrame) -> Sink:
         """Append each valid transaction to the feed, and print the first few of every batch."""
