@@ -10,9 +10,13 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tellerwatch.sessions import session_settings
+
 # By default a file stream skips a file that lands with a time stamp over a week old.
 ANY_FILE_AGE = "36500d"
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -32,6 +36,11 @@ class Folder:
     def _file_system(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, which means the same place on every machine."""
+        return self._file_system.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
@@ -71,6 +80,14 @@ class OwnFolder(Folder):
     def __truediv__(self, name: str) -> OwnFolder:
         return OwnFolder(self.spark, f"{self.path}/{name}")
 
+    def write_bytes(self, content: bytes) -> None:
+        """Make the path a new file with this content."""
+        stream = self._file_system.create(self._location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move_to(self, target: Folder) -> None:
         """Rename to a path that is still free. Readers see all of the files or none."""
         if target.exists() or not self._file_system.rename(self._location, target._location):
@@ -111,7 +128,8 @@ class Scratch:
 
     Unlike a cache such a copy survives lost executors, and unlike an RDD checkpoint it has
     column pruning and a true size, which Spark checks before it broadcasts. Copies last until
-    the end of the ``with`` block, or without one as long as the application.
+    the end of the ``with`` block, or without one as long as the application. The shuffle files
+    behind a copy are released as soon as it is written.
     """
 
     def __init__(self, spark: SparkSession) -> None:
@@ -125,7 +143,8 @@ class Scratch:
 
     def store(self, rows: DataFrame) -> DataFrame:
         path = self._folder.new_child("rows").path
-        rows.write.parquet(path)
+        with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+            rows.write.parquet(path, compression="zstd")
         return self._folder.spark.read.schema(rows.schema).parquet(path)
 
     def store_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
