@@ -1,5 +1,8 @@
 """Comparing and listing the free text that terminals send."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,3 +39,19 @@ def distinct_sketch(values: Column | str, bits: int) -> Column:
 def sorted_set(values: Column | str) -> Column:
     """Aggregate to the distinct values in code point order."""
     return F.sort_array(F.collect_set(values))
+
+
+def text_array(texts: Sequence[str]) -> Column:
+    """An array literal that is one node of the plan, however long it is."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
+def count_up_to(ordered: Sequence[str], text: Column) -> Column:
+    """How many of the sorted texts are at or before the given one, by binary search."""
+    listed = text_array(ordered)
+    steps = [1 << bit for bit in range(len(ordered).bit_length(), -1, -1)]
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(listed, count + step - 1) <= text, count + step).otherwise(count)
+
+    return F.aggregate(F.lit(steps), F.lit(0), advance)

@@ -40,6 +40,11 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit((moment - _EPOCH) // timedelta(microseconds=1)))
 
 
+def from_micros(micros: int | None) -> Column:
+    """A timestamp literal from microseconds since 1970, which Python can hold for any year."""
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
 def time_slot(time: Column | str, seconds: Column | int) -> Column:
     """Number of the span of the given length that holds the time, counted from 1970."""
     return F.floor(F.unix_seconds(time) / seconds)

@@ -39,7 +39,8 @@ def _typed_like(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataF
 
 def _match(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = wanted.select(*(F.col(key).alias(f"wanted_{key}") for key in keys))
-    return rows.join(renamed, [F.col(key).eqNullSafe(renamed[f"wanted_{key}"]) for key in keys], how)
+    equal = [F.col(key).eqNullSafe(renamed[f"wanted_{key}"]) for key in keys]
+    return rows.join(renamed, equal, how)
 
 
 def _sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

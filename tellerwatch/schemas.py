@@ -31,6 +31,7 @@ MESSAGE = (
     "broker_time timestamp"
 )
 MESSAGE_COLUMNS = ("msg_key", "msg_value", "partition_no", "msg_offset", "broker_time")
+DECODED_MESSAGE = f"partition_no bigint, msg_offset bigint, broker_time timestamp, {TRANSACTION}"
 
 CELL = "row_key string, cell_family string, cell_qualifier string, cell_value string"
 

@@ -9,6 +9,7 @@ from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tellerwatch.sessions import session_settings
 
@@ -69,13 +70,21 @@ class Folder:
         self._file_system.mkdirs(self._location)
         return self
 
+    def move_to(self, target: Folder) -> None:
+        """Rename to a path that is still free. Readers see all of the files or none."""
+        if target.exists() or not self._file_system.rename(self._location, target._location):
+            raise FileExistsError(f"cannot move {self.path} to {target.path}")
+        # Hadoop moves a folder *into* a target that another writer created in the meantime.
+        if (target / self._location.getName()).exists():
+            raise FileExistsError(f"{target.path} was written by another job at the same time")
+
     def new_child(self, prefix: str) -> OwnFolder:
         """A uniquely named subfolder, which therefore belongs to this run alone."""
         return OwnFolder(self.spark, (self / f"{prefix}-{uuid.uuid4().hex}").path)
 
 
 class OwnFolder(Folder):
-    """A folder that this run made. These are the only folders the library moves or removes."""
+    """A folder that this run made. These are the only folders that the library removes."""
 
     def __truediv__(self, name: str) -> OwnFolder:
         return OwnFolder(self.spark, f"{self.path}/{name}")
@@ -88,14 +97,6 @@ class OwnFolder(Folder):
         finally:
             stream.close()
 
-    def move_to(self, target: Folder) -> None:
-        """Rename to a path that is still free. Readers see all of the files or none."""
-        if target.exists() or not self._file_system.rename(self._location, target._location):
-            raise FileExistsError(f"cannot move {self.path} to {target.path}")
-        # Hadoop moves a folder *into* a target that another writer created in the meantime.
-        if (target / self._location.getName()).exists():
-            raise FileExistsError(f"{target.path} was written by another job at the same time")
-
     def remove(self) -> None:
         self._file_system.delete(self._location, True)
         self._file_system.cancelDeleteOnExit(self._location)
@@ -132,8 +133,8 @@ class Scratch:
     behind a copy are released as soon as it is written.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
-        self._folder = scratch_folder(spark)
+    def __init__(self, spark: SparkSession, folder: OwnFolder | None = None) -> None:
+        self._folder = folder or scratch_folder(spark)
 
     def __enter__(self) -> Scratch:
         return self
@@ -147,11 +148,32 @@ class Scratch:
             rows.write.parquet(path, compression="zstd")
         return self._folder.spark.read.schema(rows.schema).parquet(path)
 
-    def store_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-        """Store the rows, and also return one aggregate of them from the same pass."""
-        observation = Observation()
-        stored = self.store(rows.observe(observation, measure.alias("value")))
-        return stored, observation.get["value"]
+    def store_measured(self, rows: DataFrame, *measures: Column) -> tuple[Any, ...]:
+        """Store the rows, and return them followed by some aggregates from the same pass."""
+        observation, names = Observation(), [f"value{number}" for number in range(len(measures))]
+        named = (measure.alias(name) for measure, name in zip(measures, names))
+        return self.store(rows.observe(observation, *named)), *map(observation.get.get, names)
+
+    def pile(self, schema: str) -> Pile:
+        """An empty table to which a loop adds rows without rewriting the earlier ones."""
+        return Pile(self._folder.new_child("pile").create(), schema)
+
+
+@dataclass(frozen=True)
+class Pile:
+    """A table in scratch space that grows by one folder at a time."""
+
+    folder: OwnFolder
+    schema: str
+
+    def add(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Store the rows, and return them with their number."""
+        return Scratch(self.folder.spark, self.folder).store_measured(rows, F.count("*"))
+
+    def read(self) -> DataFrame:
+        """All rows added so far."""
+        reader = self.folder.spark.read.schema(self.schema)
+        return reader.parquet(self.folder.path, recursiveFileLookup=True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

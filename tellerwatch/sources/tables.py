@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 from tellerwatch import schemas
 from tellerwatch.sources.folders import Folder, output_folder
 
+# Spark passes over a folder whose name begins with an underscore.
+SUPERSEDED = "_superseded"
+
 
 def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
     """Where a data folder keeps the table, as one file or as a folder of files."""
@@ -47,13 +50,14 @@ def commit(
     return written
 
 
-def _numbers(folder: Folder, prefix: str) -> list[int]:
+def folder_numbers(folder: Folder, prefix: str) -> list[int]:
+    """The numbers that follow the prefix in the names of the folder's entries, in order."""
     return sorted(int(name.removeprefix(prefix)) for name in folder.names(prefix))
 
 
 def latest_version(folder: Folder) -> int:
     """Number of the folder's newest ``version=N``, 0 before the first."""
-    return max(_numbers(folder, "version="), default=0)
+    return max(folder_numbers(folder, "version="), default=0)
 
 
 @dataclass(frozen=True)
@@ -65,10 +69,13 @@ class BatchTable:
     keep_empty: bool = False
 
     def batch_ids(self) -> list[int]:
-        return _numbers(self.folder, "batch_id=")
+        return folder_numbers(self.folder, "batch_id=")
+
+    def batch_folder(self, batch_id: int) -> Folder:
+        return self.folder / f"batch_id={batch_id}"
 
     def has(self, batch_id: int) -> bool:
-        return (self.folder / f"batch_id={batch_id}").exists()
+        return self.batch_folder(batch_id).exists()
 
     def append(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> int:
         """Store the batch unless it is stored already, and return the number of rows added."""
@@ -82,7 +89,7 @@ class BatchTable:
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch, without listing the others; none if it was not stored."""
-        return _read_if_present(self.folder / f"batch_id={batch_id}", self.schema)
+        return _read_if_present(self.batch_folder(batch_id), self.schema)
 
     def read_stream(self) -> DataFrame:
         """The rows of each batch as soon as it is committed."""
@@ -92,20 +99,25 @@ class BatchTable:
 
 @dataclass(frozen=True)
 class SnapshotTable:
-    """A table that is replaced as a whole. Its content is the newest ``version=N`` folder.
+    """A table that is replaced as a whole. Its folder shows one ``version=N``, the current one.
 
-    A new version may be computed from the current one, and readers of an older version are
-    never disturbed. Older versions are left to the storage's retention policy.
+    So a plain read of the folder gives one copy. A new version may be computed from the current
+    one. Older versions move to ``_superseded``, and are left to the storage's retention policy.
     """
 
     folder: Folder
     schema: StructType | str
 
     def version(self) -> int:
-        return latest_version(self.folder)
+        return latest_version(self.folder) or latest_version(self.folder / SUPERSEDED)
 
-    def read(self) -> DataFrame:
-        return _read_if_present(self.folder / f"version={self.version()}", self.schema)
+    def read(self, version: int | None = None) -> DataFrame:
+        """The current content, or that of an earlier version."""
+        name = f"version={version or self.version()}"
+        shown = self.folder / name
+        return _read_if_present(
+            shown if shown.exists() else self.folder / SUPERSEDED / name, self.schema
+        )
 
     def read_or(self, initial: DataFrame) -> DataFrame:
         """The current content, or the rows it starts from if nothing was written yet."""
@@ -116,7 +128,14 @@ class SnapshotTable:
     ) -> DataFrame:
         """Make the rows the new content and read them back with all their columns."""
         name = f"version={self.version() + 1}"
-        commit(rows, self.folder, name, partition_by, keep_empty)
+        ready = self.folder.new_child("_ready")
+        try:
+            if commit(rows, ready, name, partition_by, keep_empty) or keep_empty:
+                for old in self.folder.names("version="):
+                    (self.folder / old).move_to((self.folder / SUPERSEDED).create() / old)
+                (ready / name).move_to(self.folder / name)
+        finally:
+            ready.remove()
         return _read_if_present(self.folder / name, rows.schema).select(*rows.columns)
 
 

@@ -41,11 +41,27 @@ def test_a_failed_replacement_keeps_the_old_content(spark, output):
     assert rows_of(table.read()) == [(0,), (1,)]
 
 
-def test_a_table_can_be_replaced_from_itself_under_a_reader(spark, output):
+def test_a_table_replaced_from_itself_shows_one_copy_and_keeps_the_old_one(spark, output):
     table = SnapshotTable(Folder(spark, output), "id bigint")
-    old = table.replace(spark.range(1))
+    table.replace(spark.range(1))
     table.replace(table.read().selectExpr("id + 1 AS id"))
-    assert (rows_of(old), rows_of(table.read())) == ([(0,)], [(1,)])
+    assert (rows_of(table.read(version=1)), rows_of(table.read())) == ([(0,)], [(1,)])
+    assert rows_of(spark.read.parquet(output).select("id")) == [(1,)]
+
+
+def test_a_stop_between_retiring_a_version_and_showing_the_next_loses_nothing(spark, output):
+    table, move = SnapshotTable(Folder(spark, output), "id bigint"), Folder.move_to
+    table.replace(spark.range(1))
+
+    def fail_last_move(folder, target):
+        if target.path == f"{output}/version=2":
+            raise OSError("staged crash")
+        move(folder, target)
+
+    with mock.patch.object(Folder, "move_to", fail_last_move), pytest.raises(OSError):
+        table.replace(spark.range(5))
+    assert rows_of(table.read()) == [(0,)]
+    assert table.replace(spark.range(5)).count() == 5 and table.version() == 2
 
 
 def test_a_folder_is_never_moved_over_another(spark, output):
