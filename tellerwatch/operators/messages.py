@@ -1,9 +1,12 @@
 """Transactions to and from keyed JSON messages. Works on tables and streams."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerwatch.functions.evaluation import once
+from tellerwatch.functions.json_text import quote_numbers
 from tellerwatch.operators.transactions import with_event_time
 from tellerwatch.schemas import DEFAULT_PIN_STATUS, WIRE_FIELDS
 
@@ -13,7 +16,15 @@ _WIRE_SCHEMA = "struct<{}>".format(
         f"`{name}` {'variant' if name == 'amount' else 'string'}" for name in WIRE_FIELDS.values()
     )
 )
-_NAMED_NUMBERS = ('"NaN"', '"Infinity"', '"+Infinity"', '"-Infinity"')
+NAMED_NUMBERS = ("NaN", "Infinity", "+Infinity", "-Infinity")
+
+# No sender can know this, and so none can forge the end of a payload.
+_END_MARK = f"end{secrets.token_hex(8)}"
+
+# Text that the parser may have made of a number, such as 1.5 of 1.50 or 0 of -0.
+_MAY_BE_RESPELLED = (
+    "({0} < ':' AND NOT contains({0}, ':') AND (contains({0}, '.') OR {0} = '0' OR {0} LIKE '\"%'))"
+)
 
 
 def assign_partitions(transactions: DataFrame, partitions: int) -> DataFrame:
@@ -61,12 +72,18 @@ def with_payload(messages: DataFrame, text: Column, schema: str) -> DataFrame:
     """Add ``payload``, the text read as exactly one JSON object; null for anything else.
 
     ``from_json`` stops at the first closing brace and ignores what follows. So the text is read
-    as the head of an array whose second item must turn out to be our own end mark.
+    as the head of an array whose second item must turn out to be our own end mark. It also reads
+    on after some errors inside a value, which only the column for corrupt records then shows.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"location":"<end>"}]'))
-    items = F.from_json(wrapped, f"array<{schema}>", {"allowSingleQuotes": "false"})
-    only_item = F.expr("if(get(payload, 1).location = '<end>', payload[0], NULL)")
-    return messages.withColumn("payload", once(items)).withColumn("payload", only_item)
+    opening, closing = f'{{"{_END_MARK}":[', f',{{"location":"{_END_MARK}"}}]}}'
+    parsed = F.from_json(
+        F.concat(F.lit(opening), text, F.lit(closing)),
+        f"{_END_MARK} array<{schema}>, damage string",
+        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"},
+    )
+    is_whole = f"payload.damage IS NULL AND get(payload.{_END_MARK}, 1).location = '{_END_MARK}'"
+    only_item = F.expr(f"if({is_whole}, payload.{_END_MARK}[0], NULL)")
+    return messages.withColumn("payload", once(parsed)).withColumn("payload", only_item)
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -97,14 +114,22 @@ def classify(messages: DataFrame) -> DataFrame:
 
 
 def _with_fields(messages: DataFrame) -> DataFrame:
+    """The rare payload with a number in a text field is read once more, for that number's text."""
     written = F.to_json("amount")
+    is_named = written.isin([f'"{name}"' for name in NAMED_NUMBERS])
     amount = F.coalesce(
-        written.try_cast("double"),
-        F.when(written.isin(*_NAMED_NUMBERS), F.expr("try_cast(amount AS double)")),
+        written.try_cast("double"), F.when(is_named, F.expr("try_cast(amount AS double)"))
     )
-    fields = (f"payload.`{name}` AS {column}" for column, name in WIRE_FIELDS.items())
+    parsed = {column: f"payload.`{name}`" for column, name in WIRE_FIELDS.items()}
+    doubts = {column: _MAY_BE_RESPELLED.format(value) for column, value in parsed.items()}
+    del doubts["amount"]
+    quoted = F.when(F.expr(" OR ".join(doubts.values())), quote_numbers(payload_text()))
+    verbatim = F.json_tuple(quoted, *map(WIRE_FIELDS.get, doubts)).alias(*doubts)
+    texts = {column: f"if({doubts[column]}, {column}, {parsed[column]})" for column in doubts}
+    fields = (f"{value} AS {column}" for column, value in (parsed | texts).items())
     return (
         with_payload(messages, payload_text(), _WIRE_SCHEMA)
-        .selectExpr("*", *fields)
+        .select("*", verbatim)
+        .selectExpr(f"* EXCEPT ({', '.join(doubts)})", *fields)
         .withColumn("amount", once(amount))
     )

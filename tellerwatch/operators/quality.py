@@ -3,17 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tellerwatch.functions.json_text import STRING_BODY, STRING_MARK, mark_strings
 from tellerwatch.functions.numbers import is_finite, total
 from tellerwatch.functions.times import parse_instant, seconds_between, utc_date
 from tellerwatch.operators.messages import payload_text, with_payload
 from tellerwatch.operators.skew import where_previous, with_earlier
 from tellerwatch.schemas import TRANSACTION_COLUMNS, WIRE_FIELDS
 
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_STRING_MARK = "s"
-
 # A plain string value, any other string, or a run of digits. The groups hold what a shape keeps.
-_VALUE = rf'(")[^"\\\x00-\x1f]*+(")(?!\s*+:)|("{_STRING_BODY}"?)|([1-9])\d*+'
+_VALUE = rf'(")[^"\\\x00-\x1f]*+(")(?!\s*+:)|("{STRING_BODY}"?)|([1-9])\d*+'
 
 
 def _offset_block() -> Column:
@@ -120,20 +118,19 @@ def _with_typed_fields(rows: DataFrame, text: str) -> DataFrame:
     Reading an object as a map of text loses the quotes that tell ``"5"`` from ``5``, so every
     string first gets a mark. Of a name given twice, the last value counts.
     """
-    marked = F.regexp_replace(text, f'"({_STRING_BODY})"', f'"{_STRING_MARK}$1"')
     names, values = F.reverse(F.map_keys("payload")), F.reverse(F.map_values("payload"))
     last_value = F.element_at(values, F.array_position(names, F.col("name")).cast("int"))
     initial = F.col("initial")
     json_type = (
         F.when(initial.isNull(), "null")
-        .when(initial == _STRING_MARK, "string")
+        .when(initial == STRING_MARK, "string")
         .when(initial == "{", "object")
         .when(initial == "[", "array")
         .when(initial.isin("t", "f"), "boolean")
         .otherwise("number")
     )
     return (
-        with_payload(rows, marked, "map<string, string>")
+        with_payload(rows, mark_strings(text), "map<string, string>")
         .withColumn("name", F.explode(F.array_distinct(names)))
         .withColumn("initial", last_value.substr(1, 1))
         .withColumns({"field_name": F.substr("name", F.lit(2)), "json_type": json_type})

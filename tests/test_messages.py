@@ -41,6 +41,9 @@ FAULTS = {
     SOUND + b"," + SOUND: "NOT_AN_OBJECT",
     SOUND + b"]": "NOT_AN_OBJECT",
     SOUND + b"," + SOUND + b"]": "NOT_AN_OBJECT",
+    SOUND + b',{"location":"<end>"}] junk': "NOT_AN_OBJECT",
+    SOUND.replace(b'Alder"', b"Alder\n"): "NOT_AN_OBJECT",
+    SOUND.replace(b'Alder"', b"Alder\\q"): "NOT_AN_OBJECT",
     b"[" + SOUND + b"]": "NOT_AN_OBJECT",
     SOUND.replace(b'"', b"'"): "NOT_AN_OBJECT",
     SOUND.replace(b"Alder", b"\xff"): "NOT_AN_OBJECT",
@@ -64,12 +67,33 @@ def test_each_payload_gets_its_first_fault(spark):
 
 
 def test_other_values_in_a_text_field_stand_for_their_json_text(spark):
-    texts = ["17", "1.5", "true", '{"a":[1]}']
+    texts = ["17", "1.5", "true", '{"a":[1]}', "1.50", "12345678.0", "-0", "1e999", f"0.{'1' * 30}"]
     payloads = [SOUND.replace(b'"Alder"', text.encode()) for text in texts]
     decoded = messages.decode(as_messages(spark, payloads)).orderBy("msg_offset")
     assert [row.city for row in decoded.collect()] == texts
 
 
+def test_faults_and_fields_agree_with_pythons_parser_on_damaged_payloads(spark):
+    dice, payloads = Random(9), []
+    scraps = [*'"\\,{}[]: 0-e.\n\t\x00', "", "null", "NaN", "é", "\\u12", '"customerId": 1.10, ']
+    for _ in range(30_000):
+        damaged = SOUND
+        for cut in dice.sample(range(len(SOUND)), dice.choice([1, 1, 2])):
+            rest = damaged[cut + dice.randrange(3) :]
+            damaged = damaged[:cut] + dice.choice(scraps).encode() + rest
+        payloads.append(damaged)
+    rows = messages.classify(as_messages(spark, payloads)).orderBy("msg_offset").collect()
+    for each, row in zip(payloads, rows, strict=True):
+        try:
+            fields = json.loads(each.decode(), parse_float=str, parse_int=str)
+        except ValueError:
+            assert (row.fault, row.customer_id) == ("NOT_AN_OBJECT", None), each
+            continue
+        absent = [name for name in schemas.WIRE_FIELDS.values() if fields.get(name) is None]
+        assert row.fault != "NOT_AN_OBJECT" and [row.field_name] == (absent[:1] or [None]), each
+        assert row.customer_id == fields.get("customerId"), each
+
+
 def test_field_drift_agrees_with_pythons_parser_on_damaged_payloads(spark):
     dice, payloads = Random(4), []
     scraps = [*'"\\,{}[]: 0-e.', "", "", "null", "NaN", "true", "é", "\\n", '"amount": [1], ']
@@ -141,10 +165,11 @@ def test_the_quarantine_keeps_raw_bytes_and_the_rest_is_valid(spark, awkward_dir
 
 def test_messages_survive_the_trip_through_kafka_columns(spark):
     record = frame(spark, [transaction()], schemas.TRANSACTION)
-    sent = messages.encode(messages.assign_partitions(record, 3))
+    sent = messages.encode(record)
     records = topic.to_kafka_records(sent)
-    assert records.dtypes == [("key", "binary"), ("value", "binary"), ("partition", "int")]
-    received = topic.from_kafka_records(records.selectExpr("*", "0L offset", "now() timestamp"))
+    assert records.dtypes == [("key", "binary"), ("value", "binary")]
+    stored = records.selectExpr("*", "0 partition", "0L offset", "now() timestamp")
+    received = topic.from_kafka_records(stored)
     assert received.dtypes == frame(spark, [], schemas.MESSAGE).dtypes
     columns = list(schemas.TRANSACTION_COLUMNS)
     assert rows_of(messages.decode(received).select(columns)) == rows_of(sent.select(columns))
