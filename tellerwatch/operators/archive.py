@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerwatch.operators.membership import possibly_in
 from tellerwatch.operators.skew import attach, first_per_key
 from tellerwatch.schemas import EXPORT_COLUMNS, TRANSACTION_COLUMNS
 
@@ -28,16 +29,19 @@ def first_arrivals(transactions: DataFrame) -> DataFrame:
 
 
 def not_archived(transactions: DataFrame, archive: DataFrame) -> DataFrame:
-    """The transactions whose id no row of the archive has, valid or not."""
-    return transactions.join(archive.select("transaction_id").distinct(), "transaction_id", "anti")
+    """The transactions whose id no row of the archive has, valid or not. They are read twice.
+
+    Only archived ids that pass a Bloom filter of the transactions' ids are shuffled.
+    """
+    suspects = possibly_in(archive.select("transaction_id"), transactions, ["transaction_id"])
+    return transactions.join(suspects.distinct(), "transaction_id", "anti")
 
 
-def unseen_transactions(messages: DataFrame, archive: DataFrame) -> DataFrame:
-    """The first valid message of each id that the archive lacks, as a row for the archive."""
+def first_messages(messages: DataFrame) -> DataFrame:
+    """The first valid message of each id, as a row for the archive."""
     order = ["broker_time", "partition_no", "msg_offset"]
     firsts = first_per_key(messages, ["transaction_id"], order)
-    rows = firsts.select(*TRANSACTION_COLUMNS, F.col("broker_time").alias("arrived_at"))
-    return not_archived(rows, archive)
+    return firsts.select(*TRANSACTION_COLUMNS, F.col("broker_time").alias("arrived_at"))
 
 
 def apply_corrections(archive: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -11,21 +11,21 @@ from pyspark.sql import functions as F
 from tellerwatch import schemas
 from tellerwatch.config import DEFAULTS, RuleSettings
 from tellerwatch.functions.text import comma_list
-from tellerwatch.functions.times import instant
+from tellerwatch.functions.times import instant, parse_instant
 from tellerwatch.operators import rules
 from tellerwatch.operators.alerts import ALERT_IDENTITY, alert_summary
 from tellerwatch.operators.cells import CELL_KEY, from_cells
-from tellerwatch.operators.messages import decode
-from tellerwatch.operators.transactions import valid, with_event_time
-from tellerwatch.plans.inputs import stored_messages, topic_backlog, topic_by_day
+from tellerwatch.operators.transactions import valid, valid_withdrawals
+from tellerwatch.plans.inputs import topic_backlog, topic_by_day
 from tellerwatch.sources.folders import output_folder
 from tellerwatch.sources.hbase import HBaseStore
 from tellerwatch.sources.inbox import Inbox
-from tellerwatch.sources.tables import SnapshotTable, read_table
+from tellerwatch.sources.tables import SnapshotTable, read_table, table_folder
 from tellerwatch.sources.topic import stream_kafka
 from tellerwatch.streaming import consumers
 from tellerwatch.streaming.detector import Detector
-from tellerwatch.streaming.runs import Backlog, Live
+from tellerwatch.streaming.lateness import PassedOver
+from tellerwatch.streaming.runs import Live, Replay
 
 
 def detect_stream_to_alert_table(
@@ -44,9 +44,9 @@ def detect_stream_to_alert_table(
 def detect_stream_restart(
     spark: SparkSession,
     data_dir: str,
+    stop_at: datetime,
     *,
     output: str | None = None,
-    stop_at: datetime = datetime(2025, 3, 6, 12, 2, 30),
     settings: RuleSettings = DEFAULTS,
 ) -> DataFrame:
     """Rehearse a restart: stop the detector inside an open window, then resume it.
@@ -56,23 +56,24 @@ def detect_stream_restart(
     """
     detector = Detector(output_folder(spark, output), settings, shown_rows=0)
     inbox = Inbox(detector.folder / "inbox")
-    timed = with_event_time(decode(stored_messages(spark, data_dir)))
-    run = F.when(F.col("event_time") < instant(stop_at), 1).otherwise(2)
-    for _ in inbox.deliver(timed, run):
-        detector.run(Backlog.of_messages(inbox.folder))
+    run = F.when(parse_instant(F.col("txn_time")) < instant(stop_at), 1).otherwise(2)
+    detector.run(Replay(table_folder(spark, data_dir, "topic_messages"), inbox, run, restarts=True))
 
     # Each run that has messages takes them as one batch, and batch ids go on after a restart.
-    run_of_batch = F.lit(inbox.delivered()).cast("array<int>")[F.col("batch_id")]
+    run_of_batch = F.lit(inbox.labels()).cast("array<int>")[F.col("batch_id")]
     versions = detector.alerts.history().select(
-        *ALERT_IDENTITY, rules.alert_measure().alias("measure"), run_of_batch.alias("first_run")
+        *ALERT_IDENTITY,
+        rules.alert_measure().alias("measure"),
+        run_of_batch.alias("first_run"),
+        "batch_id",
     )
     is_high_value = F.col("reason") == rules.HIGH_VALUE.reason
     windows = (
         versions.where(~is_high_value)
         .groupBy(*ALERT_IDENTITY)
-        .agg(F.max_by("measure", "first_run"), F.min("first_run"))
+        .agg(F.max_by("measure", "batch_id"), F.min_by("first_run", "batch_id"))
     )
-    return versions.where(is_high_value).union(windows)
+    return versions.where(is_high_value).drop("batch_id").union(windows)
 
 
 def detect_stream_to_cell_store(
@@ -127,7 +128,7 @@ def stream_transaction_feed(
     """Turn raw messages into a feed of valid transactions, printing the first of each batch."""
     detector = Detector(output_folder(spark, output), shown_rows=shown_rows)
     messages = topic_backlog(spark, data_dir)
-    messages.run([detector.feed_sink(valid(decode(messages.rows)))])
+    messages.run([detector.feed_sink(valid(messages.decoded()))])
     return detector.feed.read().select(*schemas.TRANSACTION_COLUMNS)
 
 
@@ -187,12 +188,11 @@ def stream_clock_guarded_alerts(
 ) -> DataFrame:
     """Run the window rules day by day without letting a fast terminal clock close their windows.
 
-    Withdrawals more than ``max_lead_seconds`` ahead of the broker's clock are passed over.
-    Returns the last version of each alert.
+    Withdrawals more than ``max_lead_seconds`` ahead of the broker's clock are passed over. They
+    and the late ones are counted and kept under ``passed_over``. Returns each alert's last version.
     """
     detector = Detector(output_folder(spark, output), settings, max_lead_seconds=max_lead_seconds)
-    messages = topic_by_day(spark, data_dir, detector.folder)
-    messages.run(detector.rule_sinks(valid(decode(messages.rows)), rules.WINDOW_RULES))
+    detector.run_rules(topic_by_day(spark, data_dir, detector.folder), rules.WINDOW_RULES)
     alert_count = rules.alert_measure(rules.WINDOW_RULES).alias("alert_count")
     return detector.alerts.current().select(*ALERT_IDENTITY, alert_count)
 
@@ -204,18 +204,19 @@ def stream_late_row_counts(
     output: str | None = None,
     settings: RuleSettings = DEFAULTS,
 ) -> DataFrame:
-    """Show per day and window rule how far event time has come and how many rows that loses."""
-    folder = output_folder(spark, output)
-    messages = topic_by_day(spark, data_dir, folder)
-    return consumers.count_late_rows(messages, folder / "figures", settings)
+    """Show per day and window rule how far event time has come and how many rows that loses.
+
+    These are the rows that the three jobs of one window rule drop. They are kept under ``rows``.
+    """
+    account = PassedOver(output_folder(spark, output), settings)
+    messages = topic_by_day(spark, data_dir, account.folder)
+    messages.run([account.sink(messages, valid_withdrawals(messages.decoded()))])
+    figures = account.figures.read()
+    return figures.select("reason", "batch_id", "cutoff", "seen_rows", "dropped_rows")
 
 
 def stream_from_latest_offsets(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output: str | None = None,
-    start_at: datetime = datetime(2025, 3, 4),
+    spark: SparkSession, data_dir: str, start_at: datetime, *, output: str | None = None
 ) -> DataFrame:
     """List what a new consumer reads that joins the topic at ``start_at`` and skips the backlog."""
     consumed = consumers.consume_from(
@@ -233,8 +234,7 @@ def _replay_rule(
     spark: SparkSession, data_dir: str, rule: rules.Rule, output: str | None, settings: RuleSettings
 ) -> DataFrame:
     detector = Detector(output_folder(spark, output), settings)
-    messages = topic_by_day(spark, data_dir, detector.folder)
-    messages.run(detector.rule_sinks(valid(decode(messages.rows)), [rule]))
+    detector.run_rules(topic_by_day(spark, data_dir, detector.folder), [rule], accounted=False)
     return detector.alerts.history().where(F.col("reason") == rule.reason)
 
 

@@ -2,13 +2,15 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tellerwatch.functions.times import utc_date
 from tellerwatch.operators.alerts import row_key
 from tellerwatch.operators.skew import is_frequent
 from tellerwatch.operators.transactions import valid, valid_withdrawals
 from tellerwatch.sources.folders import Folder
+from tellerwatch.sources.inbox import Inbox
 from tellerwatch.sources.tables import read_table, table_folder
 from tellerwatch.sources.topic import for_decoding
-from tellerwatch.streaming.runs import Backlog, DailyReplay
+from tellerwatch.streaming.runs import Backlog, Replay
 
 
 def archived_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +45,7 @@ def topic_backlog(spark: SparkSession, data_dir: str) -> Backlog:
     return Backlog.of_messages(table_folder(spark, data_dir, "topic_messages"))
 
 
-def topic_by_day(spark: SparkSession, data_dir: str, work: Folder) -> DailyReplay:
+def topic_by_day(spark: SparkSession, data_dir: str, work: Folder) -> Replay:
     """The stored topic as a stream of one batch per day, delivered inside the work folder."""
-    size = table_folder(spark, data_dir, "topic_messages").size()
-    return DailyReplay(stored_messages(spark, data_dir), size, work / "inbox")
+    topic = table_folder(spark, data_dir, "topic_messages")
+    return Replay(topic, Inbox(work / "inbox"), utc_date("broker_time"))

@@ -6,7 +6,6 @@ Given the ``output`` of an earlier run, each job resumes from the progress and s
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerwatch.config import DEFAULTS, RuleSettings
-from tellerwatch.operators.messages import decode
 from tellerwatch.operators.rules import ACCOUNT_WINDOW
 from tellerwatch.operators.transactions import valid, valid_withdrawals
 from tellerwatch.plans.inputs import topic_backlog, topic_by_day
@@ -24,7 +23,7 @@ def stream_deduplicated_bursts(
 ) -> DataFrame:
     """Count withdrawal bursts without resent messages, so that retries raise no alert."""
     messages = topic_backlog(spark, data_dir)
-    bursts = windows.deduplicated_bursts(valid_withdrawals(decode(messages.rows)), settings)
+    bursts = windows.deduplicated_bursts(valid_withdrawals(messages.decoded()), settings)
     return windows.run_upserts(messages, bursts, ACCOUNT_WINDOW, output_folder(spark, output))
 
 
@@ -38,7 +37,7 @@ def stream_hopping_bursts(
 ) -> DataFrame:
     """Count withdrawal bursts in overlapping windows, so that fewer are split by a boundary."""
     messages = topic_backlog(spark, data_dir)
-    bursts = windows.hopping_bursts(valid_withdrawals(decode(messages.rows)), settings, hop_seconds)
+    bursts = windows.hopping_bursts(valid_withdrawals(messages.decoded()), settings, hop_seconds)
     return windows.run_upserts(messages, bursts, ACCOUNT_WINDOW, output_folder(spark, output))
 
 
@@ -52,7 +51,7 @@ def stream_area_totals(
     """Keep withdrawal totals per operating area and window, for dashboards."""
     messages = topic_backlog(spark, data_dir)
     sites = read_table(spark, data_dir, "city_sites")
-    totals = windows.area_totals(valid_withdrawals(decode(messages.rows)), sites, settings)
+    totals = windows.area_totals(valid_withdrawals(messages.decoded()), sites, settings)
     keys = ["area", "window_start"]
     return windows.run_upserts(messages, totals, keys, output_folder(spark, output))
 
@@ -63,7 +62,7 @@ def stream_account_profiles(
     """Keep one profile per account up to date, day by day, as context for its alerts."""
     folder = output_folder(spark, output)
     messages = topic_by_day(spark, data_dir, folder)
-    profiles = windows.account_profiles(valid(decode(messages.rows)))
+    profiles = windows.account_profiles(valid(messages.decoded()))
     return windows.run_upserts(messages, profiles, ["account_id"], folder / "profiles")
 
 
@@ -127,6 +126,6 @@ def _track(
     settings: RuleSettings,
 ) -> DataFrame:
     messages = topic_backlog(spark, data_dir)
-    withdrawals = valid_withdrawals(decode(messages.rows))
+    withdrawals = valid_withdrawals(messages.decoded())
     folder = output_folder(spark, output)
     return trackers.run_tracker(messages, withdrawals, tracker, folder, settings.lateness_seconds)

@@ -1,19 +1,16 @@
-"""A folder into which stored messages are delivered in portions, to be read as a stream."""
+"""A folder into which decoded messages are delivered in portions, to be read as a stream."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tellerwatch.schemas import MESSAGE_COLUMNS
-from tellerwatch.sources.folders import Folder
+from tellerwatch.schemas import DECODED_MESSAGE
+from tellerwatch.sources.folders import ANY_FILE_AGE, Folder
+from tellerwatch.sources.tables import BatchTable
 
-_PREFIX = "delivery="
-
-# Small row groups let many tasks decode one file, and payloads hardly ever repeat.
-ROW_GROUP_BYTES = 1 << 20
-_FILE_LAYOUT = {"parquet.block.size": ROW_GROUP_BYTES, "parquet.enable.dictionary": False}
+_DELIVERY = "delivery="
+_LABEL = "label="
 
 
 @dataclass(frozen=True)
@@ -21,31 +18,47 @@ class Inbox:
     """Holds one subfolder per delivery, whose files all appear at the same moment.
 
     A file stream can cut batches only by file count or size. Delivering a whole folder lets a
-    batch be any portion of the messages, and still be shared by many tasks.
+    batch be any portion of the messages, and still be shared by many tasks. What has been staged
+    is left to the checkpoint of the stream that stages it.
     """
 
     folder: Folder
 
-    def delivered(self) -> list[str]:
-        """The labels of the deliveries so far, in order."""
-        return [name.removeprefix(_PREFIX) for name in self.folder.names(_PREFIX)]
+    @property
+    def staged(self) -> BatchTable:
+        return BatchTable(self.folder / "staged", DECODED_MESSAGE, keep_empty=True)
+
+    @property
+    def _delivered(self) -> Folder:
+        return (self.folder / "delivered").create()
+
+    def stage(self, messages: DataFrame, batch_id: int) -> None:
+        """Lay the messages by, as one portion for each value of their ``label``."""
+        self.staged.append(messages, batch_id, partition_by=["label"])
 
-    def deliver(self, messages: DataFrame, label: Column) -> Iterator[None]:
-        """Deliver the messages label by label, and pause after each for the stream to read them.
+    def labels(self) -> list[str]:
+        """The label of each delivery so far, in order. A label recurs when more of it arrives."""
+        return [name.partition("-")[2] for name in self._delivered.names(_DELIVERY)]
 
-        Labels of an earlier run are not delivered again. Since that run may have been
-        interrupted, there is then a first pause in which its last delivery is finished alone.
+    def deliver(self) -> Iterator[None]:
+        """Deliver the staged portions in order, and pause after each for the stream to read it.
+
+        An earlier run may have been interrupted, so there is then a first pause in which its last
+        delivery is finished alone.
         """
-        delivered = self.delivered()
-        labelled = messages.select(*MESSAGE_COLUMNS, label.cast("string").alias("delivery"))
-        if delivered:
-            labelled = labelled.where(~F.col("delivery").isin(delivered))
+        delivered = self._delivered
+        if self.labels():
             yield
-        staging = self.folder.new_child("_staging")
-        try:
-            labelled.write.options(**_FILE_LAYOUT).parquet(staging.path, partitionBy="delivery")
-            for name in staging.names(_PREFIX):
-                (staging / name).move_to(self.folder / name)
+        for batch_id in self.staged.batch_ids():
+            portions = self.staged.batch_folder(batch_id)
+            for name in portions.names(_LABEL):
+                delivery = f"{_DELIVERY}{batch_id:010d}-{name.removeprefix(_LABEL)}"
+                (portions / name).move_to(delivered / delivery)
                 yield
-        finally:
-            staging.remove()
+
+    def read_stream(self) -> DataFrame:
+        """The messages of each delivery as soon as it is made."""
+        reader = self.folder.spark.readStream.schema(DECODED_MESSAGE)
+        return reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE).parquet(
+            self._delivered.path
+        )

@@ -6,24 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerwatch import schemas
-from tellerwatch.config import DEFAULTS, RuleSettings
-from tellerwatch.functions.times import add_seconds, instant
-from tellerwatch.operators.archive import unseen_transactions
-from tellerwatch.operators.messages import decode
-from tellerwatch.operators.rules import WINDOW_RULES, window_start
-from tellerwatch.operators.transactions import valid, valid_withdrawals
-from tellerwatch.sources.folders import Folder
+from tellerwatch.functions.times import instant
+from tellerwatch.operators.archive import first_messages, not_archived
+from tellerwatch.operators.messages import classify, decode, encode
+from tellerwatch.operators.repairs import repair
+from tellerwatch.operators.transactions import valid
+from tellerwatch.sources.folders import Folder, Scratch
 from tellerwatch.sources.tables import BatchTable
 from tellerwatch.streaming.runs import Sink, Source
 
 # Stream batches count from 0, so this one holds what a table starts with.
 OPENING_BATCH = -1
 
-_LATENESS = (
-    "reason string, cutoff timestamp, seen_rows bigint, dropped_rows bigint, "
-    "newest_before timestamp, newest_after timestamp"
-)
-
 
 def consume_from(source: Source, backlog: DataFrame, moment: datetime, folder: Folder) -> DataFrame:
     """Consume what follows each partition's newest offset at the moment, and return it, valid.
@@ -66,48 +60,35 @@ def archive_messages(source: Source, opening: DataFrame, folder: Folder) -> Data
     archive.append(opening, OPENING_BATCH)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        archive.append(unseen_transactions(batch, archive.read()), batch_id)
+        with Scratch(folder.spark) as scratch:
+            candidates = scratch.store(first_messages(batch))
+            archive.append(not_archived(candidates, archive.read()), batch_id)
 
-    arrivals = valid(decode(source.rows)).drop("msg_key", "msg_value", "event_time")
+    arrivals = valid(source.decoded()).drop("msg_key", "msg_value", "event_time")
     source.run([Sink("archiver", arrivals, archive, write=write)])
     return archive.read()
 
 
-def count_late_rows(source: Source, folder: Folder, settings: RuleSettings = DEFAULTS) -> DataFrame:
-    """Record per window rule and batch how many rows it sees and how many come too late.
+def redrive(source: Source, folder: Folder) -> DataFrame:
+    """Send refused messages that can be repaired to ``retry``, and return all sent so far.
 
-    Spark's own metric counts dropped groups, not rows. Like Spark, a batch is judged by the
-    watermark that the batch before it started with.
+    They are keyed by account and keep their place in the topic, so the detector can read that
+    folder like any topic. Other refused messages go to ``quarantine`` as they came, with their
+    fault. No message is taken twice.
     """
-    figures = BatchTable(folder, _LATENESS)
-    window_end = add_seconds(window_start(settings), settings.window_seconds)
+    retry = BatchTable(folder / "retry", f"{schemas.MESSAGE}, repairs string", keep_empty=True)
+    quarantine = BatchTable(
+        folder / "quarantine", f"{schemas.MESSAGE}, fault string", keep_empty=True
+    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        marks = figures.read_batch(batch_id - 1).select(
-            "reason", F.unix_micros("newest_before"), F.unix_micros("newest_after")
-        )
-        previous = {reason: times for reason, *times in marks.take(len(WINDOW_RULES))}
-        per_rule = []
-        for rule in WINDOW_RULES:
-            older, newer = (
-                F.timestamp_micros(F.lit(micros).cast("bigint"))
-                for micros in previous.get(rule.reason, (None, None))
-            )
-            cutoff = add_seconds(older, -settings.lateness_seconds)
-            newest = F.max(F.when(rule.sees(), F.col("event_time")))
-            per_rule.append(
-                F.struct(
-                    F.lit(rule.reason).alias("reason"),
-                    cutoff.alias("cutoff"),
-                    F.count_if(rule.sees()).alias("seen_rows"),
-                    F.count_if(rule.sees() & (window_end <= cutoff)).alias("dropped_rows"),
-                    newer.alias("newest_before"),
-                    F.greatest(newer, newest).alias("newest_after"),
-                )
-            )
-        totals = batch.agg(F.array(*per_rule).alias("per_rule"))
-        figures.append(totals.select(F.inline("per_rule")), batch_id)
-
-    withdrawals = valid_withdrawals(decode(source.rows)).select("event_time", "pin_status")
-    source.run([Sink("lateness", withdrawals, figures, write=write)])
-    return figures.read().select("reason", "batch_id", "cutoff", "seen_rows", "dropped_rows")
+        with Scratch(folder.spark) as scratch:
+            tried = scratch.store(repair(batch))
+            repaired = encode(tried.where("repairs IS NOT NULL"))
+            retry.append(repaired.select(*schemas.MESSAGE_COLUMNS, "repairs"), batch_id)
+            quarantine.append(tried.where("repairs IS NULL").select(batch.columns), batch_id)
+
+    refused = classify(source.rows).where("fault IS NOT NULL")
+    rows = refused.select(*schemas.MESSAGE_COLUMNS, "fault")
+    source.run([Sink("redrive", rows, quarantine, write=write)])
+    return retry.read().drop("batch_id")

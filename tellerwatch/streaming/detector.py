@@ -10,16 +10,15 @@ from pyspark.sql import functions as F
 
 from tellerwatch import schemas
 from tellerwatch.config import DEFAULTS, RuleSettings
-from tellerwatch.functions.times import add_seconds
 from tellerwatch.operators.cells import keyed_cells
-from tellerwatch.operators.messages import decode
 from tellerwatch.operators.rules import HIGH_VALUE, RULES, Rule, rule_alerts
-from tellerwatch.operators.transactions import is_withdrawal, valid
+from tellerwatch.operators.transactions import is_withdrawal, valid, valid_withdrawals
 from tellerwatch.sources.alert_table import AlertTable
 from tellerwatch.sources.folders import Folder
 from tellerwatch.sources.hbase import HBaseStore
 from tellerwatch.sources.tables import BatchTable
-from tellerwatch.streaming.runs import Live, Sink, Source
+from tellerwatch.streaming.lateness import PassedOver, is_ahead
+from tellerwatch.streaming.runs import Backlog, Sink, Source
 
 _FEED = f"{schemas.VALID_TRANSACTION}, broker_time timestamp"
 
@@ -51,38 +50,49 @@ class Detector:
     def alerts(self) -> AlertTable:
         return AlertTable(self.folder / "alerts", self.clock)
 
-    def run(self, messages: Source) -> None:
-        """Run the feed and the four rules until the source ends or any of the five stops."""
-        self.run_on(messages, valid(decode(messages.rows)), RULES)
+    @property
+    def passed_over(self) -> PassedOver:
+        return PassedOver(self.folder / "passed_over", self.settings, self.max_lead_seconds)
 
-    def run_on(self, source: Source, transactions: DataFrame, rules: Sequence[Rule]) -> None:
-        """Run the feed and the given rules on the valid transactions of any source.
+    def run(self, messages: Source) -> None:
+        """Run the feed, the four rules and the account of rows passed over, until any one stops.
 
-        Over stored input the rules read the feed, so each record is parsed once. Live, they
-        read the source themselves: they then neither wait for the feed nor list its ever
-        growing folder for every batch.
+        Over a backlog the others read the feed, so each message is parsed once. Otherwise they
+        read the source themselves: they then neither wait for the feed nor list its ever growing
+        folder for every batch.
         """
-        for_rules = transactions if isinstance(source, Live) else self.feed.read_stream()
-        source.run([self.feed_sink(transactions)], self.rule_sinks(for_rules, rules))
+        transactions = valid(messages.decoded())
+        feed, reads_feed = [self.feed_sink(transactions)], isinstance(messages, Backlog)
+        for_rules = self.feed.read_stream() if reads_feed else transactions
+        withdrawals = for_rules.where(is_withdrawal())
+        others = [*self.rule_sinks(withdrawals), self.passed_over.sink(messages, withdrawals)]
+        if reads_feed:
+            messages.run(feed, others)
+        else:
+            messages.run(feed + others)
+
+    def run_rules(self, messages: Source, rules: Sequence[Rule], accounted: bool = True) -> None:
+        """Run some rules without the feed, and if ``accounted`` keep the rows passed over."""
+        withdrawals = valid_withdrawals(messages.decoded())
+        account = [self.passed_over.sink(messages, withdrawals)] if accounted else []
+        messages.run(self.rule_sinks(withdrawals, rules) + account)
 
     def feed_sink(self, transactions: DataFrame) -> Sink:
         """Append each valid transaction to the feed, and print the first few of every batch."""
         rows = transactions.select(*schemas.TRANSACTION_COLUMNS, "event_time", "broker_time")
         return Sink("feed", rows, self.feed, forward=self._show if self.shown_rows else None)
 
-    def rule_sinks(self, transactions: DataFrame, rules: Sequence[Rule] = RULES) -> list[Sink]:
-        """One query per rule over a stream of valid transactions.
+    def rule_sinks(self, withdrawals: DataFrame, rules: Sequence[Rule] = RULES) -> list[Sink]:
+        """One query per rule over a stream of valid withdrawals.
 
         A window rule fires as soon as it passes its limit, and again in each batch that touches
         the window. The rules cannot share a query, since they would then share a watermark.
         """
-        withdrawals = transactions.where(is_withdrawal())
         return [self._rule_sink(rule, withdrawals) for rule in rules]
 
     def _rule_sink(self, rule: Rule, withdrawals: DataFrame) -> Sink:
-        if rule is not HIGH_VALUE and self.max_lead_seconds is not None:
-            latest = add_seconds("broker_time", self.max_lead_seconds)
-            withdrawals = withdrawals.where(F.col("event_time") <= latest)
+        if rule is not HIGH_VALUE:
+            withdrawals = withdrawals.where(~is_ahead(self.max_lead_seconds))
         return Sink(
             rule.reason.lower(),
             rule_alerts(rule, withdrawals, self.settings),

@@ -1,34 +1,37 @@
-"""Three ways to run the same streaming job: live, over a backlog, or replayed day by day."""
+"""Three ways to run the same streaming job: live, over a backlog, or replayed in portions.
+
+The number of state partitions and the kind of state store are the session's, at any size of input.
+"""
 
-import math
 import zlib
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, closing, contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tellerwatch.functions.times import utc_date
+from tellerwatch.operators.messages import decode
+from tellerwatch.sessions import session_settings
 from tellerwatch.sources.folders import Folder
-from tellerwatch.sources.inbox import ROW_GROUP_BYTES, Inbox
+from tellerwatch.sources.inbox import Inbox
 from tellerwatch.sources.tables import BatchTable
 from tellerwatch.sources.topic import for_decoding, stream_messages
 
-_LEAST_BYTES_PER_STATE_PARTITION = 2 << 20
-_MOST_BYTES_PER_STATE_PARTITION = 16 << 20
-_BYTES_PER_CORE_FOR_HEAP_STATE = 32 << 20
-_POLL_SECONDS = 0.5
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_POLL_SECONDS = 0.2
+_BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
 _FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
 _PLAIN_RENAMES = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 )
 
 
+class StoppedEarly(RuntimeError):
+    """A query over stored input was stopped before its end. Running the job again resumes it."""
+
+
 @dataclass(frozen=True)
 class Sink:
     """A stream of rows and the table that its batches go to.
@@ -58,8 +61,20 @@ class Sink:
         if self.forward and self.table.has(batch_id):
             self.forward(self.table.read_batch(batch_id), batch_id)
 
+    @property
+    def checkpoint(self) -> Folder:
+        return self.table.folder / "_checkpoint"
+
+    def is_inside_a_batch(self) -> bool:
+        """Whether the checkpoint shows a batch that was begun but not completed."""
+        begun, completed = (
+            max(map(int, filter(str.isdigit, (self.checkpoint / log).names())), default=-1)
+            for log in ("offsets", "commits")
+        )
+        return begun > completed
+
     def start(self, **trigger: object) -> StreamingQuery:
-        checkpoint = (self.table.folder / "_checkpoint").path
+        checkpoint = self.checkpoint.path
         return (
             self.rows.writeStream.queryName(f"{self.name}-{zlib.crc32(checkpoint.encode()):08x}")
             .outputMode(self.output_mode)
@@ -71,16 +86,46 @@ class Sink:
 
 
 class Source(ABC):
-    """A stream of ``rows`` that knows how it is cut into batches and when it ends."""
+    """A stream of ``rows`` that knows how it is cut into batches and when it ends.
+
+    Attributes:
+        closes_windows: Whether a batch without data follows when event time has moved on. It frees
+            the state of closed windows at once, but takes a batch id.
+    """
 
     rows: DataFrame
+    closes_windows: bool = True
+
+    def decoded(self) -> DataFrame:
+        """The source's messages with their eight transaction columns."""
+        return decode(self.rows)
 
     @abstractmethod
     def run(self, *stages: Sequence[Sink]) -> None:
         """Run the sinks, where a stage may read what the one before it writes.
 
-        When one query fails or is stopped, all are stopped, and a failure is raised.
+        When one query fails or is stopped, all are stopped. A failure is raised, and so is
+        `StoppedEarly` if the source has an end that was not reached.
+        """
+
+    @contextmanager
+    def _started(self, sinks: Sequence[Sink], **trigger: object) -> Iterator[list[StreamingQuery]]:
+        """Start the sinks and stop them on the way out.
+
+        A query copies the session's settings when it starts, so ours are needed only that long.
         """
+        spark = self.rows.sparkSession
+        settings = {_BATCHES_WITHOUT_DATA: str(self.closes_windows).lower()}
+        if all(sink.checkpoint.is_mounted() for sink in sinks):
+            # On a mounted file system the default manager starts several processes for each rename.
+            settings[_FILE_MANAGER] = spark.conf.get(_FILE_MANAGER, None) or _PLAIN_RENAMES
+        with ExitStack() as stop_all:
+            queries = []
+            with session_settings(spark, settings):
+                for sink in sinks:
+                    queries.append(sink.start(**trigger))
+                    stop_all.callback(queries[-1].stop)
+            yield queries
 
 
 @dataclass(frozen=True)
@@ -91,102 +136,73 @@ class Live(Source):
     trigger_seconds: int = 10
 
     def run(self, *stages: Sequence[Sink]) -> None:
-        settings = _state_settings(self.rows.sparkSession, None)
         trigger = f"{self.trigger_seconds} seconds"
-        with _started(list(chain(*stages)), settings, processingTime=trigger) as queries:
+        with self._started(list(chain(*stages)), processingTime=trigger) as queries:
             while not any(query.awaitTermination(_POLL_SECONDS) for query in queries):
                 continue
 
 
 @dataclass(frozen=True)
 class Backlog(Source):
-    """Everything that waits in a folder of ``size`` bytes, taken as one batch."""
+    """Everything that waits in a source, taken as one batch."""
 
     rows: DataFrame
-    size: int
+    closes_windows: bool = True
 
     @classmethod
     def of_messages(cls, folder: Folder) -> "Backlog":
         size = folder.size()
-        return cls(for_decoding(stream_messages(folder), size), size)
+        return cls(for_decoding(stream_messages(folder), size))
 
     def run(self, *stages: Sequence[Sink]) -> None:
-        settings = _state_settings(self.rows.sparkSession, self.size)
         for sinks in stages:
-            with _started(sinks, settings, availableNow=True) as running:
-                while running:
-                    running = [each for each in running if not each.awaitTermination(_POLL_SECONDS)]
+            # A stop right after an interrupted batch was made up for would look like the end.
+            if any(sink.is_inside_a_batch() for sink in sinks):
+                self._drain(sinks)
+            self._drain(sinks)
 
+    def _drain(self, sinks: Sequence[Sink]) -> None:
+        with self._started(sinks, availableNow=True) as queries:
+            running = list(zip(sinks, queries))
+            while running:
+                sink, query = running.pop(0)
+                if not query.awaitTermination(_POLL_SECONDS):
+                    running.append((sink, query))
+                elif query.lastProgress is None or sink.is_inside_a_batch():
+                    raise StoppedEarly(f"{sink.name} was stopped before the end of its input")
 
-class DailyReplay(Source):
-    """Stored messages of ``size`` bytes, played back as one batch per UTC date of arrival."""
 
-    def __init__(self, messages: DataFrame, size: int, inbox: Folder) -> None:
-        self._messages = messages
-        self._size = size
-        self._inbox = Inbox(inbox.create())
-        self.rows = stream_messages(inbox)
+class Replay(Source):
+    """A stored topic, played back as one batch for each value of a ``label``, in its order.
 
-    def run(self, *stages: Sequence[Sink]) -> None:
-        settings = _state_settings(self.rows.sparkSession, self._size)
-        settings["spark.sql.files.openCostInBytes"] = str(ROW_GROUP_BYTES)
-        with (
-            _started(list(chain(*stages)), settings, processingTime="0 seconds") as queries,
-            closing(self._inbox.deliver(self._messages, utc_date("broker_time"))) as days,
-        ):
-            for _ in days:
-                for query in queries:
-                    query.processAllAvailable()
-                if not all(query.isActive for query in queries):
-                    return
+    A run first decodes the files that are new since the last one into the inbox. Messages with a
+    label that was played before make a further batch. The rows have no raw key and value.
 
+    With ``restarts``, all queries end after each batch and start afresh for the next.
+    """
 
-def _state_settings(spark: SparkSession, size: int | None) -> dict[str, str]:
-    """Fit the state store to an input of ``size`` bytes, or to an endless one.
+    closes_windows = False
 
-    Adaptive execution cannot merge state partitions, and each costs files in every batch, so a
-    small input gets few. Large state goes to RocksDB unless the session names a store itself.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    settings = {}
-    if size is not None:
-        to_use_cores = min(cores, math.ceil(size / _LEAST_BYTES_PER_STATE_PARTITION))
-        needed = max(1, to_use_cores, size // _MOST_BYTES_PER_STATE_PARTITION)
-        allowed = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        settings["spark.sql.shuffle.partitions"] = str(min(needed, allowed))
-        # Batches without data would shift batch ids and close windows a batch early.
-        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
-    large = size is None or size > _BYTES_PER_CORE_FOR_HEAP_STATE * cores
-    if large and not spark.conf.get(f"{_STATE_STORE}.providerClass", None):
-        settings[f"{_STATE_STORE}.providerClass"] = _ROCKSDB
-        settings[f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled"] = "true"
-        settings[f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows"] = "false"
-    return settings
-
-
-@contextmanager
-def _started(
-    sinks: Sequence[Sink], settings: Mapping[str, str], **trigger: object
-) -> Iterator[list[StreamingQuery]]:
-    """Start the sinks and stop them on the way out.
-
-    A query copies the session's settings when it starts, so ours are needed only that long.
-    """
-    conf = sinks[0].rows.sparkSession.conf
-    if all(sink.table.folder.is_mounted() for sink in sinks) and not conf.get(_FILE_MANAGER, None):
-        # On a mounted file system the default manager starts several processes for each rename.
-        settings = {**settings, _FILE_MANAGER: _PLAIN_RENAMES}
-    with ExitStack() as stop_all:
-        queries = []
-        with ExitStack() as restore:
-            for key, value in settings.items():
-                before = conf.get(key, None)
-                if before is None:
-                    restore.callback(conf.unset, key)
-                else:
-                    restore.callback(conf.set, key, before)
-                conf.set(key, value)
-            for sink in sinks:
-                queries.append(sink.start(**trigger))
-                stop_all.callback(queries[-1].stop)
-        yield queries
+    def __init__(self, topic: Folder, inbox: Inbox, label: Column, restarts: bool = False) -> None:
+        self._topic, self._inbox, self._label, self._restarts = topic, inbox, label, restarts
+        self.rows = inbox.read_stream()
+
+    def decoded(self) -> DataFrame:
+        return self.rows
+
+    def run(self, *stages: Sequence[Sink]) -> None:
+        news = Backlog.of_messages(self._topic)
+        labelled = news.decoded().select(*self.rows.columns, self._label.alias("label"))
+        news.run([Sink("inbox", labelled, self._inbox.staged, write=self._inbox.stage)])
+        if self._restarts:
+            for _ in self._inbox.deliver():
+                Backlog(self.rows, self.closes_windows).run(*stages)
+            return
+        sinks = list(chain(*stages))
+        with self._started(sinks, processingTime="0 seconds") as queries:
+            for _ in self._inbox.deliver():
+                for sink, query in zip(sinks, queries):
+                    query.processAllAvailable()
+                    if not query.isActive:
+                        query.awaitTermination()
+                        raise StoppedEarly(f"{sink.name} was stopped before the end of its input")

@@ -14,9 +14,10 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerwatch import schemas
 from tellerwatch.config import DEFAULTS
 from tellerwatch.functions.numbers import exceeds
-from tellerwatch.functions.times import MICROS, add_seconds
+from tellerwatch.functions.times import MICROS, add_seconds, from_micros
 from tellerwatch.operators import sequences
 from tellerwatch.operators.transactions import pin_accepted, pin_failed
 from tellerwatch.sources.folders import Folder, Scratch
@@ -31,6 +32,10 @@ class Tracker(ABC):
 
     result_schema: ClassVar[str]
 
+    def sees(self) -> Column:
+        """Whether a withdrawal matters to the pattern."""
+        return F.lit(True)
+
     @abstractmethod
     def prepare(self, withdrawals: DataFrame) -> DataFrame:
         """Turn withdrawals, row by row, into the tracker's own rows, with an ``event_time``."""
@@ -39,10 +44,7 @@ class Tracker(ABC):
     def advance(
         self, rows: DataFrame, horizon: Column, scratch: Scratch
     ) -> tuple[DataFrame, DataFrame]:
-        """Results that no row from the horizon on can change, and the rows to carry on.
-
-        The greatest event time must be among those carried, as the next horizon follows it.
-        """
+        """Results that no row from the horizon on can change, and the rows to carry on."""
 
     @abstractmethod
     def finish(self, rows: DataFrame) -> DataFrame:
@@ -58,25 +60,38 @@ def run_tracker(
 ) -> DataFrame:
     """Run the tracker over the stream and return all its results, the open ones included.
 
-    The horizon trails the greatest event time by the lateness allowance. Rows may come in any
-    order after it; a row that arrives in a later batch and lies before it is dropped.
+    The horizon trails the greatest event time by the lateness allowance, but a message moves it no
+    further than the broker's clock. So a terminal with a wrong date blinds nobody, and its rows
+    still count. Rows may come in any order after the horizon. One that arrives in a later batch
+    and lies before it is kept in the table ``late`` instead, and counted in ``progress``.
     """
-    rows = tracker.prepare(withdrawals)
-    carried = BatchTable(folder / "carried", rows.schema.toNullable().toDDL(), keep_empty=True)
+    rows = withdrawals.where(tracker.sees()).drop("msg_key", "msg_value")
+    state = tracker.prepare(rows).schema.toNullable().toDDL()
+    carried = BatchTable(folder / "carried", state, keep_empty=True)
     settled = BatchTable(folder / "settled", tracker.result_schema)
-    trailing = F.max(F.unix_micros("event_time")) - lateness_seconds * MICROS
+    late = BatchTable(folder / "late", f"{schemas.DECODED_MESSAGE}, event_time timestamp")
+    progress = BatchTable(folder / "progress", "horizon timestamp, late_rows bigint")
+    trusted_time = F.least("event_time", "broker_time")
+    trailing = F.max(F.unix_micros(trusted_time)) - lateness_seconds * MICROS
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        before = carried.read_batch(batch_id - 1)
-        old_horizon = before.select(trailing).first()[0] if batch_id else None
-        if old_horizon is not None:
-            batch = batch.where(F.unix_micros("event_time") >= old_horizon)
+        reached = progress.read_batch(batch_id - 1).select(F.unix_micros("horizon"))
+        old_horizon = from_micros(reached.first()[0] if progress.has(batch_id - 1) else None)
+        is_late = F.coalesce(F.col("event_time") < old_horizon, F.lit(False))
         with Scratch(folder.spark) as scratch:
-            fresh, new_horizon = scratch.store_measured(batch, trailing)
-            horizon = F.timestamp_micros(
-                F.greatest(F.lit(old_horizon), F.lit(new_horizon)).cast("bigint")
+            fresh, new_horizon, late_rows = scratch.store_measured(
+                batch, trailing, F.count_if(is_late)
             )
-            results, rest = tracker.advance(before.unionByName(fresh), horizon, scratch)
+            horizon = F.greatest(old_horizon, from_micros(new_horizon))
+            if late_rows:
+                late.append(fresh.where(is_late), batch_id)
+                log.warning("%s batch %d: %d rows came too late", tracker, batch_id, late_rows)
+            figures = (horizon.alias("horizon"), F.lit(late_rows).cast("bigint").alias("late_rows"))
+            progress.append(folder.spark.range(1, numPartitions=1).select(*figures), batch_id)
+
+            timely = tracker.prepare(fresh.where(~is_late))
+            before = carried.read_batch(batch_id - 1)
+            results, rest = tracker.advance(before.unionByName(timely), horizon, scratch)
             added = settled.append(results, batch_id)
             kept = carried.append(rest, batch_id)
         log.info("%s batch %d: %d results, %d rows carried on", tracker, batch_id, added, kept)
@@ -170,8 +185,11 @@ class CashAfterFailedPin(Tracker):
         "event_time timestamp, amount double, failed_before bigint, last_failed_at timestamp"
     )
 
+    def sees(self) -> Column:
+        return pin_failed() | pin_accepted()
+
     def prepare(self, withdrawals: DataFrame) -> DataFrame:
-        return withdrawals.where(pin_failed() | pin_accepted()).select(
+        return withdrawals.select(
             "partition_no",
             "msg_offset",
             "transaction_id",
@@ -201,8 +219,11 @@ class AlertCooldown(Tracker):
 
     result_schema = "account_id string, raised_at timestamp, covered bigint, max_amount double"
 
+    def sees(self) -> Column:
+        return exceeds(F.col("amount"), self.max_amount)
+
     def prepare(self, withdrawals: DataFrame) -> DataFrame:
-        return sequences.as_pauses(withdrawals.where(exceeds(F.col("amount"), self.max_amount)))
+        return sequences.as_pauses(withdrawals)
 
     def advance(
         self, rows: DataFrame, horizon: Column, scratch: Scratch

@@ -33,6 +33,7 @@ def start_session() -> SparkSession:
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "4g")
         .config("spark.executorEnv.PYTHONPATH", str(Path(__file__).parents[1]))
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -131,7 +132,7 @@ def crash_after_storing() -> Iterator[None]:
 
     def store_and_crash(sink: Sink, batch: DataFrame, batch_id: int) -> None:
         handle(sink, batch, batch_id)
-        if sink.name != "feed":
+        if sink.name not in ("feed", "inbox"):
             raise OSError("staged crash")
 
     with mock.patch.object(Sink, "handle", store_and_crash):

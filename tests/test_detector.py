@@ -3,23 +3,28 @@
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from tellerwatch import RuleSettings
 from tellerwatch.operators import cells, rules
 from tellerwatch.plans.detector import jobs, live
+from tellerwatch.plans.examples import jobs as examples
 from tellerwatch.plans.inputs import topic_backlog
+from tellerwatch.plans.monitors.jobs import stream_account_profiles
 from tellerwatch.sources.folders import Folder
 from tellerwatch.sources.hbase import HBaseStore
 from tellerwatch.streaming.detector import Detector
+from tellerwatch.streaming.runs import Sink, StoppedEarly
 from tests.comparing import assert_matches_sql, rows_of
 from tests.fake_hbase import FileConnection, distinct_puts
 from tests.making import GrowingTopic, at, crash_after_storing, transaction, wait_until
 
 DAY = 86_400
 
-# Ten withdrawals, made up for the test, that between them fire all four rules.
+# The standard demonstration: ten fictitious withdrawals that between them fire all four rules.
 SCENARIO = [
     ("ACC101", 5_000.0, "Hyderabad", "SUCCESS"),
     ("ACC101", 10_000.0, "Hyderabad", "SUCCESS"),
@@ -102,12 +107,79 @@ def test_each_rule_keeps_its_own_time(spark, topic):
     }
 
 
-def test_the_clock_guard_keeps_one_fast_terminal_from_blinding_the_rules(spark, topic):
-    send_daily(topic, [transaction(400 * DAY)], [transaction(1)], [transaction(2)] * 3)
+def test_the_clock_guard_keeps_one_fast_terminal_from_blinding_the_rules(spark, topic, output):
+    send_daily(
+        topic, [transaction(400 * DAY)], [transaction(1)], [transaction(2)] * 3, [transaction(-DAY)]
+    )
     assert jobs.stream_multiple_withdrawals(spark, topic.data_dir).count() == 0
-    guarded = jobs.stream_clock_guarded_alerts(spark, topic.data_dir)
+    guarded = jobs.stream_clock_guarded_alerts(spark, topic.data_dir, output=output)
     assert rows_of(guarded) == [("A", "MULTIPLE_WITHDRAWALS", at(0), 4)]
 
+    account = Detector(Folder(spark, output)).passed_over
+    kept = rows_of(account.rows.read().select("cause", "event_time"))
+    assert kept == [("AHEAD", at(400 * DAY)), ("LATE", at(-DAY))]
+    figures = account.figures.read().where("reason = 'MULTIPLE_CITIES'")
+    assert rows_of(figures.groupBy().sum("ahead_rows", "dropped_rows")) == [(1, 1)]
+
+
+def test_a_backlog_run_keeps_the_sessions_width_open_windows_and_late_rows(spark, topic, output):
+    topic.send([transaction(second) for second in range(0, 3_000, 100)])
+    jobs.detect_stream_to_alert_table(spark, topic.data_dir, output=output)
+    checkpoint = f"{output}/alerts/reason=MULTIPLE_WITHDRAWALS/_checkpoint"
+    assert spark.read.format("statestore").load(checkpoint).count() == 1
+    assert spark.read.format("state-metadata").load(checkpoint).first().numPartitions == 8
+
+    topic.send([transaction(2_699), transaction(2_700)])
+    alerts = jobs.detect_stream_to_alert_table(spark, topic.data_dir, output=output)
+    assert rows_of(alerts.select("alert_time", "measure")) == [(at(2_700), 4)]
+    late = Detector(Folder(spark, output)).passed_over.rows.read()
+    assert rows_of(late.select("event_time")) == [(at(2_699),)]
+
+
+@pytest.mark.parametrize(
+    "job, figure, expected",
+    [
+        (jobs.stream_high_value_alerts, "count(*)", 5),
+        (jobs.stream_multiple_withdrawals, "sum(withdrawal_count)", 4 + 5),
+        (jobs.stream_multiple_cities, "sum(city_count)", 4 + 5),
+        (jobs.stream_repeated_failed_pin, "sum(failed_pin_attempts)", 4 + 5),
+        (jobs.stream_clock_guarded_alerts, "sum(alert_count)", 3 * 5),
+        (jobs.stream_late_row_counts, "sum(seen_rows)", 3 * 5),
+        (jobs.live_detector_alert_history, "count(*)", 5 + 3 * 2),
+        (examples.detect_stream_restart, "count_if(measure IN (5, 6e4))", 5 + 3),
+        (stream_account_profiles, "sum(transaction_count)", 5),
+    ],
+)
+def test_a_message_for_a_delivered_day_is_taken_once(spark, topic, output, job, figure, expected):
+    records = [transaction(n, city=str(n), amount=6e4, pin_status="FAILED") for n in range(5)]
+    topic.send(records[:4])
+    job(spark, topic.data_dir, output=output)
+    # A resume must not even open what it has already taken.
+    (topic.path / "0.parquet").write_bytes(b"unreadable")
+    topic.send(records[4:])
+    assert job(spark, topic.data_dir, output=output).selectExpr(figure).first()[0] == expected
+    assert len(list(Path(output).glob("inbox/delivered/delivery=*"))) == 2
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.detect_stream_to_alert_table, jobs.live_detector_alert_history]
+)
+def test_a_stopped_rule_fails_the_run_and_the_next_run_completes_it(spark, topic, output, job):
+    topic.send([transaction(city=city) for city in "abcd"])
+    start = Sink.start
+
+    def start_and_stop_the_city_rule(sink, **trigger):
+        query = start(sink, **trigger)
+        if sink.name == "multiple_cities":
+            query.stop()
+        return query
+
+    with mock.patch.object(Sink, "start", start_and_stop_the_city_rule):
+        with pytest.raises(StoppedEarly, match="multiple_cities"):
+            job(spark, topic.data_dir, output=output)
+    assert spark.streams.active == []
+    assert job(spark, topic.data_dir, output=output).count() == 2
+
 
 def test_a_crash_inside_an_open_window_loses_and_doubles_nothing(spark, topic, output, tmp_path):
     store = HBaseStore(str(tmp_path), connect=FileConnection)
@@ -123,7 +195,7 @@ def test_a_crash_inside_an_open_window_loses_and_doubles_nothing(spark, topic, o
     assert rows_of(history.select("row_key", rules.alert_measure())) == [
         ("A_HIGH_VALUE_WITHDRAWAL_2025-03-03T10:00:01_1", 6e4),
         ("A_HIGH_VALUE_WITHDRAWAL_2025-03-03T10:00:01_1", 7e4),
-        ("A_MULTIPLE_WITHDRAWALS_2025-03-03 10:00:00.0_1", 4),
+        ("A_MULTIPLE_WITHDRAWALS_2025-03-03 10:00:00.0_2", 4),
     ]
     stored = rows_of(detector.alerts.cells().select("row_key", cells.cell_name(), "cell_value"))
     assert len(stored) == 11 + 7
@@ -142,7 +214,8 @@ def test_batches_are_shown_counted_and_stamped(spark, topic, output, capsys, cap
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.detect_stream_restart, jobs.stream_multiple_cities, jobs.stream_late_row_counts]
+    "job",
+    [examples.detect_stream_restart, jobs.stream_multiple_cities, jobs.stream_late_row_counts],
 )
 def test_a_replay_resumes_after_a_crash_and_then_has_nothing_to_do(spark, awkward_dir, output, job):
     with crash_after_storing():
@@ -167,7 +240,7 @@ def test_a_live_detector_alerts_as_files_land_and_ends_when_one_query_stops(spar
             live.detect_message_folder, spark, str(topic.path), output, trigger_seconds=1
         )
         try:
-            wait_until(lambda: len(spark.streams.active) == 5 or running.done())
+            wait_until(lambda: len(spark.streams.active) == 6 or running.done())
             topic.send([transaction()] * 4)
             wait_until(lambda: stored.has(0) or running.done())
         finally:

@@ -29,6 +29,7 @@ OTHERS = [
     jobs.stream_deduplicated_bursts,
     jobs.stream_hopping_bursts,
     jobs.stream_area_totals,
+    jobs.stream_account_profiles,
     archive_new_messages,
     detect_stream_to_alert_table,
 ]
@@ -95,3 +96,14 @@ def test_a_live_tracker_takes_stragglers_but_not_rows_behind_its_horizon(
             for query in spark.streams.active:
                 query.stop()
         assert rows_of(running.result(60)) == [("A", at(0), at(1_000), 4, None)]
+    assert rows_of(spark.read.parquet(f"{output}/late").select("event_time")) == [(at(879),)]
+    assert rows_of(spark.read.parquet(f"{output}/progress").select("late_rows")) == [(0,), (1,)]
+
+
+def test_a_future_dated_row_does_not_blind_a_tracker(spark, empty_dir, tmp_path, output):
+    topic = GrowingTopic(tmp_path / "data", empty_dir)
+    topic.send([transaction(4e7, account_id="B", arrived_at=at(0))])
+    jobs.stream_failed_pin_streaks(spark, topic.data_dir, output=output)
+    topic.send([transaction(second, pin_status="FAILED") for second in range(5)])
+    streaks = jobs.stream_failed_pin_streaks(spark, topic.data_dir, output=output)
+    assert rows_of(streaks) == [("A", at(0), at(4), 5, None)]
