@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from tellerwatch.config import DEFAULTS, RuleSettings
 from tellerwatch.functions.times import instant
+from tellerwatch.operators.membership import possibly_in, with_keys
 from tellerwatch.operators.rules import (
     ACCOUNT_WINDOW,
     WINDOW_RULES,
     alert_measure,
     alerted_windows,
-    by_window,
     fired_windows,
     window_start,
 )
-from tellerwatch.operators.transactions import pin_failed
+from tellerwatch.sources.folders import materialize
 
 COUNTED_ALERT = "account_id string, reason string, window_start timestamp, alert_count bigint"
 _KEY = ("account_id", "reason", "window_start")
@@ -27,6 +27,19 @@ def counted_alerts(withdrawals: DataFrame, settings: RuleSettings = DEFAULTS) ->
     return _counted(alerted_windows(withdrawals, settings), settings)
 
 
+def touched_windows(arrivals: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
+    """The distinct account windows in which the withdrawals fall."""
+    return arrivals.select("account_id", window_start(settings)).distinct()
+
+
+def in_windows(
+    withdrawals: DataFrame, windows: DataFrame, settings: RuleSettings = DEFAULTS
+) -> DataFrame:
+    """The withdrawals of these account windows. The others are dropped as they are scanned."""
+    placed = withdrawals.select("*", window_start(settings))
+    return with_keys(placed, windows, ACCOUNT_WINDOW).drop("window_start")
+
+
 def changed_alerts(
     stored: DataFrame, withdrawals: DataFrame, since: datetime, settings: RuleSettings = DEFAULTS
 ) -> DataFrame:
@@ -36,19 +49,10 @@ def changed_alerts(
     merging the same arrivals again finds nothing to change.
     """
     arrivals = withdrawals.where(F.col("arrived_at") >= instant(since))
-    touched = arrivals.select("account_id", window_start(settings)).distinct()
-    totals = (
-        by_window(withdrawals, settings, "account_id", "city")
-        .agg(F.count("*").alias("rows"), F.count_if(pin_failed()).alias("failures"))
-        .join(touched, list(ACCOUNT_WINDOW), "semi")
-        .groupBy(*ACCOUNT_WINDOW)
-        .agg(
-            F.sum("rows").alias("withdrawal_count"),
-            F.count("*").alias("city_count"),
-            F.sum("failures").alias("failed_pin_attempts"),
-        )
-    )
-    return _counted(totals, settings).join(stored, [*_KEY, "alert_count"], "anti")
+    touched = materialize(touched_windows(arrivals, settings))
+    recounted = counted_alerts(in_windows(withdrawals, touched, settings), settings)
+    known = possibly_in(stored, touched, ACCOUNT_WINDOW)
+    return recounted.join(known, [*_KEY, "alert_count"], "anti")
 
 
 def changes_since(versions: DataFrame, batch_id: int) -> DataFrame:

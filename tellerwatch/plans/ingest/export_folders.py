@@ -1,15 +1,15 @@
 """Jobs over a folder of branch export files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tellerwatch.config import DEFAULTS, RuleSettings
 from tellerwatch.operators.alerts import ALERT_IDENTITY
 from tellerwatch.operators.rules import RULES, alert_measure
+from tellerwatch.operators.transactions import is_withdrawal
 from tellerwatch.sources.exports import read_exports, stream_exports
-from tellerwatch.sources.folders import Folder, output_folder
+from tellerwatch.sources.folders import output_folder
 from tellerwatch.sources.tables import write_table
-from tellerwatch.streaming.detector import Detector
+from tellerwatch.streaming.recounts import run_recounting
 from tellerwatch.streaming.runs import Backlog, Live
 
 
@@ -31,11 +31,14 @@ def watch_export_folder(
 ) -> DataFrame:
     """Raise alerts across export files, taking each file once, and return the current alerts.
 
-    With ``follow`` the job keeps waiting for new files. Exports have no PIN status, so the rule
-    for failed PINs is not run.
+    A file counts however late it lands. With ``follow`` the job keeps waiting for new files.
+    Exports have no PIN status, so the rule for failed PINs is not run.
     """
-    transactions = stream_exports(spark, path).withColumn("broker_time", F.current_timestamp())
-    files = Live(transactions) if follow else Backlog(transactions, Folder(spark, path).size())
-    detector = Detector(output_folder(spark, output), settings, shown_rows=0)
-    detector.run_on(files, transactions, [rule for rule in RULES if not rule.failed_only])
-    return detector.alerts.current().select(*ALERT_IDENTITY, alert_measure().alias("measure"))
+    withdrawals = stream_exports(spark, path).where(is_withdrawal())
+    alerts = run_recounting(
+        Live(withdrawals) if follow else Backlog(withdrawals),
+        [rule for rule in RULES if not rule.failed_only],
+        output_folder(spark, output),
+        settings,
+    )
+    return alerts.current().select(*ALERT_IDENTITY, alert_measure().alias("measure"))

@@ -1,4 +1,10 @@
-"""Branch export files: CSV with a header and seven columns, all but the PIN status."""
+"""Branch export files: CSV with a header and seven columns, all but the PIN status.
+
+Spark's CSV parser fails the whole job on a line with very many fields. So files are read as whole
+lines, and only those with seven fields are parsed with the declared schema.
+"""
+
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,44 +15,45 @@ from tellerwatch.schemas import DEFAULT_PIN_STATUS, EXPORT_COLUMNS
 from tellerwatch.sources.folders import ANY_FILE_AGE
 
 # The amount is read as text because Spark would also accept forms such as "NaN" or "1e5".
-# "misshapen" receives a line that has too few or too many fields.
-_SCHEMA = ", ".join(f"{name} string" for name in (*EXPORT_COLUMNS, "misshapen"))
-_DIALECT = {
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "misshapen",
+_SCHEMA = ", ".join(f"{name} string" for name in EXPORT_COLUMNS)
+_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+_FILLED_FIELD = r'(?:[^,"][^,]*+|"(?:[^"]++|"")++")'
+_SOUND_LINE = rf"^{_FILLED_FIELD}(?:,{_FILLED_FIELD}){{{len(EXPORT_COLUMNS) - 1}}}\z"
+
+# With a separator that no file can hold, the reader skips the header and leaves lines whole.
+_LINE = "line_text string"
+_WHOLE_LINES = {
+    "sep": f"\x1f{secrets.token_hex(8)}",
+    "quote": "",
+    "header": True,
+    "recursiveFileLookup": True,
 }
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
     """The valid transactions of all files below the path, with ``file_path`` and ``file_name``."""
-    reader = spark.read.schema(_SCHEMA).options(header=True, recursiveFileLookup=True, **_DIALECT)
-    records = reader.csv(path).select("_metadata.file_path", "_metadata.file_name", "*")
-    return _valid_records(records)
+    lines = spark.read.schema(_LINE).options(**_WHOLE_LINES).csv(path)
+    return _valid_records(lines.select("_metadata.file_path", "_metadata.file_name", "line_text"))
 
 
 def stream_exports(spark: SparkSession, path: str) -> DataFrame:
     """The valid transactions of each file as it lands below the path, however old the file is."""
-    reader = spark.readStream.schema(_SCHEMA).options(
-        header=True, recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE, **_DIALECT
-    )
+    reader = spark.readStream.schema(_LINE).options(maxFileAge=ANY_FILE_AGE, **_WHOLE_LINES)
     return _valid_records(reader.csv(path))
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """The valid transactions of files that are kept line by line, as in ``csv_lines``."""
-    record = F.from_csv("line_text", _SCHEMA, _DIALECT)
-    records = lines.where("line_no > 1").select("file_name", "line_no", F.inline(F.array(record)))
-    return _valid_records(records)
+    return _valid_records(lines.where("line_no > 1"))
 
 
-def _valid_records(records: DataFrame) -> DataFrame:
-    filled = " AND ".join(f"{name} != ''" for name in EXPORT_COLUMNS)
+def _valid_records(lines: DataFrame) -> DataFrame:
     amount = F.col("amount")
     return valid(
-        records.where(f"misshapen IS NULL AND {filled}")
+        lines.where(F.col("line_text").rlike(_SOUND_LINE))
+        .select("*", F.inline(F.array(F.from_csv("line_text", _SCHEMA, _DIALECT))))
         .where(amount.rlike(rf"^{PLAIN_DECIMAL}\z"))
         .withColumns({"amount": amount.try_cast("double"), "pin_status": F.lit(DEFAULT_PIN_STATUS)})
-        .drop("misshapen")
+        .drop("line_text")
     )

@@ -1,10 +1,14 @@
 """Branch export files. Their lines, sound and broken, are made up for the test."""
 
 import os
+from pathlib import Path
 
+import pytest
+
+from tellerwatch.plans.archive.jobs import merge_csv_corrections
 from tellerwatch.plans.ingest.export_folders import load_export_folder, watch_export_folder
-from tests.comparing import rows_of
-from tests.making import at
+from tests.comparing import assert_same_rows, rows_of, select
+from tests.making import at, write_tables
 
 HEADER = "transactionId,accountId,customerId,transactionType,amount,timestamp,location"
 
@@ -47,3 +51,51 @@ def test_a_burst_across_files_counts_each_file_once(spark, tmp_path, output):
     for _ in range(2):
         alerts = watch_export_folder(spark, folder, output=output)
         assert rows_of(alerts) == [high_value, ("A", "MULTIPLE_WITHDRAWALS", at(0), 4.0)]
+
+
+def test_files_of_one_day_give_the_same_alerts_one_by_one_as_together(spark, tmp_path, output):
+    files = {
+        "north.csv": [line(time="2025-03-03T23:00:00"), line(time="2031-01-01")],
+        "south.csv": [line(time="2025-03-03T23:30:00"), line()],
+        "west.csv": [line()] * 3,
+    }
+    for name, lines in files.items():
+        folder = write_export(tmp_path / "exports", name, lines)
+        one_by_one = watch_export_folder(spark, folder, output=output)
+    burst = [("A", "MULTIPLE_WITHDRAWALS", at(0), 4.0)]
+    assert rows_of(one_by_one) == rows_of(watch_export_folder(spark, folder)) == burst
+
+
+def test_a_line_with_very_many_fields_is_dropped_like_any_other(spark, tmp_path):
+    commas = "," * 25_000
+    lines = [line() + commas, "x," * 25_000, line(amount="60000", city=f'"{commas}"')]
+    folder = write_export(tmp_path / "exports", "day.csv", lines)
+    assert load_export_folder(spark, folder).count() == 1
+    assert watch_export_folder(spark, folder).count() == 1
+    rows = [{"file_name": "f", "line_no": n, "line_text": text} for n, text in enumerate(lines, 2)]
+    data = write_tables(tmp_path / "data", csv_lines=rows)
+    assert merge_csv_corrections(spark, data).count() == 1
+
+
+@pytest.fixture
+def sample_exports(sample_dir, tmp_path) -> str:
+    files = "SELECT list(line_text ORDER BY line_no) FROM csv_lines GROUP BY file_name"
+    for number, (lines,) in enumerate(select(sample_dir, files)):
+        write_export(tmp_path / "exports", f"{number}.csv", lines[1:])
+    return str(Path(tmp_path, "exports"))
+
+
+def test_the_sample_exports_load_and_raise_their_alerts(spark, sample_dir, sample_exports):
+    loaded = load_export_folder(spark, sample_exports).drop("file_path", "file_name")
+    expected = select(sample_dir, "SELECT * EXCLUDE (file_name, line_no) FROM export_rows")
+    assert_same_rows(rows_of(loaded), expected)
+
+    bursts = watch_export_folder(spark, sample_exports).where("reason = 'MULTIPLE_WITHDRAWALS'")
+    expected = select(
+        sample_dir,
+        """SELECT account_id, time_bucket(INTERVAL 5 MINUTE, event_time), count(*)::DOUBLE AS size
+        FROM export_rows WHERE upper(transaction_type) = 'WITHDRAWAL'
+        GROUP BY ALL HAVING size > 3""",
+    )
+    assert expected
+    assert_same_rows(rows_of(bursts.drop("reason")), expected)

@@ -1,6 +1,7 @@
 """What keeps the jobs fast on skewed data: slices, split joins, lean plans and retried tasks."""
 
 import re
+from datetime import datetime
 from random import Random
 
 import pytest
@@ -8,10 +9,11 @@ from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tellerwatch.operators import skew
+from tellerwatch.operators import archive, refresh, skew
 from tellerwatch.plans.catalog import JOBS
+from tellerwatch.plans.inputs import archived_withdrawals
 from tellerwatch.sources.folders import Folder
-from tellerwatch.sources.tables import BatchTable
+from tellerwatch.sources.tables import BatchTable, read_table
 from tests.comparing import plan_of, rows_of
 
 SLICINGS = ["place DIV 20", "place", "if(key = 'hot', place DIV 20, NULL)"]
@@ -86,6 +88,35 @@ def test_plans_do_no_more_than_they_must(spark, sample_dir, name, step, times):
     assert len(re.findall(step, plan_of(JOBS[name](spark, sample_dir)))) == times
 
 
+@pytest.fixture
+def without_broadcasts(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def most_rows_shuffled(frame, capsys) -> float:
+    frame.collect()
+    frame.explain("formatted")
+    counts = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    return max(map(float, counts))
+
+
+def test_a_refresh_shuffles_only_the_touched_windows(without_broadcasts, sample_dir, capsys):
+    withdrawals = archived_withdrawals(without_broadcasts, sample_dir)
+    stored = without_broadcasts.createDataFrame([], refresh.COUNTED_ALERT)
+    changes = refresh.changed_alerts(stored, withdrawals, datetime(2025, 3, 9, 18))
+    assert 0 < most_rows_shuffled(changes, capsys) < withdrawals.count() / 10
+
+
+def test_new_ids_are_found_without_shuffling_the_archive(without_broadcasts, sample_dir, capsys):
+    stored = read_table(without_broadcasts, sample_dir, "bank_transactions")
+    known = stored.dropna().first().transaction_id
+    batch = without_broadcasts.createDataFrame([(known,), ("new",)], ["transaction_id"])
+    unseen = archive.not_archived(batch, stored)
+    assert most_rows_shuffled(unseen, capsys) <= 2 and rows_of(unseen) == [("new",)]
+
+
 def test_tasks_that_fail_half_way_leave_no_trace(spark, output):
     @F.udf("bigint")
     def fails_at_first(number):
