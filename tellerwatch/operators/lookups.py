@@ -5,59 +5,67 @@ Keys sort as text by code point, which puts batch 10 before batch 9.
 """
 
 import operator
-from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import pairwise
+from os.path import commonprefix
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tellerwatch.functions.text import text_array
 from tellerwatch.operators.skew import attach, with_earlier, with_range_slice
 
-# Hits that an interactive lookup may hold in memory. Larger ones run as a bulk lookup.
-MAX_INTERACTIVE_HITS = 1_000
+# A scan is narrowed to at most this many key ranges, however many start keys there are.
+_SCAN_RANGES = 16
 
 
 def range_lookup(store: DataFrame, start_keys: Sequence[str], limit: int) -> DataFrame:
     """All rows of the first ``limit`` row keys at or after each start key, with ``hit_no``.
 
-    Keys that begin with a start key are the smallest ones after it. So they are tried first,
-    which in a sorted store reads a few row groups, and the open range only if they are too few.
+    Neighbouring start keys are gathered into a few runs. Only the range from a run's first key to
+    the last hit of its last key is searched, which in a sorted store reads a few row groups.
     """
-    starts = sorted(set(start_keys))
-    if not starts or len(starts) * limit > MAX_INTERACTIVE_HITS:
-        wanted = store.sparkSession.createDataFrame([(key,) for key in starts], "start_key string")
-        return bulk_lookup(store, wanted, limit).join(store, "row_key")
-
-    hits = _first_keys(store, starts, limit, F.col("row_key").startswith)
-    found = Counter(hit.start_key for hit in hits)
-    short = [start for start in starts if found[start] < limit]
-    if short:
-        hits = [hit for hit in hits if hit.start_key not in short]
-        hits += _first_keys(store, short, limit, lambda start: F.col("row_key") >= start)
-
-    listed = F.array(*(F.struct(*map(F.lit, hit)) for hit in hits)).cast(
-        "array<struct<start_key string, hit_no int, hit_key string>>"
+    starts, key = sorted(set(start_keys)), F.col("row_key")
+    runs = _runs(starts)
+    # Keys that begin with a start key are the smallest after it, so the open range is seldom read.
+    ends = _last_hits(store, list(runs.values()), limit, key.startswith)
+    short = [last for last in runs.values() if last not in ends]
+    ends |= _last_hits(store, short, limit, lambda start: key >= start)
+    ranges = (
+        key.between(first, ends[last]) if last in ends else key >= first
+        for first, last in runs.items()
     )
-    return (
-        store.where(F.col("row_key").isin([hit.row_key for hit in hits]))
-        .select(F.inline(F.filter(listed, lambda hit: hit.hit_key == F.col("row_key"))), "*")
-        .drop("hit_key")
+    near = store.where(reduce(operator.or_, ranges, F.lit(False)))
+    one_row = store.sparkSession.range(1, numPartitions=1)
+    wanted = one_row.select(F.explode(text_array(starts)).alias("start_key"))
+    return bulk_lookup(near, wanted, limit).join(near, "row_key").select(
+        "start_key", "hit_no", *store.columns
     )
 
 
-def _first_keys(
+def _runs(starts: Sequence[str]) -> dict[str, str]:
+    """The first and last key of each run. Runs part where sorted keys have least in common."""
+    alike = sorted(range(1, len(starts)), key=lambda at: len(commonprefix(starts[at - 1 : at + 1])))
+    cuts = sorted({0, *alike[: _SCAN_RANGES - 1], len(starts)})
+    return {starts[first]: starts[stop - 1] for first, stop in pairwise(cuts)}
+
+
+def _last_hits(
     store: DataFrame, starts: Sequence[str], limit: int, in_range: Callable[[str], Column]
-) -> list[Row]:
+) -> dict[str, str]:
+    """The row key at place ``limit`` in the range of each start key, if it has that many."""
+    if not starts:
+        return {}
     matching = F.array_compact(F.array(*(F.when(in_range(start), start) for start in starts)))
-    place = F.row_number().over(Window.partitionBy("start_key").orderBy("row_key"))
-    return (
+    place = F.dense_rank().over(Window.partitionBy("start_key").orderBy("row_key"))
+    return dict(
         store.where(reduce(operator.or_, map(in_range, starts)))
-        .select("row_key")
+        .select(F.explode(matching).alias("start_key"), "row_key")
+        .withColumn("place", place)
+        .where(F.col("place") == limit)
+        .drop("place")
         .distinct()
-        .withColumn("start_key", F.explode(matching))
-        .select("start_key", place.alias("hit_no"), "row_key")
-        .where(F.col("hit_no") <= limit)
         .collect()
     )
 

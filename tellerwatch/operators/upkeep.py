@@ -18,17 +18,26 @@ from tellerwatch.operators.cells import (
 from tellerwatch.operators.rules import RULES, WINDOW_RULES
 
 
+def in_key_order(cells: DataFrame) -> DataFrame:
+    """Lay cells out so that each file gets its own range of row keys, and lookups skip the rest."""
+    return cells.repartitionByRange("row_key").sortWithinPartitions(*CELL_KEY)
+
+
 def upsert(stored: DataFrame, written: DataFrame) -> DataFrame:
     """The store after the written cells are put over it, each cell with its ``outcome``.
 
-    Cells are replaced one by one, so a rewritten alert keeps those that the write leaves out.
+    Cells are replaced one by one, so a rewritten alert keeps those that the write leaves out. One
+    shuffle by key range both matches the cells and orders them.
     """
-    old, new = F.col("old_value"), F.col("new_value")
+    old, new = F.max("old_value"), F.max("new_value")
     outcome = F.when(new.isNull(), "KEPT").when(old.isNull(), "ADDED").otherwise("REPLACED")
     return (
         stored.withColumnRenamed("cell_value", "old_value")
-        .join(written.withColumnRenamed("cell_value", "new_value"), list(CELL_KEY), "full")
-        .select(*CELL_KEY, F.coalesce(new, old).alias("cell_value"), outcome.alias("outcome"))
+        .unionByName(written.withColumnRenamed("cell_value", "new_value"), allowMissingColumns=True)
+        .repartitionByRange("row_key")
+        .groupBy(*CELL_KEY)
+        .agg(F.coalesce(new, old).alias("cell_value"), outcome.alias("outcome"))
+        .sortWithinPartitions(*CELL_KEY)
     )
 
 

@@ -11,42 +11,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerwatch.operators import alerts, cells, lookups, upkeep
-from tellerwatch.operators.rules import RULES
 from tellerwatch.operators.skew import last_per_key
 from tellerwatch.plans.inputs import waiting_alerts
 from tellerwatch.schemas import CELL
 from tellerwatch.sources.folders import materialize, output_folder
+from tellerwatch.sources.ranges import RangeTable
 from tellerwatch.sources.tables import BatchTable, SnapshotTable, read_table
 
-DEFAULT_CLOCK = datetime(2025, 3, 3)
-POOLED_ACCOUNT_KEYS = tuple(f"AC1000000000_{rule.reason}_" for rule in RULES)
-
 
 def write_alert_cells(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output: str | None = None,
-    clock: datetime | None = DEFAULT_CLOCK,
+    spark: SparkSession, data_dir: str, *, output: str | None = None, clock: datetime | None = None
 ) -> DataFrame:
-    """Write the waiting alerts as a new cell store, in row key order, detected at ``clock``."""
+    """Write the waiting alerts as a new cell store in key order, detected now or at ``clock``."""
     ordered = _last_puts(spark, data_dir, clock).orderBy("row_key")
     store = SnapshotTable(output_folder(spark, output), CELL)
     return store.replace(cells.to_cells(ordered), keep_empty=False)
 
 
 def upsert_alert_store(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output: str | None = None,
-    clock: datetime | None = DEFAULT_CLOCK,
+    spark: SparkSession, data_dir: str, *, output: str | None = None, clock: datetime | None = None
 ) -> DataFrame:
-    """Put the waiting alerts over the store, so that a replayed batch overwrites its own cells."""
-    store = SnapshotTable(output_folder(spark, output), CELL)
-    current = store.read_or(read_table(spark, data_dir, "alert_cells"))
-    merged = upkeep.upsert(current, cells.to_cells(_last_puts(spark, data_dir, clock)))
-    return store.replace(merged.sortWithinPartitions(*cells.CELL_KEY))
+    """Put the waiting alerts over the store, so that a replayed batch overwrites its own cells.
+
+    They are detected now or at ``clock``. Only the key ranges in which they fall are rewritten.
+    """
+    puts = cells.to_cells(_last_puts(spark, data_dir, clock))
+    rewritten, untouched = RangeTable(output_folder(spark, output), CELL, "row_key").update(
+        waiting_alerts(spark, data_dir),
+        lambda stored: upkeep.upsert(stored, puts),
+        initial=read_table(spark, data_dir, "alert_cells"),
+    )
+    return rewritten.unionByName(untouched.withColumn("outcome", F.lit("KEPT")))
 
 
 def scan_alert_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,11 +50,7 @@ def scan_alert_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_range_lookup(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    start_keys: Sequence[str] = POOLED_ACCOUNT_KEYS,
-    limit: int = 3,
+    spark: SparkSession, data_dir: str, start_keys: Sequence[str], *, limit: int = 3
 ) -> DataFrame:
     """Fetch the cells of the first few alerts at or after each start key."""
     hits = lookups.range_lookup(read_table(spark, data_dir, "alert_cells"), start_keys, limit)
@@ -80,16 +71,12 @@ def compact_alert_versions(
     store = SnapshotTable(output_folder(spark, output), CELL)
     current = store.read_or(read_table(spark, data_dir, "alert_cells"))
     kept = materialize(upkeep.newest_versions(current))
-    store.replace(current.join(kept, "row_key", "semi").sortWithinPartitions(*cells.CELL_KEY))
+    store.replace(upkeep.in_key_order(current.join(kept, "row_key", "semi")))
     return kept
 
 
 def expire_alert_store(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output: str | None = None,
-    cutoff: datetime = datetime(2025, 2, 1),
+    spark: SparkSession, data_dir: str, cutoff: datetime, *, output: str | None = None
 ) -> DataFrame:
     """Move alerts detected before the cutoff to an archive, and count what both stores hold.
 
@@ -106,7 +93,7 @@ def expire_alert_store(
     archive.append(expired, version, partition_by=["detected_date"])
     if archive.has(version) or not version:
         remaining = current.join(archive.read_batch(version), "row_key", "anti")
-        live.replace(remaining.sortWithinPartitions(*cells.CELL_KEY))
+        live.replace(upkeep.in_key_order(remaining))
 
     expired_counts, live_counts = (
         upkeep.inventory(table.read()).select(F.lit(status).alias("status"), "*")

@@ -1,16 +1,21 @@
 """Upkeep of the cell store and the archive is safe to repeat, and lookups equal a sorted scan."""
 
 from bisect import bisect_left
-from datetime import datetime
+from datetime import UTC, datetime
+from itertools import pairwise
 from pathlib import Path
+from random import Random
 from unittest import mock
 
 import pytest
 
 from tellerwatch.plans.archive.jobs import merge_csv_corrections
+from tellerwatch.plans.examples import jobs as examples
 from tellerwatch.plans.store import jobs
+from tellerwatch.sources.ranges import RangeTable
 from tellerwatch.sources.tables import SnapshotTable
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, select
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of, select
+from tests.making import write_tables
 
 
 def test_cells_are_written_in_key_order(spark, sample_dir, output):
@@ -26,11 +31,12 @@ def test_no_alerts_write_no_store(spark, empty_dir, output):
 
 @pytest.mark.parametrize(
     "job, outcomes",
-    [(jobs.upsert_alert_store, {"KEPT", "REPLACED"}), (merge_csv_corrections, {"KEPT"})],
+    [(examples.upsert_alert_store, {"KEPT", "REPLACED"}), (merge_csv_corrections, {"KEPT"})],
 )
 def test_merging_again_changes_no_value(spark, awkward_dir, output, job, outcomes):
-    first, second = (job(spark, awkward_dir, output=output) for _ in range(2))
-    assert_same_rows(rows_of(second.drop("outcome")), rows_of(first.drop("outcome")))
+    first = rows_of(job(spark, awkward_dir, output=output).drop("outcome"))
+    second = job(spark, awkward_dir, output=output)
+    assert_same_rows(rows_of(second.drop("outcome")), first)
     assert {row.outcome for row in second.collect()} == outcomes
 
 
@@ -45,22 +51,26 @@ def test_compaction_keeps_whole_alerts_and_then_finds_nothing(spark, awkward_dir
 
 def test_expiry_survives_a_stop_between_its_two_writes(spark, awkward_dir, output):
     with mock.patch.object(SnapshotTable, "replace", side_effect=OSError), pytest.raises(OSError):
-        jobs.expire_alert_store(spark, awkward_dir, output=output)
+        examples.expire_alert_store(spark, awkward_dir, output=output)
     for _ in range(2):
-        counts = jobs.expire_alert_store(spark, awkward_dir, output=output)
-        assert_matches_sql(counts, jobs.expire_alert_store, awkward_dir)
+        counts = examples.expire_alert_store(spark, awkward_dir, output=output)
+        assert_matches_sql(counts, examples.expire_alert_store, awkward_dir)
 
 
 def test_a_later_cutoff_adds_to_the_archive(spark, awkward_dir, output):
     jobs.expire_alert_store(spark, awkward_dir, output=output, cutoff=datetime(2025, 1, 25))
-    counts = jobs.expire_alert_store(spark, awkward_dir, output=output)
-    assert_matches_sql(counts, jobs.expire_alert_store, awkward_dir)
+    counts = examples.expire_alert_store(spark, awkward_dir, output=output)
+    assert_matches_sql(counts, examples.expire_alert_store, awkward_dir)
 
 
-@pytest.mark.parametrize("limit", [2, 300], ids=["interactive", "bulk"])
-def test_a_start_key_is_a_lower_bound(spark, awkward_dir, limit):
+@pytest.mark.parametrize(
+    "count, limit", [(0, 3), (5, 2), (5, 300), (300, 3), (1_000, 1), (5_000, 1)]
+)
+def test_a_start_key_is_a_lower_bound(spark, awkward_dir, count, limit):
     keys = sorted(key for (key,) in select(awkward_dir, "SELECT DISTINCT row_key FROM alert_cells"))
-    starts = ["", "A12_N", keys[7], keys[-1], "zzz"]
+    dice = Random(count)
+    others = (f"{dice.choice(keys)[: dice.randrange(40)]}{number}" for number in range(count))
+    starts = ["", "A12_N", keys[7], keys[-1], "zzz", *others][:count]
     expected = {
         (start, number, key)
         for start in starts
@@ -68,3 +78,37 @@ def test_a_start_key_is_a_lower_bound(spark, awkward_dir, limit):
     }
     hits = jobs.alert_range_lookup(spark, awkward_dir, start_keys=starts, limit=limit)
     assert set(rows_of(hits.select("start_key", "hit_no", "row_key"))) == expected
+
+
+def test_a_lookup_of_few_keys_narrows_its_scan(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", 5_000)
+    assert plan_of(examples.alert_range_lookup(session, sample_dir)).count("LessThanOrEqual(") == 4
+
+
+def test_alerts_are_stamped_with_the_present_by_default(spark, awkward_dir):
+    before = datetime.now(UTC)
+    written = jobs.write_alert_cells(spark, awkward_dir)
+    stamp = written.where("cell_qualifier = 'detectedAt'").first()
+    assert before <= datetime.fromisoformat(stamp.cell_value) <= datetime.now(UTC)
+
+
+def test_an_upsert_rewrites_only_the_ranges_it_touches(spark, sample_dir, tmp_path, output):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    cells = examples.upsert_alert_store(session, sample_dir, output=output).count()
+    before = set(spark.read.parquet(output).inputFiles())
+
+    puts = [{"put_no": 1, "batch_id": 1, "reason": "R", "account_id": each} for each in "!~"]
+    more = write_tables(tmp_path / "more", pending_alerts=puts)
+    with mock.patch.object(RangeTable, "_commit", side_effect=OSError), pytest.raises(OSError):
+        jobs.upsert_alert_store(spark, more, output=output)
+    result = jobs.upsert_alert_store(spark, more, output=output)
+    assert dict(result.groupBy("outcome").count().collect()) == {"KEPT": cells, "ADDED": 10}
+
+    stored = spark.read.parquet(output)
+    assert stored.count() == cells + 10
+    assert (len(before), len(before - set(stored.inputFiles()))) == (8, 2)
+    files = f"{output}/write=*/*/*.parquet"
+    ranges = select(more, f"SELECT min(row_key), max(row_key) FROM '{files}' GROUP BY filename")
+    assert all(last < first for (_, last), (first, _) in pairwise(sorted(ranges)))
