@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerwatch.operators import messages
+from tellerwatch.config import DEFAULTS
+from tellerwatch.operators import messages, publishing
 from tellerwatch.operators.transactions import with_event_time
-from tellerwatch.plans.inputs import stored_messages
+from tellerwatch.plans.inputs import stored_messages, topic_backlog
 from tellerwatch.schemas import MESSAGE, MESSAGE_COLUMNS, TRANSACTION_COLUMNS
 from tellerwatch.sources.folders import output_folder
 from tellerwatch.sources.tables import SnapshotTable, read_table
 from tellerwatch.sources.topic import DEFAULT_PARTITIONS, DEFAULT_TOPIC, send_kafka
+from tellerwatch.streaming import consumers
 
 
 def publish_keyed_messages(
@@ -23,7 +25,9 @@ def publish_keyed_messages(
 
     Only a record without an account is left out; validation is the detector's job.
     """
-    outgoing = messages.encode(messages.in_arrival_order(_records(spark, data_dir, partitions)))
+    records = read_table(spark, data_dir, "bank_transactions")
+    assigned = messages.assign_partitions(records, partitions)
+    outgoing = messages.encode(messages.in_arrival_order(assigned))
     topic = SnapshotTable(output_folder(spark, output), MESSAGE)
     written = topic.replace(outgoing.select("transaction_id", *MESSAGE_COLUMNS), ["partition_no"])
     return written.select(
@@ -34,18 +38,45 @@ def publish_keyed_messages(
     )
 
 
+def replay_archive_to_topic(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    partitions: int = DEFAULT_PARTITIONS,
+    servers: str | None = None,
+) -> DataFrame:
+    """Rebuild the topic from the archive as a log that is routed and numbered as a broker would.
+
+    Returns the messages as they read back. With ``servers`` they also go to the live topic.
+    """
+    log = publishing.as_log(read_table(spark, data_dir, "bank_transactions"), partitions)
+    written = SnapshotTable(output_folder(spark, output), MESSAGE).replace(log)
+    if servers:
+        publish_to_kafka(spark, data_dir, servers)
+    key = F.col("msg_key").cast("string")
+    return messages.decode(written).select(
+        "partition_no", "msg_offset", "broker_time", key, *TRANSACTION_COLUMNS
+    )
+
+
 def publish_to_kafka(
     spark: SparkSession,
     data_dir: str,
     servers: str,
     *,
     topic: str = DEFAULT_TOPIC,
-    partitions: int = DEFAULT_PARTITIONS,
+    slice_seconds: int = DEFAULTS.lateness_seconds,
 ) -> DataFrame:
-    """Send the archive to a Kafka topic as keyed JSON messages, and count them per partition."""
-    records = _records(spark, data_dir, partitions)
-    send_kafka(messages.encode(records), servers, topic)
-    return records.groupBy("partition_no").agg(F.count("*").alias("messages"))
+    """Send the archive to a Kafka topic as keyed JSON messages, and count them.
+
+    Each account's messages go in order of arrival. Different accounts may overtake each other by
+    up to ``slice_seconds``, by default as long as a detector waits for late rows.
+    """
+    records = read_table(spark, data_dir, "bank_transactions")
+    for outgoing in publishing.in_time_slices(records, slice_seconds):
+        send_kafka(outgoing, servers, topic)
+    return records.agg(F.count("account_id").alias("messages"))
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,5 +105,14 @@ def quarantine_messages(
     return quarantine.select("partition_no", "msg_offset", "fault", "field_name")
 
 
-def _records(spark: SparkSession, data_dir: str, partitions: int) -> DataFrame:
-    return messages.assign_partitions(read_table(spark, data_dir, "bank_transactions"), partitions)
+def redrive_refused_messages(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Repair refused messages whose faults are only of form, and send them to a retry folder.
+
+    The detector can read ``retry`` as a topic, and all other refused messages go to
+    ``quarantine``. Running again takes only new messages. Returns what was sent, decoded.
+    """
+    sent = consumers.redrive(topic_backlog(spark, data_dir), output_folder(spark, output))
+    decoded = messages.decode(sent)
+    return decoded.select("partition_no", "msg_offset", "repairs", *TRANSACTION_COLUMNS)

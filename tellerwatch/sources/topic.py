@@ -15,11 +15,14 @@ DEFAULT_PARTITIONS = 3
 _LEAST_TASK_BYTES = 256 << 10
 _SCAN_TASK_BYTES = 3 << 20
 
+_MOST_MESSAGES_PER_TASK = 1_000_000
+
 
 def kafka_options(servers: str, topic: str, tasks: int) -> dict[str, str]:
     """Start a new consumer at the newest offsets and carry on when old messages have expired.
 
-    ``minPartitions`` spreads the decoding of a few or uneven partitions over many tasks.
+    ``minPartitions`` spreads the decoding of a few or uneven partitions over many tasks, and what
+    piles up in an outage is worked off in batches of bounded size.
     """
     return {
         "kafka.bootstrap.servers": servers,
@@ -27,6 +30,7 @@ def kafka_options(servers: str, topic: str, tasks: int) -> dict[str, str]:
         "startingOffsets": "latest",
         "failOnDataLoss": "false",
         "minPartitions": str(tasks),
+        "maxOffsetsPerTrigger": str(tasks * _MOST_MESSAGES_PER_TASK),
     }
 
 
@@ -42,10 +46,8 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """The columns that Spark's Kafka writer sends."""
-    return messages.selectExpr(
-        "msg_key AS key", "msg_value AS value", "CAST(partition_no AS int) AS partition"
-    )
+    """The columns that Spark's Kafka writer sends. Kafka routes by the key itself."""
+    return messages.selectExpr("msg_key AS key", "msg_value AS value")
 
 
 def stream_kafka(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -55,8 +57,8 @@ def stream_kafka(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC)
 
 
 def send_kafka(messages: DataFrame, servers: str, topic: str = DEFAULT_TOPIC) -> None:
-    """Send encoded messages from all tasks at once, so in no particular order."""
-    options = {"kafka.bootstrap.servers": servers, "topic": topic}
+    """Send encoded messages. Those of one task keep their order, also when the producer retries."""
+    options = {"kafka.bootstrap.servers": servers, "kafka.enable.idempotence": True, "topic": topic}
     to_kafka_records(messages).write.format("kafka").options(**options).save()
 
 
