@@ -4,18 +4,20 @@ Every pass is made of joins and aggregations, so no task holds the neighbours of
 Each loop stores its state on shared storage, which cuts the lineage and survives lost executors.
 """
 
-from collections.abc import Iterator
-from itertools import chain, count, repeat
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tellerwatch.operators.membership import possibly_in
 from tellerwatch.operators.skew import attach
 from tellerwatch.sources.folders import Scratch, materialize
 
 # Most searches end within this many passes. Only longer ones pay for shortcuts.
 _PLAIN_PASSES = 12
-_MAX_DOUBLINGS = 40
+
+# Bypassing a node with up to three neighbours adds no more steps than it removes.
+_MOST_BYPASSED_NEIGHBOURS = 3
 
 # Planning slows down as a query grows, so risks are stored after this many passes.
 _PASSES_PER_COPY = 3
@@ -97,40 +99,32 @@ def _components(edges: DataFrame, scratch: Scratch) -> DataFrame:
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """``hops`` to, and the smallest of, the nearest sources, for each account that reaches one.
 
-    Every pass lets the accounts that have just improved offer their result to their neighbours.
+    Every pass lets the nodes that have just improved offer their result to their neighbours, and
+    stores only what improves in turn. A long search also thins the network out with each pass, so
+    chains and trees of any shape take logarithmically many. The nodes that were bypassed get
+    their results from their neighbours at the end, last ones first.
     """
     with Scratch(links.sparkSession) as scratch:
         links = scratch.store(links)
         steps = scratch.store(_steps(links))
-        reached = scratch.store(
+        found = scratch.pile("node string, distance bigint, source string")
+        frontier, improved = found.add(
             links.select("account_id")
             .distinct()
             .join(sources.select("account_id").distinct(), "account_id")
-            .selectExpr(
-                "concat('a', account_id) AS node",
-                "0L AS distance",
-                "account_id AS source",
-                "true AS improved",
-            )
+            .selectExpr("concat('a', account_id) AS node", "0L AS distance", "account_id AS source")
         )
-        passes = chain(repeat(None, _PLAIN_PASSES), _shortcuts(steps, scratch), repeat(None))
-        for shortcuts in passes:
-            if shortcuts is not None:
-                steps = steps.unionByName(shortcuts)
-            offers = attach(steps, reached.where("improved"), ["node"]).selectExpr(
-                "next AS node", "distance + length AS distance", "source", "improved"
-            )
-            best = (
-                offers.unionByName(reached.withColumn("improved", F.lit(False)))
-                .groupBy("node")
-                .agg(F.min(F.struct("distance", "source", "improved")).alias("best"))
-                .select("node", "best.*")
-            )
-            reached, improved = scratch.store_measured(best, F.count_if("improved"))
-            if not improved:
-                break
+        ways_in, passes = [], count(1)
+        while improved:
+            if next(passes) > _PLAIN_PASSES:
+                steps, to_bypassed = _bypass(steps, frontier, len(ways_in), scratch)
+                ways_in.append(to_bypassed)
+            frontier, improved = found.add(_improvements(frontier, steps, found.read()))
+        for to_bypassed in reversed(ways_in):
+            neighbours = possibly_in(found.read(), to_bypassed, ["node"])
+            found.add(_offers(neighbours, to_bypassed))
         return materialize(
-            reached.where(F.col("node").startswith("a")).selectExpr(
+            _best(found.read().where(F.col("node").startswith("a"))).selectExpr(
                 "substr(node, 2) AS account_id",
                 "CAST(distance DIV 2 AS int) AS hops",
                 "source AS nearest_source",
@@ -138,6 +132,27 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
         )
 
 
+def _best(results: DataFrame) -> DataFrame:
+    """Each node's least row."""
+    best = F.min(F.struct(*results.drop("node").columns)).alias("best")
+    return results.groupBy("node").agg(best).select("node", "best.*")
+
+
+def _offers(results: DataFrame, steps: DataFrame) -> DataFrame:
+    """The best that each node can get from these results in one step."""
+    onward = attach(steps, results, ["node"])
+    return _best(onward.selectExpr("next AS node", "distance + length AS distance", "source"))
+
+
+def _improvements(frontier: DataFrame, steps: DataFrame, known: DataFrame) -> DataFrame:
+    """The frontier's offers that beat what is known. Only its surroundings are shuffled."""
+    nearby = possibly_in(steps, frontier, ["node"])
+    rivals = possibly_in(known, nearby.selectExpr("next AS node"), ["node"])
+    offers = _offers(frontier, nearby).withColumn("is_new", F.lit(True))
+    best = _best(offers.unionByName(rivals.withColumn("is_new", F.lit(False))))
+    return best.where("is_new").drop("is_new")
+
+
 def _steps(links: DataFrame) -> DataFrame:
     """Steps from ``node`` to ``next``, with a ``length`` of 2 for one hop.
 
@@ -159,26 +174,34 @@ def _steps(links: DataFrame) -> DataFrame:
     )
 
 
-def _shortcuts(steps: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
-    """Yield jumps over 2, 4, 8 and more steps along chains, until none is that long.
+def _bypass(
+    steps: DataFrame, frontier: DataFrame, level: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Replace some nodes of few neighbours by direct steps, which leaves all distances as they are.
 
-    A node with two neighbours has one way on, so each level has no more rows than the steps.
+    No two of them are neighbours, and none has an offer still to make. Returns the new steps, and
+    the old ones that led to those nodes.
     """
-    in_chain = steps.groupBy("node").count().where("count = 2").select("node")
-    jumps = attach(steps, in_chain, ["node"]).selectExpr("*", "next AS first", "node AS last")
-    for _ in range(_MAX_DOUBLINGS):
-        onward = jumps.select(F.col("node").alias("next"), F.struct("*").alias("onward"))
-        doubled = (
-            attach(jumps, onward, ["next"])
-            .where("onward.first != last")
-            .selectExpr(
-                "node", "first", "onward.last", "onward.next", "length + onward.length AS length"
-            )
-        )
-        jumps, found = scratch.store_measured(doubled, F.count("*"))
-        if not found:
-            return
-        yield jumps.select("node", "next", "length")
+    degrees = steps.groupBy("node").count().where(F.col("count") <= _MOST_BYPASSED_NEIGHBOURS)
+    turn = F.struct("count", F.xxhash64("node", F.lit(level)), "node").alias("turn")
+    turns = degrees.join(frontier, "node", "anti").select("node", turn)
+    waits = F.bool_or(F.expr("next_turn < turn")).over(Window.partitionBy("node"))
+    ways_out = scratch.store(
+        attach(attach(steps, turns, ["node"]), turns.toDF("next", "next_turn"), ["next"], "left")
+        .select(*steps.columns, waits.alias("waits"))
+        .where("waits IS NOT TRUE")
+        .drop("waits")
+    )
+    ways_in = ways_out.selectExpr("next AS node", "node AS next", "length")
+    shortcuts = (
+        ways_out.toDF("node", "start", "lead_in")
+        .join(ways_out, "node")
+        .where("start != next")
+        .selectExpr("start AS node", "next", "lead_in + length AS length")
+    )
+    closed = ways_out.union(ways_in).withColumn("length", F.lit(0))
+    shortest = steps.union(shortcuts).union(closed).groupBy("node", "next").min("length")
+    return scratch.store(shortest.toDF(*steps.columns).where("length > 0")), ways_in
 
 
 def spread_risk(links: DataFrame, passes: int, damping: float) -> DataFrame:

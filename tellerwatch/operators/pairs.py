@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerwatch.config import DEFAULTS, RuleSettings
+from tellerwatch.functions.evaluation import once
 from tellerwatch.operators.rules import MULTIPLE_WITHDRAWALS, by_window
 from tellerwatch.operators.skew import attach
 from tellerwatch.sources.folders import Scratch, materialize
@@ -27,10 +28,10 @@ def coordinated_pairs(
 ) -> DataFrame:
     """Every pair of accounts that shares at least two spots, with how many and when.
 
-    Pairing up the accounts of a crowded spot would yield mostly strangers. Ordinary accounts
-    meet on pairs of spots instead, where every match is a result. Busy accounts have too many
-    such pairs but are few, so they alone are looked up spot by spot (a size-aware overlap join,
-    Deng, Tao and Li 2018). Both ways are exact.
+    Ordinary accounts are first found as distinct candidate pairs, and each pair is then counted
+    once from its two lists of spots. A busy account's list may be too long to hold, but such
+    accounts are few, so they are matched spot by spot (a size-aware overlap join, Deng, Tao and Li
+    2018). Both ways are exact.
     """
     with Scratch(spots.sparkSession) as scratch:
         spots = scratch.store(spots)
@@ -42,26 +43,57 @@ def coordinated_pairs(
             )
         )
 
-    ordinary = useful.where("NOT busy").select("account_id", "spot")
-    spot_pairs = (
-        ordinary.join(ordinary.withColumnRenamed("spot", "later"), "account_id")
-        .where("spot < later")
-        .selectExpr("account_id", "array(spot, later) AS spots", "true AS leads")
+    visited = F.sort_array(F.collect_list("spot")).alias("visited")
+    lists = materialize(useful.where("NOT busy").groupBy("account_id").agg(visited))
+    ordinary = _matches(meeting_points(lists), block_size).drop("spots").distinct()
+    for side in "ab":
+        ordinary = attach(ordinary, lists.toDF(f"account_{side}", side), [f"account_{side}"])
+    windows = once(F.array_intersect("a", "b")["window_start"])
+    counted = ordinary.withColumn("windows", windows).select(
+        "account_a", "account_b", F.size("windows"), F.array_min("windows"), F.array_max("windows")
     )
+
     single_spots = useful.selectExpr("account_id", "array(spot) AS spots", "busy AS leads")
+    window = F.col("spots")[0]["window_start"]
     return (
-        _matches(materialize(spot_pairs.unionByName(single_spots)), block_size)
-        .withColumn("spot", F.explode("spots"))
+        _matches(single_spots, block_size)
         .groupBy("account_a", "account_b")
         .agg(
-            F.count_distinct("spot").alias("shared_bursts"),
-            F.min("spot.window_start").alias("first_window"),
-            F.max("spot.window_start").alias("last_window"),
+            F.count("*").alias("shared_bursts"),
+            F.min(window).alias("first_window"),
+            F.max(window).alias("last_window"),
         )
+        .union(counted)
         .where("shared_bursts > 1")
     )
 
 
+def meeting_points(lists: DataFrame) -> DataFrame:
+    """The ``spots`` at which accounts with these ``visited`` lists look for partners.
+
+    In a crowd of strangers it is cheaper to meet on a spot together with a later one, where every
+    match is a result. A ring would match again on every later spot, so it meets on the spot
+    alone. Each spot takes the way that gives it fewer matches.
+    """
+    visits = lists.select("*", F.explode("visited").alias("spot")).selectExpr(
+        "account_id", "spot", "filter(visited, each -> each > spot) AS later"
+    )
+    matches = F.expr("count * (count - 1D)")
+    costs = (
+        visits.selectExpr("spot", "explode(array_append(later, spot)) AS second")
+        .groupBy("spot", "second")
+        .count()
+        .groupBy("spot")
+        .agg(F.sum(F.when(F.expr("second = spot"), matches).otherwise(-matches)).alias("extra"))
+    )
+    spots = "if(extra <= 0, array(array(spot)), transform(later, each -> array(spot, each)))"
+    return materialize(
+        attach(visits, costs, ["spot"]).selectExpr(
+            "account_id", f"explode({spots}) AS spots", "true AS leads"
+        )
+    )
+
+
 def _matches(entries: DataFrame, block_size: int) -> DataFrame:
     """Match each entry that ``leads`` with the other accounts' entries for the same ``spots``."""
     leaders = entries.where("leads").selectExpr("spots", "account_id AS leader")

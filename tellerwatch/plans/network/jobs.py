@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerwatch.config import DEFAULTS, RuleSettings
-from tellerwatch.operators import cells, network, pairs
+from tellerwatch.operators import cells, compromise, network, pairs
 from tellerwatch.plans.inputs import archived_transactions, archived_withdrawals
 from tellerwatch.sources.tables import read_table
 
@@ -41,3 +41,12 @@ def coordinated_account_pairs(
     """Find pairs of accounts whose bursts fall in the same city and window again and again."""
     withdrawals = archived_withdrawals(spark, data_dir)
     return pairs.coordinated_pairs(pairs.burst_spots(withdrawals, settings))
+
+
+def trace_points_of_compromise(
+    spark: SparkSession, data_dir: str, *, min_victims: int = 2
+) -> DataFrame:
+    """Find the cities and days where accounts withdrew that were later defrauded."""
+    verdicts = read_table(spark, data_dir, "fraud_verdicts")
+    withdrawals = archived_withdrawals(spark, data_dir)
+    return compromise.points_of_compromise(withdrawals, verdicts, min_victims)

@@ -3,12 +3,14 @@
 from collections import defaultdict
 from itertools import combinations
 from random import Random
+from unittest import mock
 
 import pytest
 
 from tellerwatch import schemas
 from tellerwatch.operators import network, pairs
 from tellerwatch.operators.transactions import valid_withdrawals
+from tellerwatch.sources.folders import Pile
 from tests.comparing import assert_same_rows, rows_of
 from tests.making import at, frame, transaction
 
@@ -62,6 +64,25 @@ def test_every_account_finds_its_nearest_source_however_far(spark, links):
     assert_same_rows(rows_of(network.nearest_sources(links, given)), expected)
 
 
+def test_a_long_chain_with_leaves_takes_a_few_dozen_passes(spark):
+    links = [(f"chain{n}", f"c{n + step}") for n in range(501) for step in (0, 1)]
+    links += [(f"leaf{n}", f"c{n}") for n in range(1, 501)]
+    given = spark.createDataFrame(links, "account_id string, customer_id string").coalesce(1)
+    with mock.patch.object(Pile, "add", autospec=True, side_effect=Pile.add) as passes:
+        found = network.nearest_sources(given, given.where("account_id = 'chain0'"))
+    expected = [(f"{kind}{n}", n, "chain0") for n in range(1, 501) for kind in ("chain", "leaf")]
+    assert_same_rows(rows_of(found), [*expected, ("chain0", 0, "chain0")])
+    assert passes.call_count < 50
+
+
+def test_a_ring_meets_once_per_spot_and_a_crowd_of_strangers_not_at_all(spark):
+    ring = [(f"ring{n}", list(range(60))) for n in range(100)]
+    strangers = [(f"stranger{n}", [100, 101 + n]) for n in range(100)]
+    lists = spark.createDataFrame(ring + strangers, "account_id string, visited array<int>")
+    meetings = pairs.meeting_points(lists).groupBy("spots").count().where("count > 1")
+    assert rows_of(meetings) == [([spot], 100) for spot in range(59)]
+
+
 @pytest.mark.parametrize("busy_spots, block_size", [(64, 1_000), (4, 2), (0, 3)])
 def test_pairs_are_the_same_whichever_accounts_count_as_busy(spark, busy_spots, block_size):
     dice = Random(8)
