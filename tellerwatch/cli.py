@@ -4,7 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
@@ -13,12 +13,21 @@ from pyspark.sql import SparkSession
 
 from tellerwatch.config import RuleSettings
 from tellerwatch.plans.catalog import JOBS, Job
+from tellerwatch.sessions import session_settings
 
+# Window state lives on disk at any size of input, unless the submitter names another store.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def main(arguments: Sequence[str] | None = None) -> None:
+
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job that the arguments name, then save its result or print the first rows."""
-    options = vars(build_parser().parse_args(arguments))
-    job, result_path, shown = JOBS[options.pop("job")], options.pop("save"), options.pop("show")
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, result_path, shown = jobs[options.pop("job")], options.pop("save"), options.pop("show")
     if "settings" in inspect.signature(job).parameters:
         limits = {field.name: options.pop(field.name) for field in dataclasses.fields(RuleSettings)}
         options["settings"] = RuleSettings(**limits)
@@ -26,20 +35,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tellerwatch").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"tellerwatch {job.__name__}").getOrCreate()
-    result = job(spark, **options)
+    unset = {key: value for key, value in _STATE_STORE.items() if not spark.conf.get(key, None)}
+    with session_settings(spark, unset):
+        result = job(spark, **options)
     if result_path:
         result.write.parquet(result_path)
     else:
         result.show(shown, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """Derive all subcommands from the signatures and docstrings of the jobs."""
-    parser = argparse.ArgumentParser(
-        prog="tellerwatch", description="Find suspicious cash-machine activity with Spark."
-    )
+    parser = argparse.ArgumentParser(prog="tellerwatch", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)

@@ -1,6 +1,6 @@
 """Ready-to-run jobs over a data folder, grouped by topic in ``<topic>/jobs.py``.
 
-Every job takes ``(spark, data_dir)`` and returns a DataFrame; further parameters are keywords.
+A job takes ``(spark, data_dir)``, a few also a moment or keys, and returns a DataFrame.
 A job that writes takes ``output``. Without it, the job writes to scratch space that lasts as
 long as the application. The ``.sql`` file beside a job states its result for DuckDB.
 """

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -39,10 +40,15 @@ _MODULES = (
     scoring,
 )
 
-# Every public function of these modules is a job.
-JOBS: dict[str, Job] = {
-    name: member
-    for module in _MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
-}
+
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions of the modules, by name."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+JOBS = jobs_of(*_MODULES)

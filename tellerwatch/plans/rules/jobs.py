@@ -104,9 +104,9 @@ def backfill_alerts(
 def incremental_alert_refresh(
     spark: SparkSession,
     data_dir: str,
+    since: datetime,
     *,
     output: str | None = None,
-    since: datetime = datetime(2025, 3, 5),
     settings: RuleSettings = DEFAULTS,
 ) -> DataFrame:
     """Merge what arrived from ``since`` on, however late, into a table of window alerts.

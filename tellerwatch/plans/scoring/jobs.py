@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tellerwatch.config import DEFAULTS, RuleSettings
 from tellerwatch.functions.times import instant
 from tellerwatch.models import anomalies, logistic, saving, scorecard, segments
-from tellerwatch.operators.messages import decode
 from tellerwatch.operators.transactions import valid_withdrawals, with_verdict
 from tellerwatch.plans.inputs import archived_withdrawals, busy_accounts, topic_backlog
 from tellerwatch.sources.folders import Scratch, materialize, output_folder
@@ -20,11 +19,7 @@ log = logging.getLogger(__name__)
 
 
 def fraud_score_model(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output: str | None = None,
-    train_until: datetime = datetime(2025, 3, 8),
+    spark: SparkSession, data_dir: str, train_until: datetime, *, output: str | None = None
 ) -> DataFrame:
     """Learn a fraud score from the verdicts before ``train_until``, and score all later cases.
 
@@ -58,7 +53,7 @@ def stream_model_scores(
         model = saving.load_regression(folder / "model")
 
     messages = topic_backlog(spark, data_dir)
-    scored = logistic.score(model, valid_withdrawals(decode(messages.rows))).select(
+    scored = logistic.score(model, valid_withdrawals(messages.decoded())).select(
         "partition_no", "msg_offset", "transaction_id", "score"
     )
     scores = BatchTable(folder / "scores", scored.schema.toDDL())

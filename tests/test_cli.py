@@ -20,9 +20,10 @@ def test_help_lists_and_describes_every_job(capsys):
 
 def test_options_take_the_types_of_the_parameters():
     parse = build_parser().parse_args
-    expiry = parse(["expire_alert_store", "in", "--cutoff", "2025-01-02"])
+    expiry = parse(["expire_alert_store", "in", "2025-01-02"])
     assert expiry.cutoff == datetime(2025, 1, 2)
     assert parse(["lateness_allowance_sweep", "in", "--allowances", "1", "2"]).allowances == [1, 2]
+    assert parse(["write_alert_cells", "in"]).clock is None
     assert parse(["multiple_cities", "in", "--estimate-cities"]).estimate_cities is True
 
 

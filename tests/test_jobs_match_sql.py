@@ -2,15 +2,16 @@
 
 import pytest
 
-from tellerwatch.plans.catalog import JOBS
+from tellerwatch.plans.catalog import JOBS, jobs_of
+from tellerwatch.plans.examples import jobs as examples
 from tellerwatch.plans.expected import sql_file
 from tests.comparing import assert_matches_sql
 
-STATED = [name for name, job in JOBS.items() if sql_file(job).exists()]
+STATED = {name: job for name, job in (JOBS | jobs_of(examples)).items() if sql_file(job).exists()}
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_job_matches_its_statement(spark, data_dir, empty_dir, name):
-    job = JOBS[name]
+    job = STATED[name]
     rows = assert_matches_sql(job(spark, data_dir), job, data_dir)
     assert rows or data_dir == empty_dir, "the input gives the job nothing to find"

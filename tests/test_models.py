@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tellerwatch.models.segments import FEATURES
+from tellerwatch.plans.examples import jobs as examples
 from tellerwatch.plans.scoring import jobs
 from tests.awkward import awkward_tables
 from tests.comparing import assert_same_rows, rows_of, select
@@ -18,7 +19,7 @@ STREAM_FEATURES = "ln(1 + greatest(amount, 0)) / 10, failed::INT, (hour(event_ti
 
 
 def test_later_cases_are_ranked_well_and_the_quality_is_saved(spark, sample_dir, output):
-    scored = rows_of(jobs.fraud_score_model(spark, sample_dir, output=output))
+    scored = rows_of(examples.fraud_score_model(spark, sample_dir, output=output))
     assert_same_rows([row[:2] for row in scored], select(sample_dir, CASES))
     verdicts = dict(select(sample_dir, "FROM fraud_verdicts"))
     frauds, others = (
@@ -32,7 +33,7 @@ def test_later_cases_are_ranked_well_and_the_quality_is_saved(spark, sample_dir,
 
 
 def test_a_score_uses_neither_later_rows_nor_verdicts_of_scored_cases(spark, awkward_dir, tmp_path):
-    before = rows_of(jobs.fraud_score_model(spark, awkward_dir))
+    before = rows_of(examples.fraud_score_model(spark, awkward_dir))
     assert_same_rows([row[:2] for row in before], select(awkward_dir, CASES))
     assert all(0 <= score <= 1 for _, _, score in before)
 
@@ -43,7 +44,7 @@ def test_a_score_uses_neither_later_rows_nor_verdicts_of_scored_cases(spark, awk
     now = datetime(2025, 3, 9, 5, 35)
     later = {"txn_time": f"{now}.001", "amount": 9e4, "pin_status": "FAILED"}
     tables["bank_transactions"] += [row | later for row in tables["bank_transactions"]]
-    after = rows_of(jobs.fraud_score_model(spark, write_tables(tmp_path, **tables)))
+    after = rows_of(examples.fraud_score_model(spark, write_tables(tmp_path, **tables)))
     assert [row for row in after if row[1] <= now] == [row for row in before if row[1] <= now]
 
 
@@ -124,7 +125,7 @@ def test_accounts_that_are_all_alike_share_a_segment_and_have_no_anomaly_score(s
 @pytest.mark.parametrize(
     "job",
     [
-        jobs.fraud_score_model,
+        examples.fraud_score_model,
         jobs.stream_model_scores,
         jobs.account_segments,
         jobs.window_anomaly_scores,

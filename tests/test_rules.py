@@ -8,6 +8,7 @@ from tellerwatch import RuleSettings, schemas
 from tellerwatch.operators import rules
 from tellerwatch.operators.alerts import ALERT_IDENTITY
 from tellerwatch.operators.transactions import valid_withdrawals
+from tellerwatch.plans.examples import jobs as examples
 from tellerwatch.plans.inputs import archived_withdrawals
 from tellerwatch.plans.rules import jobs
 from tests.comparing import assert_same_rows, rows_of
@@ -87,9 +88,10 @@ def test_file_statistics_do_not_hide_a_nan(spark, tmp_path):
 def test_a_second_backfill_replaces_the_first(spark, awkward_dir, output):
     first = rows_of(jobs.backfill_alerts(spark, awkward_dir, output=output))
     assert_same_rows(rows_of(jobs.backfill_alerts(spark, awkward_dir, output=output)), first)
+    assert spark.read.parquet(output).count() == len(first)
 
 
 def test_a_second_refresh_writes_nothing(spark, awkward_dir, output):
-    first = jobs.incremental_alert_refresh(spark, awkward_dir, output=output)
-    second = jobs.incremental_alert_refresh(spark, awkward_dir, output=output)
+    first = examples.incremental_alert_refresh(spark, awkward_dir, output=output)
+    second = examples.incremental_alert_refresh(spark, awkward_dir, output=output)
     assert sorted(second.inputFiles()) == sorted(first.inputFiles())
