@@ -55,7 +55,8 @@ def select_languages(
         start = chosen[:, hopeful]
         start[candidates[hopeful], np.arange(len(hopeful))] = full[candidates[hopeful], hopeful]
         words = spans(offsets[hopeful], counts[hopeful])
-        tried, fit = fit_proportions(likelihoods[:, words], offsets_of(counts[hopeful]), start, steps)
+        bounds = offsets_of(counts[hopeful])
+        tried, fit = fit_proportions(likelihoods.take(words, axis=1), bounds, start, steps)
         pays = fit - best[hopeful] > cost[hopeful]
         chosen[:, hopeful[pays]], best[hopeful[pays]] = tried[:, pays], fit[pays]
 

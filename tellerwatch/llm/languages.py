@@ -28,7 +28,7 @@ _FEATURES = 1 << _FEATURE_BITS
 # The share of a language's n-grams that is taken to be like those of all languages together.
 _BACKGROUND = 0.01
 
-# No word makes a language less likely than this against the best one, as it may be a loan or a name.
+# A word may be a loan or a name, so none makes a language less likely than this against the best.
 _LEAST_LIKELIHOOD = 1e-4
 
 
@@ -38,8 +38,9 @@ class LanguageModel:
 
     Attributes:
         languages: The learned labels, most frequent first.
-        log_priors: How frequent each is.
-        log_likelihoods: A row per language and a column per feature.
+        log_priors: How frequent ``und`` and then each of these is.
+        log_likelihoods: A row for each of those and a column per feature. Under ``und`` all
+            features are equally likely, so it takes the words that resemble no learned language.
     """
 
     languages: tuple[str, ...]
@@ -70,7 +71,9 @@ class LanguageModel:
         shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
         background = (shares.sum(axis=0) + _BACKGROUND / _FEATURES) / max(len(documents), 1)
         smoothed = (1 - _BACKGROUND) * shares + _BACKGROUND * background
-        return cls(tuple(documents), np.log(list(documents.values())), np.log(smoothed, dtype="f4"))
+        likelihoods = np.vstack((np.full(_FEATURES, 1 / _FEATURES), smoothed))
+        log_priors = np.log([1, *documents.values()])
+        return cls(tuple(documents), log_priors, np.log(likelihoods, dtype="f4"))
 
     def identify(
         self, spark: SparkSession, text: Column | str, penalty: float = 3.0, steps: int = 8
@@ -82,7 +85,8 @@ class LanguageModel:
         `select_languages`. Ties go to the more frequent language.
 
         A null text, one without a letter, and any text under a model without languages is
-        ``und`` with a score of 0. A text is read to its end, however long it is.
+        ``und`` with a score of 0. Any other text gets a learned language, if need be with a score
+        of 0. A text is read to its end, however long it is.
         """
         model = spark.sparkContext.broadcast(self)
         return by_slices(
@@ -100,21 +104,22 @@ class LanguageModel:
         counts = row_sums(lettered, words.offsets) * bool(self.languages)
         readable = np.flatnonzero(counts)
         proportions = np.zeros((len(texts), 1 + len(self.languages)))
-        confidence = np.zeros(len(texts))
+        main, confidence = np.zeros(len(texts), int), np.zeros(len(texts))
         if len(readable):
             likelihoods = self._word_likelihoods(words.vocabulary).take(words.ids[lettered], axis=1)
             chosen, confidence[readable] = select_languages(
                 likelihoods, offsets_of(counts[readable]), self.log_priors, penalty, steps
             )
-            proportions[readable, 1:] = chosen.T
+            proportions[readable] = chosen.T
+            main[readable] = 1 + chosen[1:].argmax(axis=0)
 
         names = pa.array([UNDETERMINED, *self.languages])
         ranking = np.argsort(-proportions, axis=1, kind="stable")
         ranked = np.take_along_axis(proportions, ranking, axis=1)
         bounds = offsets_of((ranked > 0).sum(axis=1)).astype(np.int32)
         return struct_of(
-            lang=names.take(ranking[:, 0]),
-            score=np.minimum(ranked[:, 0] * confidence, 1.0),
+            lang=names.take(main),
+            score=np.minimum(proportions[np.arange(len(texts)), main] * confidence, 1.0),
             languages=pa.ListArray.from_arrays(bounds, names.take(ranking[ranked > 0])),
             proportions=pa.ListArray.from_arrays(bounds, ranked[ranked > 0]),
         )
@@ -122,17 +127,18 @@ class LanguageModel:
     def _word_likelihoods(self, vocabulary: pa.Array) -> np.ndarray:
         """Relative to each word's best language. The orders overlap, so they are averaged."""
         features, offsets = _features(vocabulary)
-        logs = np.array(
-            [row_sums(row.take(features).sum(axis=0), offsets, "f4") for row in self.log_likelihoods]
-        )
+        per_byte = (row.take(features).sum(axis=0) for row in self.log_likelihoods)
+        logs = np.array([row_sums(each, offsets, np.float32) for each in per_byte])
         relative = (logs - logs.max(axis=0)) / _ORDERS
         return np.exp(np.maximum(relative, np.float32(np.log(_LEAST_LIKELIHOOD))))
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.25) -> DataFrame:
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5
+) -> DataFrame:
     """The rows, with all their columns, whose ``text`` has a main language of at least this score.
 
-    Texts that are null or have no letter go. A model without languages rejects nothing.
+    Null, letterless and foreign texts go. A model without languages rejects nothing.
     """
     if not model.languages:
         return documents

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tellerwatch.llm import jobs
+from tellerwatch.llm.conventions import is_held_out, read_corpus_table
 from tellerwatch.llm.languages import LanguageModel, keep_identified
 from tests.llm.corpus import documents, prose, table
 
@@ -31,12 +32,13 @@ def mixture(**words: int) -> str:
 def test_held_out_documents_are_identified_and_their_labels_unused(spark, sample_dir, tmp_path):
     truth = {row["doc_id"]: row["lang"] for row in table(sample_dir)}
     found = sorted(jobs.document_languages(spark, sample_dir).collect())
-    assert [row.held_out for row in found] == [zlib.crc32(b"%d" % n) % 4 == 2 for n in sorted(truth)]
+    folds = [zlib.crc32(b"%d" % number) % 4 for number in sorted(truth)]
+    assert [row.held_out for row in found] == [fold == 2 for fold in folds]
     held_out = [row.lang_pred == truth[row.doc_id] for row in found if row.held_out]
     assert sum(held_out) > 0.99 * len(held_out) and all(0 <= row.score <= 1 for row in found)
 
-    relabelled = F.when(jobs.is_held_out(4), "xx").otherwise(F.col("lang"))
-    changed = jobs.read_corpus_table(spark, sample_dir).withColumn("lang", relabelled)
+    relabelled = F.when(is_held_out(4), "xx").otherwise(F.col("lang"))
+    changed = read_corpus_table(spark, sample_dir).withColumn("lang", relabelled)
     changed.write.parquet(str(tmp_path / "documents.parquet"))
     assert sorted(jobs.document_languages(spark, str(tmp_path)).collect()) == found
 
@@ -56,20 +58,20 @@ def test_the_end_of_a_long_text_counts(spark, model):
     assert (found.lang, found.score) == ("bb", pytest.approx(0.6, abs=0.01))
 
 
-def test_only_texts_without_a_letter_are_undetermined(spark, model):
-    texts = [None, "", " \n", "12 ... € 🙂", "漢字", "q", "bako", "bako"]
+def test_letterless_texts_are_undetermined_and_foreign_ones_score_nothing(spark, model):
+    texts = [None, "", " \n", "12 ... € 🙂", "漢字 漢字", "qqq xyzzy", "bako", "bako"]
     found = identified(spark, model, texts)
     assert [tuple(each) for each in found[:4]] == [("und", 0.0, [], [])] * 4
-    assert all(each.lang in SYLLABLES and 0 < each.score <= 1 for each in found[4:])
+    assert [each[:3] for each in found[4:6]] == [("aa", 0.0, ["und"])] * 2
     rows = documents(spark, texts)
     kept = keep_identified(rows, model)
-    assert kept.columns == rows.columns and {row.doc_id for row in kept.collect()} == {4, 5, 6, 7}
+    assert kept.columns == rows.columns and {row.doc_id for row in kept.collect()} == {6, 7}
 
 
 def test_a_tie_goes_to_the_first_of_equally_frequent_languages(spark):
     twins = LanguageModel.fit(documents(spark, ["same words"] * 2, lang=["yy", "xx"]))
     (found,) = identified(spark, twins, ["same"])
-    assert (found.lang, found.score) == ("xx", pytest.approx(0.5))
+    assert (found.lang, found.score) == ("xx", pytest.approx(1 / (2 + 1e-4)))
 
 
 def test_without_examples_nothing_is_known_or_rejected(spark):
