@@ -98,7 +98,8 @@ class Codec:
 
     def decode(self, packed: pa.Array) -> pa.Array:
         ids, offsets = from_binary(packed, TOKEN_ID)
-        spelled = join_rows(self._spellings.take(np.minimum(ids, len(self._spellings) - 1)), offsets)
+        known = np.minimum(ids, len(self._spellings) - 1)
+        spelled = join_rows(self._spellings.take(known), offsets)
         return pa.array([row.decode(errors="replace") for row in spelled.to_pylist()], pa.string())
 
 

@@ -4,28 +4,28 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (p
 ``labels`` (doc_id, quality, toxic) and ``embeddings`` (vec_id, embedding).
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerwatch.llm import warc
 from tellerwatch.llm.bpe import BytePairTokenizer
+from tellerwatch.llm.conventions import (
+    BYTE_TOKENIZER,
+    is_held_out,
+    pack_with_checksums,
+    read_corpus_table,
+)
 from tellerwatch.llm.languages import LanguageModel
 from tellerwatch.llm.licences import scan_licences
 from tellerwatch.llm.minmax import Resemblance
 from tellerwatch.llm.near_duplicates import find_near_duplicates
 from tellerwatch.llm.neighbours import VectorIndex
 from tellerwatch.llm.ngram_scoring import score_documents
-from tellerwatch.llm.packing import pack_documents
 from tellerwatch.llm.quality import judge_quality
 from tellerwatch.llm.tokenizing import read_tokenizer
 from tellerwatch.llm.urls import ALLOW, BLOCK, Reputation, UrlRule, judge_urls, url_path
 from tellerwatch.operators.skew import attach
 from tellerwatch.sources.folders import output_folder
-from tellerwatch.sources.tables import table_folder
-
-PACKING_TOKENIZER = "word_bpe_49k.json"
-PACKING_END_ID = 2
-BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 URL_RULES = (
     UrlRule(BLOCK, "net", "/"),
@@ -35,42 +35,18 @@ URL_RULES = (
 )
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """A table of the data folder, with whatever columns it has."""
-    return spark.read.parquet(table_folder(spark, data_dir, name).path)
-
-
-def is_held_out(folds: int) -> Column:
-    """One of so many folds of the documents, fixed by their ids. A null id is not in it."""
-    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(2)
-
-
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose four-word shingles are at least 80% alike, and keep the first."""
     return find_near_duplicates(read_corpus_table(spark, data_dir), Resemblance(shingle_words=4))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its checksum."""
     return pack_with_checksums(read_corpus_table(spark, data_dir), tokenizer_dir).drop("ids")
 
 
-def pack_with_checksums(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of sequences of 4,096 tokens that each mirror the sources of the corpus."""
-    tokenizer = read_tokenizer(PACKING_TOKENIZER, tokenizer_dir)
-    return pack_documents(documents, tokenizer, PACKING_END_ID).selectExpr(
-        "doc_id",
-        "start",
-        "length",
-        "crc32(ids) AS ids_crc32",
-        "doc_tokens",
-        "sequence_id",
-        "offset",
-        "source",
-        "ids",
-    )
-
-
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn languages from three quarters of the documents, and identify those of all."""
     documents, held_out = read_corpus_table(spark, data_dir), is_held_out(4)
@@ -132,7 +108,8 @@ def token_round_trips(
 ) -> DataFrame:
     """Encode and decode each document, and give digests of the ids and of the decoded text."""
     tokenizer = BytePairTokenizer(spark, read_tokenizer(BYTE_TOKENIZER, tokenizer_dir))
-    encoded = read_corpus_table(spark, data_dir).select("doc_id", tokenizer.encode("text").alias("ids"))
+    documents = read_corpus_table(spark, data_dir)
+    encoded = documents.select("doc_id", tokenizer.encode("text").alias("ids"))
     return encoded.select(
         "doc_id",
         F.expr("length(ids) DIV 4 AS n_tokens"),

@@ -34,7 +34,10 @@ _GRANTED = (
     "(?<!not )(?:(?:licensed|released|distributed|published|available|provided|offered|covered)"
     " (?:under|by)(?: the terms of)?|spdx license identifier|^license)(?: the| an?)?"
 )
-_VERSION = "(?: license)?(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
+_VERSION = (
+    "(?: license)?(?: as published by the free software foundation)?(?: either)?"
+    " ?(?:version |v ?)?"
+)
 _CREATIVE_COMMONS = "(?:cc by|creative commons attribution)"
 _NC, _ND, _SA = " (?:nc|non ?commercial)", " (?:nd|no ?deriv(?:ative)?s)", " (?:sa|share ?alike)"
 
@@ -42,7 +45,12 @@ _NC, _ND, _SA = " (?:nc|non ?commercial)", " (?:nd|no ?deriv(?:ative)?s)", " (?:
 # Where one name begins another, the longer stands first.
 _NAMED = (
     ("AGPL", "(?:gnu )?(?:affero general public|agpl)", ("3.0",), COPYLEFT),
-    ("LGPL", "(?:gnu )?(?:(?:lesser|library) general public|lgpl)", ("2.0", "2.1", "3.0"), COPYLEFT),
+    (
+        "LGPL",
+        "(?:gnu )?(?:(?:lesser|library) general public|lgpl)",
+        ("2.0", "2.1", "3.0"),
+        COPYLEFT,
+    ),
     ("GPL", "(?:gnu )?(?:general public|gpl)", ("2.0", "3.0"), COPYLEFT),
     ("GFDL", "(?:gnu free documentation|gfdl)", ("1.2", "1.3"), COPYLEFT),
     ("MPL", "(?:mozilla public|mpl)", ("1.1", "2.0"), COPYLEFT),
@@ -66,7 +74,7 @@ _NAMED = (
 _STANDARD_SENTENCES = {
     "MitGrant": "permission is hereby granted free of charge to any person obtaining a copy",
     "MitNotice": "the above copyright notice and this permission notice shall be included",
-    "IscGrant": "permission to use copy modify and(?: or)? distribute this software for any purpose",
+    "IscGrant": "permission to use copy modify and(?: or)? distribute this software for any",
     "BsdGrant": "redistribution and use in source and binary forms",
     "BsdSource": "redistributions of source code must retain",
     "BsdBinary": "redistributions in binary form must reproduce",

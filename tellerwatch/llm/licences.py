@@ -71,9 +71,8 @@ def _known_sentences(lowered: Column, sentences: Mapping[str, str], cues: Sequen
         return F.greatest(F.lit(False), *(text.contains(cue) for cue in cues))
 
     def identify(normal: Column) -> Column:
-        return F.coalesce(
-            *(F.when(normal.rlike(rf"\b(?:{pattern})\b"), name) for name, pattern in sentences.items())
-        )
+        found = {name: normal.rlike(rf"\b(?:{pattern})\b") for name, pattern in sentences.items()}
+        return F.coalesce(*(F.when(fits, name) for name, fits in found.items()))
 
     def examine(sentence: Column, place: Column) -> Column:
         name = F.transform(F.array(normalise(sentence)), identify)[0]
@@ -85,11 +84,12 @@ def _known_sentences(lowered: Column, sentences: Mapping[str, str], cues: Sequen
 
 
 def _match_rules(known: Column, rules: Sequence[Rule]) -> Column:
-    """The ``strictness`` and ``licence`` of each rule that fits, as earlier ones use up sentences."""
+    """The ``strictness`` and ``licence`` of each rule that fits what earlier ones have left."""
 
     def written(each: Column, number: Column) -> Column:
         skipped = each["place"] - F.get(known, number - 1)["place"] - 1
-        return F.concat(F.when(skipped > _MAX_SKIPPED, f"{_GAP}<").otherwise("<"), each["id"], F.lit(">"))
+        opening = F.when(skipped > _MAX_SKIPPED, f"{_GAP}<").otherwise("<")
+        return F.concat(opening, each["id"], F.lit(">"))
 
     def apply(state: Column, rule: Column) -> Column:
         used = F.struct(

@@ -84,7 +84,8 @@ class VectorIndex:
         sample = points.orderBy(F.xxhash64("vec_id", F.lit(settings.seed)))
         sample = materialize(sample.limit(settings.sample_rows))
         truth = materialize(exact._probe(sample, k))
-        involved = with_keys(points, truth.select("vec_id").union(sample.select("vec_id")), ["vec_id"])
+        wanted = truth.select("vec_id").union(sample.select("vec_id"))
+        involved = with_keys(points, wanted, ["vec_id"])
         known, pairs = involved.toArrow().sort_by("vec_id"), truth.toArrow()
         ids, matrix = known["vec_id"].to_numpy(), _matrix(known["embedding"], dimensions)
         query_ids, owners = np.unique(pairs["query_id"].to_numpy(), return_inverse=True)
@@ -108,7 +109,7 @@ class VectorIndex:
         return cls(points, exact.size, tables, block_rows)
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
-        """The ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and the distance as ``score``.
+        """The ``k`` nearest found: ``query_id``, ``rank``, ``vec_id``, and distance as ``score``.
 
         Queries are rows like those of `fit`, and never find their own id. Ties go to the smaller
         id. A query whose buckets hold too few points is measured against all of them.
@@ -156,7 +157,7 @@ class VectorIndex:
         tile = """explode(if(
             is_query,
             transform(sequence(0, rows - 1), row -> array(row, pmod(xxhash64(vec_id), columns))),
-            transform(sequence(0, columns - 1), column -> array(pmod(xxhash64(vec_id), rows), column))
+            transform(sequence(0, columns - 1), each -> array(pmod(xxhash64(vec_id), rows), each))
         ))"""
         rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         return (
@@ -190,13 +191,15 @@ def _place(
     tables: HashTables, cells: int, is_query: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A row for each cell in which a vector has buckets: its own, or those that it probes."""
+    locate = tables.probe_sequences if is_query else tables.buckets
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
             part = batch.slice(start, _ROWS_AT_ONCE)
             vectors = _matrix(part["embedding"], tables.directions.shape[2])
-            buckets = tables.probe_sequences(vectors) if is_query else tables.buckets(vectors)[..., None]
+            buckets = np.atleast_3d(locate(vectors))
             _, table_count, per_table = buckets.shape
-            cell = (scramble(buckets.ravel().view(np.uint64)) >> np.uint64(24)).astype(np.int64) % cells
+            mixed = scramble(buckets.ravel().view(np.uint64)) >> np.uint64(24)
+            cell = mixed.astype(np.int64) % cells
             keys = np.arange(buckets.size) // per_table * cells + cell
             order = np.argsort(keys, kind="stable")
             cuts = np.append(np.flatnonzero(run_starts(keys[order])), buckets.size)
@@ -226,7 +229,8 @@ def _rerank(tile: pa.Table, dimensions: int, k: int) -> pa.Table:
     sizes = homes.searchsorted(probed, "right") - firsts
 
     found = {"query_id": [ids[:0]], "vec_id": [ids[:0]], "score": [np.zeros(0)]}
-    query_ids, query_vectors = queries["vec_id"].to_numpy(), _matrix(queries["embedding"], dimensions)
+    query_ids = queries["vec_id"].to_numpy()
+    query_vectors = _matrix(queries["embedding"], dimensions)
     for query_id, vector, start, stop in zip(query_ids, query_vectors, offsets, offsets[1:]):
         candidates = spans(firsts[start:stop], sizes[start:stop])
         candidates = candidates[ids[candidates] != query_id]

@@ -1,4 +1,4 @@
-"""P-stable hash tables (Datar et al. 2004), and the order in which to probe them (Lv et al. 2007)."""
+"""P-stable hash tables (Datar et al. 2004), and the order of probing them (Lv et al. 2007)."""
 
 from __future__ import annotations
 

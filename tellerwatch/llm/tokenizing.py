@@ -20,7 +20,7 @@ _TEXTS_AT_ONCE = 2048
 # Steps that treat a word the same whatever stands beyond the white space around it.
 _WORDWISE_NORMALIZERS = {"NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents"}
 _SPACE_DROPPERS = {"Whitespace", "WhitespaceSplit", "BertPreTokenizer"}
-_SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_SQUEEZE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _KEEP_WORDS = {
     "type": "Split",
     "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -83,11 +83,12 @@ def drops_white_space(definition: dict) -> bool:
     """Whether the tokenizer is known to cut at all white space and to make no token of it."""
     normalizers = _steps(definition["normalizer"], "normalizers")
     first, *others = _steps(definition["pre_tokenizer"], "pretokenizers") or [{"type": None}]
+    added = (token["content"] for token in definition["added_tokens"])
     return (
-        all(step["type"] in _WORDWISE_NORMALIZERS or step == _SQUEEZE_SPACES for step in normalizers)
+        all(each["type"] in _WORDWISE_NORMALIZERS or each == _SQUEEZE for each in normalizers)
         and (first["type"] in _SPACE_DROPPERS or first == _KEEP_WORDS)
-        and all(step["type"] == "ByteLevel" for step in others)
-        and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
+        and all(each["type"] == "ByteLevel" for each in others)
+        and all(each.split() == [each] for each in added)
     )
 
 

@@ -73,7 +73,7 @@ class Reputation:
 
     @classmethod
     def fit(cls, outcomes: DataFrame, suffixes: Sequence[str] = PUBLIC_SUFFIXES) -> "Reputation":
-        """Learn from rows of ``url`` and ``is_bad``. Those without a host or an outcome are unused."""
+        """Learn from the rows of ``url`` and ``is_bad`` that have both a host and an outcome."""
         scratch = Scratch(outcomes.sparkSession)
         by_host = (
             outcomes.select(url_host("url").alias("host"), "is_bad")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tellerwatch.functions.times import instant, iso_text
 from tellerwatch.llm.tasks import ship_library
 from tellerwatch.llm.warc_streams import Chunk, WarcError, read_stream, write_stream
 from tellerwatch.operators.skew import attach
@@ -57,9 +58,11 @@ def page_chunks(
     same record id. Other columns are ignored, and no rows give no chunks.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
+    url = F.coalesce("url", F.lit("about:blank"))
+    moment = fetched_at or datetime.now(UTC)
     records = pages.select(
         "page_id",
-        F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"[\x00-\x20]", "%20").alias("url"),
+        F.regexp_replace(url, r"[\x00-\x20]", "%20").alias("url"),
         payload.alias("payload"),
         F.length(payload).alias("size"),
         F.sha1(payload).alias("digest"),
@@ -76,7 +79,7 @@ def page_chunks(
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": _record_id("page_id"),
-        "WARC-Date": F.lit(f"{(fetched_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"),
+        "WARC-Date": iso_text(instant(moment.replace(microsecond=0))),
         "WARC-Target-URI": F.col("url"),
         PAGE_ID: F.col("page_id").cast("string"),
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), _base32("digest")),
@@ -173,14 +176,14 @@ def describe_records(chunks: DataFrame) -> DataFrame:
 def _record_id(page_id: str) -> Column:
     """A name-based UUID of the page and its payload, the same in every attempt of a task."""
     digits = F.md5(F.concat_ws("/", F.col(page_id).cast("string"), "digest"))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(...).(...)(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(digits, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _base32(hex_digest: str) -> Column:
     """Ten hexadecimal digits at a time are eight in base 32."""
-    groups = (
-        F.lpad(F.conv(F.substring(hex_digest, start, 10), 16, 32), 8, "0") for start in (1, 11, 21, 31)
-    )
+    tens = (F.substring(hex_digest, start, 10) for start in (1, 11, 21, 31))
+    groups = (F.lpad(F.conv(ten, 16, 32), 8, "0") for ten in tens)
     return F.translate(
         F.concat(*groups), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
     )

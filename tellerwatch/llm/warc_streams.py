@@ -99,7 +99,7 @@ def _parse_fields(head: bytes) -> dict[str, str]:
     """Folded lines are joined, and so are the values of a repeated name, by commas."""
     fields: dict[str, str] = {}
     for line in head.replace(b"\r\n ", b" ").replace(b"\r\n\t", b" ").splitlines():
-        name, colon, value = (part.strip().decode(errors="replace") for part in line.partition(b":"))
+        name, colon, value = map(str.strip, line.decode(errors="replace").partition(":"))
         if colon:
             fields[name] = f"{fields[name]}, {value}" if name in fields else value
     return fields

@@ -35,7 +35,8 @@ class Words:
         ids = encoded.indices.to_numpy()
         offsets = pieces.offsets.to_numpy().astype(np.int64)
         blanks = np.flatnonzero(ids == pc.index(encoded.dictionary, "").as_py())
-        return cls(encoded.dictionary, np.delete(ids, blanks), offsets - blanks.searchsorted(offsets))
+        offsets -= blanks.searchsorted(offsets)
+        return cls(encoded.dictionary, np.delete(ids, blanks), offsets)
 
     @property
     def counts(self) -> np.ndarray:

@@ -3,7 +3,7 @@
 import hashlib
 import json
 import random
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from tellerwatch.llm import jobs
 from tellerwatch.llm.bpe import BytePairTokenizer, Codec
+from tellerwatch.llm.conventions import BYTE_TOKENIZER, PACKING_TOKENIZER
 from tellerwatch.llm.merges import Merges
 from tellerwatch.llm.pretokens import character_classes
 from tellerwatch.llm.tokenizing import read_tokenizer
@@ -20,7 +21,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 
 @pytest.fixture(scope="module")
 def definition() -> str:
-    return read_tokenizer(jobs.BYTE_TOKENIZER)
+    return read_tokenizer(BYTE_TOKENIZER)
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +35,7 @@ def packed_ids(library: Tokenizer, text: str | None) -> bytes:
 
 def plainly_merged(word: bytes, pairs: list[tuple]) -> list[bytes]:
     parts = [bytes([byte]) for byte in word]
-    while ranked := [(pairs.index(p), at) for at, p in enumerate(zip(parts, parts[1:])) if p in pairs]:
+    while ranked := [(pairs.index(p), at) for at, p in enumerate(pairwise(parts)) if p in pairs]:
         _, at = min(ranked)
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
     return parts
@@ -61,7 +62,7 @@ def test_odd_texts_make_the_round_trip(spark, definition, library):
 def test_any_ids_decode_as_in_the_library(spark, definition, library):
     chance = random.Random(0)
     rows = [chance.choices([*range(256), 50256, 60000], k=chance.randrange(9)) for _ in range(3000)]
-    packed = spark.createDataFrame([(np.array(ids, "<u4").tobytes(),) for ids in rows], "ids binary")
+    packed = spark.createDataFrame([(np.array(ids, "<u4").tobytes(),) for ids in rows], ["ids"])
     found = packed.select(BytePairTokenizer(spark, definition).decode("ids")).collect()
     assert [text for (text,) in found] == library.decode_batch(rows, skip_special_tokens=False)
 
@@ -74,7 +75,8 @@ def test_random_texts_get_the_ids_of_the_library(definition, library):
     points = [point for point in range(0, 0x110000, 13) if not 0xD800 <= point < 0xE000]
     texts += [f"a{chr(point)}1{chr(point)}! {chr(point)}'s" for point in points]
     found = Codec(json.loads(definition), character_classes()).encode(pa.array(texts))
-    wrong = [text for text, ids in zip(texts, found.to_pylist()) if ids != packed_ids(library, text)]
+    encoded = zip(texts, found.to_pylist())
+    wrong = [text for text, ids in encoded if ids != packed_ids(library, text)]
     assert not wrong
 
 
@@ -103,4 +105,4 @@ def test_verification_accepts_exactly_the_right_proposals(seed):
 
 def test_other_kinds_of_tokenizer_are_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
-        BytePairTokenizer(spark, read_tokenizer(jobs.PACKING_TOKENIZER))
+        BytePairTokenizer(spark, read_tokenizer(PACKING_TOKENIZER))

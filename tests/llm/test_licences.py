@@ -70,7 +70,7 @@ def test_the_sample_is_scanned_without_python_or_a_shuffle(spark, sample_dir):
 def test_rules_need_their_sentences_in_order_and_the_strictest_licence_leads(spark):
     found = sorted(scan_licences(documents(spark, list(NOTICES))).collect())
     assert [row.licences for row in found] == list(NOTICES.values())
-    assert found[0].sentence_ids == ["AllRights", "BsdGrant", "BsdSource", "BsdBinary", "BsdEndorse"]
+    assert found[0].sentence_ids == "AllRights BsdGrant BsdSource BsdBinary BsdEndorse".split()
     mixed = [(row.licence, row.freedom) for row in found if len(row.licences) > 1]
     assert mixed == [("CC-BY-ND", "restricted"), (RESERVED, "proprietary")]
 

@@ -29,7 +29,8 @@ def nearest(points: dict[int, list], query: int, k: int) -> list[tuple]:
 
 def test_the_sample_has_exact_scores_and_high_recall(spark, sample_dir):
     points = {row["vec_id"]: row["embedding"] for row in table(sample_dir, "embeddings")}
-    everything = [row for query in range(0, len(points), 100) for row in nearest(points, query, 999)]
+    queries = range(0, len(points), 100)
+    everything = [row for query in queries for row in nearest(points, query, len(points))]
     truth = {(query, number): (rank, score) for query, rank, number, score in everything}
     result = jobs.nearest_embeddings(spark, sample_dir)
     assert [kind for _, kind in result.dtypes] == ["bigint", "int", "bigint", "double"]

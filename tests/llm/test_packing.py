@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tellerwatch.llm import jobs
+from tellerwatch.llm.conventions import BYTE_TOKENIZER, PACKING_TOKENIZER
 from tellerwatch.llm.packing import Mixture, assemble_sequences, pack_documents
 from tellerwatch.llm.round_robin import RoundRobin
 from tellerwatch.llm.tokenizing import TextEncoder, drops_white_space, read_tokenizer
@@ -21,7 +22,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 
 @pytest.fixture(scope="module")
 def definition() -> str:
-    return read_tokenizer(jobs.PACKING_TOKENIZER)
+    return read_tokenizer(PACKING_TOKENIZER)
 
 
 def packed_ids(tokenizer: Tokenizer, text: str | None, end: tuple = (2,)) -> bytes:
@@ -114,10 +115,10 @@ def test_the_schedule_is_that_of_carried_deficits(seed):
         assert list(placed) == played[queue][first:]
 
 
-@pytest.mark.parametrize("name", [jobs.PACKING_TOKENIZER, jobs.BYTE_TOKENIZER])
+@pytest.mark.parametrize("name", [PACKING_TOKENIZER, BYTE_TOKENIZER])
 def test_remembering_words_changes_no_id(name):
     definition, chance = read_tokenizer(name), random.Random(0)
-    assert drops_white_space(json.loads(definition)) == (name == jobs.PACKING_TOKENIZER)
+    assert drops_white_space(json.loads(definition)) == (name == PACKING_TOKENIZER)
     parts = [*"aAΣİJ1'st.!< \n\t\x0b\x00\x1c\x85 ̸́̌漢🙂", "<|endoftext|>", "</w>"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(3000)]
     encoder, tokenizer = TextEncoder(definition), Tokenizer.from_str(definition)

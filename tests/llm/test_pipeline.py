@@ -22,7 +22,8 @@ def test_each_stage_removes_its_own_faults_and_leaves_clean_documents(spark):
     )
     *filters, (_, pack) = corpus_pipeline.STAGES
     columns = docs.dtypes
-    for (_, stage), removed in zip(filters, (letterless, poor | from_farm, [*copies, 5]), strict=True):
+    faults = (letterless, poor | from_farm, [*copies, 5])
+    for (_, stage), removed in zip(filters, faults, strict=True):
         docs = materialize(stage(spark, docs, "unused"))
         for number in removed:
             numbers.remove(number)

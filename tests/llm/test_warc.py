@@ -71,7 +71,7 @@ def test_chunks_carry_running_digests_and_copy_to_equal_files(spark, tmp_path):
     parent, rows = Folder(spark, str(tmp_path)), pages(spark, [(1, "u", "abcdefgh"), (2, "v", "")])
     made = warc.page_chunks(rows, datetime(2025, 1, 2, tzinfo=UTC)).coalesce(1)
     chunks = warc.read_chunks(warc.write_archives(made, parent, "first"), chunk_bytes=3)
-    assert {(row.chunk_no, row.is_last, row.data, row.payload_digest) for row in chunks.collect()} == {
+    assert set(chunks.select("chunk_no", "is_last", "data", "payload_digest").collect()) == {
         (0, False, b"abc", digest(b"abc")),
         (1, False, b"def", digest(b"abcdef")),
         (2, True, b"gh", digest(b"abcdefgh")),
@@ -105,7 +105,7 @@ def test_a_huge_record_passes_through_little_memory():
     block, count, packed = bytes(1 << 18), 256, io.BytesIO()
     headers = {"Content-Length": str(len(block) * count)}
     tracemalloc.start()
-    chunks = (Chunk("r", number, number == count - 1, headers, b"", block) for number in range(count))
+    chunks = (Chunk("r", n, n == count - 1, headers, b"", block) for n in range(count))
     write_stream(chunks, packed, 1)
     packed.seek(0)
     size = max(chunk.payload_bytes for chunk in read_stream(gzip.open(packed), len(block)))
@@ -123,4 +123,4 @@ def test_damaged_streams_are_refused(damaged):
 @pytest.mark.parametrize("numbers", [[1], [0], [0, 0]])
 def test_incomplete_records_are_not_written(numbers):
     with pytest.raises(WarcError):
-        write_stream([Chunk("r", number, False, {}, b"", b"x") for number in numbers], io.BytesIO(), 1)
+        write_stream([Chunk("r", n, False, {}, b"", b"x") for n in numbers], io.BytesIO(), 1)
