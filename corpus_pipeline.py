@@ -6,7 +6,7 @@ the last return the documents that stay, with their columns unchanged.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerwatch.llm.jobs import pack_with_checksums, read_corpus_table
+from tellerwatch.llm.conventions import pack_with_checksums, read_corpus_table
 from tellerwatch.llm.languages import LanguageModel, keep_identified
 from tellerwatch.llm.near_duplicates import drop_near_duplicates
 from tellerwatch.llm.quality import keep_quality
