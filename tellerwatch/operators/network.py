@@ -121,8 +121,7 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
                 ways_in.append(to_bypassed)
             frontier, improved = found.add(_improvements(frontier, steps, found.read()))
         for to_bypassed in reversed(ways_in):
-            neighbours = possibly_in(found.read(), to_bypassed, ["node"])
-            found.add(_offers(neighbours, to_bypassed))
+            found.add(_best(_offers(found.read(), to_bypassed)))
         return materialize(
             _best(found.read().where(F.col("node").startswith("a"))).selectExpr(
                 "substr(node, 2) AS account_id",
@@ -139,18 +138,16 @@ def _best(results: DataFrame) -> DataFrame:
 
 
 def _offers(results: DataFrame, steps: DataFrame) -> DataFrame:
-    """The best that each node can get from these results in one step."""
+    """What these results offer to the nodes one step on."""
     onward = attach(steps, results, ["node"])
-    return _best(onward.selectExpr("next AS node", "distance + length AS distance", "source"))
+    return onward.selectExpr("next AS node", "distance + length AS distance", "source")
 
 
 def _improvements(frontier: DataFrame, steps: DataFrame, known: DataFrame) -> DataFrame:
-    """The frontier's offers that beat what is known. Only its surroundings are shuffled."""
-    nearby = possibly_in(steps, frontier, ["node"])
-    rivals = possibly_in(known, nearby.selectExpr("next AS node"), ["node"])
-    offers = _offers(frontier, nearby).withColumn("is_new", F.lit(True))
-    best = _best(offers.unionByName(rivals.withColumn("is_new", F.lit(False))))
-    return best.where("is_new").drop("is_new")
+    """The frontier's offers that beat what is known. Only their rivals are shuffled with them."""
+    offers = _offers(frontier, steps).withColumn("is_new", F.lit(True))
+    rivals = possibly_in(known, offers, ["node"]).withColumn("is_new", F.lit(False))
+    return _best(offers.unionByName(rivals)).where("is_new").drop("is_new")
 
 
 def _steps(links: DataFrame) -> DataFrame:
