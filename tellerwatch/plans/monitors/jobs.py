@@ -22,9 +22,7 @@ def stream_deduplicated_bursts(
     settings: RuleSettings = DEFAULTS,
 ) -> DataFrame:
     """Count withdrawal bursts without resent messages, so that retries raise no alert."""
-    messages = topic_backlog(spark, data_dir)
-    bursts = windows.deduplicated_bursts(valid_withdrawals(messages.decoded()), settings)
-    return windows.run_upserts(messages, bursts, ACCOUNT_WINDOW, output_folder(spark, output))
+    return _track(spark, data_dir, trackers.DeduplicatedBursts(settings), output, settings)
 
 
 def stream_hopping_bursts(

@@ -42,12 +42,17 @@ def consume_from(source: Source, backlog: DataFrame, moment: datetime, folder: F
         unread = batch.join(reached, "partition_no", "left").where(
             "position IS NULL OR msg_offset > position"
         )
-        consumed.append(valid(decode(unread)).select(columns), batch_id)
-        offsets = batch.select("partition_no", "msg_offset").union(reached)
-        positions.append(newest(offsets), batch_id)
-
-    positions.append(newest(backlog.where(F.col("broker_time") < instant(moment))), OPENING_BATCH)
-    source.run([Sink("consumer", source.rows, positions, write=write)])
+        with Scratch(folder.spark) as scratch:
+            read = scratch.store(decode(unread).drop("msg_key", "msg_value"))
+            consumed.append(valid(read).select(columns), batch_id)
+            offsets = read.select("partition_no", "msg_offset").union(reached)
+            positions.append(newest(offsets), batch_id)
+
+    rows, is_backlog = source.rows, F.col("broker_time") < instant(moment)
+    if positions.append(newest(backlog.where(is_backlog)), OPENING_BATCH):
+        # None of these lies beyond its partition's position, so the scan may skip them.
+        rows = rows.where(~is_backlog)
+    source.run([Sink("consumer", rows, positions, write=write)])
     return consumed.read().drop("batch_id")
 
 

@@ -3,6 +3,7 @@
 The number of state partitions and the kind of state store are the session's, at any size of input.
 """
 
+import logging
 import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
@@ -20,6 +21,8 @@ from tellerwatch.sources.inbox import Inbox
 from tellerwatch.sources.tables import BatchTable
 from tellerwatch.sources.topic import for_decoding, stream_messages
 
+log = logging.getLogger(__name__)
+
 _POLL_SECONDS = 0.2
 _BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
 _FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
@@ -126,6 +129,10 @@ class Source(ABC):
                     queries.append(sink.start(**trigger))
                     stop_all.callback(queries[-1].stop)
             yield queries
+        for sink, query in zip(sinks, queries):
+            states = (state for each in query.recentProgress for state in each.stateOperators)
+            if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+                log.warning("%s: %d updates came for windows that had closed", sink.name, dropped)
 
 
 @dataclass(frozen=True)

@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerwatch import schemas
-from tellerwatch.config import DEFAULTS
+from tellerwatch.config import DEFAULTS, RuleSettings
 from tellerwatch.functions.numbers import exceeds
 from tellerwatch.functions.times import MICROS, add_seconds, from_micros
 from tellerwatch.operators import sequences
+from tellerwatch.operators.rules import MULTIPLE_WITHDRAWALS, account_windows, window_start
 from tellerwatch.operators.transactions import pin_accepted, pin_failed
 from tellerwatch.sources.folders import Folder, Scratch
 from tellerwatch.sources.tables import BatchTable
@@ -238,3 +239,29 @@ class AlertCooldown(Tracker):
     def finish(self, rows: DataFrame) -> DataFrame:
         pauses = sequences.merge_pauses(rows, self.pause_seconds, Scratch(rows.sparkSession))
         return pauses.withColumnRenamed("event_time", "raised_at")
+
+
+@dataclass(frozen=True)
+class DeduplicatedBursts(Tracker):
+    """Withdrawal bursts in which a resent message counts once.
+
+    The event time is part of a withdrawal's identity, so ids are forgotten with their window.
+    Unlike a stream's own deduplication, this thins a flood of copies out before the shuffle.
+    """
+
+    settings: RuleSettings = DEFAULTS
+
+    result_schema = "account_id string, window_start timestamp, withdrawal_count bigint"
+
+    def prepare(self, withdrawals: DataFrame) -> DataFrame:
+        return withdrawals.select("account_id", "transaction_id", "event_time")
+
+    def advance(
+        self, rows: DataFrame, horizon: Column, scratch: Scratch
+    ) -> tuple[DataFrame, DataFrame]:
+        is_open = add_seconds(window_start(self.settings), self.settings.window_seconds) > horizon
+        return self.finish(rows.where(~is_open)), rows.where(is_open).distinct()
+
+    def finish(self, rows: DataFrame) -> DataFrame:
+        counts = account_windows(rows.distinct(), ["withdrawal_count"], self.settings)
+        return counts.where(MULTIPLE_WITHDRAWALS.fires(self.settings))

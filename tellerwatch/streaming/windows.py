@@ -12,7 +12,6 @@ from tellerwatch.operators.rules import (
     ACCOUNT_WINDOW,
     HIGH_VALUE,
     MULTIPLE_WITHDRAWALS,
-    account_windows,
     by_window,
     with_watermark,
 )
@@ -22,8 +21,6 @@ from tellerwatch.sources.folders import Folder
 from tellerwatch.sources.tables import BatchTable
 from tellerwatch.streaming.runs import Sink, Source
 
-_SALTS = 4_096
-
 
 def run_upserts(source: Source, rows: DataFrame, keys: Sequence[str], folder: Folder) -> DataFrame:
     """Upsert the rows that each batch changes, and return the table's current row per key.
@@ -38,21 +35,6 @@ def run_upserts(source: Source, rows: DataFrame, keys: Sequence[str], folder: Fo
     return last_per_key(table.read(), keys, ["batch_id"]).drop("batch_id")
 
 
-def deduplicated_bursts(withdrawals: DataFrame, settings: RuleSettings = DEFAULTS) -> DataFrame:
-    """Withdrawal bursts in which a resent message counts once.
-
-    The event time is part of a withdrawal's identity, so the watermark can forget old ids. A
-    stream drops duplicates only after its shuffle, so a flood of copies is first thinned out
-    under a salt.
-    """
-    salt = F.pmod(F.xxhash64("partition_no", "msg_offset"), F.lit(_SALTS)).alias("salt")
-    salted = withdrawals.select("account_id", "transaction_id", "event_time", salt)
-    timed = with_watermark(salted, "event_time", settings.lateness_seconds)
-    unique = timed.dropDuplicates().drop("salt").dropDuplicates()
-    counts = account_windows(unique, ["withdrawal_count"], settings)
-    return counts.where(MULTIPLE_WITHDRAWALS.fires(settings))
-
-
 def hopping_bursts(
     withdrawals: DataFrame, settings: RuleSettings = DEFAULTS, hop_seconds: int = 60
 ) -> DataFrame:
