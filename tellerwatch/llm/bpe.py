@@ -11,21 +11,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tellerwatch.llm.arrays import TOKEN_ID, from_binary, join_rows, to_binary
-from tellerwatch.llm.merges import BYTES, Merges
-from tellerwatch.llm.pretokens import character_classes, word_starts
+from tellerwatch.llm.arrays import TOKEN_ID, from_binary, join_rows, struct_of, to_binary
+from tellerwatch.llm.merges import Merges
+from tellerwatch.llm.pretokens import as_bytes, character_classes, word_starts
 from tellerwatch.llm.tasks import as_text, by_slices
 
-# A tokenizer file writes these bytes as the characters of the same number, and the others in turn
-# as the characters from 256 on.
-_PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-_STAND_INS = dict(enumerate(sorted(set(range(BYTES)) - set(_PRINTABLE)), BYTES))
-
 
 class BytePairTokenizer:
     """Column functions for one tokenizer, given as the JSON of a ``tokenizers`` file.
 
-    Ids are packed as little-endian unsigned 32-bit integers. Both functions work on single rows,
+    Ids are packed as little-endian unsigned 32-bit integers. All functions work on single rows,
     so repeated rows and other columns are untouched and nothing is shuffled.
     """
 
@@ -54,19 +49,30 @@ class BytePairTokenizer:
             self._spark, lambda rows: _codec(*shared.value).decode(rows), packed, "string"
         )
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the text's ``ids`` and of their ``decoded`` text, from one Python worker."""
+        shared = self._shared
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            codec = _codec(*shared.value)
+            ids = codec.encode(texts)
+            return struct_of(ids=ids, decoded=codec.decode(ids))
+
+        return by_slices(self._spark, there_and_back, as_text(text), "ids binary, decoded string")
+
 
 class Codec:
     """What the column functions do to one slice of rows inside a task."""
 
     def __init__(self, definition: dict, classes: np.ndarray) -> None:
         model = definition["model"]
-        ids = {_spelling(token): number for token, number in model["vocab"].items()}
+        ids = {as_bytes(token): number for token, number in model["vocab"].items()}
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         added = {token["content"].encode(): token["id"] for token in definition["added_tokens"]}
         spellings = {number: spelling for spelling, number in (*ids.items(), *added.items())}
 
         self._classes = classes
-        self._merges = Merges([(_spelling(left), _spelling(right)) for left, right in pairs])
+        self._merges = Merges([(as_bytes(left), as_bytes(right)) for left, right in pairs])
         self._ids_by_age = np.array([ids[each] for each in self._merges.spellings], TOKEN_ID)
         self._spellings = pa.array([spellings.get(each, b"") for each in range(max(spellings) + 2)])
         self._added = pa.array(list(added), pa.binary())
@@ -108,10 +114,6 @@ def _codec(definition: str, classes: bytes) -> Codec:
     return Codec(json.loads(definition), np.frombuffer(classes, np.uint8))
 
 
-def _spelling(token: str) -> bytes:
-    return token.translate(_STAND_INS).encode("latin-1")
-
-
 def _require_plain_byte_level(definition: dict) -> None:
     model, cutting = definition["model"], definition["pre_tokenizer"] or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

@@ -109,10 +109,9 @@ def token_round_trips(
     """Encode and decode each document, and give digests of the ids and of the decoded text."""
     tokenizer = BytePairTokenizer(spark, read_tokenizer(BYTE_TOKENIZER, tokenizer_dir))
     documents = read_corpus_table(spark, data_dir)
-    encoded = documents.select("doc_id", tokenizer.encode("text").alias("ids"))
-    return encoded.select(
+    return documents.select("doc_id", tokenizer.round_trip("text").alias("trip")).selectExpr(
         "doc_id",
-        F.expr("length(ids) DIV 4 AS n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        "length(trip.ids) DIV 4 AS n_tokens",
+        "sha2(trip.ids, 256) AS ids_sha256",
+        "sha2(trip.decoded, 256) AS decoded_sha256",
     )

@@ -17,6 +17,22 @@ _CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 _PLANES_END = 0x40000
 _SURROGATES = range(0xD800, 0xE000)
 
+# A tokenizer file writes these bytes as the characters of the same number, and the others in turn
+# as the characters from 256 on.
+_PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+_BYTE_OF = dict(enumerate(sorted(set(range(0x100)) - set(_PRINTABLE)), 0x100))
+_CHARACTER_OF = {byte: character for character, byte in _BYTE_OF.items()}
+
+
+def as_bytes(token: str) -> bytes:
+    """The bytes that a token of a tokenizer file stands for."""
+    return token.translate(_BYTE_OF).encode("latin-1")
+
+
+def as_written(data: bytes) -> str:
+    """The bytes as a tokenizer file writes them."""
+    return data.decode("latin-1").translate(_CHARACTER_OF)
+
 
 @cache
 def character_classes() -> np.ndarray:

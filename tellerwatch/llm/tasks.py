@@ -16,6 +16,10 @@ from tellerwatch.sources.folders import scratch_folder
 # A task works on this much text at once, or on one longer text, which bounds its memory.
 SLICE_BYTES = 4 << 20
 
+# Spark's default batches are several times larger, and each is held in the JVM and in Python.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SLICES_PER_BATCH = 3
+
 _LIBRARY = Path(__file__).parents[1]
 _supplied = WeakSet()
 
@@ -48,8 +52,13 @@ def by_slices(
     schema: str,
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
-    """Apply a function from array to array to a text or binary column without nulls."""
+    """Apply a function from array to array to a text or binary column without nulls.
+
+    A session that sets no limit on the bytes of an Arrow batch gets one of a few slices.
+    """
     ship_library(spark)
+    if not spark.conf.get(_BATCH_BYTES, None):
+        spark.conf.set(_BATCH_BYTES, _SLICES_PER_BATCH * SLICE_BYTES)
 
     def apply(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(batch[rows]) for rows in slices_of(batch, slice_bytes)])
