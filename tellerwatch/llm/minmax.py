@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tellerwatch.llm.arrays import offsets_of, run_starts, struct_of, to_binary
+from tellerwatch.llm.arrays import run_starts, struct_of
 from tellerwatch.llm.words import Words, scramble
 
 SKETCH = "n_shingles bigint, fingerprint binary, buckets array<bigint>"
@@ -63,12 +63,6 @@ def shingle_sets(texts: pa.Array, settings: Resemblance) -> list[np.ndarray]:
     return [shingles[run_starts(shingles)] for shingles in ordered]
 
 
-def packed_sets(texts: pa.Array, settings: Resemblance) -> pa.Array:
-    """Each text's shingle set as one binary value."""
-    sets = shingle_sets(texts, settings)
-    return to_binary(np.concatenate(sets), offsets_of([len(each) for each in sets]))
-
-
 def signatures(sets: list[np.ndarray], settings: Resemblance) -> np.ndarray:
     """A row per set: its minima under all permutations, and then its maxima."""
     count = settings.permutations

@@ -42,7 +42,7 @@ def find_near_duplicates(
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     sketch = partial(minmax.sketches, settings=settings)
-    shingle = partial(minmax.packed_sets, settings=settings)
+    confirm = partial(confirm_links, settings=settings, block_shingles=block_shingles)
     with Scratch(spark) as scratch:
         sketched = by_slices(spark, sketch, as_text("text"), minmax.SKETCH).alias("sketch")
         sketches = scratch.store(texts.select("doc_id", sketched).select("doc_id", "sketch.*"))
@@ -50,13 +50,12 @@ def find_near_duplicates(
         copies = scratch.store(_equal_sets(usable))
         pools = _pools(without_keys(usable, copies, ["doc_id", "fingerprint"]), scratch)
 
-        shingles = by_slices(spark, shingle, as_text("text"), "binary").alias("shingles")
-        sets = scratch.store(with_keys(texts, pools, ["doc_id"]).select("doc_id", shingles))
-        confirm = partial(
-            confirm_links, sets=sets, percent=settings.percent, block_shingles=block_shingles
+        candidates = scratch.store(
+            with_keys(texts, pools, ["doc_id"]).withColumn("text", as_text("text"))
         )
-        followers = scratch.store(confirm(_around_nearest_leaders(pools)))
-        further = confirm(_divided_pools(pools, followers, scratch))
+        followers = scratch.store(confirm(_around_nearest_leaders(pools), candidates))
+        divided = _divided_pools(pools, followers, scratch)
+        further = confirm(divided, possibly_in(candidates, divided, ["doc_id"]))
 
         links = copies.select("doc_id", "original").union(followers).union(further)
         roots = smallest_reachable(links, scratch).toDF("doc_id", "root")

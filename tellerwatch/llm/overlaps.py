@@ -5,12 +5,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerwatch.llm.arrays import from_binary, row_numbers
+from tellerwatch.llm.arrays import offsets_of, row_numbers, whole
+from tellerwatch.llm.minmax import Resemblance, shingle_sets
 from tellerwatch.operators.skew import attach
 
 # One side of a tile holds about this many shingles. Each document counts for some more than it
 # has, which also bounds the number of documents.
-BLOCK_SHINGLES = 1 << 18
+BLOCK_SHINGLES = 1 << 16
 _SHINGLES_PER_DOCUMENT = 256
 _COLUMNS_AT_ONCE = 2048
 
@@ -23,7 +24,7 @@ _TILES = """explode(array_union(
 
 
 def confirm_links(
-    members: DataFrame, sets: DataFrame, percent: int, block_shingles: int = BLOCK_SHINGLES
+    members: DataFrame, texts: DataFrame, settings: Resemblance, block_shingles: int
 ) -> DataFrame:
     """Compare the probes of each pool with all of its members.
 
@@ -33,7 +34,7 @@ def confirm_links(
     Args:
         members: ``pool``, ``doc_id``, ``n_shingles``, ``is_probe``, and the ``label`` by which a
             document is named in the result.
-        sets: ``doc_id`` and packed ``shingles``.
+        texts: ``doc_id`` and ``text``, which is smaller to shuffle than its shingles.
 
     Returns:
         Links from ``label`` to ``root``, which is the label of a probe.
@@ -46,19 +47,20 @@ def confirm_links(
 
     def link_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("is_probe", "descending")])
-        shingles, offsets = from_binary(tile["shingles"], np.uint64)
+        sets = shingle_sets(whole(tile["text"]), settings)
         probes = int(tile["is_probe"].to_numpy().sum())
-        sizes = np.diff(offsets)
-        common = intersections(shingles, offsets, probes)
-        linked = 100 * common >= percent * (sizes[:probes, None] + sizes - common)
+        sizes = np.array([len(each) for each in sets])
+        common = intersections(np.concatenate(sets), offsets_of(sizes), probes)
+        linked = 100 * common >= settings.percent * (sizes[:probes, None] + sizes - common)
+        linked &= common > 0
         labels = tile["label"].to_numpy()
         roots = labels[_first_connected(linked)]
         return pa.table({"label": labels[labels != roots], "root": roots[labels != roots]})
 
     return (
         attach(members, grids, ["pool"])
-        .join(sets, "doc_id")
-        .selectExpr("pool", "label", "is_probe", "shingles", _TILES)
+        .join(texts, "doc_id")
+        .selectExpr("pool", "label", "is_probe", "text", _TILES)
         .groupBy("pool", "tile")
         .applyInArrow(link_tile, "label bigint, root bigint")
     )
