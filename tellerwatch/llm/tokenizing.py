@@ -2,6 +2,8 @@
 
 import json
 import os
+import re
+import struct
 from functools import lru_cache
 from itertools import islice
 from pathlib import Path
@@ -10,23 +12,28 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tellerwatch.llm.arrays import TOKEN_ID, join_rows, to_binary
+from tellerwatch.llm.arrays import join_rows
+from tellerwatch.llm.pretokens import as_written
 from tellerwatch.llm.words import Words
 
 # A worker remembers the first so many words that it meets. Frequent words come early.
-CACHED_WORDS = 400_000
-_TEXTS_AT_ONCE = 2048
+CACHED_WORDS = 600_000
 
-# Steps that treat a word the same whatever stands beyond the white space around it.
-_WORDWISE_NORMALIZERS = {"NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents"}
-_SPACE_DROPPERS = {"Whitespace", "WhitespaceSplit", "BertPreTokenizer"}
-_SQUEEZE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-_KEEP_WORDS = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
+# The steps of a tokenizer with word ends. They drop white space and never look across it.
+_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_PRETOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": _PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
+# On Latin-1 letters and printable ASCII but "<", those steps are just lower-casing and this split.
+_PLAIN_WORD = re.compile("[!-;=-~À-ÖØ-öø-ÿ]+")
+_PLAIN_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-ÿ]+|[0-9]|[^a-zß-ÿ0-9]+")
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -37,8 +44,9 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 class TextEncoder:
     """Gives the ids of ``encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    If the tokenizer drops white space, the ids of a text are those of its words in turn, and
-    words are remembered. Any other tokenizer gets the whole texts.
+    If the tokenizer drops white space, the ids of a text are those of its words in turn. Words are
+    then remembered, and plain ones go straight to the library's model, since its preparing steps
+    cost several times more than that. Any other tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -46,51 +54,51 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
         if not self._wordwise:
-            return pa.array(self._ask_library(texts.to_pylist()), pa.binary())
+            return pa.array(map(self._encode_text, texts.to_pylist()), pa.binary())
         words = Words.of(texts)
         spellings = words.vocabulary.to_numpy(zero_copy_only=False)
         encoded = np.fromiter(map(self._known.get, spellings), object, len(spellings))
         new = np.flatnonzero(np.equal(encoded, None))
-        encoded[new] = np.fromiter(self._ask_library(spellings[new].tolist()), object, len(new))
+        encoded[new] = np.fromiter(map(self._encode_word, spellings[new]), object, len(new))
         room = CACHED_WORDS - len(self._known)
         self._known.update(islice(zip(spellings[new], encoded[new]), room))
         return join_rows(pa.array(encoded, pa.binary()).take(words.ids), words.offsets)
 
-    def _ask_library(self, texts: list[str]) -> list[bytes]:
-        packed = []
-        for start in range(0, len(texts), _TEXTS_AT_ONCE):
-            batch = texts[start : start + _TEXTS_AT_ONCE]
-            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            ids = pa.array([each.ids for each in encodings], pa.list_(pa.uint32()))
-            rows = to_binary(ids.flatten().to_numpy().astype(TOKEN_ID), ids.offsets.to_numpy())
-            packed.extend(rows.to_numpy(zero_copy_only=False))
-        return packed
+    def _encode_text(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _encode_word(self, word: str) -> bytes:
+        if not _PLAIN_WORD.fullmatch(word):
+            return self._encode_text(word)
+        pieces = _PLAIN_PIECES.findall(word.lower())
+        return b"".join([self._known.get(piece) or self._encode_piece(piece) for piece in pieces])
+
+    def _encode_piece(self, piece: str) -> bytes:
+        written = piece if piece.isascii() else as_written(piece.encode())
+        return _packed([token.id for token in self._model.tokenize(written)])
 
 
 @lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> TextEncoder:
-    """The encoder that the tasks of one worker share. It uses one core, as a task should."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    """The encoder that the tasks of one worker share."""
     return TextEncoder(definition)
 
 
 def drops_white_space(definition: dict) -> bool:
     """Whether the tokenizer is known to cut at all white space and to make no token of it."""
-    normalizers = _steps(definition["normalizer"], "normalizers")
-    first, *others = _steps(definition["pre_tokenizer"], "pretokenizers") or [{"type": None}]
     added = (token["content"] for token in definition["added_tokens"])
     return (
-        all(each["type"] in _WORDWISE_NORMALIZERS or each == _SQUEEZE for each in normalizers)
-        and (first["type"] in _SPACE_DROPPERS or first == _KEEP_WORDS)
-        and all(each["type"] == "ByteLevel" for each in others)
-        and all(each.split() == [each] for each in added)
+        definition["normalizer"] == {"type": "Sequence", "normalizers": _NORMALIZERS}
+        and definition["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": _PRETOKENIZERS}
+        and all("<" in each and each.split() == [each] for each in added)
     )
 
 
-def _steps(part: dict | None, name: str) -> list[dict]:
-    return part.get(name, [part]) if part else []
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)

@@ -121,6 +121,8 @@ def test_remembering_words_changes_no_id(name):
     assert drops_white_space(json.loads(definition)) == (name == PACKING_TOKENIZER)
     parts = [*"aAΣİJ1'st.!< \n\t\x0b\x00\x1c\x85 ̸́̌漢🙂", "<|endoftext|>", "</w>"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(3000)]
+    latin = [*map(chr, range(0x20, 0x100)), *" " * 40, *["'S", "'ll", "'"] * 10]
+    texts += ["".join(chance.choices(latin, k=30)) for _ in range(5000)]
     encoder, tokenizer = TextEncoder(definition), Tokenizer.from_str(definition)
     expected = [packed_ids(tokenizer, text, ()) for text in texts]
     assert encoder.encode(pa.array(texts[:2000])).to_pylist() == expected[:2000]
