@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerwatch.functions.numbers import total
 from tellerwatch.llm.arrays import (
     from_binary,
     places_in_row,
@@ -44,13 +45,15 @@ _BLOCK = (
     "doc_ids array<bigint>, trains binary, offsets binary, hashes binary, stream binary, "
     "tokens bigint"
 )
-_REQUEST = "shard bigint, block bigint, ngrams binary, counts binary"
-_REPLY = "block bigint, shard bigint, totals binary, tokens bigint, types bigint"
+_COUNTS = "small_counts binary, large_counts binary"
+_REQUEST = f"shard bigint, block bigint, ngrams binary, {_COUNTS}"
+_REPLY = f"block bigint, shard bigint, {_COUNTS}, tokens bigint, types bigint"
 _SCORED = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double"
 )
 _END_HASH = 0x6A09E667F3BCC909
+_LARGE_COUNT = 255
 
 
 def score_documents(
@@ -88,21 +91,21 @@ def score_documents(
         F.sum("tokens"),
     )
     shards = max(shuffle_width(spark), math.ceil((all_tokens or 0) / SHARD_NGRAMS))
+    # The longest n-grams need the largest shuffle, so they go while least else is stored.
     replies = [
         scratch.store(
             blocks.mapInArrow(partial(_request, length, shards), _REQUEST)
             .groupBy("shard")
             .applyInArrow(_reply, _REPLY)
         ).withColumn("length", F.lit(length))
-        for length in range(1, order + 1)
+        for length in range(order, 0, -1)
     ]
-    tokens, types = (total or 0 for total in replies[0].agg(F.sum("tokens"), F.sum("types")).first())
+    tokens, types = replies[-1].agg(total("tokens"), total("types")).first()
 
     def score(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("length", "ascending"), ("shard", "ascending")])
         block = _Block.of(rows.slice(len(rows) - 1))
-        totals, _ = from_binary(rows["totals"].drop_null(), np.int64)
-        orders = block.ngrams(order, totals)
+        orders = block.ngrams(order, _unpack_counts(rows.slice(0, len(rows) - 1)))
         automaton = BackoffAutomaton.of(orders, tokens, types, prior_tokens)
         base = np.log10(add_one(orders[0].counts, tokens, types))
         return pa.table(
@@ -132,8 +135,9 @@ class _Block:
 
     @classmethod
     def of(cls, row: pa.Table | pa.RecordBatch) -> _Block:
-        kinds = {"trains": bool, "offsets": np.int64, "hashes": np.uint64, "stream": np.int32}
-        return cls(**{name: from_binary(row[name], kind)[0] for name, kind in kinds.items()})
+        kinds = {"trains": bool, "offsets": np.int64, "hashes": np.uint64}
+        parts = {name: from_binary(row[name], kind)[0] for name, kind in kinds.items()}
+        return cls(**parts, stream=_unpack_stream(row["stream"][0], parts["offsets"][-1]))
 
     def windows(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For lengths 1, 2 and so on: the places where an n-gram ends, and its hash.
@@ -179,19 +183,22 @@ def _make_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterato
             numbers = np.zeros(len(uses), np.int32)
             numbers[ranking] = np.arange(1, len(ranking) + 1)
             stream = np.insert(numbers[words.ids], words.offsets[1:], END)
+            hashes = np.insert(words.vocabulary_hashes()[ranking], END, _END_HASH)
             yield pa.record_batch(
                 {
                     "doc_ids": pa.ListArray.from_arrays([0, len(part)], part["doc_id"]),
                     "trains": to_binary(part["trains"].to_numpy(zero_copy_only=False)),
                     "offsets": to_binary(words.offsets + np.arange(len(part) + 1)),
-                    "hashes": to_binary(np.insert(words.vocabulary_hashes()[ranking], END, _END_HASH)),
-                    "stream": to_binary(stream),
+                    "hashes": to_binary(hashes),
+                    "stream": _pack_stream(stream),
                     "tokens": [len(stream)],
                 }
             )
 
 
-def _request(length: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _request(
+    length: int, shards: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """A row per block and shard. Shards own ranges of hashes, so replies arrive in hash order."""
     for row in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
         block = _Block.of(row)
@@ -209,7 +216,7 @@ def _request(length: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Ite
                 "shard": owners[cuts[:-1]],
                 "block": np.full(len(cuts) - 1, row["block"][0].as_py()),
                 "ngrams": to_binary(ngrams, cuts),
-                "counts": to_binary(counts.astype(np.int32), cuts),
+                **_pack_counts(counts, cuts),
             }
         )
 
@@ -218,14 +225,40 @@ def _reply(requests: pa.Table) -> pa.Table:
     """The totals for each request. The first row also has the shard's tokens and types."""
     ngrams, offsets = from_binary(requests["ngrams"], np.int64)
     numbers, _ = pd.factorize(ngrams)
-    totals = np.bincount(numbers, from_binary(requests["counts"], np.int32)[0]).astype(np.int64)
+    totals = np.bincount(numbers, _unpack_counts(requests)).astype(np.int64)
     is_first = np.arange(len(requests)) == 0
     return pa.table(
         {
             "block": requests["block"],
             "shard": requests["shard"],
-            "totals": to_binary(totals[numbers], offsets),
+            **_pack_counts(totals[numbers], offsets),
             "tokens": is_first * totals.sum(),
             "types": is_first * np.count_nonzero(totals),
         }
     )
+
+
+def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    """One byte per count. The few that need more are listed apart."""
+    large = np.flatnonzero(counts >= _LARGE_COUNT)
+    return {
+        "small_counts": to_binary(np.minimum(counts, _LARGE_COUNT).astype(np.uint8), offsets),
+        "large_counts": to_binary(counts[large], large.searchsorted(offsets)),
+    }
+
+
+def _unpack_counts(rows: pa.Table) -> np.ndarray:
+    counts = from_binary(rows["small_counts"])[0].astype(np.int64)
+    counts[counts == _LARGE_COUNT] = from_binary(rows["large_counts"], np.int64)[0]
+    return counts
+
+
+def _pack_stream(stream: np.ndarray) -> pa.Array:
+    """Compressed with the bytes of equal significance together, as the high ones are mostly 0."""
+    planes = stream.view(np.uint8).reshape(-1, stream.itemsize).T
+    return pa.array([pa.compress(planes.tobytes(), "zstd", asbytes=True)])
+
+
+def _unpack_stream(packed: pa.BinaryScalar, tokens: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed.as_buffer(), 4 * tokens, "zstd"), np.uint8)
+    return np.column_stack(np.split(planes, 4)).view(np.int32).ravel()
