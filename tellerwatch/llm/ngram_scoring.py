@@ -1,9 +1,8 @@
 """Score a corpus with an n-gram model of that corpus, which no machine has to hold.
 
 1. Texts are stored as blocks of word numbers.
-2. For each order, a block sends its distinct n-grams and their training counts to the shards that
-   own their hashes. A shard adds the counts up and answers each block with the totals, so one
-   shuffle both learns the model and looks it up. A frequent n-gram costs one entry per block.
+2. For each order, every block offers its distinct n-grams with their training counts, and gets
+   their counts in the whole corpus back (`exchange_counts`).
 3. A block builds the part of the `BackoffAutomaton` that its texts can visit, and walks it.
 
 Nothing is pruned, capped or broadcast. N-grams are told apart by 64-bit hashes.
@@ -18,7 +17,6 @@ from functools import partial, reduce
 from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -34,6 +32,7 @@ from tellerwatch.llm.arrays import (
     to_binary,
 )
 from tellerwatch.llm.automaton import END, BackoffAutomaton, Ngrams, add_one
+from tellerwatch.llm.count_exchange import REQUEST, TEAM_SIZE, counts_in, exchange_counts, request
 from tellerwatch.llm.tasks import as_text, ship_library, shuffle_width
 from tellerwatch.llm.words import Words, growing_windows
 from tellerwatch.sources.folders import Scratch
@@ -45,15 +44,11 @@ _BLOCK = (
     "doc_ids array<bigint>, trains binary, offsets binary, hashes binary, stream binary, "
     "tokens bigint"
 )
-_COUNTS = "small_counts binary, large_counts binary"
-_REQUEST = f"shard bigint, block bigint, ngrams binary, {_COUNTS}"
-_REPLY = f"block bigint, shard bigint, {_COUNTS}, tokens bigint, types bigint"
 _SCORED = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double"
 )
 _END_HASH = 0x6A09E667F3BCC909
-_LARGE_COUNT = 255
 
 
 def score_documents(
@@ -62,6 +57,7 @@ def score_documents(
     order: int = 3,
     prior_tokens: float = 2000.0,
     block_bytes: int = BLOCK_BYTES,
+    team_size: int = TEAM_SIZE,
 ) -> DataFrame:
     """Learn from the rows that are not ``held_out``, and score every row's ``text``.
 
@@ -84,28 +80,30 @@ def score_documents(
         held_out.eqNullSafe(False).alias("trains"),
         as_text("text").alias("text"),
     )
-    blocks, all_tokens = scratch.store_measured(
+    blocks, block_count, all_tokens = scratch.store_measured(
         texts.mapInArrow(partial(_make_blocks, block_bytes), _BLOCK).withColumn(
-            "block", F.monotonically_increasing_id()
+            "asker", F.monotonically_increasing_id()
         ),
-        F.sum("tokens"),
+        F.count("*"),
+        total("tokens"),
     )
-    shards = max(shuffle_width(spark), math.ceil((all_tokens or 0) / SHARD_NGRAMS))
+    groups = max(shuffle_width(spark), math.ceil(all_tokens / SHARD_NGRAMS))
+
+    def corpus_counts(length: int) -> DataFrame:
+        def requests_for(shards: int) -> DataFrame:
+            return blocks.mapInArrow(partial(_request, length, shards), REQUEST)
+
+        counted = exchange_counts(requests_for, block_count, groups, team_size)
+        return scratch.store(counted).withColumn("length", F.lit(length))
+
     # The longest n-grams need the largest shuffle, so they go while least else is stored.
-    replies = [
-        scratch.store(
-            blocks.mapInArrow(partial(_request, length, shards), _REQUEST)
-            .groupBy("shard")
-            .applyInArrow(_reply, _REPLY)
-        ).withColumn("length", F.lit(length))
-        for length in range(order, 0, -1)
-    ]
-    tokens, types = replies[-1].agg(total("tokens"), total("types")).first()
+    replies = [corpus_counts(length) for length in range(order, 0, -1)]
+    tokens, types = replies[-1].agg(total("grand_total"), total("counted_keys")).first()
 
     def score(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("length", "ascending"), ("shard", "ascending")])
         block = _Block.of(rows.slice(len(rows) - 1))
-        orders = block.ngrams(order, _unpack_counts(rows.slice(0, len(rows) - 1)))
+        orders = block.ngrams(order, counts_in(rows.slice(0, len(rows) - 1)))
         automaton = BackoffAutomaton.of(orders, tokens, types, prior_tokens)
         base = np.log10(add_one(orders[0].counts, tokens, types))
         return pa.table(
@@ -121,7 +119,7 @@ def score_documents(
         )
 
     together = reduce(lambda rows, more: rows.unionByName(more, True), replies, blocks)
-    return together.drop("tokens", "types").groupBy("block").applyInArrow(score, _SCORED)
+    return together.groupBy("asker").applyInArrow(score, _SCORED)
 
 
 @dataclass(frozen=True)
@@ -199,7 +197,7 @@ def _make_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterato
 def _request(
     length: int, shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A row per block and shard. Shards own ranges of hashes, so replies arrive in hash order."""
+    """Each block's n-grams of this length. Those of held-out texts alone have a count of 0."""
     for row in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
         block = _Block.of(row)
         places, hashes = next(islice(block.windows(), length - 1, None))
@@ -209,48 +207,7 @@ def _request(
         untrained = np.sort(hashes[~np.repeat(block.trains, np.diff(block.offsets))[places]])
         counts = np.diff(firsts, append=len(ordered))
         counts -= np.bincount(ngrams.searchsorted(untrained), minlength=len(ngrams))
-        owners = ((ngrams >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
-        cuts = np.append(np.flatnonzero(run_starts(owners)), len(ngrams))
-        yield pa.record_batch(
-            {
-                "shard": owners[cuts[:-1]],
-                "block": np.full(len(cuts) - 1, row["block"][0].as_py()),
-                "ngrams": to_binary(ngrams, cuts),
-                **_pack_counts(counts, cuts),
-            }
-        )
-
-
-def _reply(requests: pa.Table) -> pa.Table:
-    """The totals for each request. The first row also has the shard's tokens and types."""
-    ngrams, offsets = from_binary(requests["ngrams"], np.int64)
-    numbers, _ = pd.factorize(ngrams)
-    totals = np.bincount(numbers, _unpack_counts(requests)).astype(np.int64)
-    is_first = np.arange(len(requests)) == 0
-    return pa.table(
-        {
-            "block": requests["block"],
-            "shard": requests["shard"],
-            **_pack_counts(totals[numbers], offsets),
-            "tokens": is_first * totals.sum(),
-            "types": is_first * np.count_nonzero(totals),
-        }
-    )
-
-
-def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
-    """One byte per count. The few that need more are listed apart."""
-    large = np.flatnonzero(counts >= _LARGE_COUNT)
-    return {
-        "small_counts": to_binary(np.minimum(counts, _LARGE_COUNT).astype(np.uint8), offsets),
-        "large_counts": to_binary(counts[large], large.searchsorted(offsets)),
-    }
-
-
-def _unpack_counts(rows: pa.Table) -> np.ndarray:
-    counts = from_binary(rows["small_counts"])[0].astype(np.int64)
-    counts[counts == _LARGE_COUNT] = from_binary(rows["large_counts"], np.int64)[0]
-    return counts
+        yield request(row["asker"][0].as_py(), ngrams, counts, shards)
 
 
 def _pack_stream(stream: np.ndarray) -> pa.Array:

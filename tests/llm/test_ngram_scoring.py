@@ -55,14 +55,14 @@ def test_the_sample_is_scored_right_and_better_than_by_single_words(spark, sampl
     assert sum(row.score - row.base_score for row in found if row.held_out) > 0
 
 
-@pytest.mark.parametrize("order", [1, 2, 4])
-def test_odd_rows_in_small_blocks_are_scored_right(spark, order):
+@pytest.mark.parametrize("order, team_size", [(1, 3), (2, 5), (4, 1000)])
+def test_odd_rows_in_small_blocks_and_teams_are_scored_right(spark, order, team_size):
     texts = [*ODD_TEXTS * 2, *(prose(seed, seed, "a B") for seed in range(90)), prose(0, 30_000)]
     numbers = [None, 1, *range(1, len(texts) - 1)]
     held_out = [number is None or number % 3 == 0 for number in numbers]
     model = PlainModel([text for text, out in zip(texts, held_out) if not out], order, 2.5)
     rows = documents(spark, texts, doc_id=numbers)
-    found = score_documents(rows, F.col("doc_id") % 3 == 0, order, 2.5, block_bytes=2000)
+    found = score_documents(rows, F.col("doc_id") % 3 == 0, order, 2.5, 1000, team_size)
     expected = [(*row[:2], *model.scores(row[2])) for row in zip(numbers, held_out, texts)]
     assert_same_rows(map(tuple, found.collect()), expected)
 
