@@ -1,8 +1,10 @@
 """Encode and decode text columns with a byte-level BPE tokenizer, as ``tokenizers`` does."""
 
+from __future__ import annotations
+
 import json
 import re
-from functools import lru_cache
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from tellerwatch.llm.arrays import TOKEN_ID, from_binary, join_rows, struct_of, to_binary
 from tellerwatch.llm.merges import Merges
 from tellerwatch.llm.pretokens import as_bytes, character_classes, word_starts
-from tellerwatch.llm.tasks import as_text, by_slices
+from tellerwatch.llm.tasks import as_text, by_slices, set_up_once
 
 
 class BytePairTokenizer:
@@ -34,31 +36,28 @@ class BytePairTokenizer:
 
         The spelling of an added token in the text becomes that token.
         """
-        shared = self._shared
-        return by_slices(
-            self._spark, lambda texts: _codec(*shared.value).encode(texts), as_text(text), "binary"
-        )
+        return self._apply(Codec.encode, as_text(text), "binary")
 
     def decode(self, ids: Column | str) -> Column:
         """The text of the ids, with special tokens, where null is empty.
 
         Unknown ids are skipped, and bytes that are no UTF-8 become replacement characters.
         """
-        shared, packed = self._shared, F.coalesce(ids, F.lit(b""))
-        return by_slices(
-            self._spark, lambda rows: _codec(*shared.value).decode(rows), packed, "string"
-        )
+        return self._apply(Codec.decode, F.coalesce(ids, F.lit(b"")), "string")
 
     def round_trip(self, text: Column | str) -> Column:
         """A struct of the text's ``ids`` and of their ``decoded`` text, from one Python worker."""
+        return self._apply(Codec.round_trip, as_text(text), "ids binary, decoded string")
+
+    def _apply(
+        self, method: Callable[[Codec, pa.Array], pa.Array], values: Column, schema: str
+    ) -> Column:
         shared = self._shared
 
-        def there_and_back(texts: pa.Array) -> pa.Array:
-            codec = _codec(*shared.value)
-            ids = codec.encode(texts)
-            return struct_of(ids=ids, decoded=codec.decode(ids))
+        def apply(rows: pa.Array) -> pa.Array:
+            return method(set_up_once(_codec, *shared.value), rows)
 
-        return by_slices(self._spark, there_and_back, as_text(text), "ids binary, decoded string")
+        return by_slices(self._spark, apply, values, schema)
 
 
 class Codec:
@@ -108,8 +107,11 @@ class Codec:
         spelled = join_rows(self._spellings.take(known), offsets)
         return pa.array([row.decode(errors="replace") for row in spelled.to_pylist()], pa.string())
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode(texts)
+        return struct_of(ids=ids, decoded=self.decode(ids))
+
 
-@lru_cache(maxsize=2)
 def _codec(definition: str, classes: bytes) -> Codec:
     return Codec(json.loads(definition), np.frombuffer(classes, np.uint8))
 

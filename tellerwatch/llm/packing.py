@@ -17,8 +17,8 @@ from tokenizers import Tokenizer
 
 from tellerwatch.llm.arrays import TOKEN_ID, from_binary, run_starts, slices_of, to_binary
 from tellerwatch.llm.round_robin import RoundRobin
-from tellerwatch.llm.tasks import SLICE_BYTES, as_text, by_slices, shuffle_width
-from tellerwatch.llm.tokenizing import worker_encoder
+from tellerwatch.llm.tasks import SLICE_BYTES, as_text, by_slices, set_up_once, shuffle_width
+from tellerwatch.llm.tokenizing import TextEncoder
 from tellerwatch.sources.folders import materialize
 
 _PIECE = (
@@ -119,7 +119,8 @@ def _encode(documents: DataFrame, tokenizer: str, end_id: int, stored_id: np.dty
     definition = spark.sparkContext.broadcast(tokenizer)
 
     def encode(texts: pa.Array) -> pa.Array:
-        ids, offsets = from_binary(worker_encoder(definition.value).encode(texts), TOKEN_ID)
+        encoder = set_up_once(TextEncoder, definition.value)
+        ids, offsets = from_binary(encoder.encode(texts), TOKEN_ID)
         ended = np.insert(ids.astype(stored_id), offsets[1:], end_id)
         return to_binary(ended, offsets + np.arange(len(offsets)))
 

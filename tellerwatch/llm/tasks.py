@@ -1,9 +1,11 @@
 """Run this package's numpy code inside Spark tasks."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable
 from pathlib import Path
+from typing import TypeVar
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -14,7 +16,7 @@ from tellerwatch.llm.arrays import slices_of
 from tellerwatch.sources.folders import scratch_folder
 
 # A task works on this much text at once, or on one longer text, which bounds its memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 # Spark's default batches are several times larger, and each is held in the JVM and in Python.
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -23,6 +25,11 @@ _SLICES_PER_BATCH = 3
 _LIBRARY = Path(__file__).parents[1]
 _supplied = WeakSet()
 
+# Inside a Python worker: the column that it computes at present, and what that has set up.
+_helpers_of: dict[str, dict] = {}
+
+Helper = TypeVar("Helper")
+
 
 def ship_library(spark: SparkSession) -> None:
     """Send the library's code to the executors, once, so that they need not have it installed."""
@@ -60,12 +67,31 @@ def by_slices(
     if not spark.conf.get(_BATCH_BYTES, None):
         spark.conf.set(_BATCH_BYTES, _SLICES_PER_BATCH * SLICE_BYTES)
 
+    column = uuid.uuid4().hex
+
     def apply(batch: pa.Array) -> pa.Array:
+        _turn_to(column)
         return pa.concat_arrays([function(batch[rows]) for rows in slices_of(batch, slice_bytes)])
 
     return F.arrow_udf(apply, schema)(values)
 
 
+def set_up_once(make: Callable[..., Helper], *arguments: object) -> Helper:
+    """Inside a function of `by_slices`, a helper that lasts until the worker turns to another."""
+    (helpers,) = _helpers_of.values()
+    if make not in helpers:
+        helpers[make] = make(*arguments)
+    return helpers[make]
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _turn_to(column: str) -> None:
+    """Spark reuses workers, which would otherwise keep the memory of all their earlier work."""
+    if column not in _helpers_of:
+        _helpers_of.clear()
+        _helpers_of[column] = {}
+    pa.default_memory_pool().release_unused()

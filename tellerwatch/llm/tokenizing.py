@@ -4,7 +4,6 @@ import json
 import os
 import re
 import struct
-from functools import lru_cache
 from itertools import islice
 from pathlib import Path
 
@@ -17,7 +16,7 @@ from tellerwatch.llm.pretokens import as_written
 from tellerwatch.llm.words import Words
 
 # A worker remembers the first so many words that it meets. Frequent words come early.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 500_000
 
 # The steps of a tokenizer with word ends. They drop white space and never look across it.
 _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -84,12 +83,6 @@ class TextEncoder:
         return _packed([token.id for token in self._model.tokenize(written)])
 
 
-@lru_cache(maxsize=1)
-def worker_encoder(definition: str) -> TextEncoder:
-    """The encoder that the tasks of one worker share."""
-    return TextEncoder(definition)
-
-
 def drops_white_space(definition: dict) -> bool:
     """Whether the tokenizer is known to cut at all white space and to make no token of it."""
     added = (token["content"] for token in definition["added_tokens"])
