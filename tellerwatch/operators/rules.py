@@ -84,14 +84,18 @@ def window_start(settings: RuleSettings, time: str = "event_time") -> Column:
     return floor_time(time, settings.window_seconds).alias("window_start")
 
 
-def with_watermark(stream: DataFrame, time: Column | str, delay_seconds: int) -> DataFrame:
-    """Add ``stream_time`` and let the watermark trail it.
+def after_epoch(time: Column | str) -> Column:
+    """The time as a watermark should see it.
 
     Spark's watermark starts at 1970, so a terminal whose clock was reset would be late even in
     the first batch. Such times are moved just past that start; all others are unchanged.
     """
-    stream_time = F.greatest(time, F.timestamp_seconds(F.lit(1)))
-    timed = stream.withColumn("stream_time", stream_time)
+    return F.greatest(time, F.timestamp_seconds(F.lit(1)))
+
+
+def with_watermark(stream: DataFrame, time: Column | str, delay_seconds: int) -> DataFrame:
+    """Add ``stream_time`` and let the watermark trail it."""
+    timed = stream.withColumn("stream_time", after_epoch(time))
     return timed.withWatermark("stream_time", f"{delay_seconds} seconds")
 
 

@@ -1,6 +1,7 @@
 """Streaming monitors over the stored topic. Results include what is still open at the end.
 
 Given the ``output`` of an earlier run, each job resumes from the progress and state saved there.
+Withdrawals that come too late to count are kept in its table ``late``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from tellerwatch.plans.inputs import topic_backlog, topic_by_day
 from tellerwatch.sources.folders import output_folder
 from tellerwatch.sources.tables import read_table
 from tellerwatch.streaming import trackers, windows
+from tellerwatch.streaming.lateness import Horizon
 
 
 def stream_deduplicated_bursts(
@@ -34,9 +36,12 @@ def stream_hopping_bursts(
     settings: RuleSettings = DEFAULTS,
 ) -> DataFrame:
     """Count withdrawal bursts in overlapping windows, so that fewer are split by a boundary."""
-    messages = topic_backlog(spark, data_dir)
-    bursts = windows.hopping_bursts(valid_withdrawals(messages.decoded()), settings, hop_seconds)
-    return windows.run_upserts(messages, bursts, ACCOUNT_WINDOW, output_folder(spark, output))
+    messages, folder = topic_backlog(spark, data_dir), output_folder(spark, output)
+    withdrawals = valid_withdrawals(messages.decoded())
+    bursts = windows.hopping_bursts(withdrawals, settings, hop_seconds)
+    horizon = Horizon(folder, settings.lateness_seconds)
+    late = windows.late_rows_sink(withdrawals, hop_seconds, horizon)
+    return windows.run_upserts(messages, bursts, ACCOUNT_WINDOW, folder / "windows", late)
 
 
 def stream_area_totals(
@@ -47,11 +52,12 @@ def stream_area_totals(
     settings: RuleSettings = DEFAULTS,
 ) -> DataFrame:
     """Keep withdrawal totals per operating area and window, for dashboards."""
-    messages = topic_backlog(spark, data_dir)
-    sites = read_table(spark, data_dir, "city_sites")
-    totals = windows.area_totals(valid_withdrawals(messages.decoded()), sites, settings)
-    keys = ["area", "window_start"]
-    return windows.run_upserts(messages, totals, keys, output_folder(spark, output))
+    messages, folder = topic_backlog(spark, data_dir), output_folder(spark, output)
+    withdrawals = valid_withdrawals(messages.decoded())
+    totals = windows.area_totals(withdrawals, read_table(spark, data_dir, "city_sites"), settings)
+    horizon = Horizon(folder, settings.lateness_seconds)
+    late = windows.late_rows_sink(withdrawals, settings.window_seconds, horizon)
+    return windows.run_upserts(messages, totals, ["area", "window_start"], folder / "windows", late)
 
 
 def stream_account_profiles(

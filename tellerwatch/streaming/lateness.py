@@ -1,4 +1,4 @@
-"""Account for the withdrawals that the window rules pass over, so that none vanishes unseen."""
+"""Account for the withdrawals that rules and monitors pass over, so that none vanishes unseen."""
 
 import logging
 from collections.abc import Sequence
@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tellerwatch import schemas
 from tellerwatch.config import DEFAULTS, RuleSettings
-from tellerwatch.functions.times import add_seconds, from_micros
+from tellerwatch.functions.times import MICROS, add_seconds, from_micros
 from tellerwatch.operators.rules import WINDOW_RULES, Rule, window_start
-from tellerwatch.sources.folders import Folder
+from tellerwatch.sources.folders import Folder, Scratch
 from tellerwatch.sources.tables import BatchTable
 from tellerwatch.streaming.runs import Sink, Source
 
@@ -31,6 +31,51 @@ def is_ahead(max_lead_seconds: int | None) -> Column:
     return F.col("event_time") > add_seconds("broker_time", max_lead_seconds)
 
 
+def trusted_time() -> Column:
+    """The event time, but no later than the broker's clock."""
+    return F.least("event_time", "broker_time")
+
+
+@dataclass(frozen=True)
+class Horizon:
+    """How far a monitor's time has come: a row of ``progress`` per batch, and the ``late`` rows.
+
+    The horizon trails the greatest event time by the lateness allowance, but a message moves it no
+    further than the broker's clock. So a terminal with a wrong date blinds nobody.
+    """
+
+    folder: Folder
+    lateness_seconds: int
+
+    @property
+    def progress(self) -> BatchTable:
+        return BatchTable(self.folder / "progress", "horizon timestamp, late_rows bigint")
+
+    @property
+    def late(self) -> BatchTable:
+        return BatchTable(self.folder / "late", f"{schemas.DECODED_MESSAGE}, event_time timestamp")
+
+    def advance(
+        self, batch: DataFrame, batch_id: int, due: Column, scratch: Scratch
+    ) -> tuple[DataFrame, Column]:
+        """Set aside the rows that were ``due`` before the horizon, and move it on.
+
+        Returns the other rows and the new horizon.
+        """
+        reached = self.progress.read_batch(batch_id - 1).select(F.unix_micros("horizon"))
+        old = from_micros(reached.first()[0] if self.progress.has(batch_id - 1) else None)
+        is_late = F.coalesce(due < old, F.lit(False))
+        trailing = F.max(F.unix_micros(trusted_time())) - self.lateness_seconds * MICROS
+        fresh, new, late_rows = scratch.store_measured(batch, trailing, F.count_if(is_late))
+        if late_rows:
+            self.late.append(fresh.where(is_late), batch_id)
+            log.warning("%s batch %d: %d rows came too late", self.folder.path, batch_id, late_rows)
+        horizon = F.greatest(old, from_micros(new))
+        figures = (horizon.alias("horizon"), F.lit(late_rows).cast("bigint").alias("late_rows"))
+        self.progress.append(self.folder.spark.range(1, numPartitions=1).select(*figures), batch_id)
+        return fresh.where(~is_late), horizon
+
+
 @dataclass(frozen=True)
 class PassedOver:
     """Two tables beside the window rules: ``figures`` per rule and batch, and the ``rows``.

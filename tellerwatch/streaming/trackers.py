@@ -14,15 +14,15 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerwatch import schemas
 from tellerwatch.config import DEFAULTS, RuleSettings
 from tellerwatch.functions.numbers import exceeds
-from tellerwatch.functions.times import MICROS, add_seconds, from_micros
+from tellerwatch.functions.times import add_seconds
 from tellerwatch.operators import sequences
 from tellerwatch.operators.rules import MULTIPLE_WITHDRAWALS, account_windows, window_start
 from tellerwatch.operators.transactions import pin_accepted, pin_failed
 from tellerwatch.sources.folders import Folder, Scratch
 from tellerwatch.sources.tables import BatchTable
+from tellerwatch.streaming.lateness import Horizon
 from tellerwatch.streaming.runs import Sink, Source
 
 log = logging.getLogger(__name__)
@@ -61,38 +61,21 @@ def run_tracker(
 ) -> DataFrame:
     """Run the tracker over the stream and return all its results, the open ones included.
 
-    The horizon trails the greatest event time by the lateness allowance, but a message moves it no
-    further than the broker's clock. So a terminal with a wrong date blinds nobody, and its rows
-    still count. Rows may come in any order after the horizon. One that arrives in a later batch
-    and lies before it is kept in the table ``late`` instead, and counted in ``progress``.
+    Rows may come in any order after the `Horizon`, and those of a fast clock count too. One that
+    arrives in a later batch and lies before it is kept in the table ``late`` instead, and counted
+    in ``progress``.
     """
     rows = withdrawals.where(tracker.sees()).drop("msg_key", "msg_value")
     state = tracker.prepare(rows).schema.toNullable().toDDL()
     carried = BatchTable(folder / "carried", state, keep_empty=True)
     settled = BatchTable(folder / "settled", tracker.result_schema)
-    late = BatchTable(folder / "late", f"{schemas.DECODED_MESSAGE}, event_time timestamp")
-    progress = BatchTable(folder / "progress", "horizon timestamp, late_rows bigint")
-    trusted_time = F.least("event_time", "broker_time")
-    trailing = F.max(F.unix_micros(trusted_time)) - lateness_seconds * MICROS
+    horizon = Horizon(folder, lateness_seconds)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        reached = progress.read_batch(batch_id - 1).select(F.unix_micros("horizon"))
-        old_horizon = from_micros(reached.first()[0] if progress.has(batch_id - 1) else None)
-        is_late = F.coalesce(F.col("event_time") < old_horizon, F.lit(False))
         with Scratch(folder.spark) as scratch:
-            fresh, new_horizon, late_rows = scratch.store_measured(
-                batch, trailing, F.count_if(is_late)
-            )
-            horizon = F.greatest(old_horizon, from_micros(new_horizon))
-            if late_rows:
-                late.append(fresh.where(is_late), batch_id)
-                log.warning("%s batch %d: %d rows came too late", tracker, batch_id, late_rows)
-            figures = (horizon.alias("horizon"), F.lit(late_rows).cast("bigint").alias("late_rows"))
-            progress.append(folder.spark.range(1, numPartitions=1).select(*figures), batch_id)
-
-            timely = tracker.prepare(fresh.where(~is_late))
-            before = carried.read_batch(batch_id - 1)
-            results, rest = tracker.advance(before.unionByName(timely), horizon, scratch)
+            timely, reached = horizon.advance(batch, batch_id, F.col("event_time"), scratch)
+            known = carried.read_batch(batch_id - 1).unionByName(tracker.prepare(timely))
+            results, rest = tracker.advance(known, reached, scratch)
             added = settled.append(results, batch_id)
             kept = carried.append(rest, batch_id)
         log.info("%s batch %d: %d results, %d rows carried on", tracker, batch_id, added, kept)

@@ -2,56 +2,68 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tellerwatch.config import DEFAULTS, RuleSettings
 from tellerwatch.functions.numbers import is_finite, total
 from tellerwatch.functions.times import add_seconds, floor_time
 from tellerwatch.operators.rules import (
-    ACCOUNT_WINDOW,
     HIGH_VALUE,
     MULTIPLE_WITHDRAWALS,
-    by_window,
+    after_epoch,
+    window_start,
     with_watermark,
 )
 from tellerwatch.operators.skew import last_per_key
 from tellerwatch.operators.transactions import is_withdrawal, pin_failed, with_area
-from tellerwatch.sources.folders import Folder
+from tellerwatch.sources.folders import Folder, Scratch
 from tellerwatch.sources.tables import BatchTable
+from tellerwatch.streaming.lateness import Horizon, trusted_time
 from tellerwatch.streaming.runs import Sink, Source
 
 
-def run_upserts(source: Source, rows: DataFrame, keys: Sequence[str], folder: Folder) -> DataFrame:
+def run_upserts(
+    source: Source, rows: DataFrame, keys: Sequence[str], folder: Folder, *beside: Sink
+) -> DataFrame:
     """Upsert the rows that each batch changes, and return the table's current row per key.
 
     A batch writes only its changes, and the newest batch wins on reading. Windows that are
     still open are in the table too, since every change is written as it happens.
     """
     table = BatchTable(folder, rows.schema.toNullable().toDDL())
-    source.run([Sink("upserts", rows, table, "update")])
+    source.run([Sink("upserts", rows, table, "update"), *beside])
     if len(table.batch_ids()) <= 1:
         return table.read().drop("batch_id")
     return last_per_key(table.read(), keys, ["batch_id"]).drop("batch_id")
 
 
+def late_rows_sink(withdrawals: DataFrame, step_seconds: int, horizon: Horizon) -> Sink:
+    """Keep the withdrawals that miss a window, of which one ends every ``step_seconds``.
+
+    Spark drops them from an aggregation, and only counts the groups that it has dropped.
+    """
+    first_end = add_seconds(floor_time("event_time", step_seconds), step_seconds)
+    last_moment = F.timestamp_micros(F.unix_micros(first_end) - 1)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with Scratch(horizon.folder.spark) as scratch:
+            horizon.advance(batch, batch_id, last_moment, scratch)
+
+    return Sink("late", withdrawals.drop("msg_key", "msg_value"), horizon.progress, write=write)
+
+
 def hopping_bursts(
     withdrawals: DataFrame, settings: RuleSettings = DEFAULTS, hop_seconds: int = 60
 ) -> DataFrame:
-    """Withdrawal bursts in overlapping windows, of which one starts every ``hop_seconds``.
-
-    The watermark trails the newest window start by the window length plus the allowance, so a
-    window closes when event time has passed its end by the allowance.
-    """
+    """Withdrawal bursts in overlapping windows, of which one starts every ``hop_seconds``."""
     length = settings.window_seconds
     if hop_seconds <= 0 or length % hop_seconds:
         raise ValueError("the window length must be a multiple of the hop")
     newest_start = floor_time("event_time", hop_seconds)
     starts = F.array(*(add_seconds(newest_start, -back) for back in range(0, length, hop_seconds)))
-    spread = withdrawals.select("account_id", "amount", F.explode(starts).alias("window_start"))
     return (
-        with_watermark(spread, "window_start", length + settings.lateness_seconds)
-        .groupBy("stream_time", *ACCOUNT_WINDOW)
+        _by_open_window(withdrawals, "account_id", F.explode(starts), settings)
         .agg(F.count("*").alias("withdrawal_count"), F.sum("amount").alias("total_amount"))
         .where(MULTIPLE_WITHDRAWALS.fires(settings))
         .drop("stream_time")
@@ -64,14 +76,14 @@ def area_totals(
     """Withdrawals, finite amounts, high values and failed PINs per area and window."""
     amount = F.col("amount")
     return (
-        by_window(with_area(withdrawals, sites), settings, "area")
+        _by_open_window(with_area(withdrawals, sites), "area", window_start(settings), settings)
         .agg(
             F.count("*").alias("withdrawal_count"),
             total(F.when(is_finite(amount), amount)).alias("total_amount"),
             F.count_if(HIGH_VALUE.fires(settings)).alias("high_value_count"),
             F.count_if(pin_failed()).alias("failed_pin_attempts"),
         )
-        .drop("window")
+        .drop("stream_time")
     )
 
 
@@ -91,3 +103,22 @@ def account_profiles(transactions: DataFrame) -> DataFrame:
         F.max("event_time").alias("last_time"),
         F.max_by("city", position).alias("last_city"),
     )
+
+
+def _by_open_window(
+    rows: DataFrame, key: str, start: Column, settings: RuleSettings
+) -> GroupedData:
+    """Group by the key and ``window_start``, until the `Horizon` reaches the window's end.
+
+    Spark moves the watermark by the column that it was declared on, and holds it against the
+    column that carries that one's metadata. The first is the trusted time and the second the
+    window's end, so a fast clock closes no window and its rows still count in their own.
+    """
+    timed = with_watermark(rows, trusted_time(), settings.lateness_seconds)
+    end = after_epoch(add_seconds("window_start", settings.window_seconds))
+    return (
+        timed.withColumn("window_start", start)
+        .withColumn("stream_time", end)
+        .withMetadata("stream_time", timed.schema["stream_time"].metadata)
+        .groupBy("stream_time", key, "window_start")
+    )

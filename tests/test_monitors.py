@@ -25,10 +25,9 @@ TRACKERS = [
     jobs.stream_cash_after_failed_pin,
     jobs.stream_alert_cooldown,
 ]
+WINDOWED = [jobs.stream_hopping_bursts, jobs.stream_area_totals]
 OTHERS = [
     jobs.stream_deduplicated_bursts,
-    jobs.stream_hopping_bursts,
-    jobs.stream_area_totals,
     jobs.stream_account_profiles,
     archive_new_messages,
     detect_stream_to_alert_table,
@@ -48,7 +47,7 @@ def slightly_disordered() -> list[dict]:
     return sorted(records, key=lambda record: record["arrived_at"])
 
 
-@pytest.mark.parametrize("job", TRACKERS + OTHERS)
+@pytest.mark.parametrize("job", TRACKERS + WINDOWED + OTHERS)
 def test_cuts_restarts_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, output, job):
     topic, records = GrowingTopic(tmp_path / "data", awkward_dir), slightly_disordered()
     # Both cuts fall into the spell in which most PINs fail.
@@ -107,3 +106,32 @@ def test_a_future_dated_row_does_not_blind_a_tracker(spark, empty_dir, tmp_path,
     topic.send([transaction(second, pin_status="FAILED") for second in range(5)])
     streaks = jobs.stream_failed_pin_streaks(spark, topic.data_dir, output=output)
     assert rows_of(streaks) == [("A", at(0), at(4), 5, None)]
+
+
+@pytest.mark.parametrize("job", WINDOWED)
+def test_a_future_dated_row_closes_no_window_and_still_counts(
+    spark, empty_dir, tmp_path, output, job
+):
+    topic = GrowingTopic(tmp_path / "data", empty_dir)
+    ahead = [transaction(4e7 + second, account_id="B", arrived_at=at(0)) for second in range(4)]
+    topic.send(ahead[:2])
+    job(spark, topic.data_dir, output=output)
+    topic.send([*ahead[2:], *map(transaction, range(5))])
+    assert assert_matches_sql(job(spark, topic.data_dir, output=output), job, topic.data_dir)
+
+
+@pytest.mark.parametrize("job, open_windows", list(zip(WINDOWED, (7, 1))))
+def test_closed_windows_leave_the_state_and_their_late_rows_are_kept(
+    spark, empty_dir, tmp_path, output, job, open_windows
+):
+    topic = GrowingTopic(tmp_path / "data", empty_dir)
+    topic.send([*map(transaction, range(4)), transaction(420)])
+    job(spark, topic.data_dir, output=output)
+    topic.send([transaction(second) for second in (299.5, 300, 301, 302)])
+    result = job(spark, topic.data_dir, output=output)
+    counts = dict(rows_of(result.select("window_start", "withdrawal_count")))
+    assert (counts[at(0)], counts[at(300)]) == (4, 4)
+    assert rows_of(spark.read.parquet(f"{output}/late").select("event_time")) == [(at(299.5),)]
+    assert rows_of(spark.read.parquet(f"{output}/progress").select("late_rows")) == [(0,), (1,)]
+    state = spark.read.format("statestore").load(f"{output}/windows/_checkpoint")
+    assert state.count() == open_windows
