@@ -31,8 +31,9 @@ class Rule(NamedTuple):
 
 
 _GRANTED = (
-    "(?<!not )(?:(?:licensed|released|distributed|published|available|provided|offered|covered)"
-    " (?:under|by)(?: the terms of)?|spdx license identifier|^license)(?: the| an?)?"
+    "(?<!not )(?:(?:(?:licensed|released|distributed|published|available|provided|offered|covered)"
+    " under|(?:covered|governed) by)(?: the terms of)?|spdx license identifier|^license)"
+    "(?: either(?: of)?| both)?(?: the| an?)?"
 )
 _VERSION = (
     "(?: license)?(?: as published by the free software foundation)?(?: either)?"
@@ -55,6 +56,14 @@ _NAMED = (
     ("GFDL", "(?:gnu free documentation|gfdl)", ("1.2", "1.3"), COPYLEFT),
     ("MPL", "(?:mozilla public|mpl)", ("1.1", "2.0"), COPYLEFT),
     ("EPL", "(?:eclipse public|epl)", ("1.0", "2.0"), COPYLEFT),
+    ("EUPL", "(?:european union public|eupl)", ("1.1", "1.2"), COPYLEFT),
+    ("CDDL", "(?:common development and distribution|cddl)", ("1.0", "1.1"), COPYLEFT),
+    ("ODbL-1.0", "(?:open database license|odbl)", (), COPYLEFT),
+    ("SSPL-1.0", "(?:server side public|sspl)", (), RESTRICTED),
+    ("BUSL-1.1", "(?:business source license|busl)", (), RESTRICTED),
+    ("BSL-1.0", r"(?:boost software|bsl 1\.0)", (), PERMISSIVE),
+    ("Zlib", "zlib", (), PERMISSIVE),
+    ("0BSD", "(?:0bsd|bsd zero clause|zero clause bsd)", (), PERMISSIVE),
     ("Apache", "apache(?: software)?", ("1.1", "2.0"), PERMISSIVE),
     ("BSD-3-Clause", "(?:bsd 3 clause|3 clause bsd|new bsd)", (), PERMISSIVE),
     ("BSD-2-Clause", "(?:bsd 2 clause|2 clause bsd|simplified bsd)", (), PERMISSIVE),
@@ -91,6 +100,16 @@ _STANDARD_SENTENCES = {
 
 _TERMS = f"(?:{_GRANTED}|(?:modify (?:it|this document) under|is subject to) the terms of the)"
 
+# A sentence that `GRANTS_BY_NAME` may go on to name more licences, each after a `JOINT`. Every
+# such clause is then read as a sentence of its own that begins with the `REPEATED_GRANT`.
+_ANY_NAME = rf"(?:mit|isc|{'|'.join(name for _, name, _, _ in _NAMED)})(?:\b|v?\d)"
+GRANTS_BY_NAME = rf"\b{_TERMS} {_ANY_NAME}"
+JOINT = (
+    " (?:and or|or|and) (?:at your option )?(?:under )?(?:the terms of )?(?:the |an? )?"
+    f"(?={_ANY_NAME})"
+)
+REPEATED_GRANT = "licensed under "
+
 
 def _version_pattern(version: str) -> str:
     major, minor = version.split(".")

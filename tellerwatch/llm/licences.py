@@ -12,7 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerwatch.functions.evaluation import once
-from tellerwatch.llm.licence_rules import CUES, FREEDOMS, RULES, SENTENCES, Rule
+from tellerwatch.llm.licence_rules import (
+    CUES,
+    FREEDOMS,
+    GRANTS_BY_NAME,
+    JOINT,
+    REPEATED_GRANT,
+    RULES,
+    SENTENCES,
+    Rule,
+)
 
 # A sentence ends at a blank line, or at a stop or a list's colon before white space, but not in
 # "v. 2.0". A single line break is only wrapping, except around a line that is a licence tag.
@@ -36,6 +45,7 @@ def scan_licences(
 
     Returns ``licences``, sorted and distinct, the strictest as ``licence`` with its ``freedom``,
     and the ``sentence_ids`` that were found. Of equally strict licences the last by name counts.
+    A sentence that offers a choice of licences states all of them.
 
     A null or empty text, or one that states none, has no licences and nulls for the strictest. A
     long text is read whole. Repeated rows stay repeated, other columns are ignored, and no rows
@@ -75,12 +85,20 @@ def _known_sentences(lowered: Column, sentences: Mapping[str, str], cues: Sequen
         return F.coalesce(*(F.when(fits, name) for name, fits in found.items()))
 
     def examine(sentence: Column, place: Column) -> Column:
-        name = F.transform(F.array(normalise(sentence)), identify)[0]
-        return F.struct(F.when(has_cue(sentence), name).alias("id"), place.alias("place"))
+        clauses = F.flatten(F.transform(F.array(normalise(sentence)), _clauses))
+        names = F.array_compact(F.transform(clauses, identify))
+        known = F.transform(names, lambda name: F.struct(name.alias("id"), place.alias("place")))
+        return F.when(has_cue(sentence), known)
 
     tags_apart = F.regexp_replace(lowered, rf"(?m)^[^\p{{L}}\n]{{0,16}}{_TAG}.*", "\n\n$0\n\n")
     pieces = F.split(F.when(has_cue(lowered), tags_apart).otherwise(""), _SENTENCE_END)
-    return F.filter(F.transform(pieces, examine), lambda each: each["id"].isNotNull())
+    return F.flatten(F.array_compact(F.transform(pieces, examine)))
+
+
+def _clauses(normal: Column) -> Column:
+    """A normalised sentence alone, or one for each licence if it grants several."""
+    apart = F.regexp_replace(normal, JOINT, f"\n{REPEATED_GRANT}")
+    return F.split(F.when(normal.rlike(GRANTS_BY_NAME), apart).otherwise(normal), "\n")
 
 
 def _match_rules(known: Column, rules: Sequence[Rule]) -> Column:

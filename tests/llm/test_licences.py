@@ -42,6 +42,18 @@ NOTICES = {
     ],
     "Licensed under CC BY 4.0. Pictures are licensed under CC BY-ND.": ["CC-BY-4.0", "CC-BY-ND"],
     "Released under the MIT License. Photos: all rights reserved.": [RESERVED, "MIT"],
+    "// SPDX-License-Identifier: (MIT OR Zlib) AND GPL-2.0-only": ["GPL-2.0", "MIT", "Zlib"],
+    "Dual licensed under the MIT and GPLv3 licenses.": ["GPL-3.0", "MIT"],
+    "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": [
+        "Apache-2.0",
+        "MIT",
+    ],
+    "Covered by the Common Development and Distribution License 1.0 and no other.": ["CDDL-1.0"],
+    "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+    "Use of this file is governed by the Business Source License.": ["BUSL-1.1"],
+    "Access was provided by MIT. Its successor was released by the Apache Software Foundation.": [],
+    "Rooms are available under an accord between the town and MIT.": [],
+    "This is not licensed under the MIT or GPL licenses.": ["LicenseRef-Unknown"],
     "This is not licensed under the MIT License.": ["LicenseRef-Unknown"],
     "Distributed under the Nobody Special License.": ["LicenseRef-Unknown"],
     "They lost their driving licence at MIT, right by the Apache helicopter.": [],
@@ -72,7 +84,13 @@ def test_rules_need_their_sentences_in_order_and_the_strictest_licence_leads(spa
     assert [row.licences for row in found] == list(NOTICES.values())
     assert found[0].sentence_ids == "AllRights BsdGrant BsdSource BsdBinary BsdEndorse".split()
     mixed = [(row.licence, row.freedom) for row in found if len(row.licences) > 1]
-    assert mixed == [("CC-BY-ND", "restricted"), (RESERVED, "proprietary")]
+    assert mixed == [
+        ("CC-BY-ND", "restricted"),
+        (RESERVED, "proprietary"),
+        ("GPL-2.0", "copyleft"),
+        ("GPL-3.0", "copyleft"),
+        ("MIT", "permissive"),
+    ]
 
 
 def test_odd_and_repeated_rows_state_no_licence(spark):
