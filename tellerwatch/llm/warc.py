@@ -9,6 +9,7 @@ own binary reader loads a file whole.
 import gzip
 import io
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
@@ -31,7 +32,7 @@ from tellerwatch.sources.folders import Folder, materialize
 CHUNK_BYTES = 1 << 20
 CHUNKS = (
     "record_id string, chunk_no int, is_last boolean, headers map<string, string>, "
-    "http_head binary, data binary, payload_bytes bigint, payload_digest string"
+    "http_head binary, data binary, payload_bytes bigint, payload_digest string, damage string"
 )
 PAGE_ID = "WARC-Page-ID"
 
@@ -125,15 +126,19 @@ def write_archives(chunks: DataFrame, parent: Folder, name: str, level: int = 1)
     return parent / name
 
 
-def read_chunks(archives: Folder, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def read_chunks(
+    archives: Folder, chunk_bytes: int = CHUNK_BYTES, salvage: bool = False
+) -> DataFrame:
     """The `CHUNKS` of all ``.warc`` and ``.warc.gz`` files below the folder.
 
-    A folder without archives gives no rows. A damaged file fails the job with its name.
+    A folder without archives gives no rows. A damaged file fails the job with its name. With
+    ``salvage`` it gives its chunks up to the fault instead, and then a row with the ``damage``. A
+    record that the fault cuts short has no last chunk, so `describe_records` leaves it out.
     """
     ship_library(archives.spark)
     reader = archives.spark.read.format("binaryFile")
     files = reader.load(archives.path, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    read = partial(_read_files, to_arrow_schema(StructType.fromDDL(CHUNKS)), chunk_bytes)
+    read = partial(_read_files, to_arrow_schema(StructType.fromDDL(CHUNKS)), chunk_bytes, salvage)
     return files.select("_metadata.file_path").mapInArrow(read, CHUNKS)
 
 
@@ -210,17 +215,24 @@ def _write_partition(
 
 
 def _read_files(
-    schema: pa.Schema, chunk_bytes: int, batches: Iterator[pa.RecordBatch]
+    schema: pa.Schema, chunk_bytes: int, salvage: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for uri in chain.from_iterable(batch[0].to_pylist() for batch in batches):
-        file_system, path = FileSystem.from_uri(uri)
-        with file_system.open_input_stream(path, None, _BATCH_BYTES) as raw:
-            stream = io.BufferedReader(gzip.GzipFile(fileobj=raw) if uri.endswith(".gz") else raw)
-            try:
-                for chunks in _in_batches(read_stream(stream, chunk_bytes)):
-                    yield pa.record_batch(list(zip(*chunks)), schema)
-            except (WarcError, EOFError, gzip.BadGzipFile) as error:
+        for chunks in _in_batches(_read_file(uri, chunk_bytes, salvage)):
+            yield pa.record_batch(list(zip(*chunks)), schema)
+
+
+def _read_file(uri: str, chunk_bytes: int, salvage: bool) -> Iterator[Chunk]:
+    """A failure of the storage is no damage. It always fails the task, which is then repeated."""
+    file_system, path = FileSystem.from_uri(uri)
+    with file_system.open_input_stream(path, None, _BATCH_BYTES) as raw:
+        stream = gzip.GzipFile(fileobj=raw) if uri.endswith(".gz") else io.BufferedReader(raw)
+        try:
+            yield from read_stream(stream, chunk_bytes)
+        except (WarcError, EOFError, gzip.BadGzipFile, zlib.error) as error:
+            if not salvage:
                 raise WarcError(f"{uri}: {error}") from error
+            yield Chunk(None, 0, False, {}, b"", b"", damage=f"{uri}: {error}")
 
 
 def _in_batches(chunks: Iterable[Chunk]) -> Iterator[list[Chunk]]:

@@ -24,6 +24,7 @@ class Chunk(NamedTuple):
         http_head: The status line and headers before the payload; empty if there are none.
         payload_bytes: The payload's length up to the end of this chunk.
         payload_digest: The base32 SHA-1 of the payload up to there.
+        damage: Only in a row that stands for the unreadable rest of a file: its name and fault.
     """
 
     record_id: str | None
@@ -34,6 +35,7 @@ class Chunk(NamedTuple):
     data: bytes
     payload_bytes: int | None = None
     payload_digest: str | None = None
+    damage: str | None = None
 
 
 def read_stream(stream: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:

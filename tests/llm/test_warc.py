@@ -95,6 +95,23 @@ def test_foreign_archives_are_read_and_a_damaged_one_is_named(spark, tmp_path):
         warc.read_chunks(Folder(spark, str(tmp_path))).collect()
 
 
+def test_salvage_keeps_the_records_before_a_fault_and_names_the_file(spark, tmp_path):
+    # These files are corrupted on purpose for the test.
+    sound = gzip.compress(RESOURCE)
+    files = {
+        "cut.warc.gz": sound * 2 + sound[:-20],
+        "garbled.warc.gz": sound * 2 + sound[:10] + b"\xff" * 40,
+        "short.warc": RESOURCE * 2 + RESOURCE[:-6],
+    }
+    for name, content in files.items():
+        Path(tmp_path, name).write_bytes(content)
+    chunks = warc.read_chunks(Folder(spark, str(tmp_path)), chunk_bytes=2, salvage=True)
+    described = warc.describe_records(chunks).collect()
+    assert [row.payload_digest for row in described] == [digest(b"hello")] * 6
+    faults = sorted(row.damage for row in chunks.where("damage IS NOT NULL").collect())
+    assert all(name in fault for name, fault in zip(files, faults, strict=True))
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     chunks = warc.page_chunks(pages(spark, []))
     archives = warc.write_archives(chunks, Folder(spark, str(tmp_path)), "archives")
