@@ -4,6 +4,9 @@ Buckets are dealt into cells. A point goes to the cell of its bucket in each tab
 the cells of the buckets that it probes. There it is measured exactly against the points of those
 buckets, and only its best few go on to be merged. A crowded cell is cut into a grid of point
 blocks by query blocks, so equal vectors never gather in one task.
+
+The tables are searched in turn. So the disks hold one shuffled copy of the points at a time, and a
+later table reports only candidates that are as near as those which a query has already.
 """
 
 from __future__ import annotations
@@ -30,7 +33,6 @@ BLOCK_ROWS = 8192
 
 _MAX_HASHES = 32
 _ROWS_AT_ONCE = 512
-_PLACED = "table int, cell bigint, vec_id bigint, buckets binary, is_query boolean"
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,7 @@ class VectorIndex:
 
         sample = points.orderBy(F.xxhash64("vec_id", F.lit(settings.seed)))
         sample = materialize(sample.limit(settings.sample_rows))
-        truth = materialize(exact._probe(sample, k))
+        truth = materialize(exact._measure_all(sample, k))
         wanted = truth.select("vec_id").union(sample.select("vec_id"))
         involved = with_keys(points, wanted, ["vec_id"])
         known, pairs = involved.toArrow().sort_by("vec_id"), truth.toArrow()
@@ -115,18 +117,22 @@ class VectorIndex:
         id. A query whose buckets hold too few points is measured against all of them.
         """
         queries = materialize(_of_length(queries, self.dimensions))
-        found = materialize(self._probe(queries, k))
+        first, *others = self.tables.one_by_one()
+        found = materialize(_best(self._probe(first, _unbounded(queries), k), k))
+        for table in others:
+            reached = found.where(F.col("rank") == k).select("query_id", "score")
+            bounded = queries.join(reached.toDF("vec_id", "bound"), "vec_id", "left")
+            nearer = self._probe(table, bounded.fillna(math.inf, "bound"), k)
+            found = materialize(_best(nearer.unionByName(found.drop("rank")), k))
         served = found.where(F.col("rank") == k).select("query_id")
         starved = materialize(queries.join(served.toDF("vec_id"), "vec_id", "left_anti"))
         if starved.isEmpty():
             return found
-        return found.join(served, "query_id", "left_semi").union(self.exact_search(starved, k))
+        return found.join(served, "query_id", "left_semi").union(self._measure_all(starved, k))
 
     def exact_search(self, queries: DataFrame, k: int) -> DataFrame:
         """Like `search`, but every block of queries meets every block of points."""
-        one_bucket = HashTables.draw(self.dimensions, 1, 0, 1, 1)
-        everything = VectorIndex(self.points, self.size, one_bucket, self.block_rows)
-        return everything._probe(_of_length(queries, self.dimensions), k)
+        return self._measure_all(_of_length(queries, self.dimensions), k)
 
     def measure_recall(self, queries: DataFrame, k: int) -> float:
         """The share of these queries' true neighbours that `search` finds; 1 if they have none."""
@@ -139,18 +145,26 @@ class VectorIndex:
     def dimensions(self) -> int:
         return self.tables.directions.shape[2]
 
-    def _probe(self, queries: DataFrame, k: int) -> DataFrame:
+    def _measure_all(self, queries: DataFrame, k: int) -> DataFrame:
+        one_bucket = HashTables.draw(self.dimensions, 1, 0, 1, 1)
+        return _best(self._probe(one_bucket, _unbounded(queries), k), k)
+
+    def _probe(self, table: HashTables, queries: DataFrame, k: int) -> DataFrame:
+        """Each query's best candidates from each tile of the table, up to its ``bound``."""
         cells, dimensions = math.ceil(2 * self.size / self.block_rows) or 1, self.dimensions
 
         def place(rows: DataFrame, is_query: bool) -> DataFrame:
-            schema = f"{_PLACED}, embedding {dict(rows.dtypes)['embedding']}"
-            return rows.mapInArrow(partial(_place, self.tables, cells, is_query), schema)
+            schema = f"{rows.schema.toDDL()}, cell bigint, buckets binary"
+            placed = rows.mapInArrow(partial(_place, table, cells, is_query), schema)
+            return placed.withColumn("is_query", F.lit(is_query))
 
         def rerank(tile: pa.Table) -> pa.Table:
             return _rerank(tile, dimensions, k)
 
-        placed = place(self.points, False).union(place(queries, True))
-        grids = placed.groupBy("table", "cell").agg(
+        placed = place(self.points, False).unionByName(
+            place(queries, True), allowMissingColumns=True
+        )
+        grids = placed.groupBy("cell").agg(
             F.ceil(F.count_if(~F.col("is_query")) / self.block_rows).alias("rows"),
             F.ceil(F.count_if("is_query") / self.block_rows).alias("columns"),
         )
@@ -159,18 +173,25 @@ class VectorIndex:
             transform(sequence(0, rows - 1), row -> array(row, pmod(xxhash64(vec_id), columns))),
             transform(sequence(0, columns - 1), each -> array(pmod(xxhash64(vec_id), rows), each))
         ))"""
-        rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         return (
-            attach(placed, grids.where("rows > 0 AND columns > 0"), ["table", "cell"])
+            attach(placed, grids.where("rows > 0 AND columns > 0"), ["cell"])
             .withColumn("tile", F.expr(tile))
-            .groupBy("table", "cell", "tile")
+            .groupBy("cell", "tile")
             .applyInArrow(rerank, "query_id bigint, vec_id bigint, score double")
-            .select("query_id", rank.alias("rank"), "vec_id", "score")
-            .where(F.col("rank") <= k)
-            .distinct()
         )
 
 
+def _unbounded(queries: DataFrame) -> DataFrame:
+    return queries.withColumn("bound", F.lit(math.inf))
+
+
+def _best(candidates: DataFrame, k: int) -> DataFrame:
+    """Each query's first ``k`` candidates. One that several tables have found counts once."""
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    ranked = candidates.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k).distinct()
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.select(F.col("vec_id").cast("bigint"), "embedding").where(
         "vec_id IS NOT NULL AND exists(embedding, x -> x != 0)"
@@ -188,31 +209,24 @@ def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarr
 
 
 def _place(
-    tables: HashTables, cells: int, is_query: bool, batches: Iterator[pa.RecordBatch]
+    table: HashTables, cells: int, is_query: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A row for each cell in which a vector has buckets: its own, or those that it probes."""
-    locate = tables.probe_sequences if is_query else tables.buckets
+    locate = table.probe_sequences if is_query else table.buckets
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
             part = batch.slice(start, _ROWS_AT_ONCE)
-            vectors = _matrix(part["embedding"], tables.directions.shape[2])
-            buckets = np.atleast_3d(locate(vectors))
-            _, table_count, per_table = buckets.shape
-            mixed = scramble(buckets.ravel().view(np.uint64)) >> np.uint64(24)
-            cell = mixed.astype(np.int64) % cells
-            keys = np.arange(buckets.size) // per_table * cells + cell
+            buckets = locate(_matrix(part["embedding"], table.directions.shape[2])).ravel()
+            owners = np.arange(len(buckets)) // (len(buckets) // len(part))
+            cell = (scramble(buckets.view(np.uint64)) >> np.uint64(24)).astype(np.int64) % cells
+            keys = owners * cells + cell
             order = np.argsort(keys, kind="stable")
-            cuts = np.append(np.flatnonzero(run_starts(keys[order])), buckets.size)
-            rows, table = np.divmod(order[cuts[:-1]] // per_table, table_count)
-            yield pa.record_batch(
-                {
-                    "table": table.astype(np.int32),
-                    "cell": cell[order[cuts[:-1]]],
-                    "vec_id": part["vec_id"].take(rows),
-                    "buckets": to_binary(buckets.ravel()[order], cuts),
-                    "is_query": np.full(len(rows), is_query),
-                    "embedding": part["embedding"].take(rows),
-                }
+            cuts = np.append(np.flatnonzero(run_starts(keys[order])), len(buckets))
+            firsts = order[cuts[:-1]]
+            yield (
+                part.take(owners[firsts])
+                .append_column("cell", pa.array(cell[firsts]))
+                .append_column("buckets", to_binary(buckets[order], cuts))
             )
 
 
@@ -229,17 +243,17 @@ def _rerank(tile: pa.Table, dimensions: int, k: int) -> pa.Table:
     sizes = homes.searchsorted(probed, "right") - firsts
 
     found = {"query_id": [ids[:0]], "vec_id": [ids[:0]], "score": [np.zeros(0)]}
-    query_ids = queries["vec_id"].to_numpy()
-    query_vectors = _matrix(queries["embedding"], dimensions)
-    for query_id, vector, start, stop in zip(query_ids, query_vectors, offsets, offsets[1:]):
+    query_ids, bounds = queries["vec_id"].to_numpy(), queries["bound"].to_numpy()
+    asked = zip(query_ids, _matrix(queries["embedding"], dimensions), bounds, offsets, offsets[1:])
+    for query_id, vector, bound, start, stop in asked:
         candidates = spans(firsts[start:stop], sizes[start:stop])
         candidates = candidates[ids[candidates] != query_id]
         differences = vectors[candidates]
         differences -= vector
         scores = np.sqrt(np.square(differences, out=differences).sum(axis=1))
         if len(scores) > k:
-            close = scores <= np.partition(scores, k - 1)[k - 1]
-            candidates, scores = candidates[close], scores[close]
+            bound = min(bound, np.partition(scores, k - 1)[k - 1])
+        candidates, scores = candidates[scores <= bound], scores[scores <= bound]
         best = np.lexsort((ids[candidates], scores))[:k]
         found["query_id"].append(np.full(len(best), query_id))
         found["vec_id"].append(ids[candidates[best]])

@@ -48,6 +48,11 @@ class HashTables:
         parts = (self.directions, self.shifts, self.weights)
         return HashTables(*(part[:, :hashes] for part in parts), self.probes)
 
+    def one_by_one(self) -> list[HashTables]:
+        """Each of the tables alone."""
+        tables = zip(self.directions, self.shifts, self.weights)
+        return [HashTables(*(part[None] for part in parts), self.probes) for parts in tables]
+
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """By vector and table, the bucket that holds it."""
         return self._locate(vectors)[0]

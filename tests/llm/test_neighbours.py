@@ -56,6 +56,19 @@ def test_clusters_are_searched_in_few_buckets_and_equal_vectors_tie_by_id(spark)
     assert list(map(tuple, found)) == expected
 
 
+def test_the_best_of_all_tables_candidates_are_returned(spark):
+    matrix = np.random.default_rng(1).normal(size=(600, 8)).astype(np.float32).astype(float)
+    rows = vectors(spark, list(enumerate(matrix.tolist()))).select("vec_id", "embedding")
+    tables = HashTables.draw(8, 3, 5, 3.0, probes=4)
+    found = VectorIndex(rows, len(matrix), tables, block_rows=100).search(rows, 3).collect()
+    expected = []
+    for query, probed in enumerate(tables.probe_sequences(matrix)):
+        visited = np.flatnonzero((probed == tables.buckets(matrix)[:, :, None]).any(axis=(1, 2)))
+        met = visited.tolist() if len(visited) > 3 else range(len(matrix))
+        expected += nearest({number: matrix[number] for number in met}, query, 3)
+    assert_same_rows(map(tuple, found), expected)
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     points = {0: [1.0, 0.0], 1: [1.0, 1.0], 2: [1.0, -1.0], 3: [2.0**120, 0.5]}
     unusable = [None, [], [0.0, 0.0], [1.0, None], [np.nan, 1.0], [1.0, -np.inf], [1.0, 2.0, 3.0]]
