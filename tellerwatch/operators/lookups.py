@@ -5,26 +5,31 @@ Keys sort as text by code point, which puts batch 10 before batch 9.
 """
 
 import operator
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import pairwise
 from os.path import commonprefix
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerwatch.functions.text import text_array
+from tellerwatch.functions.text import count_up_to
 from tellerwatch.operators.skew import attach, with_earlier, with_range_slice
 
 # A scan is narrowed to at most this many key ranges, however many start keys there are.
 _SCAN_RANGES = 16
 
+_HIT = pa.struct({"start_key": pa.string(), "hit_no": pa.int32(), "row_key": pa.string()})
+
 
 def range_lookup(store: DataFrame, start_keys: Sequence[str], limit: int) -> DataFrame:
     """All rows of the first ``limit`` row keys at or after each start key, with ``hit_no``.
 
     Neighbouring start keys are gathered into a few runs. Only the range from a run's first key to
     the last hit of its last key is searched, which in a sorted store reads a few row groups.
+    At most ``limit`` row keys per start key are collected. For a table of keys, see `bulk_lookup`.
     """
     starts, key = sorted(set(start_keys)), F.col("row_key")
     runs = _runs(starts)
@@ -37,11 +42,23 @@ def range_lookup(store: DataFrame, start_keys: Sequence[str], limit: int) -> Dat
         for first, last in runs.items()
     )
     near = store.where(reduce(operator.or_, ranges, F.lit(False)))
-    one_row = store.sparkSession.range(1, numPartitions=1)
-    wanted = one_row.select(F.explode(text_array(starts)).alias("start_key"))
-    return bulk_lookup(near, wanted, limit).join(near, "row_key").select(
-        "start_key", "hit_no", *store.columns
-    )
+    keys = _leading_keys(near, starts, limit)
+    places = {start: bisect_left(keys, start) for start in starts}
+    hits = [
+        (start, hit_no, row_key)
+        for start, place in places.items()
+        for hit_no, row_key in enumerate(keys[place : place + limit], 1)
+    ]
+    wanted = store.sparkSession.createDataFrame(pa.Table.from_struct_array(pa.array(hits, _HIT)))
+    return near.join(wanted, "row_key").select("start_key", "hit_no", *store.columns)
+
+
+def _leading_keys(store: DataFrame, starts: Sequence[str], limit: int) -> list[str]:
+    """The first row keys between each start key and the next, in order. All hits are among them."""
+    stretch = count_up_to(starts, F.col("row_key")).alias("stretch")
+    place = F.dense_rank().over(Window.partitionBy("stretch").orderBy("row_key"))
+    placed = store.select("row_key", stretch).select("row_key", place.alias("place"))
+    return sorted(row.row_key for row in placed.where(F.col("place") <= limit).distinct().collect())
 
 
 def _runs(starts: Sequence[str]) -> dict[str, str]:
