@@ -7,7 +7,8 @@ Documents that share a bucket are candidates, but they are never paired up:
    of one leader form a pool, so a pair that shares many bands still meets about once.
 3. Every document is compared with its nearest leader, which settles most of a group of copies.
 4. In a pool that is still divided, whoever stands outside its largest party is compared with all
-   members. No link between candidates is therefore lost, whatever the size of a bucket.
+   members. No link between candidates is therefore lost, whatever the size of a bucket. A
+   crowded pool is first thinned out by a count of the shingles that only one member has.
 """
 
 from functools import partial
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tellerwatch.llm import minmax
 from tellerwatch.llm.components import smallest_reachable
 from tellerwatch.llm.minmax import Resemblance
-from tellerwatch.llm.overlaps import BLOCK_SHINGLES, confirm_links
+from tellerwatch.llm.overlaps import BLOCK_SHINGLES, confirm_links, thin_crowds
 from tellerwatch.llm.tasks import as_text, by_slices
 from tellerwatch.operators.membership import possibly_in, with_keys, without_keys
 from tellerwatch.operators.skew import attach, first_per_key
@@ -55,6 +56,7 @@ def find_near_duplicates(
         )
         followers = scratch.store(confirm(_around_nearest_leaders(pools), candidates))
         divided = _divided_pools(pools, followers, scratch)
+        divided = thin_crowds(divided, candidates, settings, block_shingles, scratch)
         further = confirm(divided, possibly_in(candidates, divided, ["doc_id"]))
 
         links = copies.select("doc_id", "original").union(followers).union(further)

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from tellerwatch.llm.arrays import offsets_of, row_numbers, whole
 from tellerwatch.llm.minmax import Resemblance, shingle_sets
+from tellerwatch.llm.tasks import by_slices
+from tellerwatch.operators.membership import with_keys
 from tellerwatch.operators.skew import attach
+from tellerwatch.sources.folders import Scratch
 
 # One side of a tile holds about this many shingles. Each document counts for some more than it
 # has, which also bounds the number of documents.
@@ -15,6 +18,9 @@ BLOCK_SHINGLES = 1 << 16
 _SHINGLES_PER_DOCUMENT = 256
 _COLUMNS_AT_ONCE = 2048
 
+# Beyond so many rows of tiles, their copies of the texts cost more than counting the shingles.
+_CROWDED_ROWS = 4
+
 _TILES = """explode(array_union(
     transform(sequence(0, rows - 1), row -> array(row, pmod(xxhash64(doc_id), columns))),
     if(is_probe,
@@ -39,11 +45,6 @@ def confirm_links(
     Returns:
         Links from ``label`` to ``root``, which is the label of a probe.
     """
-    load = (F.col("n_shingles") + _SHINGLES_PER_DOCUMENT) / block_shingles
-    grids = members.groupBy("pool").agg(
-        F.ceil(F.sum(F.when(F.col("is_probe"), F.least(load, F.lit(1))))).alias("rows"),
-        F.ceil(F.sum(F.least(load, F.lit(1)))).alias("columns"),
-    )
 
     def link_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("is_probe", "descending")])
@@ -58,7 +59,7 @@ def confirm_links(
         return pa.table({"label": labels[labels != roots], "root": roots[labels != roots]})
 
     return (
-        attach(members, grids, ["pool"])
+        attach(members, _grids(members, block_shingles), ["pool"])
         .join(texts, "doc_id")
         .selectExpr("pool", "label", "is_probe", "text", _TILES)
         .groupBy("pool", "tile")
@@ -66,6 +67,77 @@ def confirm_links(
     )
 
 
+def thin_crowds(
+    members: DataFrame,
+    texts: DataFrame,
+    settings: Resemblance,
+    block_shingles: int,
+    scratch: Scratch,
+) -> DataFrame:
+    """Spare crowded pools the comparisons that provably find no link.
+
+    Pages of one template share buckets without being alike enough, and their grid would grow with
+    the square of their number. But a shingle that only one text has lies in no intersection and
+    in each of that text's unions, which bounds its similarity after one count of the shingles.
+
+    A member goes if that bound rules out every partner. One that is only aloof, which means that
+    it rules out all other aloof ones, stays but need not be a probe.
+    """
+    crowded = _grids(members, block_shingles).where(F.col("rows") > _CROWDED_ROWS).select("pool")
+    if crowded.isEmpty():
+        return members
+    crowds = scratch.store(attach(members, crowded, ["pool"], "left_semi"))
+    own = _own_shingles(with_keys(texts, crowds, ["doc_id"]), settings)
+    measured = scratch.store(crowds.join(own, "doc_id"))
+    size, percent = F.col("n_shingles"), settings.percent
+    shared = size - F.col("own")
+    aloof = (100 + percent) * shared < 2 * percent * size
+    summary = measured.groupBy("pool").agg(
+        F.min("own").alias("fewest"), (F.count_if(~aloof) < F.count_if("is_probe")).alias("pays")
+    )
+    hopeful = (
+        attach(measured, summary, ["pool"])
+        .where(100 * shared >= percent * (size + F.col("fewest")))
+        .withColumn("is_probe", F.when(F.col("pays"), ~aloof).otherwise(F.col("is_probe")))
+        .select(members.columns)
+    )
+    return scratch.store(attach(members, crowded, ["pool"], "left_anti").unionByName(hopeful))
+
+
+def _grids(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Into how many ``rows`` of probes and ``columns`` of members each ``pool`` is cut."""
+    load = F.least((F.col("n_shingles") + _SHINGLES_PER_DOCUMENT) / block_shingles, F.lit(1))
+    return members.groupBy("pool").agg(
+        F.ceil(F.sum(F.when(F.col("is_probe"), load))).alias("rows"),
+        F.ceil(F.sum(load)).alias("columns"),
+    )
+
+
+def _own_shingles(texts: DataFrame, settings: Resemblance) -> DataFrame:
+    """How many shingles each ``doc_id`` alone has as its ``own``; of several texts, the fewest."""
+
+    def listed(part: pa.Array) -> pa.Array:
+        sets = shingle_sets(part, settings)
+        return pa.array([each.view(np.int64) for each in sets], pa.list_(pa.int64()))
+
+    owned = texts.withColumn("owner", F.xxhash64("doc_id", "text"))
+    shingles = by_slices(texts.sparkSession, listed, F.col("text"), "array<bigint>")
+    counts = (
+        owned.select("owner", shingles.alias("shingles"))
+        .select("owner", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("owner").alias("owner"), F.max("owner").alias("last"))
+        .where("owner = last")
+        .groupBy("owner")
+        .count()
+    )
+    return (
+        owned.join(counts, "owner", "left")
+        .groupBy("doc_id")
+        .agg(F.min(F.coalesce("count", F.lit(0))).alias("own"))
+    )
+
+
 def intersections(shingles: np.ndarray, offsets: np.ndarray, probes: int) -> np.ndarray:
     """How many shingles each of the first ``probes`` sets shares with each other set.
 

@@ -11,6 +11,7 @@ from tellerwatch.llm import jobs, minmax
 from tellerwatch.llm.components import smallest_reachable
 from tellerwatch.llm.minmax import Resemblance
 from tellerwatch.llm.near_duplicates import find_near_duplicates
+from tellerwatch.llm.overlaps import thin_crowds
 from tellerwatch.sources.folders import Scratch
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, words_of
 
@@ -68,6 +69,30 @@ def test_no_link_is_lost_in_chains_crowds_and_odd_rows(spark):
     assert set(found) == all_pairs_groups(dict(enumerate(texts)), 5) | {nameless}
 
 
+def templated_pages() -> list[str]:
+    """Pages that are three quarters alike. Only the first two have near copies, at the end."""
+    template = prose(5, 100)
+    pages = [" ".join([template, *(f"p{page}w{n}" for n in range(15))]) for page in range(300)]
+    return [*pages, f"{pages[0]} more", pages[1].replace("p1w14", "other")]
+
+
+def test_pages_of_one_template_are_thinned_out_before_they_are_compared(spark):
+    pages = [*templated_pages(), f"{prose(5, 100)} {prose(6, 40)}"]
+    rows = [(0, number, len(shingles(page, 5)), True) for number, page in enumerate(pages)]
+    members = spark.createDataFrame(rows, ["pool", "doc_id", "n_shingles", "is_probe"])
+    texts = documents(spark, pages).select("doc_id", "text")
+    left = thin_crowds(members, texts, Resemblance(), 4_000, Scratch(spark))
+    assert sorted(row.doc_id for row in left.collect()) == list(range(302))
+    assert sorted(row.doc_id for row in left.where("is_probe").collect()) == [0, 1, 300, 301]
+
+
+def test_thinning_out_loses_no_link(spark):
+    template = prose(5, 100)
+    texts = [*templated_pages(), *(f"{template} {prose(size, size)}" for size in range(9, 40))]
+    found = find_near_duplicates(documents(spark, texts), block_shingles=4_000).collect()
+    assert set(map(tuple, found)) == all_pairs_groups(dict(enumerate(texts)), 5)
+
+
 def test_signatures_estimate_the_similarity_without_bias_and_with_less_variance():
     texts = pa.array(["a b c d e f", "c d e f g h"])
     estimates = []
