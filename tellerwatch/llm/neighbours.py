@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerwatch.llm.arrays import from_binary, run_starts, spans, to_binary, whole
+from tellerwatch.llm.arrays import from_binary, row_numbers, run_starts, to_binary, whole
 from tellerwatch.llm.probing import HashTables
+from tellerwatch.llm.reranking import nearest_met
 from tellerwatch.llm.tasks import ship_library
 from tellerwatch.llm.words import scramble
 from tellerwatch.operators.membership import with_keys
@@ -33,6 +34,7 @@ BLOCK_ROWS = 8192
 
 _MAX_HASHES = 32
 _ROWS_AT_ONCE = 512
+_QUERIES_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -234,28 +236,20 @@ def _rerank(tile: pa.Table, dimensions: int, k: int) -> pa.Table:
     """Each query's best points among those in its buckets. A pair has one score in every tile."""
     is_query = tile["is_query"].to_numpy()
     queries, points = tile.filter(is_query), tile.filter(~is_query)
-    homes, _ = from_binary(points["buckets"], np.int64)
-    order = np.argsort(homes)
-    homes, ids = homes[order], points["vec_id"].to_numpy()[order]
-    vectors = _matrix(points["embedding"], dimensions)[order]
-    probed, offsets = from_binary(queries["buckets"], np.int64)
-    firsts = homes.searchsorted(probed)
-    sizes = homes.searchsorted(probed, "right") - firsts
-
-    found = {"query_id": [ids[:0]], "vec_id": [ids[:0]], "score": [np.zeros(0)]}
-    query_ids, bounds = queries["vec_id"].to_numpy(), queries["bound"].to_numpy()
-    asked = zip(query_ids, _matrix(queries["embedding"], dimensions), bounds, offsets, offsets[1:])
-    for query_id, vector, bound, start, stop in asked:
-        candidates = spans(firsts[start:stop], sizes[start:stop])
-        candidates = candidates[ids[candidates] != query_id]
-        differences = vectors[candidates]
-        differences -= vector
-        scores = np.sqrt(np.square(differences, out=differences).sum(axis=1))
-        if len(scores) > k:
-            bound = min(bound, np.partition(scores, k - 1)[k - 1])
-        candidates, scores = candidates[scores <= bound], scores[scores <= bound]
-        best = np.lexsort((ids[candidates], scores))[:k]
-        found["query_id"].append(np.full(len(best), query_id))
-        found["vec_id"].append(ids[candidates[best]])
-        found["score"].append(scores[best])
-    return pa.table({name: np.concatenate(parts) for name, parts in found.items()})
+    ids, vectors = points["vec_id"].to_numpy(), _matrix(points["embedding"], dimensions)
+    buckets, homes = np.unique(from_binary(points["buckets"], np.int64)[0], return_inverse=True)
+
+    found = [(ids[:0], ids[:0], np.zeros(0))]
+    for block in queries.combine_chunks().to_batches(_QUERIES_AT_ONCE) if len(ids) else ():
+        probed, offsets = from_binary(block["buckets"], np.int64)
+        places = np.minimum(buckets.searchsorted(probed), len(buckets) - 1)
+        filled = buckets[places] == probed
+        visits = np.zeros((len(block), len(buckets)), bool)
+        visits[row_numbers(offsets)[filled], places[filled]] = True
+
+        wanted, query_ids = np.flatnonzero(visits.any(axis=0)[homes]), block["vec_id"].to_numpy()
+        met = visits.take(homes[wanted], axis=1) & (ids[wanted] != query_ids[:, None])
+        asked, bounds = _matrix(block["embedding"], dimensions), block["bound"].to_numpy()
+        rows, nearest, scores = nearest_met(asked, vectors[wanted], ids[wanted], met, bounds, k)
+        found.append((query_ids[rows], nearest, scores))
+    return pa.table([*map(np.concatenate, zip(*found))], names=["query_id", "vec_id", "score"])

@@ -8,6 +8,7 @@ import pytest
 from tellerwatch.llm import jobs
 from tellerwatch.llm.neighbours import VectorIndex
 from tellerwatch.llm.probing import HashTables
+from tellerwatch.llm.reranking import nearest_met
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import table, with_clashing_columns
 from tests.making import frame
@@ -91,3 +92,20 @@ def test_probes_visit_every_neighbouring_bucket_in_the_order_of_its_cost():
     costs = ((moves < 0) * inside**2 + (moves > 0) * (1 - inside) ** 2).sum(axis=1)
     expected = ((slots + moves) * tables.weights[0]).sum(axis=1)[np.argsort(costs)]
     assert tables.probe_sequences(vector)[0, 0].tolist() == expected.tolist()
+
+
+@pytest.mark.parametrize("centre, spread", [(0, 1), (1e8, 1), (1, 1e-9), (1e155, 1e150), (1, 0)])
+def test_reranking_equals_measuring_every_candidate_where_products_round_badly(centre, spread):
+    chance = np.random.default_rng(2)
+    points = centre + spread * chance.integers(-2, 3, (400, 6)).astype(float)
+    queries, ids, met = points[:30], chance.permutation(400), chance.random((30, 400)) < 0.5
+    met[0] = False
+    scores = np.sqrt(np.square(points - queries[:, None]).sum(axis=2))
+    bounds = np.where(np.arange(30) % 2, np.sort(scores)[:, 6], np.inf)
+    within = met & (scores <= bounds[:, None])
+    expected = [
+        (row, number, score)
+        for row, marks in enumerate(within)
+        for score, number in sorted(zip(scores[row, marks], ids[marks]))[:5]
+    ]
+    assert list(zip(*nearest_met(queries, points, ids, met, bounds, 5))) == expected
