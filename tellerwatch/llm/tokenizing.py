@@ -2,13 +2,13 @@
 
 import json
 import os
-import re
 import struct
-from itertools import islice
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tellerwatch.llm.arrays import join_rows
@@ -31,8 +31,8 @@ _PRETOKENIZERS = [
 ]
 
 # On Latin-1 letters and printable ASCII but "<", those steps are just lower-casing and this split.
-_PLAIN_WORD = re.compile("[!-;=-~À-ÖØ-öø-ÿ]+")
-_PLAIN_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-ÿ]+|[0-9]|[^a-zß-ÿ0-9]+")
+_PLAIN_WORD = "^[!-;=-~À-ÖØ-öø-ÿ]+$"
+_PLAIN_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-ÿ]+|[0-9]|[^a-zß-ÿ0-9]+"
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -40,6 +40,27 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text("utf-8")
 
 
+class WordMemo:
+    """The packed ids of the first words met, in two arrays, as a dict is several times larger."""
+
+    def __init__(self, capacity: int) -> None:
+        self._capacity = capacity
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def look_up(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of these distinct words. Only those that are not remembered get encoded."""
+        words = words.cast(pa.string())
+        places = pc.index_in(self._words, words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        remembered, encoded = self._ids.filter(places.is_valid()), encode(words.take(new))
+        if room := self._capacity - len(self._words):
+            self._words = pa.concat_arrays([self._words, words.take(new[:room])])
+            self._ids = pa.concat_arrays([self._ids, encoded[:room]])
+        order = np.argsort(np.concatenate((known, new)))
+        return pa.concat_arrays([remembered, encoded]).take(order)
+
+
 class TextEncoder:
     """Gives the ids of ``encode(text, add_special_tokens=False)``, without truncation or padding.
 
@@ -48,39 +69,37 @@ class TextEncoder:
     cost several times more than that. Any other tokenizer gets the whole texts.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, cached_words: int = CACHED_WORDS) -> None:
         self._wordwise = drops_white_space(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
-        self._known: dict[str, bytes] = {}
+        self._known_words, self._known_pieces = WordMemo(cached_words), WordMemo(cached_words)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
         if not self._wordwise:
-            return pa.array(map(self._encode_text, texts.to_pylist()), pa.binary())
-        words = Words.of(texts)
-        spellings = words.vocabulary.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self._known.get, spellings), object, len(spellings))
-        new = np.flatnonzero(np.equal(encoded, None))
-        encoded[new] = np.fromiter(map(self._encode_word, spellings[new]), object, len(new))
-        room = CACHED_WORDS - len(self._known)
-        self._known.update(islice(zip(spellings[new], encoded[new]), room))
-        return join_rows(pa.array(encoded, pa.binary()).take(words.ids), words.offsets)
-
-    def _encode_text(self, text: str) -> bytes:
-        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def _encode_word(self, word: str) -> bytes:
-        if not _PLAIN_WORD.fullmatch(word):
-            return self._encode_text(word)
-        pieces = _PLAIN_PIECES.findall(word.lower())
-        return b"".join([self._known.get(piece) or self._encode_piece(piece) for piece in pieces])
-
-    def _encode_piece(self, piece: str) -> bytes:
-        written = piece if piece.isascii() else as_written(piece.encode())
-        return _packed([token.id for token in self._model.tokenize(written)])
+            return self._encode_texts(texts)
+        return _word_by_word(texts, self._known_words, self._encode_words)
+
+    def _encode_texts(self, texts: pa.Array) -> pa.Array:
+        encode = self._tokenizer.encode
+        ids = (encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
+        return pa.array(map(_packed, ids), pa.binary())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        odd = pc.invert(pc.match_substring_regex(words, _PLAIN_WORD))
+        plain = pc.utf8_lower(pc.if_else(odd, "", words))
+        pieces = pc.replace_substring_regex(plain, _PLAIN_PIECES, r"\0 ")
+        encoded = _word_by_word(pieces, self._known_pieces, self._encode_pieces)
+        return pc.replace_with_mask(encoded, odd, self._encode_texts(words.filter(odd)))
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        spellings = pieces.to_numpy(zero_copy_only=False)
+        written = (each if each.isascii() else as_written(each.encode()) for each in spellings)
+        ids = ([token.id for token in self._model.tokenize(each)] for each in written)
+        return pa.array(map(_packed, ids), pa.binary())
 
 
 def drops_white_space(definition: dict) -> bool:
@@ -93,5 +112,12 @@ def drops_white_space(definition: dict) -> bool:
     )
 
 
+def _word_by_word(
+    texts: pa.Array, memo: WordMemo, encode: Callable[[pa.Array], pa.Array]
+) -> pa.Array:
+    words = Words.of(texts)
+    return join_rows(memo.look_up(words.vocabulary, encode).take(words.ids), words.offsets)
+
+
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)

@@ -127,3 +127,12 @@ def test_remembering_words_changes_no_id(name):
     expected = [packed_ids(tokenizer, text, ()) for text in texts]
     assert encoder.encode(pa.array(texts[:2000])).to_pylist() == expected[:2000]
     assert encoder.encode(pa.array(texts)[1000:]).to_pylist() == expected[1000:]
+
+
+@pytest.mark.parametrize("cached_words", [0, 7, 1000])
+def test_a_full_memo_and_slices_without_new_words_change_no_id(definition, cached_words):
+    encoder, tokenizer = TextEncoder(definition, cached_words), Tokenizer.from_str(definition)
+    texts = [*ODD_TEXTS[1:], prose(0, 200), prose(1, 200).title().replace(" ", ", ")]
+    for part in ([], [""], ["漢"], texts[:4], texts, texts, texts[::-1]):
+        expected = [packed_ids(tokenizer, text, ()) for text in part]
+        assert encoder.encode(pa.array(part, pa.string())).to_pylist() == expected
