@@ -16,7 +16,10 @@ PUBLIC_DOMAIN, PERMISSIVE, COPYLEFT, RESTRICTED, PROPRIETARY = FREEDOMS = (
 )
 
 # Every sentence pattern holds one of these, so sentences without any are not examined.
-CUES = ("licen", "right", "permi", "warrant", "liable", "redistribut", "domain", "commons", "cc")
+CUES = tuple(
+    "licen right permi warrant liable redistribut domain commons cc "
+    "advertis misrepresent reproduction".split()
+)
 
 # Speaks of a licence, but is no known sentence. It is left for a person to read.
 UNKNOWN = "Unknown"
@@ -79,17 +82,37 @@ _NAMED = (
     ("CC-BY", _CREATIVE_COMMONS, ("3.0", "4.0"), PERMISSIVE),
 )
 
+# The headings of the full GNU texts.
+_GNU_TITLES = {
+    "GPL-2.0": "gnu general public license version 2 june 1991",
+    "GPL-3.0": "gnu general public license version 3 29 june 2007",
+    "LGPL-2.1": r"gnu lesser general public license version 2\.1 february 1999",
+    "LGPL-3.0": "gnu lesser general public license version 3 29 june 2007",
+    "AGPL-3.0": "gnu affero general public license version 3 19 november 2007",
+}
+
 # Telling phrases of the sentences in the standard licence texts and notices.
 _STANDARD_SENTENCES = {
     "MitGrant": "permission is hereby granted free of charge to any person obtaining a copy",
     "MitNotice": "the above copyright notice and this permission notice shall be included",
+    "BoostGrant": "permission is hereby granted free of charge to any person or organization",
+    "BoostNotice": "the copyright notices in the software and this entire statement",
+    "ZlibGrant": "permission is granted to anyone to use this software for any purpose",
+    "ZlibOrigin": "the origin of this software must not be misrepresented",
+    "ZlibAltered": "must be plainly marked as such and must not be misrepresented",
+    "ZeroBsdGrant": "permission to use copy modify .{1,60} with or without fee is hereby granted$",
     "IscGrant": "permission to use copy modify and(?: or)? distribute this software for any",
     "BsdGrant": "redistribution and use in source and binary forms",
     "BsdSource": "redistributions of source code must retain",
     "BsdBinary": "redistributions in binary form must reproduce",
+    "BsdAdvertise": "all advertising materials mentioning features or use of this software",
     "BsdEndorse": "derived from this software without specific prior written permission",
+    "ApacheTitle": r"apache license version 2\.0 january 2004",
+    "ApacheTerms": "terms and conditions for use reproduction and distribution",
     "ApacheComply": "you may not use this file except in compliance with the license",
     "ApacheCopy": "you may obtain a copy of the license at",
+    **{f"Title-{licence}": title for licence, title in _GNU_TITLES.items()},
+    "GnuVerbatim": "everyone is permitted to copy and distribute verbatim copies",
     "GnuCopy": "you should have received a copy of the gnu (?:[a-z]+ )?general public license",
     "UnlicenseGrant": "free and unencumbered software released into the public domain",
     "Dedication": "(?:dedicated to|released into|placed in|this work is in) the public domain",
@@ -132,13 +155,19 @@ SENTENCES = {
 # Tried in turn, and each uses up the sentences that it matches. So a rule stands before any whose
 # sentences are a part of its own, and "all rights reserved" before a grant is no licence itself.
 RULES = (
+    Rule("BSD-4-Clause", PERMISSIVE, "AllRights? BsdGrant BsdSource BsdBinary BsdAdvertise"),
     Rule("BSD-3-Clause", PERMISSIVE, "AllRights? BsdGrant BsdSource BsdBinary BsdEndorse"),
     Rule("BSD-2-Clause", PERMISSIVE, "AllRights? BsdGrant BsdSource BsdBinary"),
     Rule("BSD-1-Clause", PERMISSIVE, "AllRights? BsdGrant BsdSource NoWarranty"),
     Rule("MIT", PERMISSIVE, "AllRights? MitGrant MitNotice"),
     Rule("MIT-0", PERMISSIVE, "AllRights? MitGrant NoWarranty"),
     Rule("ISC", PERMISSIVE, "AllRights? IscGrant NoWarranty"),
+    Rule("0BSD", PERMISSIVE, "AllRights? ZeroBsdGrant NoWarranty"),
+    Rule("BSL-1.0", PERMISSIVE, "AllRights? BoostGrant BoostNotice"),
+    Rule("Zlib", PERMISSIVE, "AllRights? NoWarranty? ZlibGrant ZlibOrigin ZlibAltered"),
     Rule("Unlicense", PUBLIC_DOMAIN, "UnlicenseGrant"),
+    *(Rule(licence, COPYLEFT, f"Title-{licence} GnuVerbatim") for licence in _GNU_TITLES),
+    Rule("Apache-2.0", PERMISSIVE, "AllRights? ApacheTitle ApacheTerms"),
     Rule("Apache-2.0", PERMISSIVE, "AllRights? Under-Apache-2.0 ApacheComply? ApacheCopy"),
     *(Rule(licence, freedom, f"AllRights? Under-{licence}") for licence, freedom, _ in _GRANTS),
     Rule("LicenseRef-Public-Domain", PUBLIC_DOMAIN, "Dedication"),

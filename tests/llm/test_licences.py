@@ -97,3 +97,53 @@ def test_odd_and_repeated_rows_state_no_licence(spark):
     found = scan_licences(documents(spark, ODD_TEXTS, doc_id=[None] * len(ODD_TEXTS))).collect()
     assert list(map(tuple, found)) == [(None, None, None, [], [])] * len(ODD_TEXTS)
     assert scan_licences(documents(spark, [])).count() == 0
+
+
+def test_licence_texts_that_share_sentences_are_told_apart(spark):
+    # The openings of the standard texts. The holder "Example" is made up for the test.
+    verbatim = (
+        "\n\n Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>\n"
+        " Everyone is permitted to copy and distribute verbatim copies\n of this license document."
+    )
+    granted = (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
+        " without fee is hereby granted{}.\n\nTHE AUTHOR DISCLAIMS ALL WARRANTIES."
+    )
+    texts = {
+        "BSD-4-Clause": (
+            "All rights reserved.\n\nRedistribution and use in source and binary forms are"
+            " permitted provided that the following conditions are met:\n"
+            "1. Redistributions of source code must retain the above copyright notice.\n"
+            "2. Redistributions in binary form must reproduce the above copyright notice.\n"
+            "3. All advertising materials mentioning features or use of this software must display"
+            " the following acknowledgement:\n This product includes software by Example.\n"
+            "4. The name of Example may not be used to endorse or promote products derived from"
+            " this software without specific prior written permission."
+        ),
+        "0BSD": granted.format(""),
+        "ISC": granted.format(", provided that this permission notice appear in all copies"),
+        "Zlib": (
+            "Permission is granted to anyone to use this software for any purpose, subject to the"
+            " following restrictions:\n\n1. The origin of this software must not be misrepresented;"
+            " you must not claim that you wrote the original software. If you use this software in"
+            " a product, an acknowledgment would be appreciated.\n2. Altered source versions must"
+            " be plainly marked as such, and must not be misrepresented as being the original."
+        ),
+        "BSL-1.0": (
+            "Permission is hereby granted, free of charge, to any person or organization obtaining"
+            " a copy of the software, all subject to the following:\n\nThe copyright notices in the"
+            " Software and this entire statement must be included in all copies."
+        ),
+        "GPL-2.0": "GNU GENERAL PUBLIC LICENSE\n Version 2, June 1991" + verbatim,
+        "GPL-3.0": "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007" + verbatim,
+        "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE\n Version 2.1, February 1999" + verbatim,
+        "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007" + verbatim,
+        "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE\n Version 3, 19 November 2007" + verbatim,
+        "Apache-2.0": (
+            "Apache License\n Version 2.0, January 2004\n http://www.apache.org/licenses/\n\n"
+            " TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION\n\n 1. Definitions."
+        ),
+    }
+    mention = "We discussed the GNU General Public License, Version 2, June 1991. It is long."
+    found = sorted(scan_licences(documents(spark, [*texts.values(), mention])).collect())
+    assert [row.licences for row in found] == [*([name] for name in texts), []]
