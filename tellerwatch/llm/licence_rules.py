@@ -15,10 +15,17 @@ PUBLIC_DOMAIN, PERMISSIVE, COPYLEFT, RESTRICTED, PROPRIETARY = FREEDOMS = (
     "proprietary",
 )
 
-# Every sentence pattern holds one of these, so sentences without any are not examined.
-CUES = tuple(
-    "licen right permi warrant liable redistribut domain commons cc "
-    "advertis misrepresent reproduction".split()
+# The words that grant a licence by name, before "under", "by" and "the terms of".
+_UNDER = "licensed released distributed published available provided offered covered".split()
+_BY = "covered governed".split()
+_MODIFY, _SUBJECT = "modify", "subject"
+
+# Every sentence pattern holds one of these, so sentences without any are not examined. They are
+# searched before a sentence is normalised, so none may reach beyond one word.
+CUES = (
+    *"licen right permi warrant liable redistribut domain commons cc".split(),
+    *"advertis misrepresent reproduction".split(),
+    *sorted({*_UNDER, *_BY, _MODIFY, _SUBJECT}),
 )
 
 # Speaks of a licence, but is no known sentence. It is left for a person to read.
@@ -34,8 +41,8 @@ class Rule(NamedTuple):
 
 
 _GRANTED = (
-    "(?<!not )(?:(?:(?:licensed|released|distributed|published|available|provided|offered|covered)"
-    " under|(?:covered|governed) by)(?: the terms of)?|spdx license identifier|^license)"
+    f"(?<!not )(?:(?:(?:{'|'.join(_UNDER)}) under|(?:{'|'.join(_BY)}) by)"
+    "(?: the terms of)?|spdx license identifier|^license)"
     "(?: either(?: of)?| both)?(?: the| an?)?"
 )
 _VERSION = (
@@ -121,7 +128,9 @@ _STANDARD_SENTENCES = {
     "AllRights": "all rights reserved",
 }
 
-_TERMS = f"(?:{_GRANTED}|(?:modify (?:it|this document) under|is subject to) the terms of the)"
+_TERMS = (
+    f"(?:{_GRANTED}|(?:{_MODIFY} (?:it|this document) under|is {_SUBJECT} to) the terms of the)"
+)
 
 # A sentence that `GRANTS_BY_NAME` may go on to name more licences, each after a `JOINT`. Every
 # such clause is then read as a sentence of its own that begins with the `REPEATED_GRANT`.

@@ -147,3 +147,35 @@ def test_licence_texts_that_share_sentences_are_told_apart(spark):
     mention = "We discussed the GNU General Public License, Version 2, June 1991. It is long."
     found = sorted(scan_licences(documents(spark, [*texts.values(), mention])).collect())
     assert [row.licences for row in found] == [*([name] for name in texts), []]
+
+
+def test_grants_without_the_word_licence_are_found(spark):
+    # The notices are made up for the test.
+    notices = {
+        "Released under the GPLv3.": ("GPL-3.0", "copyleft"),
+        "Distributed under the terms of the GNU AGPL v3.": ("AGPL-3.0", "copyleft"),
+        "Available under Apache 2.0.": ("Apache-2.0", "permissive"),
+        "Released under the MIT License. Data is covered by the ODbL.": ("ODbL-1.0", "copyleft"),
+    }
+    found = sorted(scan_licences(documents(spark, list(notices))).collect())
+    assert [(row.licence, row.freedom) for row in found] == list(notices.values())
+
+
+def test_the_cues_hide_no_grant(spark):
+    # The notices are made up for the test.
+    verbs = "Licenced Released Distributed Published Available Provided Offered Covered".split()
+    grants = [
+        *(f"{verb}\n * under" for verb in verbs),
+        "Covered by",
+        "Governed by",
+        "You may modify it under the terms of",
+        "You may modify this document under the terms of",
+        "This file is subject to the terms of",
+    ]
+    names = "GPLv2 LGPL-2.1 AGPL GFDL MPL EPL EUPL CDDL ODbL SSPL BUSL BSL-1.0 zlib 0BSD".split()
+    names += "Apache-2.0 BSD-3-Clause BSD-2-Clause MIT ISC Unlicense CC0 CC-BY-SA".split()
+    rows = documents(spark, [f"{grant} the {name}." for grant in grants for name in names])
+    found = sorted(scan_licences(rows).collect())
+    assert sum(row.licence is None for row in found) == 0
+    # Every sentence holds the empty cue.
+    assert found == sorted(scan_licences(rows, cues=[""]).collect())
