@@ -3,6 +3,8 @@
 Every source is a queue of tokens, with its documents in the order of a hash of their ids. The
 leading bits of that hash cut a queue into blocks, so many tasks share even the largest source.
 A task learns where its blocks begin in their queues, and `RoundRobin` tells it the rest.
+
+Of very many sources the smaller ones are merged into one queue, in which each is spread evenly.
 """
 
 from collections.abc import Iterator, Mapping
@@ -27,6 +29,9 @@ _PIECE = (
 )
 _BLOCKS_PER_TASK = 4
 
+# A fraction between 0 and 1 is kept as a whole number of this many bits.
+_FRACTION_BITS = 52
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -38,7 +43,8 @@ class Mixture:
             their size, so by default every sequence mirrors the corpus. A source that runs out
             leaves its room to the rest; no token is repeated or dropped.
         max_queues: The listed and so many of the largest sources have a queue of their own. All
-            others share one, which bounds the schedule.
+            others share one, which bounds the schedule. There they take turns by whole documents,
+            so each keeps its share over successive sequences without being cut into tiny pieces.
         seed: Chooses the order of the documents within a queue.
     """
 
@@ -68,13 +74,16 @@ def pack_documents(
     largest_id = max(end_id, *Tokenizer.from_str(tokenizer).get_vocab().values())
     stored_id = np.min_scalar_type(largest_id)
     encoded = materialize(_encode(documents, tokenizer, end_id, stored_id))
-    queue, schedule = _plan_queues(encoded, mixture)
+    queue, schedule, overflows = _plan_queues(encoded, mixture)
 
     bits = (_BLOCKS_PER_TASK * shuffle_width(documents.sparkSession)).bit_length()
     place = F.xxhash64("doc_id", F.lit(mixture.seed))
     queued = encoded.withColumns(
         {"queue": queue, "block": F.shiftright(place, 64 - bits), "place": place}
     )
+    if overflows:
+        shared = _interleave(queued.where("queue = 0"), bits, mixture.seed)
+        queued = queued.where("queue > 0").unionByName(shared)
     so_far = F.sum("tokens").over(Window.partitionBy("queue").orderBy("block"))
     headers = (
         queued.groupBy("queue", "block")
@@ -131,17 +140,18 @@ def _encode(documents: DataFrame, tokenizer: str, end_id: int, stored_id: np.dty
     ).withColumn("tokens", F.expr(f"length(ids) DIV {stored_id.itemsize}"))
 
 
-def _plan_queues(encoded: DataFrame, mixture: Mixture) -> tuple[Column, RoundRobin]:
-    """Each row's queue, where 0 is the shared one, and the schedule of all queues."""
+def _plan_queues(encoded: DataFrame, mixture: Mixture) -> tuple[Column, RoundRobin, bool]:
+    """Each row's queue, the schedule, and whether a named source is in the shared queue 0."""
     targets = dict(mixture.proportions or {})
+    own_queues = mixture.max_queues + len(targets)
     largest = (
         encoded.where("source IS NOT NULL")
         .groupBy("source")
         .agg(F.sum("tokens").alias("tokens"))
         .orderBy(~F.col("source").isin(*targets), F.desc("tokens"), "source")
-        .take(mixture.max_queues + len(targets))
+        .take(own_queues + 1)
     )
-    sizes = dict(largest)
+    sizes = dict(largest[:own_queues])
     total = encoded.agg(F.sum("tokens")).first()[0] or 0
     queues = {None: total - sum(sizes.values())} | sizes
     unlisted = sum(tokens for source, tokens in queues.items() if source not in targets)
@@ -149,7 +159,44 @@ def _plan_queues(encoded: DataFrame, mixture: Mixture) -> tuple[Column, RoundRob
     proportions = [targets.get(source, tokens * per_token) for source, tokens in queues.items()]
     number = F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("source"))
     schedule = RoundRobin.of(list(queues.values()), proportions, mixture.window)
-    return F.coalesce(number, F.lit(0)), schedule
+    return F.coalesce(number, F.lit(0)), schedule, len(largest) > own_queues
+
+
+def _interleave(shared: DataFrame, bits: int, seed: int) -> DataFrame:
+    """Give each row a new ``place`` and ``block`` by how far through its source's tokens it lies.
+
+    Wherever the queue is then cut, all sources have sent the same fraction of their tokens, each
+    to within one of its documents. Tokens are added up block by block, after a header that holds
+    those of the source's earlier blocks, so no task reads a whole source.
+    """
+    tokens, of_source = F.col("tokens"), Window.partitionBy("source")
+    headers = (
+        shared.groupBy("source", "block")
+        .agg(F.sum(tokens).alias("tokens"))
+        .select(
+            "source",
+            "block",
+            F.sum(tokens).over(of_source).alias("source_tokens"),
+            (F.sum(tokens).over(of_source.orderBy("block")) - tokens).alias("tokens"),
+        )
+    )
+    so_far = (
+        Window.partitionBy("source", "block")
+        .orderBy("place", "doc_id", "tokens", "content")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    # Each source measures at its own point of a document, or all with one document would meet.
+    one = 1 << _FRACTION_BITS
+    phase = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(one)) / one
+    reached = F.sum(tokens).over(so_far) - phase * tokens
+    return (
+        shared.withColumn("content", F.xxhash64("ids"))
+        .unionByName(headers, allowMissingColumns=True)
+        .withColumn("place", F.floor(reached / F.first("source_tokens").over(so_far) * one))
+        .where("source_tokens IS NULL")
+        .withColumn("block", F.shiftright("place", _FRACTION_BITS - bits))
+        .select(*shared.columns)
+    )
 
 
 def _cut_blocks(

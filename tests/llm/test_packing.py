@@ -68,6 +68,28 @@ def test_windows_hold_the_target_mixture_whatever_the_partitioning(spark, defini
         assert np.abs(np.cumsum(sent - 64 * share)).max() < 2 and len(sent) == dry > 50
 
 
+def test_sources_that_share_a_queue_keep_their_shares_whatever_the_partitioning(spark, definition):
+    names = [None, *(f"source{number}" for number in range(120))]
+    sources = [name for number, name in enumerate(names) for _ in range(30 + number % 20)]
+    texts = [prose(seed, 8 + seed % 5) for seed in range(len(sources))]
+    numbers = [number // 2 if number % 50 else None for number in range(len(sources))]
+    rows = documents(spark, texts, doc_id=numbers, source=sources)
+    pieces = pack_documents(rows, definition, 2, Mixture(window=512)).collect()
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "37"}):
+        again = pack_documents(rows.repartition(5), definition, 2, Mixture(window=512)).collect()
+    assert Counter(again) == Counter(pieces)
+    assert_sequences_are_full(pieces, 512)
+
+    tokenizer, owners = Tokenizer.from_str(definition), list(map(names.index, sources))
+    lengths = [len(packed_ids(tokenizer, text)) // 4 for text in texts]
+    sent = np.zeros((len(names), 1 + max(piece.sequence_id for piece in pieces)))
+    for piece in pieces:
+        sent[names.index(piece.source), piece.sequence_id :] += piece.length
+    assert list(sent[:, -1]) == list(np.bincount(owners, lengths))
+    due = np.outer(sent[:, -1] / sum(lengths), sent.sum(axis=0))
+    assert np.abs(sent - due).max() < 2 * max(lengths)
+
+
 def test_odd_rows_are_packed_whole_and_assemble_into_sequences(spark, definition):
     texts = [*ODD_TEXTS, prose(0, 60_000), "twice", "twice", "no id"]
     numbers = [*range(len(texts) - 3), 99, 99, None]
