@@ -25,6 +25,9 @@ _ORDERS = 4
 _FEATURE_BITS = 17
 _FEATURES = 1 << _FEATURE_BITS
 
+# One pass over the examples counts this many languages, at a megabyte each in every task.
+_LANGUAGES_PER_PASS = 200
+
 # The share of a language's n-grams that is taken to be like those of all languages together.
 _BACKGROUND = 0.01
 
@@ -34,7 +37,7 @@ _LEAST_LIKELIHOOD = 1e-4
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """N-gram likelihoods of a bounded number of languages, at half a megabyte each.
+    """N-gram likelihoods of all labelled languages, at half a megabyte each.
 
     Attributes:
         languages: The learned labels, most frequent first.
@@ -48,32 +51,28 @@ class LanguageModel:
     log_likelihoods: np.ndarray
 
     @classmethod
-    def fit(cls, examples: DataFrame, max_languages: int = 200) -> LanguageModel:
-        """Count the n-grams of every whole ``text`` whose ``lang`` is among the most frequent.
+    def fit(cls, examples: DataFrame) -> LanguageModel:
+        """Count the n-grams of every whole ``text`` for its ``lang``, however rare that is.
 
         Rows with a null label teach nothing, and a repeated row counts each time.
         """
         ship_library(examples.sparkSession)
         labelled = examples.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL")
         frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-        documents = dict(frequent.take(max_languages))
-        number = F.array_position(F.lit(list(documents)).cast("array<string>"), F.col("lang")) - 1
-        totals = (
-            labelled.select(number.alias("language"), as_text("text").alias("text"))
-            .where("language >= 0")
-            .mapInArrow(partial(_count_features, len(documents)), "cell bigint, count double")
-            .groupBy("cell")
-            .agg(F.sum("count").alias("count"))
-            .toArrow()
-        )
-        counts = np.zeros((len(documents), _FEATURES))
-        counts.flat[totals["cell"].to_numpy()] = totals["count"].to_numpy()
-        shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-        background = (shares.sum(axis=0) + _BACKGROUND / _FEATURES) / max(len(documents), 1)
-        smoothed = (1 - _BACKGROUND) * shares + _BACKGROUND * background
-        likelihoods = np.vstack((np.full(_FEATURES, 1 / _FEATURES), smoothed))
+        documents = dict(frequent.collect())
+        languages = tuple(documents)
+        shares = np.zeros((len(languages), _FEATURES))
+        for first in range(0, len(languages), _LANGUAGES_PER_PASS):
+            block = slice(first, first + _LANGUAGES_PER_PASS)
+            totals = _feature_totals(labelled, languages[block])
+            shares[block].flat[totals["cell"].to_numpy()] = totals["count"].to_numpy()
+        shares /= np.maximum(shares.sum(axis=1, keepdims=True), 1)
+        background = (shares.sum(axis=0) + _BACKGROUND / _FEATURES) / max(len(languages), 1)
+        likelihoods = np.full((1 + len(languages), _FEATURES), 1 / _FEATURES, "f4")
+        for smoothed, own in zip(likelihoods[1:], shares):
+            smoothed[:] = (1 - _BACKGROUND) * own + _BACKGROUND * background
         log_priors = np.log([1, *documents.values()])
-        return cls(tuple(documents), log_priors, np.log(likelihoods, dtype="f4"))
+        return cls(languages, log_priors, np.log(likelihoods, out=likelihoods))
 
     def identify(
         self, spark: SparkSession, text: Column | str, penalty: float = 3.0, steps: int = 8
@@ -165,6 +164,19 @@ def _features(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return features, offsets
 
 
+def _feature_totals(labelled: DataFrame, languages: tuple[str, ...]) -> pa.Table:
+    """The ``count`` of each used ``cell`` in a table of these languages by features."""
+    number = F.array_position(F.lit(list(languages)), F.col("lang")) - 1
+    return (
+        labelled.select(number.alias("language"), as_text("text").alias("text"))
+        .where("language >= 0")
+        .mapInArrow(partial(_count_features, len(languages)), "cell bigint, count double")
+        .groupBy("cell")
+        .agg(F.sum("count").alias("count"))
+        .toArrow()
+    )
+
+
 def _count_features(languages: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((languages, _FEATURES))
     for batch in batches:

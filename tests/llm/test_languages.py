@@ -74,6 +74,17 @@ def test_a_tie_goes_to_the_first_of_equally_frequent_languages(spark):
     assert (found.lang, found.score) == ("xx", pytest.approx(1 / (2 + 1e-4)))
 
 
+def test_the_rarest_of_hundreds_of_languages_are_learned_and_kept(spark):
+    # The languages are made up for the test. Each has three characters of its own.
+    labels = [f"x{number:03}" for number in range(230)]
+    letters = [chr(0x4E00 + number) for number in range(3 * len(labels))]
+    texts = [prose(seed, 30, " ".join(letters[seed :: len(labels)])) for seed in range(len(labels))]
+    many = LanguageModel.fit(documents(spark, texts + texts[30:], lang=labels + labels[30:]))
+    assert keep_identified(documents(spark, texts), many).count() == len(texts)
+    assert [each.lang for each in identified(spark, many, texts)] == labels
+    assert many.languages == (*labels[30:], *labels[:30])
+
+
 def test_without_examples_nothing_is_known_or_rejected(spark):
     blank = LanguageModel.fit(documents(spark, []))
     assert [each.lang for each in identified(spark, blank, ["text"])] == ["und"]
