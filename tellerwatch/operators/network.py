@@ -39,6 +39,15 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(forth, back)), *edges.drop("node", "next").columns)
 
 
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """The rows as one side of a join of which neither side is broadcast.
+
+    Spark judges each broadcast alone, and by its compressed size. In a loop that would bring a
+    row per node to the driver again with every pass.
+    """
+    return rows.hint("merge")
+
+
 def linked_groups(links: DataFrame) -> DataFrame:
     """Each account's group of connected accounts, named by its smallest one, with its size."""
     with Scratch(links.sparkSession) as scratch:
@@ -205,7 +214,7 @@ def spread_risk(links: DataFrame, passes: int, damping: float) -> DataFrame:
     """Personalised PageRank from the accounts with a ``confirmed`` link, through customers.
 
     An account that shares no customer gets all its own risk back, so it stays out of the loop.
-    So does every account until some risk reaches it.
+    So does every account until some risk reaches it. No rows pass through the driver.
     """
     base = F.col("confirmed").cast("double")
     pooled = F.expr("sum(risk * share_out) AS pooled")
@@ -218,13 +227,13 @@ def spread_risk(links: DataFrame, passes: int, damping: float) -> DataFrame:
         routes = scratch.store(_routes(links, accounts))
         risks = routes.where("confirmed").select("account_id", base.alias("risk")).distinct()
         for done in range(1, passes + 1):
-            pools = attach(routes, risks, ["account_id"]).groupBy("pool").agg(pooled)
-            receivers = attach(routes, pools, ["pool"]).groupBy("account_id")
+            pools = attach(routes, _shuffled(risks), ["account_id"]).groupBy("pool").agg(pooled)
+            receivers = attach(routes, _shuffled(pools), ["pool"]).groupBy("account_id")
             risks = receivers.agg(new_risk.alias("risk"))
             if done % _PASSES_PER_COPY == 0:
                 risks = scratch.store(risks)
         return materialize(
-            accounts.join(risks, "account_id", "left").select(
+            accounts.join(_shuffled(risks), "account_id", "left").select(
                 "account_id", "confirmed", F.coalesce("risk", base).alias("risk")
             )
         )
@@ -236,9 +245,10 @@ def _routes(links: DataFrame, accounts: DataFrame) -> DataFrame:
     Each shared customer is a pool. The customers that an account has to itself act as one.
     """
     customers = links.groupBy("customer_id").agg(F.count("*").alias("accounts"))
-    shared = attach(links.drop("confirmed"), customers.where("accounts > 1"), ["customer_id"])
-    sharing = accounts.join(shared.groupBy("account_id").count(), "account_id")
-    through_others = attach(shared, sharing, ["account_id"]).selectExpr(
+    pools = customers.where("accounts > 1")
+    shared = attach(links.drop("confirmed"), _shuffled(pools), ["customer_id"])
+    sharing = accounts.join(_shuffled(shared.groupBy("account_id").count()), "account_id")
+    through_others = attach(shared, _shuffled(sharing), ["account_id"]).selectExpr(
         "account_id",
         "confirmed",
         "concat('c', customer_id) AS pool",

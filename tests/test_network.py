@@ -1,6 +1,6 @@
 """Network operators against plain searches, on long chains, rings, hubs and crowds."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
 from unittest import mock
@@ -10,8 +10,8 @@ import pytest
 from tellerwatch import schemas
 from tellerwatch.operators import network, pairs
 from tellerwatch.operators.transactions import valid_withdrawals
-from tellerwatch.sources.folders import Pile
-from tests.comparing import assert_same_rows, rows_of
+from tellerwatch.sources.folders import Pile, Scratch
+from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.making import at, frame, transaction
 
 
@@ -43,6 +43,20 @@ def links(spark):
     return spark.createDataFrame(LINKS, "account_id string, customer_id string")
 
 
+@pytest.fixture
+def stored_plans():
+    """The plans, as they were run, of all results that go to scratch space."""
+    plans, store = [], Scratch.store
+
+    def run_and_store(scratch, rows):
+        rows.collect()
+        plans.append(plan_of(rows))
+        return store(scratch, rows)
+
+    with mock.patch.object(Scratch, "store", run_and_store):
+        yield plans
+
+
 def test_groups_are_the_connected_accounts(links):
     expected = {}
     for start, _ in LINKS:
@@ -75,6 +89,23 @@ def test_a_long_chain_with_leaves_takes_a_few_dozen_passes(spark):
     assert passes.call_count < 50
 
 
+def test_risk_spreads_without_passing_through_the_driver(links, stored_plans):
+    confirmed = ["chain000", "hub", "ring3", "alone"]
+    customers, accounts = (Counter(side) for side in zip(*LINKS))
+    risks = base = {account: float(account in confirmed) for account in customers}
+    for _ in range(4):
+        pools, received = Counter(), Counter()
+        for account, customer in LINKS:
+            pools[customer] += risks[account] / customers[account]
+        for account, customer in LINKS:
+            received[account] += pools[customer] / accounts[customer]
+        risks = {account: 0.15 * base[account] + 0.85 * received[account] for account in base}
+    marked = links.withColumn("confirmed", links.account_id.isin(confirmed))
+    expected = [(account, account in confirmed, risk) for account, risk in risks.items()]
+    assert_same_rows(rows_of(network.spread_risk(marked, 4, 0.85)), expected)
+    assert stored_plans and not any("BroadcastExchange" in plan for plan in stored_plans)
+
+
 def test_a_ring_meets_once_per_spot_and_a_crowd_of_strangers_not_at_all(spark):
     ring = [(f"ring{n}", list(range(60))) for n in range(100)]
     strangers = [(f"stranger{n}", [100, 101 + n]) for n in range(100)]
