@@ -114,22 +114,27 @@ def classify(messages: DataFrame) -> DataFrame:
 
 
 def _with_fields(messages: DataFrame) -> DataFrame:
-    """The rare payload with a number in a text field is read once more, for that number's text."""
+    """The rare payload with a number in a text field is read once more, for that number's text.
+
+    The fields become columns before they are tested. Reaching into the payload for every test
+    makes Spark generate a method too long for the JVM to compile, which is several times slower.
+    """
     written = F.to_json("amount")
     is_named = written.isin([f'"{name}"' for name in NAMED_NUMBERS])
     amount = F.coalesce(
         written.try_cast("double"), F.when(is_named, F.expr("try_cast(amount AS double)"))
     )
-    parsed = {column: f"payload.`{name}`" for column, name in WIRE_FIELDS.items()}
-    doubts = {column: _MAY_BE_RESPELLED.format(value) for column, value in parsed.items()}
-    del doubts["amount"]
+    parsed = {column: F.col("payload")[name] for column, name in WIRE_FIELDS.items()}
+    doubts = {column: _MAY_BE_RESPELLED.format(column) for column in parsed if column != "amount"}
+    reread = {column: f"verbatim_{column}" for column in doubts}
     quoted = F.when(F.expr(" OR ".join(doubts.values())), quote_numbers(payload_text()))
-    verbatim = F.json_tuple(quoted, *map(WIRE_FIELDS.get, doubts)).alias(*doubts)
-    texts = {column: f"if({doubts[column]}, {column}, {parsed[column]})" for column in doubts}
-    fields = (f"{value} AS {column}" for column, value in (parsed | texts).items())
+    verbatim = F.json_tuple(quoted, *map(WIRE_FIELDS.get, doubts)).alias(*reread.values())
+    texts = {name: F.expr(f"if({doubt}, {reread[name]}, {name})") for name, doubt in doubts.items()}
     return (
         with_payload(messages, payload_text(), _WIRE_SCHEMA)
+        .withColumns(parsed)
         .select("*", verbatim)
-        .selectExpr(f"* EXCEPT ({', '.join(doubts)})", *fields)
+        .withColumns(texts)
+        .drop(*reread.values())
         .withColumn("amount", once(amount))
     )

@@ -2,15 +2,14 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerwatch.functions.routing import broker_partition
 from tellerwatch.functions.times import time_slot
 from tellerwatch.operators.messages import encode
-from tellerwatch.operators.skew import with_earlier, with_range_slice
 from tellerwatch.schemas import DEFAULT_PIN_STATUS, MESSAGE_COLUMNS, TRANSACTION_COLUMNS
-from tellerwatch.sources.folders import scratch_folder
+from tellerwatch.sources.folders import materialize, scratch_folder
 from tellerwatch.sources.tables import folder_numbers
 
 # Records that arrive at the same moment follow the order of their fields.
@@ -20,21 +19,35 @@ _SENDING_ORDER = ("broker_time", *TRANSACTION_COLUMNS)
 def as_log(records: DataFrame, partitions: int) -> DataFrame:
     """The messages of a topic that got the records in order: routed by key, and numbered from 0.
 
-    A partition is numbered in slices by many tasks, and even a flood of equal records is split.
+    The records are cut into even slices of the sending order, which splits even a flood of equal
+    ones, and that is their only shuffle. Keys are hashed after it, since Spark computes whatever
+    comes before a range shuffle twice. The cuts come from a sample, so the slices are stored.
     """
-    routed = _outgoing(records).withColumns(
-        {
-            "partition_no": broker_partition(F.col("account_id").cast("binary"), partitions),
-            "copy": F.monotonically_increasing_id(),
-        }
-    )
-    sliced = with_range_slice(routed, ["partition_no", *_SENDING_ORDER, "copy"]).drop("copy")
-    numbered = with_earlier(
-        sliced, ["partition_no"], _SENDING_ORDER, F.col("slice"), sums={"msg_offset": F.lit(1)}
+    partition = broker_partition(F.col("account_id").cast("binary"), partitions)
+    placed = materialize(
+        _outgoing(records)
+        .withColumn("copy", F.monotonically_increasing_id())
+        .repartitionByRange(*_SENDING_ORDER, "copy")
+        .drop("copy")
+        .withColumn("partition_no", partition)
+        .sortWithinPartitions("partition_no", *_SENDING_ORDER)
+        .withColumns({"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
     )
+    shifted = placed.join(F.broadcast(_offset_shifts(placed)), ["partition_no", "slice"])
+    numbered = shifted.withColumn("msg_offset", F.col("place") + F.col("shift"))
     return encode(numbered).select(*MESSAGE_COLUMNS)
 
 
+def _offset_shifts(placed: DataFrame) -> DataFrame:
+    """One row per partition and slice, with the ``shift`` from its gapless places to offsets."""
+    runs = placed.groupBy("partition_no", "slice").agg(
+        F.count("*").alias("messages"), F.min("place").alias("first_place")
+    )
+    so_far = F.sum("messages").over(Window.partitionBy("partition_no").orderBy("slice"))
+    shift = so_far - F.col("messages") - F.col("first_place")
+    return runs.select("partition_no", "slice", shift.alias("shift"))
+
+
 def in_time_slices(records: DataFrame, seconds: int) -> Iterator[DataFrame]:
     """The messages of one span of arrival time after the other, each to be sent before the next.
 

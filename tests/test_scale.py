@@ -9,12 +9,14 @@ from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tellerwatch.operators import archive, refresh, skew
+from tellerwatch import schemas
+from tellerwatch.operators import archive, messages, publishing, refresh, skew
 from tellerwatch.plans.catalog import JOBS
 from tellerwatch.plans.inputs import archived_withdrawals
 from tellerwatch.sources.folders import Folder
 from tellerwatch.sources.tables import BatchTable, read_table
 from tests.comparing import plan_of, rows_of
+from tests.making import message, transaction, write_tables
 
 SLICINGS = ["place DIV 20", "place", "if(key = 'hot', place DIV 20, NULL)"]
 
@@ -117,6 +119,27 @@ def test_new_ids_are_found_without_shuffling_the_archive(without_broadcasts, sam
     assert most_rows_shuffled(unseen, capsys) <= 2 and rows_of(unseen) == [("new",)]
 
 
+def test_a_log_is_numbered_without_shuffling_its_slices_again(without_broadcasts, tmp_path, capsys):
+    without_broadcasts.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    records = [transaction(n * 37 % 300, account_id=f"A{n % 11}") for n in range(600)]
+    data = write_tables(tmp_path, bank_transactions=records + [transaction(150)] * 600)
+    log = publishing.as_log(read_table(without_broadcasts, data, "bank_transactions"), 3)
+    assert most_rows_shuffled(log, capsys) <= 3 * 8
+    rows = rows_of(log.select("partition_no", "msg_offset", "broker_time"))
+    assert len(rows) == 1_200
+    for partition in range(3):
+        _, offsets, times = map(list, zip(*(row for row in rows if row[0] == partition)))
+        assert offsets == list(range(len(offsets))) and times == sorted(times)
+
+
+@pytest.mark.parametrize("read", [messages.decode, messages.classify])
+def test_decoding_generates_no_method_too_long_for_the_jvm(spark, tmp_path, capsys, read):
+    data = write_tables(tmp_path, topic_messages=[message(transaction(), 0)])
+    read(read_table(spark, data, "topic_messages")).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8_000
+
+
 def test_tasks_that_fail_half_way_leave_no_trace(spark, output):
     @F.udf("bigint")
     def fails_at_first(number):
